@@ -15,7 +15,7 @@ from starplate.operators.joins import balanced_join, lookup
 from starplate.operators.quality import passes_all
 from starplate.operators.reshape import COPIES, count_copies, unpivot_slots
 from starplate.plans import dallas
-from starplate.plans.star import Star
+from starplate.plans.star import FACT_DIMENSIONS, Star
 from starplate.session import materialize
 
 
@@ -57,7 +57,7 @@ def key_quality(star: Star, bronze: DataFrame) -> DataFrame:
     """For each gold table, how far its surrogate key is from being a primary key."""
     silver = materialize(star.silver_columns(bronze, *star.gold_inputs))
     dimensions = {subject: build(silver) for subject, build in star.dimensions.items()}
-    fact = star.fact(silver, dimensions["restaurant"], dimensions["date"], dimensions["inspection_type"])
+    fact = star.fact(silver, *(dimensions[subject] for subject in FACT_DIMENSIONS))
     fact = materialize(count_copies(fact, star.bridge_inputs))
     tables = {
         **{star.dimension_table(subject): dimension for subject, dimension in dimensions.items()},

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-PACKAGES = ("jobs", "streaming", "plans", "audits", "reports")
+PACKAGES = ("jobs", "streaming", "plans", "audits", "reports", "models", "steps")
 
 
 def queries(*packages: str) -> dict[str, Query]:

@@ -9,9 +9,8 @@ from starplate.functions.dates import is_before
 from starplate.jobs import incremental, refresh
 from starplate.plans import chicago, current, dallas, views
 from starplate.plans.star import Star
-from starplate.session import scratch_path
 from starplate.sources.feeds import CHICAGO, DALLAS, Feed
-from starplate.sources.landing import deliver
+from starplate.sources.landing import new_landing_folder
 from starplate.sources.warehouse import GOLD, Warehouse
 
 # Incremental jobs start from the loads before this instant and then apply the rest.
@@ -181,8 +180,7 @@ def _with_silver(spark: SparkSession, data_dir: str, star: Star) -> Warehouse:
 
 
 def _refresh(spark: SparkSession, data_dir: str, star: Star) -> DataFrame:
-    landing = scratch_path(spark, "landing")
-    deliver(star.feed.files(spark, data_dir), landing)
+    landing = new_landing_folder(star.feed.files(spark, data_dir))
     return refresh.refresh(Warehouse.scratch(spark), star, landing, history=star.feed.inspections(spark, data_dir))
 
 

@@ -6,14 +6,12 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 
 from starplate.functions.sql import exprs, literal, quoted
-from starplate.plans.star import Star
+from starplate.plans.star import FACT_DIMENSIONS, Star
 from starplate.session import run_together
 from starplate.sources.feeds import with_column_names
 from starplate.sources.warehouse import BRONZE, GOLD, QUARANTINE, Warehouse
 from starplate.streaming.ingest import ingest
 
-FACT_DIMENSIONS = ("restaurant", "date", "inspection_type")
-
 
 def refresh(
     warehouse: Warehouse, star: Star, landing: str, history: DataFrame | None = None, database: str | None = None

@@ -65,12 +65,13 @@ RESTAURANT_ATTRIBUTES = {
     "latitude": "latitude",
     "longitude": "longitude",
 }
+RESTAURANT_IDENTITY = ("license", "dba_name", "address", "zip")
 # Facts find their restaurant without its name, although the name is part of its key.
 RESTAURANT_LOOKUP = {"license": "license_number", "address": "address", "zip": "zip_code"}
 
 
 def restaurant_key() -> Column:
-    return hash_key(["license", "dba_name", "address", "zip"], "||", null_as="NA")
+    return hash_key(RESTAURANT_IDENTITY, "||", null_as="NA")
 
 
 def fact_key() -> Column:
@@ -132,7 +133,10 @@ def dim_violation(silver: DataFrame) -> DataFrame:
 
 def fact(silver: DataFrame, restaurants: DataFrame, dates: DataFrame, types: DataFrame) -> DataFrame:
     """One row per silver row and matching restaurant row."""
-    located = lookup(silver, restaurants, RESTAURANT_LOOKUP, ["restaurant_key"])
+    visits = silver.selectExpr(
+        *RESTAURANT_LOOKUP, "inspection_id", "inspection_date", "inspection_type", "results", "risk", "load_dt"
+    )
+    located = lookup(visits, restaurants, RESTAURANT_LOOKUP, ["restaurant_key"])
     keyed = star.with_type_key(star.with_date_key(located, dates), types)
     return keyed.withColumn("inspection_fact_key", fact_key()).selectExpr(
         "inspection_fact_key",

@@ -58,6 +58,22 @@ RESTAURANT_ATTRIBUTES = {
 }
 RESTAURANT_LOOKUP = {name: name for name in ("restaurant_name", "street_address", "zip")}
 
+# The other silver columns that the fact reads.
+_VISIT_COLUMNS = (
+    "inspection_date",
+    "inspection_type",
+    "inspection_score",
+    "inspection_year",
+    "inspection_month",
+    "violation_count",
+    "has_critical_any",
+    "filename",
+    "load_dt",
+)
+
+# What the bridge matches silver rows and facts on.
+MONTH = ["restaurant_key", "year", "month"]
+
 
 def restaurant_key() -> Column:
     return hash_key(list(RESTAURANT_LOOKUP), "||", null_as="NA")
@@ -105,7 +121,7 @@ def fact(silver: DataFrame, restaurants: DataFrame, dates: DataFrame, types: Dat
 
     ``source_file_name`` names the upstream export here, not the delivered file.
     """
-    located = lookup(silver, restaurants, RESTAURANT_LOOKUP, ["restaurant_key"])
+    located = lookup(silver.selectExpr(*RESTAURANT_LOOKUP, *_VISIT_COLUMNS), restaurants, RESTAURANT_LOOKUP, ["restaurant_key"])
     keyed = star.with_type_key(star.with_date_key(located, dates), types)
     return keyed.withColumn("inspection_fact_key", fact_key()).selectExpr(
         "inspection_fact_key",
@@ -122,9 +138,6 @@ def fact(silver: DataFrame, restaurants: DataFrame, dates: DataFrame, types: Dat
     )
 
 
-MONTH = ["restaurant_key", "year", "month"]
-
-
 def in_calendar_month(silver: DataFrame) -> DataFrame:
     """Add the restaurant and month under which the bridge files a silver row: those of its date."""
     return silver.withColumns(
@@ -182,18 +195,6 @@ STAR = star.Star(
     },
     fact=fact,
     counted_bridge=counted_bridge,
-    gold_inputs=[
-        *RESTAURANT_ATTRIBUTES,
-        *SLOTS,
-        "inspection_date",
-        "inspection_type",
-        "inspection_score",
-        "inspection_year",
-        "inspection_month",
-        "violation_count",
-        "has_critical_any",
-        "filename",
-        "load_dt",
-    ],
+    gold_inputs=[*RESTAURANT_ATTRIBUTES, *_VISIT_COLUMNS, *SLOTS],
     bridge_inputs=["inspection_fact_key", "restaurant_key", "inspection_year", "inspection_month"],
 )

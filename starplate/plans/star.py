@@ -16,6 +16,9 @@ from starplate.sources.warehouse import Tags
 
 Step = Callable[[DataFrame], DataFrame]
 
+# The dimensions that a fact points to, in the order in which ``Star.fact`` takes them.
+FACT_DIMENSIONS = ("restaurant", "date", "inspection_type")
+
 
 @dataclass(frozen=True)
 class Star:

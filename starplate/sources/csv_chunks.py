@@ -1,4 +1,4 @@
-"""CSV files as chunks: rows that hold a file's ``header`` names and some of its data ``records``.
+"""CSV files as chunks: rows that hold a file's ``header`` names and some of its ``records``.
 
 Spark's CSV reader applies one schema to all files, cannot set a single file aside, rewrites line
 breaks inside quotes, and reads a file that has such breaks in one task. With the header beside the
@@ -31,7 +31,12 @@ def read_chunks(batch: DataFrame, lines_per_chunk: int = LINES_PER_CHUNK) -> Dat
         pieces = materialize(_pieces(batch.sparkSession, large_paths, lines_per_chunk))
         texts = texts.unionByName(_with_header_record(materialize(_cut_between_records(pieces))))
     parsed = texts.withColumns({"header": split_fields("header_record"), "records": split_records("text")})
-    return parsed.selectExpr(*_FILE, "header", "slice(records, if(holds_header, 2, 1), size(records)) AS records")
+    return parsed.selectExpr(*_FILE, "header", "holds_header", "records")
+
+
+def data_records(chunks: DataFrame, *keep: str) -> DataFrame:
+    """One row per data ``record`` of the chunks, with the columns ``keep``."""
+    return chunks.selectExpr(*keep, "explode(slice(records, if(holds_header, 2, 1), size(records))) AS record")
 
 
 def with_header(files: DataFrame) -> DataFrame:

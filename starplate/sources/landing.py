@@ -10,23 +10,21 @@ import pyarrow
 import pyarrow.fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
+from starplate.session import scratch_path
 from starplate.sources.folder import Folder
 
 FILES_PER_BATCH = 20_000
 WHOLE_FILE_BYTES = 32 << 20
 
 # By default a file stream skips files that are a week older than the newest one it has seen.
-_NEVER_TOO_OLD = {"maxFileAge": "36500d"}
+NEVER_TOO_OLD = {"maxFileAge": "36500d"}
 
 # Spark skips names that start with "." or "_" or that mark a copy in progress, and Hadoop paths
 # cannot hold ":" or "/". Such files land percent-encoded behind this prefix; lineage undoes it.
 _ESCAPED = "escaped~"
 _NEEDS_ESCAPE = rf"\A(?:[._]|{_ESCAPED}|\Z)|[:/\\\x00-\x1f]|\._COPYING_\Z"
 
-_QUOTED_CSV = {"header": "true", "multiLine": "true", "escape": '"'}
-
 
 def deliver(files: DataFrame, folder: str) -> None:
     """Write each ``file_name`` and ``csv_text`` row into ``folder``, from the executors.
@@ -57,13 +55,20 @@ def deliver(files: DataFrame, folder: str) -> None:
     written.write.format("noop").mode("append").save()
 
 
+def new_landing_folder(files: DataFrame) -> str:
+    """Deliver the files into a new folder in the session's shared scratch space."""
+    folder = scratch_path(files.sparkSession, "landing")
+    deliver(files, folder)
+    return folder
+
+
 def stream_files(spark: SparkSession, folder: str, whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
     """One row per new, non-empty file, with its ``path``, lineage and ``text``.
 
     A file over ``whole_file_bytes`` is not opened here and has a null text; ``read_chunks`` reads it
     in parallel. A micro-batch holds at most ``FILES_PER_BATCH`` files.
     """
-    reader = spark.readStream.format("binaryFile").options(maxFilesPerTrigger=FILES_PER_BATCH, **_NEVER_TOO_OLD)
+    reader = spark.readStream.format("binaryFile").options(maxFilesPerTrigger=FILES_PER_BATCH, **NEVER_TOO_OLD)
     schema = "path string, modificationTime timestamp, length bigint, content binary"
     files = with_file_lineage(reader.schema(schema).load(folder))
     identity = ["path", "source_file_path", "source_file_name"]
@@ -94,21 +99,6 @@ def with_load_time(rows: DataFrame, at: datetime | None = None) -> DataFrame:
     return rows.withColumn("load_dt", F.current_timestamp() if at is None else F.lit(at))
 
 
-def infer_csv_schema(spark: SparkSession, folder: str, **options: str) -> StructType:
-    """Column names from the header and types from all values, for a folder whose files share one header."""
-    return spark.read.options(**{**_QUOTED_CSV, "inferSchema": "true", **options}).csv(folder).schema
-
-
-def read_csv_stream(spark: SparkSession, folder: str, schema: StructType | str | None = None, **options: str) -> DataFrame:
-    """A trusted folder of CSV files as a stream of rows, through Spark's own reader.
-
-    A file whose header differs from the schema stops the stream. ``starplate.streaming.ingest``
-    sets such files aside and carries on.
-    """
-    reader = spark.readStream.schema(schema or infer_csv_schema(spark, folder, **options))
-    return reader.options(**{**_QUOTED_CSV, **_NEVER_TOO_OLD, "enforceSchema": "false", **options}).csv(folder)
-
-
 def _delivered_name(name_in_url: str) -> Column:
     name = f"url_decode(replace({name_in_url}, '+', '%2B'))"
     unescaped = f"try_url_decode(substr({name}, {len(_ESCAPED) + 1}))"

@@ -9,7 +9,7 @@ from starplate.functions.dates import is_before
 from starplate.plans import dallas
 from starplate.session import run_together, scratch_path
 from starplate.sources.feeds import CHICAGO, DALLAS, FEEDS, Feed, stack_feeds, with_column_names
-from starplate.sources.landing import deliver
+from starplate.sources.landing import deliver, new_landing_folder
 from starplate.sources.warehouse import GOLD, Warehouse
 from starplate.streaming import ingest, monitors, tables
 
@@ -22,19 +22,19 @@ DIMENSIONS_AS_OF = datetime(2024, 1, 1, tzinfo=UTC)
 
 def bronze_chicago(spark: SparkSession, data_dir: str) -> DataFrame:
     """The long feed's CSV files, landed with load time and file lineage."""
-    landing = _delivered(spark, data_dir, CHICAGO)
+    landing = new_landing_folder(CHICAGO.files(spark, data_dir))
     return with_column_names(ingest.ingest(Warehouse.scratch(spark), CHICAGO, landing, "bronze_chicago"))
 
 
 def bronze_dallas(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wide feed's CSV files, landed with load time and file lineage."""
-    landing = _delivered(spark, data_dir, DALLAS)
+    landing = new_landing_folder(DALLAS.files(spark, data_dir))
     return with_column_names(ingest.ingest(Warehouse.scratch(spark), DALLAS, landing, "bronze_dallas"))
 
 
 def bronze_chicago_by_header(spark: SparkSession, data_dir: str) -> DataFrame:
     """The long feed's CSV files, landed even if their columns were reordered, added, dropped or renamed."""
-    landing = _delivered(spark, data_dir, CHICAGO)
+    landing = new_landing_folder(CHICAGO.files(spark, data_dir))
     return ingest.ingest_by_header(Warehouse.scratch(spark), CHICAGO, landing, "bronze_chicago_by_header")
 
 
@@ -79,12 +79,6 @@ def stream_unresolved_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitors.track_unresolved_failures(Warehouse.scratch(spark), CHICAGO.inspection_stream(spark, data_dir))
 
 
-def _delivered(spark: SparkSession, data_dir: str, feed: Feed) -> str:
-    landing = scratch_path(spark, "landing")
-    deliver(feed.files(spark, data_dir), landing)
-    return landing
-
-
 def _ingest_in_waves(warehouse: Warehouse, feed: Feed, data_dir: str) -> DataFrame:
     files = feed.files(warehouse.spark, data_dir)
     landing, table = scratch_path(warehouse.spark, "landing"), f"bronze_{feed.name}"
