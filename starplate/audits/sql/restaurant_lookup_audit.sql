@@ -1,10 +1,15 @@
 -- uses: restaurant_sightings, fact_chicago_inspection, fact_dallas_inspection
+-- Adding 0 turns -0.0 into 0.0, which is the same coordinate.
 WITH cells AS (
-    SELECT 'chicago' AS feed, * FROM (SELECT COLUMNS(*)::VARCHAR FROM dim_chicago_restaurant)
-    UNPIVOT INCLUDE NULLS (cell FOR attribute IN (COLUMNS(* EXCLUDE (restaurant_key))))
+    SELECT 'chicago' AS feed, * FROM (
+        SELECT COLUMNS(* EXCLUDE (latitude, longitude))::VARCHAR, (COLUMNS('itude$') + 0)::VARCHAR
+        FROM dim_chicago_restaurant
+    ) UNPIVOT INCLUDE NULLS (cell FOR attribute IN (COLUMNS(* EXCLUDE (restaurant_key))))
     UNION ALL
-    SELECT 'dallas', * FROM (SELECT COLUMNS(*)::VARCHAR FROM dim_dallas_restaurant)
-    UNPIVOT INCLUDE NULLS (cell FOR attribute IN (COLUMNS(* EXCLUDE (restaurant_key))))
+    SELECT 'dallas', * FROM (
+        SELECT COLUMNS(* EXCLUDE (latitude, longitude))::VARCHAR, (COLUMNS('itude$') + 0)::VARCHAR
+        FROM dim_dallas_restaurant
+    ) UNPIVOT INCLUDE NULLS (cell FOR attribute IN (COLUMNS(* EXCLUDE (restaurant_key))))
 ), attributes AS (
     SELECT feed, restaurant_key, attribute, count(*) AS n, count(DISTINCT [cell]) > 1 AS varies FROM cells GROUP BY 1, 2, 3
 ), members AS (

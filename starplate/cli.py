@@ -64,9 +64,8 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--since", type=datetime.fromisoformat, help="skip earlier loads, as in 2025-01-01T00:00Z")
     command.set_defaults(command=_merge)
 
-    command = commands.add_parser("stream", help="bring a streaming table up to date with the landed rows")
+    command = commands.add_parser("stream", help="bring a streaming table up to date with the warehouse's bronze table")
     command.add_argument("job", choices=STREAM_JOBS)
-    command.add_argument("--data", required=True, help="data folder")
     command.add_argument("--warehouse", required=True, help="folder of the stored tables")
     command.set_defaults(command=_stream)
 
@@ -107,7 +106,8 @@ def _merge(options: argparse.Namespace) -> None:
 
 def _stream(options: argparse.Namespace) -> None:
     job, feed = STREAM_JOBS[options.job]
-    job(Warehouse(_session(), options.warehouse), feed.inspection_stream(_session(), options.data))
+    warehouse = Warehouse(_session(), options.warehouse)
+    job(warehouse, with_column_names(warehouse.read_stream(STARS[feed.name].bronze_table)))
 
 
 def _run(options: argparse.Namespace) -> None:

@@ -37,7 +37,8 @@ def _with_segment(profiles: DataFrame, segments: int) -> DataFrame:
         return profiles.withColumn("segment", F.lit(0))
     shares = F.expr(f"transform(array({literals(codes)}), code -> coalesce(try_element_at(profile, code), 0))")
     vectors = profiles.withColumn("features", array_to_vector(shares))
-    model = KMeans(k=segments, predictionCol="segment", maxIter=15, tol=1e-3, seed=_SEED).fit(vectors)
+    # The row solver, unlike the block solver, copes with fewer distinct profiles than segments.
+    model = KMeans(k=segments, predictionCol="segment", solver="row", maxIter=15, tol=1e-3, seed=_SEED).fit(vectors)
     return model.transform(vectors).drop("features")
 
 

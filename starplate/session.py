@@ -51,9 +51,14 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared checkpoint folder, where they outlive any executor."""
-    checkpoint_root(rows.sparkSession)
-    return rows.checkpoint()
+    """Compute ``rows`` once into the shared checkpoint folder, where they outlive any executor.
+
+    Unlike ``checkpoint()``, Parquet lets later steps read single columns, and it gives Spark the
+    true size of the rows, on which it decides whether to broadcast them.
+    """
+    path = scratch_path(rows.sparkSession, "rows")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def task_count(spark: SparkSession) -> int:

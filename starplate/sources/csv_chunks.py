@@ -23,10 +23,17 @@ _FILE = ["source_file_path", "source_file_name"]
 
 
 def read_chunks(batch: DataFrame, lines_per_chunk: int = LINES_PER_CHUNK) -> DataFrame:
-    """Chunks of a micro-batch from ``stream_files``. A file without any record has a null header."""
+    """Chunks of a micro-batch from ``stream_files``, which bounds its number of files.
+
+    A file without any record has a null header.
+    """
+    listing = batch.selectExpr("path", "text IS NULL AS large").collect()
+    if len(set(listing)) < len(listing):
+        # Spark lists a batch's files more than once if any name holds a character such as "[".
+        batch = batch.dropDuplicates(["path"])
     texts = batch.where("text IS NOT NULL").select(*_FILE, "text", first_record("text").alias("header_record"))
     texts = texts.withColumn("holds_header", F.lit(True))
-    large_paths = [row.path for row in batch.where("text IS NULL").select("path").collect()]
+    large_paths = sorted({file.path for file in listing if file.large})
     if large_paths:
         pieces = materialize(_pieces(batch.sparkSession, large_paths, lines_per_chunk))
         texts = texts.unionByName(_with_header_record(materialize(_cut_between_records(pieces))))

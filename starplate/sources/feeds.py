@@ -11,6 +11,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from starplate.functions.sql import literal, literals
+from starplate.sources.folder import NEVER_TOO_OLD
 
 SLOT_COUNT = 25
 LINEAGE = {"load_dt": "timestamp", "source_file_path": "string", "source_file_name": "string"}
@@ -53,7 +54,8 @@ class Feed:
     def inspection_stream(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """The landed rows as a stream that picks up Parquet files as they are added to the table."""
         # A stream wants a folder or a pattern. The pattern lets the table be one file as well.
-        return spark.readStream.schema(self.schema).parquet(f"{data_dir}/{{{self.name}_inspections.parquet}}")
+        pattern = f"{data_dir}/{{{self.name}_inspections.parquet}}"
+        return spark.readStream.schema(self.schema).options(**NEVER_TOO_OLD).parquet(pattern)
 
     def files(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """The CSV files that wait to be loaded."""

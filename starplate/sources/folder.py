@@ -1,10 +1,13 @@
-"""Small text files on whichever file system Spark is configured to reach."""
+"""Folders and small text files on whichever file system Spark is configured to reach."""
 
 import posixpath
 import uuid
 
 from pyspark.sql import SparkSession
 
+# By default a file stream skips files that are a week older than the newest one it has seen.
+NEVER_TOO_OLD = {"maxFileAge": "36500d"}
+
 
 class Folder:
     """A folder, addressed through the session's Hadoop configuration. Names are relative to it."""
@@ -36,12 +39,16 @@ class Folder:
 
     def create(self, name: str, text: str) -> None:
         """Add a file that appears whole or not at all. An existing file is never replaced."""
-        target = self._hadoop_path(self._root, name)
-        draft = self._hadoop_path(self._root, posixpath.join(posixpath.dirname(name), f"_{uuid.uuid4().hex}.draft"))
-        stream = self._files.create(draft, False)
+        draft = posixpath.join(posixpath.dirname(name), f"_{uuid.uuid4().hex}.draft")
+        stream = self._files.create(self._hadoop_path(self._root, draft), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self._files.exists(target) or not self._files.rename(draft, target):
+        self.rename(draft, name)
+
+    def rename(self, draft: str, name: str) -> None:
+        """Give a finished draft its name, unless that is taken."""
+        target = self._hadoop_path(self._root, name)
+        if self._files.exists(target) or not self._files.rename(self._hadoop_path(self._root, draft), target):
             raise FileExistsError(target.toString())

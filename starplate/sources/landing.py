@@ -12,18 +12,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starplate.session import scratch_path
-from starplate.sources.folder import Folder
+from starplate.sources.folder import NEVER_TOO_OLD, Folder
 
 FILES_PER_BATCH = 20_000
 WHOLE_FILE_BYTES = 32 << 20
 
-# By default a file stream skips files that are a week older than the newest one it has seen.
-NEVER_TOO_OLD = {"maxFileAge": "36500d"}
-
-# Spark skips names that start with "." or "_" or that mark a copy in progress, and Hadoop paths
-# cannot hold ":" or "/". Such files land percent-encoded behind this prefix; lineage undoes it.
+# Some names mean something to Spark: a hidden file, a pattern, a URL, a compressed file or a copy in
+# progress. Such files land percent-encoded behind this prefix, and lineage undoes it.
 _ESCAPED = "escaped~"
-_NEEDS_ESCAPE = rf"\A(?:[._]|{_ESCAPED}|\Z)|[:/\\\x00-\x1f]|\._COPYING_\Z"
+_COMPRESSED = "bz2|deflate|gz|gzip|lz4|snappy|zst|zstd"
+_NEEDS_ESCAPE = rf"\A(?:[._]|{_ESCAPED}|\Z)|[:/\\*?\[\]{{}}\x00-\x1f]|\.(?:_COPYING_|{_COMPRESSED})\Z"
 
 
 def deliver(files: DataFrame, folder: str) -> None:

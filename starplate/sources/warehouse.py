@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from starplate.functions.sql import literal, quoted
 from starplate.session import scratch_path
-from starplate.sources.folder import Folder
+from starplate.sources.folder import NEVER_TOO_OLD, Folder
 
 Tags = Mapping[str, str]
 
@@ -25,6 +25,8 @@ SILVER: Tags = {"quality": "silver"}
 GOLD: Tags = {"quality": "gold"}
 QUARANTINE: Tags = {"quality": "quarantine"}
 
+_APPENDED = "appended-"
+
 
 @dataclass(frozen=True)
 class _Pointer:
@@ -68,6 +70,11 @@ class Warehouse:
         folders = [f"{self.root}/{table}/{pointer.parts[label]}" for label in labels]
         return self.spark.read.schema(StructType.fromJson(pointer.schema)).parquet(*folders)
 
+    def read_stream(self, table: str) -> DataFrame:
+        """An append-only table as a stream of its parts."""
+        schema = StructType.fromJson(self._existing(table).schema)
+        return self.spark.readStream.schema(schema).options(**NEVER_TOO_OLD).parquet(f"{self.root}/{table}/{_APPENDED}*")
+
     def replace(self, table: str, rows: DataFrame, tags: Tags | None = None) -> DataFrame:
         """Create the table or replace its contents, and read it back. Earlier tags are kept."""
         previous, folder = self._pointer(table), _new_folder()
@@ -76,11 +83,19 @@ class Warehouse:
         return self.read(table)
 
     def append(self, table: str, rows: DataFrame, label: str, tags: Tags | None = None) -> None:
-        """Add ``rows`` as the part ``label``. If the table has that part, this is a replay and does nothing."""
-        previous, folder = self._pointer(table), _new_folder()
-        if label not in previous.parts:
-            rows.write.parquet(f"{self.root}/{table}/{folder}")
-            self._advance(table, previous, rows.schema.jsonValue(), tags, previous.parts | {label: folder})
+        """Add ``rows`` as the part ``label``. If the table has that part, this is a replay and does nothing.
+
+        The folder is named after the label once it is complete, so ``read_stream`` never meets the
+        leftovers of a stopped attempt.
+        """
+        previous, folder = self._pointer(table), _APPENDED + label
+        if label in previous.parts:
+            return
+        if not self._folder.names(f"{table}/{folder}"):
+            draft = _new_folder()
+            rows.write.parquet(f"{self.root}/{table}/{draft}")
+            self._folder.rename(f"{table}/{draft}", f"{table}/{folder}")
+        self._advance(table, previous, rows.schema.jsonValue(), tags, previous.parts | {label: folder})
 
     def replace_parts(
         self, table: str, rows: DataFrame, part: Column, labels: Iterable[str], tags: Tags | None = None

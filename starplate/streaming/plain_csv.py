@@ -9,8 +9,8 @@ import json
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from starplate.sources.folder import Folder
-from starplate.sources.landing import NEVER_TOO_OLD, with_file_lineage, with_load_time
+from starplate.sources.folder import NEVER_TOO_OLD, Folder
+from starplate.sources.landing import with_file_lineage, with_load_time
 
 CSV_OPTIONS = {"header": "true", "multiLine": "true", "escape": '"', "enforceSchema": "false"}
 
