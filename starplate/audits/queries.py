@@ -4,13 +4,16 @@ from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starplate.audits import files, rows, star
+from starplate.functions.dates import utc_date
+from starplate.jobs import refresh
 from starplate.operators import profile
 from starplate.plans import chicago, dallas, views
 from starplate.plans.star import Star
 from starplate.session import run_together
-from starplate.sources.feeds import CHICAGO, DALLAS, for_each_feed, stack_feeds
+from starplate.sources.feeds import CHICAGO, DALLAS, Feed, for_each_feed, stack_feeds
 from starplate.sources.warehouse import QUARANTINE, Warehouse
 
 
@@ -51,6 +54,21 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return for_each_feed(lambda feed: profile.column_profile(feed.inspections(spark, data_dir)))
 
 
+def load_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each load day beside those before it, with alerts when its volume or its rejected rows are unusual."""
+    return _for_each_star(spark, data_dir, rows.unusual_loads)
+
+
+def category_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the mix of values in each coded column moved from one load year to the next."""
+
+    def drift(feed: Feed) -> DataFrame:
+        landed = feed.inspections(spark, data_dir).withColumn("load_year", F.year(utc_date("load_dt")))
+        return profile.value_drift(landed, rows.CODED_COLUMNS[feed.name], "load_year")
+
+    return for_each_feed(drift)
+
+
 def chicago_violation_count_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivered inspections whose violation rows do not add up to the count that the feed declares."""
     return rows.miscounted_violations(views.chicago_rows(spark, data_dir))
@@ -71,6 +89,18 @@ def gold_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return _for_each_star(spark, data_dir, star.key_quality).drop("feed")
 
 
+def gold_reference_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether every foreign key of the stored stars finds its parent, and how many parents go unused."""
+    warehouse = Warehouse.scratch(spark)
+
+    def store_and_audit(city: Star, bronze: DataFrame) -> DataFrame:
+        refresh.store_silver(warehouse, city, bronze)
+        refresh.store_gold(warehouse, city)
+        return star.reference_quality(warehouse, city)
+
+    return _for_each_star(spark, data_dir, store_and_audit).drop("feed")
+
+
 def restaurant_lookup_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The restaurants whose facts the dimension lookup multiplies or loses."""
     return _for_each_star(spark, data_dir, star.lookup_effects)

@@ -4,15 +4,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starplate.functions.dates import utc_date
-from starplate.functions.sql import exprs
+from starplate.functions.sql import exprs, labels_where
 from starplate.functions.text import ascii_upper
 from starplate.operators.cleanse import distinct_rows, with_fingerprint
-from starplate.operators.quality import Rules, expectation_report
+from starplate.operators.quality import Rules, expectation_report, passes_all
 from starplate.plans import chicago, dallas
+from starplate.plans.star import Star
 from starplate.sources.feeds import stack_feeds
 
 LATE_AFTER_DAYS = 30
 
+# A load day is compared with this many before it, and raises an alert this far above them.
+BASELINE_LOADS = 8
+ALERT_SIGMAS = 4
+
+# The coded columns of each feed, whose mix of values should change only slowly.
+CODED_COLUMNS = {
+    "chicago": ["inspection_type", "results", "risk", "facility_name", "violation_code", "violation_description"],
+    "dallas": ["inspection_type", "has_critical", "inspection_score"],
+}
+
 
 def with_lag(bronze: DataFrame) -> DataFrame:
     """Add ``lag``, the days from the inspection to its load. It is negative for a row dated in the future."""
@@ -95,3 +106,33 @@ def contradicted_fields(dallas_bronze: DataFrame) -> DataFrame:
             )
         )
     )
+
+
+def unusual_loads(star: Star, bronze: DataFrame) -> DataFrame:
+    """Each load day's volume and rejected rows beside the preceding load days, and the ``alerts`` that follow.
+
+    Volume is unusual when it halves or doubles. Rejections are unusual when they lie ``ALERT_SIGMAS``
+    standard deviations above what the recent rate would give. The first days have too short a past for
+    any alert. The window runs over days, so the calendar bounds it.
+    """
+    rows = star.derive(star.standardize(bronze)).withColumn("load_date", utc_date("load_dt"))
+    days = rows.groupBy("load_date").agg(
+        *exprs("count(*) AS landed_rows", f"count_if(({passes_all(star.all_tests)}) IS NOT TRUE) AS rejected_rows")
+    )
+    recent = f"OVER (ORDER BY load_date ROWS BETWEEN {BASELINE_LOADS} PRECEDING AND 1 PRECEDING)"
+    compared = days.selectExpr(
+        "*",
+        f"avg(landed_rows) {recent} AS usual_rows",
+        # One imagined rejection and one imagined pass keep the rate away from 0 and 1.
+        f"(sum(rejected_rows) {recent} + 1) / (sum(landed_rows) {recent} + 2) AS rate",
+        f"count(*) {recent} = {BASELINE_LOADS} AS has_past",
+    )
+    ceiling = f"landed_rows * rate + {ALERT_SIGMAS} * sqrt(landed_rows * rate * (1 - rate))"
+    alerts = {
+        "volume_down": "has_past AND landed_rows * 2 < usual_rows",
+        "volume_up": "has_past AND landed_rows > usual_rows * 2",
+        "rejections_up": f"has_past AND rejected_rows > {ceiling}",
+    }
+    return compared.withColumn("alerts", labels_where(alerts)).selectExpr(
+        "load_date", "landed_rows", "usual_rows", "rejected_rows", "landed_rows * rate AS usual_rejected", "alerts"
+    )

@@ -15,6 +15,7 @@ WITH statistics AS (
         } FROM dallas_inspections
     )
 )
-SELECT feed, s.name AS column_name, s.total AS row_count, s.total - s.filled AS null_count, s.different AS distinct_count,
+SELECT feed, s.name AS column_name, s.total AS row_count, s.total - s.filled AS null_count,
+    s.different AS distinct_count,
     if(s.is_text, s.blank, NULL) AS blank_count, if(s.is_text, s.longest, NULL)::INT AS max_length
 FROM statistics

@@ -11,7 +11,8 @@ WITH cells AS (
         FROM dim_dallas_restaurant
     ) UNPIVOT INCLUDE NULLS (cell FOR attribute IN (COLUMNS(* EXCLUDE (restaurant_key))))
 ), attributes AS (
-    SELECT feed, restaurant_key, attribute, count(*) AS n, count(DISTINCT [cell]) > 1 AS varies FROM cells GROUP BY 1, 2, 3
+    SELECT feed, restaurant_key, attribute, count(*) AS n,
+        count(DISTINCT [cell]) > 1 AS varies FROM cells GROUP BY 1, 2, 3
 ), members AS (
     SELECT feed, restaurant_key, max(n) AS dimension_rows,
         ifnull(list(attribute ORDER BY attribute) FILTER (varies), []) AS varying_columns

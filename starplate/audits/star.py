@@ -1,10 +1,11 @@
 """How far the star's lookups repeat and lose rows.
 
-The fact and the bridge are many times the size of silver. These audits never build them in full:
-they count each side of a join and multiply.
+The fact and the bridge are many times the size of silver. The audits that start from bronze never
+build them in full: they count each side of a join and multiply.
 """
 
-from functools import reduce
+from collections.abc import Sequence
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,8 +16,9 @@ from starplate.operators.joins import balanced_join, lookup
 from starplate.operators.quality import passes_all
 from starplate.operators.reshape import COPIES, count_copies, unpivot_slots
 from starplate.plans import dallas
-from starplate.plans.star import FACT_DIMENSIONS, Star
-from starplate.session import materialize
+from starplate.plans.star import FACT_DIMENSIONS, Star, bridge_key
+from starplate.session import materialize, run_together
+from starplate.sources.warehouse import Warehouse
 
 
 def reconcile(star: Star, bronze: DataFrame) -> DataFrame:
@@ -36,7 +38,7 @@ def reconcile(star: Star, bronze: DataFrame) -> DataFrame:
 
     matched = "stage = 'silver' AND matches IS NOT NULL"
     return (
-        lookup(groups, matches, star.restaurant_lookup, ["matches"], "left")
+        lookup(materialize(groups), matches, star.restaurant_lookup, ["matches"], "left")
         .groupBy("source_file_path")
         .agg(
             *exprs(
@@ -55,14 +57,19 @@ def reconcile(star: Star, bronze: DataFrame) -> DataFrame:
 
 def key_quality(star: Star, bronze: DataFrame) -> DataFrame:
     """For each gold table, how far its surrogate key is from being a primary key."""
+    spark = bronze.sparkSession
     silver = materialize(star.silver_columns(bronze, *star.gold_inputs))
-    dimensions = {subject: build(silver) for subject, build in star.dimensions.items()}
-    fact = star.fact(silver, *(dimensions[subject] for subject in FACT_DIMENSIONS))
-    fact = materialize(count_copies(fact, star.bridge_inputs))
+    built = run_together(spark, *(partial(materialize, build(silver)) for build in star.dimensions.values()))
+    dimensions = dict(zip(star.dimensions, built))
+    facts = materialize(star.counted_facts(star.fact(silver, *(dimensions[subject] for subject in FACT_DIMENSIONS))))
+    cited = count_copies(star.citations(silver, dimensions["violation"]), [*star.link, "violation_key"], "citations")
+    links = cited.join(facts, list(star.link)).select(
+        bridge_key().alias("inspection_violation_key"), F.expr(f"citations * {COPIES} AS {COPIES}")
+    )
     tables = {
         **{star.dimension_table(subject): dimension for subject, dimension in dimensions.items()},
-        star.fact_table: fact,
-        star.bridge_table: star.counted_bridge(silver, fact, dimensions["violation"]),
+        star.fact_table: facts.select("inspection_fact_key", COPIES),
+        star.bridge_table: links,
     }
     return reduce(DataFrame.union, (_key_counts(name, table) for name, table in tables.items()))
 
@@ -91,7 +98,9 @@ def lookup_effects(star: Star, bronze: DataFrame) -> DataFrame:
     # Inside a struct, null is a value like any other.
     varies = {attributes[name]: f"min(struct({name})) != max(struct({name}))" for name in attributes}
     totals = matched.groupBy("restaurant_key").agg(
-        *exprs("count(*) AS dimension_rows", "sum(own_rows) AS silver_rows", "coalesce(sum(matching_rows), 0) AS fact_rows"),
+        F.expr("count(*) AS dimension_rows"),
+        F.expr("sum(own_rows) AS silver_rows"),
+        F.expr("coalesce(sum(matching_rows), 0) AS fact_rows"),
         labels_where(dict(sorted(varies.items()))).alias("varying_columns"),
     )
     return totals.where("fact_rows != silver_rows").selectExpr(
@@ -100,21 +109,71 @@ def lookup_effects(star: Star, bronze: DataFrame) -> DataFrame:
 
 
 def misattributed_violations(dallas_rows: DataFrame) -> DataFrame:
-    """Links that the month-based Dallas bridge borrows from another inspection, or loses."""
-    rows = dallas.with_own_keys(dallas.in_calendar_month(dallas_rows))
-    slots = unpivot_slots(rows, dallas.SLOTS, "violation_desc", keep=[*dallas.MONTH, "inspection_fact_key"])
+    """Links that the month-based Dallas bridge borrows from another inspection, or loses.
+
+    The bridge is right about an inspection that is alone in its month and declares that month, which
+    most are. Those months are told apart by their keys, and only the others have their slots compared.
+    """
+    filed = [*dallas.MONTH, "inspection_fact_key"]
+    keyed = dallas.with_own_keys(dallas_rows)
+    rows = dallas.in_calendar_month(keyed)
     # Every row with an address finds its own restaurant, and the other rows find none.
-    facts = dallas.in_declared_month(dallas.with_own_keys(dallas_rows).where("street_address IS NOT NULL"))
-    bridged = balanced_join(
-        facts.select(*dallas.MONTH, "inspection_fact_key").distinct(),
-        slots.select(*dallas.MONTH, "violation_desc").distinct(),
-        dallas.MONTH,
+    facts = dallas.in_declared_month(keyed.where("street_address IS NOT NULL"))
+    filings = materialize(_where_found(filed, in_bridge=facts, cited=rows))
+    months = filings.groupBy(*dallas.MONTH).agg(F.expr("count(*) = 1 AND bool_and(in_bridge AND cited) AS sound"))
+    doubtful = filings.join(months.where("NOT sound"), dallas.MONTH, "left_semi")
+    suspects = materialize(filings.join(doubtful.select("inspection_fact_key"), "inspection_fact_key", "left_semi"))
+
+    involved = balanced_join(rows.select(*filed, *dallas.SLOTS), suspects, dallas.MONTH, "left_semi")
+    slots = materialize(unpivot_slots(involved, dallas.SLOTS, "violation_desc", keep=filed).drop("slot").distinct())
+    texts = slots.select(*dallas.MONTH, "violation_desc").distinct()
+    links = _where_found(
+        ["inspection_fact_key", "violation_desc"],
+        in_bridge=balanced_join(texts, suspects.where("in_bridge"), dallas.MONTH),
+        cited=slots,
     )
-    link = ["inspection_fact_key", "violation_desc"]
-    claims = bridged.selectExpr(*link, "true AS bridged").union(slots.selectExpr(*link, "false AS bridged"))
-    verdicts = claims.groupBy(*link).agg(*exprs("bool_or(bridged) AS in_bridge", "bool_or(NOT bridged) AS cited"))
-    return (
-        verdicts.where("in_bridge != cited")
-        .withColumn("violation_key", dallas.violation_key())
-        .selectExpr("inspection_fact_key", "violation_key", "violation_desc", "if(cited, 'lost', 'borrowed') AS problem")
+    wrong = links.where("in_bridge != cited").withColumn("violation_key", dallas.violation_key())
+    return wrong.selectExpr(
+        "inspection_fact_key", "violation_key", "violation_desc", "if(cited, 'lost', 'borrowed') AS problem"
     )
+
+
+def _where_found(columns: Sequence[str], **tables: DataFrame) -> DataFrame:
+    """The distinct ``columns`` of several tables, with a flag for each table that says whether it has them."""
+    labelled = (rows.selectExpr(*columns, f"{literal(name)} AS source") for name, rows in tables.items())
+    flags = (f"bool_or(source = {literal(name)}) AS {name}" for name in tables)
+    return reduce(DataFrame.union, labelled).groupBy(*columns).agg(*exprs(*flags))
+
+
+def reference_quality(warehouse: Warehouse, star: Star) -> DataFrame:
+    """For each foreign key of a stored star, the rows that point nowhere and the parents that nothing points to.
+
+    After a complete refresh no row is an orphan. Orphans mean that the tables come from different refreshes.
+    """
+    references = [
+        *((star.fact_table, star.dimension_table(subject)) for subject in FACT_DIMENSIONS),
+        (star.bridge_table, star.fact_table),
+        (star.bridge_table, star.dimension_table("violation")),
+    ]
+
+    def check(table: str, parent_table: str) -> DataFrame:
+        parents = warehouse.read(parent_table)
+        key = parents.columns[0]
+        children = warehouse.read(table).selectExpr(f"{key} AS key", "true AS is_child")
+        per_key = (
+            children.union(parents.selectExpr(key, "false"))
+            .groupBy("key")
+            .agg(*exprs("count_if(is_child) AS children", "bool_or(NOT is_child) AS has_parent"))
+        )
+        return per_key.agg(
+            *exprs(
+                f"{literal(table)} AS table_name",
+                f"{literal(key)} AS key_column",
+                f"{literal(parent_table)} AS parent_table",
+                "coalesce(sum(children), 0) AS row_count",
+                "coalesce(sum(children) FILTER (WHERE key IS NULL OR NOT has_parent), 0) AS orphan_rows",
+                "count(key) FILTER (WHERE children = 0) AS unused_parent_keys",
+            )
+        )
+
+    return reduce(DataFrame.union, (check(*reference) for reference in references))

@@ -2,17 +2,20 @@
 
 import argparse
 import inspect
-from collections.abc import Sequence
+import logging
+from collections.abc import Callable, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+import starplate
 from starplate import catalog
+from starplate.audits.star import reference_quality
 from starplate.functions.dates import is_before
 from starplate.jobs import incremental
 from starplate.jobs.refresh import refresh
 from starplate.plans import chicago, dallas
-from starplate.session import build_session
+from starplate.session import build_session, materialize
 from starplate.sources.feeds import CHICAGO, DALLAS, with_column_names
 from starplate.sources.warehouse import Warehouse
 from starplate.streaming import monitors, tables
@@ -43,39 +46,44 @@ STREAM_JOBS = {
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("starplate").setLevel(logging.INFO)
     options.command(options)
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="starplate", description="Food-inspection feeds, from CSV files to star schemas.")
+    parser = argparse.ArgumentParser(prog="starplate", description=starplate.__doc__)
     commands = parser.add_subparsers(required=True)
 
-    command = commands.add_parser("refresh", help="load a city's new CSV files and rebuild its silver and gold tables")
+    def add(name: str, action: Callable[[argparse.Namespace], None], warehouse: bool = True) -> argparse.ArgumentParser:
+        command = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
+        command.set_defaults(command=action)
+        if warehouse:
+            command.add_argument("--warehouse", required=True, help="folder of the stored tables")
+        return command
+
+    command = add("refresh", _refresh)
     command.add_argument("city", choices=STARS)
     command.add_argument("--landing", required=True, help="folder in which the CSV files arrive")
-    command.add_argument("--warehouse", required=True, help="folder of the stored tables")
     command.add_argument("--history", help="Parquet table of rows landed earlier, to start bronze from")
     command.add_argument("--database", help="catalog database in which to publish the tables")
-    command.set_defaults(command=_refresh)
+    command.add_argument("--quarantine", action="store_true", help="also store the rows that silver drops")
 
-    command = commands.add_parser("merge", help="apply loads from the warehouse's bronze tables to a maintained table")
+    command = add("merge", _merge)
     command.add_argument("job", choices=MERGE_JOBS)
-    command.add_argument("--warehouse", required=True, help="folder of the stored tables")
     command.add_argument("--since", type=datetime.fromisoformat, help="skip earlier loads, as in 2025-01-01T00:00Z")
-    command.set_defaults(command=_merge)
 
-    command = commands.add_parser("stream", help="bring a streaming table up to date with the warehouse's bronze table")
-    command.add_argument("job", choices=STREAM_JOBS)
-    command.add_argument("--warehouse", required=True, help="folder of the stored tables")
-    command.set_defaults(command=_stream)
+    add("stream", _stream).add_argument("job", choices=STREAM_JOBS)
+    add("verify", _verify).add_argument("city", choices=STARS)
+    add("status", _status)
+    add("unused", _unused)
 
-    command = commands.add_parser("run", help="run a ready-made query on a data folder")
+    command = add("run", _run, warehouse=False)
     command.add_argument("query", choices=catalog.queries(), metavar="query")
     command.add_argument("--data", required=True, help="data folder")
     command.add_argument("--output", help="new folder for the result as Parquet; without it, the first rows are shown")
-    command.set_defaults(command=_run)
 
-    commands.add_parser("list", help="describe the ready-made queries").set_defaults(command=_list)
+    add("list", _list, warehouse=False)
     return parser
 
 
@@ -84,9 +92,10 @@ def _session() -> SparkSession:
 
 
 def _refresh(options: argparse.Namespace) -> None:
+    """Load a city's new CSV files and rebuild its silver and gold tables."""
     warehouse, star = Warehouse(_session(), options.warehouse), STARS[options.city]
     history = warehouse.spark.read.parquet(options.history) if options.history else None
-    refresh(warehouse, star, options.landing, history, options.database).show(truncate=False)
+    refresh(warehouse, star, options.landing, history, options.database, options.quarantine).show(truncate=False)
     refused = warehouse.read(file_log(star.bronze_table)).where("status = 'refused'")
     if not refused.isEmpty():
         print(f"Refused files, newest first. All are in {file_log(star.bronze_table)}.")
@@ -94,6 +103,7 @@ def _refresh(options: argparse.Namespace) -> None:
 
 
 def _merge(options: argparse.Namespace) -> None:
+    """Apply loads from the bronze tables to a maintained table."""
     warehouse = Warehouse(_session(), options.warehouse)
     job, feeds = MERGE_JOBS[options.job]
 
@@ -105,12 +115,38 @@ def _merge(options: argparse.Namespace) -> None:
 
 
 def _stream(options: argparse.Namespace) -> None:
+    """Bring a streaming table up to date with bronze."""
     job, feed = STREAM_JOBS[options.job]
     warehouse = Warehouse(_session(), options.warehouse)
     job(warehouse, with_column_names(warehouse.read_stream(STARS[feed.name].bronze_table)))
 
 
+def _verify(options: argparse.Namespace) -> None:
+    """Check the foreign keys of a city's gold tables, and fail if any row points nowhere."""
+    report = materialize(reference_quality(Warehouse(_session(), options.warehouse), STARS[options.city]))
+    report.show(truncate=False)
+    if not report.where("orphan_rows > 0").isEmpty():
+        raise SystemExit("Some rows point nowhere. Run the refresh again.")
+
+
+def _status(options: argparse.Namespace) -> None:
+    """List the stored tables with their tags."""
+    warehouse = Warehouse(_session(), options.warehouse)
+    for table in warehouse.tables():
+        facts = {**warehouse.tags(table), "parts": len(warehouse.parts(table))}
+        print(table, *(f"{name}={value}" for name, value in facts.items()))
+
+
+def _unused(options: argparse.Namespace) -> None:
+    """List the folders that no table uses any more. Nothing is deleted."""
+    warehouse = Warehouse(_session(), options.warehouse)
+    for table in warehouse.tables():
+        for folder in warehouse.unused_folders(table):
+            print(folder)
+
+
 def _run(options: argparse.Namespace) -> None:
+    """Run a ready-made query on a data folder."""
     result = catalog.queries()[options.query](_session(), options.data)
     if options.output:
         result.write.parquet(options.output)
@@ -119,6 +155,7 @@ def _run(options: argparse.Namespace) -> None:
 
 
 def _list(_: argparse.Namespace) -> None:
+    """Describe the ready-made queries."""
     for package in catalog.PACKAGES:
         print(f"\n{package}")
         for name, query in catalog.queries(package).items():

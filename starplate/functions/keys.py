@@ -1,13 +1,15 @@
 """Surrogate keys that any executor can compute from a row's own values."""
 
 from collections.abc import Sequence
+from itertools import batched
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType, StructField, StructType, TimestampType
 
 from starplate.functions.sql import literal, quoted
 
+_BITS_PER_MASK = 63
+
 
 def hash_key(parts: Sequence[str], separator: str = "||", null_as: str | None = None) -> Column:
     """Lower-case hex SHA-256 of the parts, written as text and joined by ``separator``.
@@ -27,17 +29,17 @@ def date_key(day: str) -> Column:
     return F.expr(f"year({day}) * 10000 + month({day}) * 100 + day({day})")
 
 
-def row_fingerprint(schema: StructType) -> Column:
-    """32 bytes that two rows share exactly when ``distinct`` would merge them."""
-    fields = ", ".join(comparable_text(field) for field in schema)
-    return F.expr(f"unhex(sha2(to_json(array({fields})), 256))")
-
+def row_fingerprint(columns: Sequence[str]) -> Column:
+    """A small value that rows share when they agree on all ``columns``, as ``distinct`` compares them.
 
-def comparable_text(field: StructField) -> str:
-    """SQL for a column as text that keeps microseconds, ignores the time zone and treats -0.0 as 0.0."""
-    value = quoted(field.name)
-    if isinstance(field.dataType, TimestampType):
-        value = f"unix_micros({value})"
-    elif isinstance(field.dataType, (DoubleType, FloatType)):
-        value = f"{value} + 0D"
-    return f"CAST({value} AS STRING)"
+    It holds two independent 64-bit hashes. With 128 bits, the chance that any two of a trillion
+    different rows collide is about one in 10^14. Spark's hash skips nulls, so bit masks record
+    which columns those are.
+    """
+    names = [quoted(column) for column in columns]
+    null_masks = (
+        " + ".join(f"if({name} IS NULL, {1 << bit}L, 0L)" for bit, name in enumerate(group))
+        for group in batched(names, _BITS_PER_MASK)
+    )
+    forwards, backwards = ", ".join(names), ", ".join(reversed(names))
+    return F.expr(f"struct(xxhash64(1, {forwards}), xxhash64(2, {backwards}), {', '.join(null_masks)})")

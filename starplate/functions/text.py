@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 # Spaces, tabs, line breaks and no-break spaces.
 _BLANKS = "[ \\t\\r\\n\\u00a0]+"
+_LETTER = r"[\p{L}\p{M}]"
+_WORD = f"{_LETTER}++"
 
 
 def ascii_upper(text: Column | str) -> Column:
@@ -26,4 +28,9 @@ def chain_name(name: Column | str) -> Column:
 
 def words(text: Column | str) -> Column:
     """Every run of letters in the text, in lower case and in order."""
-    return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{M}]+"), 0)
+    return F.regexp_extract_all(F.lower(text), F.lit(_WORD), 0)
+
+
+def word_pairs(text: Column | str) -> Column:
+    """Every two ``words`` that only a space separates, in order. Pairs overlap."""
+    return F.regexp_extract_all(F.lower(text), F.lit(f"(?<!{_LETTER})(?=({_WORD} {_WORD})){_WORD}"), 1)

@@ -14,18 +14,25 @@ from starplate.streaming.ingest import ingest
 
 
 def refresh(
-    warehouse: Warehouse, star: Star, landing: str, history: DataFrame | None = None, database: str | None = None
+    warehouse: Warehouse,
+    star: Star,
+    landing: str,
+    history: DataFrame | None = None,
+    database: str | None = None,
+    quarantine: bool = False,
 ) -> DataFrame:
     """Append the unread files of ``landing`` to bronze, rebuild the seven tables above it, and summarise all eight.
 
     ``history`` holds rows that were landed before this warehouse existed; it is taken in once.
     With ``database``, the tables are published there at the end, so SQL users never see a
-    dimension of this refresh beside a fact that is still being built.
+    dimension of this refresh beside a fact that is still being built. With ``quarantine``, the
+    rows that silver drops are stored as well.
     """
     if history is not None:
         warehouse.append(star.bronze_table, star.feed.with_header_names(history), "history", BRONZE)
     bronze = ingest(warehouse, star.feed, landing, star.bronze_table)
-    store_silver(warehouse, star, with_column_names(bronze))
+    cleanse = store_silver_and_quarantine if quarantine else store_silver
+    cleanse(warehouse, star, with_column_names(bronze))
     store_gold(warehouse, star)
     if database is not None:
         for table in star.tables:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starplate.functions.sql import exprs
-from starplate.functions.text import words
+from starplate.functions.text import word_pairs, words
 from starplate.operators.joins import balanced_join
 from starplate.operators.latest import greatest_row
 from starplate.plans import current, dallas
@@ -41,15 +41,20 @@ def violation_crosswalk(chicago_rows: DataFrame, dallas_rows: DataFrame) -> Data
         "conformed_code", "violation_description AS conformed_description", "severity_level"
     )
     return balanced_join(members, meanings, ["conformed_code"], "left").selectExpr(
-        "feed", "violation_key", "violation_text", "conformed_code", "conformed_description", "severity_level", "confidence"
+        "feed",
+        "violation_key",
+        "violation_text",
+        "conformed_code",
+        "conformed_description",
+        "severity_level",
+        "confidence",
     )
 
 
 def _terms(rows: DataFrame, text: str, keep: str) -> DataFrame:
-    """One row per distinct ``term`` of each text, with its ``position``. A term is a word or two words in a row."""
-    terms = "flatten(transform(words, (word, i) -> array(word, concat(word, ' ', get(words, i + 1)))))"
-    exploded = f"posexplode(array_distinct(array_compact({terms}))) AS (position, term)"
-    return rows.withColumn("words", words(text)).selectExpr(keep, exploded)
+    """One row per distinct word and word pair of each text, as ``term``, with its ``position`` among its kind."""
+    kinds = rows.select(keep, F.explode(F.array(words(text), word_pairs(text))).alias("terms"))
+    return kinds.selectExpr(keep, "posexplode(array_distinct(terms)) AS (position, term)")
 
 
 def _specific_terms(chicago_rows: DataFrame) -> DataFrame:
@@ -60,8 +65,9 @@ def _specific_terms(chicago_rows: DataFrame) -> DataFrame:
     used = _terms(use_all_cores(coded), "text", keep="conformed_code")
     uses = materialize(used.groupBy("conformed_code", "term").count())
     sizes = uses.groupBy("conformed_code").agg(F.expr("max(count) AS citations"))
-    rates = balanced_join(uses, sizes, ["conformed_code"]).selectExpr("conformed_code", "term", "count / citations AS rate")
-    specific = rates.selectExpr("*", "rate / sum(rate) OVER (PARTITION BY term) AS specificity")
+    rates = balanced_join(uses, sizes, ["conformed_code"]).withColumn("rate", F.expr("count / citations"))
+    specificity = "rate / sum(rate) OVER (PARTITION BY term) AS specificity"
+    specific = rates.selectExpr("conformed_code", "term", "rate", specificity)
     return specific.where(f"specificity >= {LEAST_SPECIFICITY}")
 
 
@@ -69,8 +75,10 @@ def _best_codes(texts: DataFrame, terms: DataFrame) -> DataFrame:
     """A text names its violation first and digresses later, so earlier terms weigh more."""
     mentioned = _terms(texts, "violation_desc", keep="violation_key")
     votes = balanced_join(mentioned, terms, ["term"]).groupBy("violation_key", "conformed_code")
-    evidence = votes.agg(F.expr("sum(rate * specificity / (1 + position / 4)) AS evidence"))
-    ranked = evidence.groupBy("violation_key").agg(*exprs("max(struct(evidence, conformed_code)) AS best", "sum(evidence) AS total"))
+    evidence = votes.agg(F.expr("sum(rate * specificity / (1 + position / 2)) AS evidence"))
+    ranked = evidence.groupBy("violation_key").agg(
+        *exprs("max(struct(evidence, conformed_code)) AS best", "sum(evidence) AS total")
+    )
     return ranked.where(f"best.evidence >= {LEAST_EVIDENCE}").selectExpr(
         "violation_key", "best.conformed_code", "best.evidence / total AS confidence"
     )

@@ -33,7 +33,9 @@ def predicted_scores(inspections: DataFrame, cutoff: date) -> DataFrame:
     """The expected score of each Dallas inspection from ``cutoff`` on, by ridge regression."""
     known = ["inspection_fact_key", "inspection_date", "inspection_score"]
     # A negative score is a keying error, and must not dominate a restaurant's record.
-    rows = inspections.selectExpr(*known, "restaurant_key", "inspection_type", "greatest(inspection_score, 0D) AS outcome")
+    rows = inspections.selectExpr(
+        *known, "restaurant_key", "inspection_type", "greatest(inspection_score, 0D) AS outcome"
+    )
     scored = predict(rows, "restaurant_key", ["inspection_type"], "gaussian", cutoff, untrained=TOP_SCORE)
     return scored.selectExpr(*known, f"least(prediction, {TOP_SCORE}) AS predicted_score")
 
@@ -59,7 +61,10 @@ def predict(
         "time_since": "coalesce(ln(days_since), 0)",
     }
     hasher = FeatureHasher(
-        inputCols=[*history, *categories], categoricalCols=list(categories), numFeatures=_HASHED_FEATURES, outputCol="features"
+        inputCols=[*history, *categories],
+        categoricalCols=list(categories),
+        numFeatures=_HASHED_FEATURES,
+        outputCol="features",
     )
     described = hasher.transform(rows.selectExpr("*", *(f"{value} AS {name}" for name, value in history.items())))
     learner = GeneralizedLinearRegression(family=family, labelCol="outcome", regParam=1e-3, maxIter=8, tol=1e-3)

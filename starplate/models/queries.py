@@ -13,7 +13,7 @@ HELD_OUT_FROM = date(2024, 1, 1)
 
 def predict_chicago_failure(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each recent Chicago inspection was to fail, so that visits can be prioritised."""
-    return outcomes.failure_probabilities(views.chicago_inspections(spark, data_dir), HELD_OUT_FROM)
+    return outcomes.failure_probabilities(views.chicago_visits(spark, data_dir), HELD_OUT_FROM)
 
 
 def predict_dallas_score(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,10 +18,12 @@ _SEED = 7
 
 
 def violation_segments(inspections: DataFrame, segments: int = SEGMENTS) -> DataFrame:
-    """Each well-observed licence's k-means ``segment``, and the ``distance`` from its mix of codes to the segment's mean."""
-    cited = inspections.where("license IS NOT NULL").selectExpr("license", "explode(citations.violation_code) AS code")
+    """Each well-observed licence's k-means ``segment``, and the ``distance`` of its mix of codes from the mean."""
+    cited = inspections.where("license IS NOT NULL").selectExpr("license", "explode(codes) AS code")
     counted = cited.groupBy("license", "code").count().groupBy("license")
-    licenses = counted.agg(*exprs("sum(count) AS violations", "map_from_entries(collect_list(struct(code, count))) AS counts"))
+    licenses = counted.agg(
+        *exprs("sum(count) AS violations", "map_from_entries(collect_list(struct(code, count))) AS counts")
+    )
     profiles = materialize(
         licenses.where(f"violations >= {LEAST_VIOLATIONS}").selectExpr(
             "license", "violations", "transform_values(counts, (code, count) -> count / violations) AS profile"

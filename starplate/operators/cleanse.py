@@ -1,6 +1,6 @@
 """Choosing, renaming and deduplicating columns and rows."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,12 +29,12 @@ def reject_when(rows: DataFrame, condition: str) -> DataFrame:
 
 def with_fingerprint(rows: DataFrame) -> DataFrame:
     """Add a digest of all current columns, which lets ``distinct_rows`` tell copies apart later."""
-    return rows.withColumn(FINGERPRINT, row_fingerprint(rows.schema))
+    return rows.withColumn(FINGERPRINT, row_fingerprint(rows.columns))
 
 
 def distinct_rows(fingerprinted: DataFrame, *columns: str) -> DataFrame:
     """``columns`` of each distinct original row, as ``distinct().select(...)`` would give them.
 
-    Only those columns and 32 bytes per row are shuffled, instead of every long text in the row.
+    Only those columns and the digest are shuffled, instead of every long text in the row.
     """
     return fingerprinted.selectExpr(FINGERPRINT, *columns).distinct().drop(FINGERPRINT)

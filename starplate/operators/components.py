@@ -1,7 +1,5 @@
 """Connected components of a graph of any size and shape."""
 
-from itertools import count
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,36 +11,39 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Add ``component`` to rows with a unique ``node``, given undirected edges from ``a`` to ``b``.
 
     The label is one of the component's nodes. This is randomised contraction (Bögeholz, Brand and
-    Todor, 2020): in each pass every node merges into its neighbour with the least hash. The graph
-    shrinks by a constant factor in expectation, so even one long chain needs only a logarithmic
-    number of passes. No step gathers a neighbourhood, and every pass is checkpointed.
+    Todor, 2020): in each pass every node merges into its neighbour with the least hash, and follows
+    that neighbour's own choice. The graph shrinks by a constant factor in expectation, so even one
+    long chain needs only a logarithmic number of passes. No step gathers a neighbourhood, and every
+    pass is stored.
     """
-    links = _both_ways(edges)
+    links = materialize(_simplified(edges))
     merges = []
-    for seed in count():
-        if links.isEmpty():
-            break
-        rank = "struct(xxhash64({seed}, {node}) AS rank, {node} AS node)".format
-        leader = f"least(min({rank(seed=seed, node='b')}), {rank(seed=seed, node='a')}).node AS leader"
-        leaders = materialize(links.groupBy("a").agg(F.expr(leader)))
-        merges.append(leaders.toDF("node", "component"))
-        half_renamed = balanced_join(links.where("a < b"), leaders, ["a"]).selectExpr("b AS a", "leader AS b")
-        links = _both_ways(balanced_join(half_renamed, leaders, ["a"]).selectExpr("leader AS a", "b"))
-
-    labels = nodes.withColumn("component", F.col("node"))
-    if not merges:
-        return labels
-    # Composing from the last pass backwards keeps the early joins small.
-    later = merges.pop()
-    while merges:
-        later = _follow(merges.pop(), later)
-    return _follow(labels, later)
-
-
-def _both_ways(edges: DataFrame) -> DataFrame:
-    return materialize(edges.where("a != b").selectExpr("stack(2, a, b, b, a) AS (a, b)").distinct())
-
-
-def _follow(labels: DataFrame, later: DataFrame) -> DataFrame:
-    joined = balanced_join(labels, later.selectExpr("node AS component", "component AS merged"), ["component"], "left")
-    return joined.selectExpr("* EXCEPT (component, merged)", "coalesce(merged, component) AS component")
+    while not links.isEmpty():
+        leaders = materialize(_leaders(links, seed=len(merges)))
+        merges.append(materialize(_relabel(leaders, "component", leaders)))
+        links = materialize(_simplified(_relabel(_relabel(links, "a", merges[-1]), "b", merges[-1])))
+
+    # Composing from the last pass backwards keeps all joins but the final one small.
+    while len(merges) > 1:
+        later = merges.pop()
+        merges[-1] = materialize(_relabel(merges[-1], "component", later))
+    alone = nodes.withColumn("component", F.col("node"))
+    return _relabel(alone, "component", merges[0]) if merges else alone
+
+
+def _simplified(edges: DataFrame) -> DataFrame:
+    """Each edge once, without loops."""
+    return edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
+
+
+def _leaders(links: DataFrame, seed: int) -> DataFrame:
+    """Each linked ``node`` with the least by hash of itself and its neighbours, as its ``component``."""
+    choices = links.selectExpr("stack(2, a, b, b, a) AS (node, neighbour)")
+    own, neighbour = (f"struct(xxhash64({seed}, {name}) AS rank, {name} AS node)" for name in ("node", "neighbour"))
+    return choices.groupBy("node").agg(F.expr(f"least({own}, min({neighbour})).node AS component"))
+
+
+def _relabel(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:
+    """Replace each node in ``column`` by the component that it merged into, if any."""
+    merged = balanced_join(rows, merges.selectExpr(f"node AS {column}", "component AS merged_into"), [column], "left")
+    return merged.withColumn(column, F.coalesce("merged_into", column)).drop("merged_into")

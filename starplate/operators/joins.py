@@ -1,17 +1,19 @@
-"""Equi-joins that stay balanced when one key holds much of a table."""
+"""Joins that stay balanced when one key holds much of a table."""
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starplate.functions.sql import literals, quoted
-from starplate.session import task_count
+from starplate.session import fits_broadcast, task_count
 
 _SALT = "join_salt"
 
 
-def lookup(rows: DataFrame, other: DataFrame, on: Mapping[str, str], take: Sequence[str], how: str = "inner") -> DataFrame:
+def lookup(
+    rows: DataFrame, other: DataFrame, on: Mapping[str, str], take: Sequence[str], how: str = "inner"
+) -> DataFrame:
     """Add the columns ``take`` from every row of ``other`` that matches ``{our column: their column}``.
 
     Nulls match nothing, and a row with several matches comes back once for each.
@@ -21,35 +23,55 @@ def lookup(rows: DataFrame, other: DataFrame, on: Mapping[str, str], take: Seque
 
 
 def balanced_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """``rows.join(other, keys, how)``, without sending all rows of a hot key to one task.
+    """``rows.join(other, keys, how)``, without sending all ``rows`` of a hot key to one task.
 
-    If ``other`` is under the session's broadcast threshold, ``rows`` is not shuffled at all.
-    Otherwise one pass over the key columns finds the hot keys. Their rows are salted over all
-    tasks and their partners are copied to each salt. Other keys are joined as usual.
+    If ``other`` is small enough for Spark to broadcast, ``rows`` is not shuffled at all. Otherwise
+    one pass over the key columns finds the hot keys, so ``rows`` should be cheap to read twice.
+    Their rows are salted over all tasks and their partners are copied to each salt.
+
+    The salt is a hash of the row, so a task that is run again sends every row to the same place.
+    Rows that are equal in every column share a salt, and are left to adaptive execution to split.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A {how} join cannot be salted")
     keys = list(keys)
-    hot = [] if _under_broadcast_threshold(other) else _hot_key_hashes(rows, keys)
+    hot = [] if fits_broadcast(other) else _hot_key_hashes(rows, keys)
     if not hot:
         return rows.join(other, keys, how)
 
-    salts = f"if({_key_hash(keys)} IN ({literals(hot)}), {task_count(rows.sparkSession)}, 1)"
+    salts = f"if({_key_hash(keys)} IN ({literals(hot)}), {_salts_per_hot_key(rows)}, 1)"
     salted = rows.selectExpr("*", f"pmod(hash(*), {salts}) AS {_SALT}")
     copied = other.selectExpr("*", f"explode(sequence(0, {salts} - 1)) AS {_SALT}")
     return salted.join(copied, [*keys, _SALT], how).drop(_SALT)
 
 
-def _under_broadcast_threshold(rows: DataFrame) -> bool:
-    estimate = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    return estimate <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+def as_of_join(rows: DataFrame, versions: DataFrame, key: str, day: str, valid_from: str) -> DataFrame:
+    """Add the columns of each row's latest version that began on or before its ``day``, or nulls if none did.
+
+    A key has at most one version per day. Rows are never paired with versions: each key's distinct days
+    are sorted in among its versions, which the calendar bounds, and the answers are joined back.
+    """
+    attributes = [name for name in versions.columns if name != key]
+    starts = versions.select(key, F.col(valid_from).alias(day), F.struct(*attributes).alias("in_force"))
+    asked = rows.select(key, day).dropna().distinct()
+    latest_start = F.max_by("in_force", f"in_force.{valid_from}").over(Window.partitionBy(key).orderBy(day))
+    timeline = starts.unionByName(asked, allowMissingColumns=True).withColumn("answer", latest_start)
+    answers = timeline.where("in_force IS NULL").select(key, day, "answer.*")
+    return balanced_join(rows, answers, [key, day], "left")
+
+
+def _salts_per_hot_key(rows: DataFrame) -> int:
+    """Salts fall on tasks at random, so it takes a few dozen to load even a few tasks evenly."""
+    return max(task_count(rows.sparkSession), 64)
 
 
 def _hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
     """Hashes of the keys that fill over half of a task's fair share. There are fewer than two per task."""
-    counts = rows.groupBy(F.expr(f"{_key_hash(keys)} AS key_hash")).count()
-    half_share = counts.agg(F.sum("count")).scalar() / (2 * task_count(rows.sparkSession))
-    return [row.key_hash for row in counts.where(F.col("count") > half_share).collect()]
+    half_shares = 2 * task_count(rows.sparkSession)
+    counts = rows.selectExpr(f"{_key_hash(keys)} AS key_hash").rollup("key_hash").count()
+    largest = dict(counts.orderBy(F.desc("count")).head(half_shares + 1))
+    total = largest.pop(None, 0)
+    return [key_hash for key_hash, count in largest.items() if count * half_shares > total]
 
 
 def _key_hash(keys: Sequence[str]) -> str:

@@ -2,34 +2,38 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from starplate.functions.sql import literal, quoted
 
 
 def greatest_row(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Each key's greatest row by ``order``. Nulls are lowest, and the other columns break ties.
+    """Each key's greatest row by ``order``, with nulls lowest. Rows that tie must be interchangeable.
 
-    This is an aggregate, not a window, so a key that holds much of the table is reduced to one row
-    per task before anything is shuffled.
+    Spark applies the limit of one row per key inside every task before the shuffle. A key that holds
+    much of the table therefore reaches its window as one row per task.
     """
-    columns = rows.columns
-    ranked = [*order, *(name for name in columns if name not in keys and name not in order)]
-    best = rows.groupBy(*keys).agg(F.expr(f"max(struct({', '.join(map(quoted, ranked))})) AS best"))
-    return best.selectExpr(*(quoted(name) if name in keys else f"best.{quoted(name)}" for name in columns))
+    return _first_by("row_number()", rows, keys, order)
 
 
 def greatest_group(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """All of each key's rows that tie for the greatest ``order``.
 
-    Spark applies the rank limit before the shuffle as well, so superseded rows mostly stay behind.
+    As in ``greatest_row``, superseded rows mostly stay behind. The rows that tie do meet in one task,
+    so aggregate them first.
     """
-    rank = F.rank().over(Window.partitionBy(*keys).orderBy(*map(F.desc, order)))
-    return rows.withColumn("recency", rank).where("recency = 1").drop("recency")
+    return _first_by("rank()", rows, keys, order)
 
 
-def unseen_rows(arrived: DataFrame, stored: DataFrame, loaded_at: str, identity: Sequence[str] | None = None) -> DataFrame:
+def _first_by(ranking: str, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    descending = ", ".join(f"{quoted(name)} DESC" for name in order)
+    place = f"{ranking} OVER (PARTITION BY {', '.join(map(quoted, keys))} ORDER BY {descending})"
+    return rows.selectExpr("*", f"{place} AS place_in_key").where("place_in_key = 1").drop("place_in_key")
+
+
+def unseen_rows(
+    arrived: DataFrame, stored: DataFrame, loaded_at: str, identity: Sequence[str] | None = None
+) -> DataFrame:
     """The distinct ``arrived`` rows that ``stored`` lacks, by ``identity`` or else by all columns.
 
     Equal rows must share the timestamp ``loaded_at``. Only stored rows from the same span of load
@@ -54,6 +58,10 @@ def dated_versions(daily: DataFrame, key: str, day: str, attributes: Sequence[st
     state = f"struct({', '.join(attributes)})"
     starts = daily.selectExpr("*", f"{state} <=> lag({state}) {by_day} AS unchanged").where("NOT unchanged")
     versions = starts.selectExpr(
-        key, f"row_number() {by_day} AS version", *attributes, f"{day} AS valid_from", f"lead({day}) {by_day} AS valid_to"
+        key,
+        f"row_number() {by_day} AS version",
+        *attributes,
+        f"{day} AS valid_from",
+        f"lead({day}) {by_day} AS valid_to",
     )
     return versions.selectExpr("*", "valid_to IS NULL AS is_current")

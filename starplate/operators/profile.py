@@ -1,10 +1,13 @@
-"""Exact per-column statistics of a whole table."""
+"""Exact per-column statistics of a whole table, and how they move over time."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StringType
+from pyspark.sql.types import DoubleType, FloatType, StringType, StructField, TimestampType
 
-from starplate.functions.keys import comparable_text
-from starplate.functions.sql import exprs, literal
+from starplate.functions.sql import exprs, literal, quoted
+from starplate.operators.joins import balanced_join
+from starplate.session import materialize
 
 # Longer values cross the shuffle as their hex digest, which no shorter value can equal.
 _LONGEST_KEPT = 63
@@ -16,7 +19,7 @@ def column_profile(rows: DataFrame) -> DataFrame:
     The table is read once and unpivoted. Tasks count each value before the shuffle, so a common
     value costs one row per task. A distinct count per column would copy every row once per column.
     """
-    values = ", ".join(comparable_text(field) for field in rows.schema)
+    values = ", ".join(_comparable_text(field) for field in rows.schema)
     cells = rows.selectExpr(f"posexplode(array({values})) AS (position, value)").selectExpr(
         "position",
         f"if(octet_length(value) > {_LONGEST_KEPT}, sha2(value, 256), value) AS value",
@@ -46,3 +49,48 @@ def column_profile(rows: DataFrame) -> DataFrame:
         "CASE WHEN is_text THEN coalesce(blanks, 0) END AS blank_count",
         "CASE WHEN is_text THEN longest END AS max_length",
     )
+
+
+def value_drift(rows: DataFrame, columns: Sequence[str], period: str) -> DataFrame:
+    """How each column's mix of values differs from that of the period before. ``period`` is a whole number.
+
+    ``shift`` is the total variation distance: the share of rows that would need another value to restore
+    the earlier mix. Null is a value like any other. Without a period just before, the comparisons are null.
+    """
+    pairs = ", ".join(f"{literal(name)}, {_comparable_text(rows.schema[name])}" for name in columns)
+    cells = rows.selectExpr(period, f"stack({len(columns)}, {pairs}) AS (column_name, value)")
+    counts = materialize(cells.groupBy(*cells.columns).count())
+
+    just_before = f"ORDER BY {period} RANGE BETWEEN 1 PRECEDING AND 1 PRECEDING"
+    totals = counts.groupBy("column_name", period).agg(*exprs("sum(count) AS row_count", "count(*) AS value_count"))
+    totals = totals.selectExpr(
+        "*",
+        f"max(row_count) OVER (PARTITION BY column_name {just_before}) AS rows_before",
+        f"max(value_count) OVER (PARTITION BY column_name {just_before}) AS values_before",
+    )
+    values = counts.selectExpr("*", f"max(count) OVER (PARTITION BY column_name, value {just_before}) AS count_before")
+    compared = (
+        balanced_join(values, totals, ["column_name", period])
+        .groupBy(*totals.columns)
+        .agg(
+            *exprs(
+                "CASE WHEN rows_before IS NOT NULL THEN count_if(count_before IS NULL) END AS new_values",
+                "values_before - count(count_before) AS lost_values",
+                "sum(abs(count / row_count - coalesce(count_before, 0) / rows_before)) AS moved",
+                "(rows_before - coalesce(sum(count_before), 0)) / rows_before AS lost",
+            )
+        )
+    )
+    return compared.selectExpr(
+        "column_name", period, "row_count", "value_count", "new_values", "lost_values", "(moved + lost) / 2 AS shift"
+    )
+
+
+def _comparable_text(field: StructField) -> str:
+    """SQL for a column as text that keeps microseconds, ignores the time zone and treats -0.0 as 0.0."""
+    value = quoted(field.name)
+    if isinstance(field.dataType, TimestampType):
+        value = f"unix_micros({value})"
+    elif isinstance(field.dataType, (DoubleType, FloatType)):
+        value = f"{value} + 0D"
+    return f"CAST({value} AS STRING)"

@@ -47,13 +47,14 @@ def count_copies(rows: DataFrame, columns: Sequence[str], name: str = COPIES) ->
     return rows.groupBy(*columns).agg(F.expr(f"{total} AS {name}"))
 
 
-def expand_copies(rows: DataFrame, chunk: int = 4096) -> DataFrame:
+def expand_copies(rows: DataFrame, chunk: int = 1024) -> DataFrame:
     """Turn each row into as many identical rows as its positive ``copies`` column says.
 
-    Large counts are cut into chunks that are dealt out over all tasks before they are expanded, so
-    even a single row with a billion copies is written in parallel.
+    Counts up to ``chunk`` are expanded where they are. Larger ones are cut into chunks that are dealt
+    out over all tasks first, so even a single row with a billion copies is written in parallel.
     """
-    chunks = rows.selectExpr("*", f"explode(sequence(0L, {COPIES} - 1, {chunk})) AS first_copy")
+    chunks = rows.where(f"{COPIES} > {chunk}").selectExpr("*", f"explode(sequence({COPIES}, 1L, -{chunk})) AS to_go")
     dealt = chunks.repartition(task_count(rows.sparkSession), *chunks.columns)
-    repeated = dealt.selectExpr("*", f"explode(sequence(1, int(least({chunk}, {COPIES} - first_copy)))) AS copy")
-    return repeated.drop(COPIES, "first_copy", "copy")
+    cut = dealt.withColumn(COPIES, F.expr(f"least(to_go, {chunk})")).drop("to_go")
+    bounded = rows.where(f"{COPIES} <= {chunk}").union(cut)
+    return bounded.selectExpr("*", f"explode(sequence(1, int({COPIES}))) AS copy").drop(COPIES, "copy")

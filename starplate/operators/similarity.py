@@ -27,7 +27,9 @@ def similar_texts(texts: DataFrame, block: Sequence[str], crowd: int = 256) -> D
     """
     block = list(block)
     sizes = texts.groupBy(*block).count().where("count > 1")
-    sized = balanced_join(texts, sizes, block).selectExpr(*block, "text", "length(text) AS n", f"count > {crowd} AS crowded")
+    sized = balanced_join(texts, sizes, block).selectExpr(
+        *block, "text", "length(text) AS n", f"count > {crowd} AS crowded"
+    )
     sized = materialize(sized.repartition(task_count(texts.sparkSession), *block, "text"))
 
     def signed(thirds: str, name: str) -> DataFrame:

@@ -59,7 +59,8 @@ def sums_within(points: DataFrame, metres: float, weights: Sequence[str], leaf_s
 def _in_space(places: DataFrame) -> DataFrame:
     ring = f"{EARTH_RADIUS_METRES} * cos(radians(latitude))"
     x, y = f"{ring} * cos(radians(longitude))", f"{ring} * sin(radians(longitude))"
-    return places.selectExpr("*", f"struct({x} AS x, {y} AS y, {EARTH_RADIUS_METRES} * sin(radians(latitude)) AS z) AS point")
+    z = f"{EARTH_RADIUS_METRES} * sin(radians(latitude))"
+    return places.selectExpr("*", f"struct({x} AS x, {y} AS y, {z} AS z) AS point")
 
 
 def _per_axis(template: str) -> str:

@@ -7,14 +7,13 @@ several dimension rows and so repeats its facts, and a row without licence or ad
 
 from pyspark.sql import Column, DataFrame
 
-from starplate.functions.classify import classify_contains, classify_regex, map_values
+from starplate.functions.classify import classify_contains, map_values
 from starplate.functions.keys import hash_key
 from starplate.functions.sql import exprs
 from starplate.operators.cleanse import prefer_cleaned
 from starplate.operators.dimensions import hashed_dimension
-from starplate.operators.joins import balanced_join, lookup
+from starplate.operators.joins import lookup
 from starplate.operators.quality import equals, not_null
-from starplate.operators.reshape import COPIES, count_copies
 from starplate.plans import star
 from starplate.sources.feeds import CHICAGO, LINEAGE
 from starplate.sources.warehouse import SILVER
@@ -48,8 +47,9 @@ COMPLETED_SCORES = (FAIL, CONDITIONAL_PASS, PASS)
 # Words that put an inspection type into the category of the same name, by precedence.
 CATEGORIES = ("Complaint", "Canvass", "License")
 
-# Wording that raises a violation above "Minor", by precedence.
-SEVERITIES = {"(?i)critical|priority": "Critical", "(?i)serious": "Serious"}
+# Words that set a violation's severity, in any case and by precedence, and the severity without any of them.
+SEVERITIES = {"critical": "Critical", "priority": "Critical", "serious": "Serious"}
+LOWEST_SEVERITY = "Minor"
 
 # Silver columns that describe a restaurant, and their names in the dimension.
 RESTAURANT_ATTRIBUTES = {
@@ -71,27 +71,33 @@ RESTAURANT_LOOKUP = {"license": "license_number", "address": "address", "zip": "
 
 
 def restaurant_key() -> Column:
+    """Identifies a restaurant by licence, name, address and ZIP code."""
     return hash_key(RESTAURANT_IDENTITY, "||", null_as="NA")
 
 
 def fact_key() -> Column:
+    """Identifies an inspection by its id and day. It is null without an id."""
     return hash_key(["inspection_id", "date_key"], "|")
 
 
 def violation_key() -> Column:
+    """Identifies a violation by its code, whatever the wording."""
     return hash_key(["violation_code"])
 
 
 def result_score() -> Column:
+    """The score of a row's result, ignoring case but not spaces."""
     return map_values("upper(results)", RESULT_SCORES)
 
 
 def category(inspection_type: str) -> Column:
+    """The first category that the type's name contains, or "Other"."""
     return classify_contains(inspection_type, {word: word for word in CATEGORIES}, "Other")
 
 
 def severity(description: str = "violation_description") -> Column:
-    return classify_regex(description, SEVERITIES, "Minor")
+    """The severity that a wording implies. Words match anywhere, so "non-critical" is critical too."""
+    return classify_contains(f"lower({description})", SEVERITIES, LOWEST_SEVERITY)
 
 
 def standardize(bronze: DataFrame) -> DataFrame:
@@ -128,7 +134,8 @@ def dim_violation(silver: DataFrame) -> DataFrame:
     """One row per code and wording. The key covers the code alone."""
     attributes = {name: name for name in ("violation_code", "violation_description")}
     coded = silver.where("violation_code IS NOT NULL")
-    return hashed_dimension(coded, "violation_key", violation_key(), attributes).withColumn("severity_level", severity())
+    wordings = hashed_dimension(coded, "violation_key", violation_key(), attributes)
+    return wordings.withColumn("severity_level", severity())
 
 
 def fact(silver: DataFrame, restaurants: DataFrame, dates: DataFrame, types: DataFrame) -> DataFrame:
@@ -153,25 +160,11 @@ def fact(silver: DataFrame, restaurants: DataFrame, dates: DataFrame, types: Dat
     )
 
 
-def counted_bridge(silver: DataFrame, fact: DataFrame, violations: DataFrame) -> DataFrame:
-    """The bridge with identical rows counted in ``copies`` instead of repeated.
-
-    Every citation meets every fact row of its inspection and every wording of its code. Counting
-    each side first turns that many-to-many join into a product of three numbers.
-    """
-    coded = silver.where("inspection_id IS NOT NULL AND violation_code IS NOT NULL")
-    cited = count_copies(coded, ["inspection_id", "violation_code", "violation_description"], "citations")
-    codes = count_copies(violations, ["violation_code", "violation_key"], "wordings")
-    facts = count_copies(fact, ["inspection_id", "inspection_fact_key"], "facts")
-    links = balanced_join(cited, codes, ["violation_code"]).join(facts, "inspection_id")
-    return links.withColumn("inspection_violation_key", star.bridge_key()).selectExpr(
-        "inspection_violation_key",
-        "inspection_fact_key",
-        "violation_key",
-        "violation_code",
-        "violation_description",
-        f"citations * facts * wordings AS {COPIES}",
-    )
+def citations(silver: DataFrame, violations: DataFrame) -> DataFrame:
+    """Each coded silver row with its violation key, once for every wording that the dimension has of its code."""
+    cited = silver.selectExpr("inspection_id", "violation_code", "violation_description")
+    keyed = lookup(cited, violations, {"violation_code": "violation_code"}, ["violation_key"])
+    return keyed.selectExpr("inspection_id", "violation_key", "violation_code", "violation_description")
 
 
 STAR = star.Star(
@@ -191,7 +184,9 @@ STAR = star.Star(
         "violation": dim_violation,
     },
     fact=fact,
-    counted_bridge=counted_bridge,
+    citations=citations,
+    linkable=lambda facts: facts,
+    link=["inspection_id"],
     gold_inputs=[
         *RESTAURANT_ATTRIBUTES,
         "inspection_id",
@@ -202,5 +197,4 @@ STAR = star.Star(
         "violation_description",
         "load_dt",
     ],
-    bridge_inputs=["inspection_fact_key", "inspection_id"],
 )

@@ -20,7 +20,7 @@ def inspections(chicago: DataFrame, dallas: DataFrame) -> DataFrame:
             "inspection_type",
             "score",
             "violation_count",
-            "array_contains(citations.severity_level, 'Critical') AS has_critical",
+            "array_contains(severities, 'Critical') AS has_critical",
         ),
         dallas=dallas.selectExpr(
             "inspection_fact_key AS inspection_ref",

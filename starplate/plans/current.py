@@ -3,10 +3,13 @@
 Unless it says otherwise, each function takes silver rows and does not mind duplicates among them.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starplate.functions.sql import exprs, labels_where
+from starplate.operators.joins import as_of_join
 from starplate.operators.latest import dated_versions, greatest_group, greatest_row
 from starplate.operators.reshape import pivot_slots, unpivot_slots
 from starplate.plans import chicago, dallas, star
@@ -16,12 +19,24 @@ from starplate.sources.feeds import stack_feeds
 DELIVERY = ["load_dt", "source_file_path"]
 
 # Where the rows of one delivery disagree, the greatest by these columns speaks for the inspection.
-_CHICAGO_PRECEDENCE = (
-    "inspection_date, results, inspection_type, dba_name, address, zip, license, risk, latitude, longitude"
-)
+_CHICAGO_PRECEDENCE = [
+    "inspection_date",
+    "results",
+    "inspection_type",
+    "dba_name",
+    "address",
+    "zip",
+    "license",
+    "risk",
+    "latitude",
+    "longitude",
+]
 _DALLAS_PRECEDENCE = ["inspection_score", "violation_count", "has_critical", "restaurant_name", "street_address", "zip"]
 _RESTAURANT_PRECEDENCE = "last_inspected, load_dt, risk, latitude, longitude, restaurant_name, address, zip"
 
+# The arrays in which ``chicago_inspections`` lists an inspection's violations.
+VIOLATION_LISTS = ["codes", "severities", "citations"]
+
 # A new value in any of these starts a new version of a licence.
 LICENSE_ATTRIBUTES = ["dba_name", "address", "zip", "risk"]
 
@@ -29,33 +44,46 @@ LICENSE_ATTRIBUTES = ["dba_name", "address", "zip", "risk"]
 AMENDABLE = ["inspection_date", "inspection_type", "restaurant_key", "results", "violation_count"]
 
 
+def chicago_visits(rows: DataFrame) -> DataFrame:
+    """One row per inspection id, as its latest delivery has it, without its violations. It takes one shuffle."""
+    identified = rows.where("inspection_id IS NOT NULL")
+    latest = greatest_row(identified, ["inspection_id"], [*DELIVERY, *_CHICAGO_PRECEDENCE])
+    return _describe_visits(latest, *DELIVERY)
+
+
 def chicago_inspections(rows: DataFrame) -> DataFrame:
-    """One row per inspection id, as its latest delivery has it.
+    """``chicago_visits`` with the violations of the latest delivery, so that reports need no join to a bridge.
 
-    ``citations`` lists that delivery's codes in order, each with its greatest wording and the
-    severity of that, so reports need no join to a bridge. The catalogue of codes and wordings bounds
-    its size, and Spark skips it when it is not selected.
+    ``codes`` holds its distinct codes. ``citations`` has them in order, each with its greatest wording,
+    and ``severities`` grades those wordings. The city's catalogue bounds all three arrays, however many
+    rows an inspection has, and Spark does not compute those that are not selected.
     """
     graded = rows.where("inspection_id IS NOT NULL").withColumn("severity_level", chicago.severity())
     deliveries = graded.groupBy("inspection_id", *DELIVERY).agg(
         *exprs(
-            f"max(struct({_CHICAGO_PRECEDENCE}, violation_score_chicago AS score)) AS visit",
-            "size(collect_set(violation_code)) AS violation_count",
-            """collect_set(struct(violation_code, violation_description, severity_level))
-               FILTER (WHERE violation_code IS NOT NULL) AS wordings""",
+            f"max(struct({', '.join(_CHICAGO_PRECEDENCE)})) AS visit",
+            "collect_set(violation_code) AS codes",
+            """sort_array(collect_set(struct(violation_code, violation_description, severity_level))
+                          FILTER (WHERE violation_code IS NOT NULL)) AS wordings""",
         )
     )
-    delivery = f"struct({', '.join(DELIVERY)})"
-    latest = deliveries.groupBy("inspection_id").agg(
-        *exprs(
-            f"max({delivery}) AS delivery",
-            f"max_by(visit, {delivery}) AS visit",
-            f"max_by(violation_count, {delivery}) AS violation_count",
-            f"sort_array(max_by(wordings, {delivery})) AS wordings",
-        )
+    last_of_its_code = "(wording, i) -> NOT wording.violation_code <=> get(wordings, i + 1).violation_code"
+    listed = deliveries.selectExpr(
+        "inspection_id",
+        *DELIVERY,
+        "visit.*",
+        "codes",
+        "size(codes) AS violation_count",
+        f"filter(wordings, {last_of_its_code}) AS citations",
+        "citations.severity_level AS severities",
     )
-    flat = latest.selectExpr("*", "visit.*").withColumn("restaurant_key", chicago.restaurant_key())
-    return flat.selectExpr(
+    latest = greatest_row(listed, ["inspection_id"], DELIVERY)
+    return _describe_visits(latest, "violation_count", *DELIVERY, *VIOLATION_LISTS)
+
+
+def _describe_visits(visits: DataFrame, *more: str) -> DataFrame:
+    derived = visits.withColumns({"restaurant_key": chicago.restaurant_key(), "score": chicago.result_score()})
+    return derived.selectExpr(
         "inspection_id",
         "restaurant_key",
         "license",
@@ -70,9 +98,7 @@ def chicago_inspections(rows: DataFrame) -> DataFrame:
         "results",
         "score",
         f"score <=> {chicago.FAIL} AS failed",
-        "violation_count",
-        "delivery.*",
-        "filter(wordings, (w, i) -> NOT w.violation_code <=> get(wordings, i + 1).violation_code) AS citations",
+        *more,
     )
 
 
@@ -81,9 +107,13 @@ def chicago_citations(silver: DataFrame) -> DataFrame:
 
     Uncoded rows stay under a null code. They record a delivery that withdrew every violation.
     """
-    per_code = silver.where("inspection_id IS NOT NULL").groupBy("inspection_id", *DELIVERY, "violation_code")
-    cited = per_code.agg(*exprs("max(violation_description) AS violation_description", "count(*) AS citation_count"))
-    return greatest_group(cited, ["inspection_id"], DELIVERY)
+    citation = ["inspection_id", *DELIVERY, "violation_code"]
+    wordings = silver.where("inspection_id IS NOT NULL").groupBy(*citation, "violation_description").count()
+    return (
+        greatest_group(wordings, ["inspection_id"], DELIVERY)
+        .groupBy(*citation)
+        .agg(*exprs("max(violation_description) AS violation_description", "sum(count) AS citation_count"))
+    )
 
 
 def chicago_bridge(citations: DataFrame) -> DataFrame:
@@ -95,7 +125,8 @@ def chicago_bridge(citations: DataFrame) -> DataFrame:
 def chicago_violations_wide(inspections: DataFrame) -> DataFrame:
     """Current inspections in the wide feed's shape: one wording per slot, in code order."""
     texts = "transform(citations, c -> coalesce(c.violation_description, c.violation_code)) AS texts"
-    return pivot_slots(inspections.selectExpr("inspection_id", "inspection_date", "results", texts), "texts", dallas.SLOTS)
+    listed = inspections.selectExpr("inspection_id", "inspection_date", "results", texts)
+    return pivot_slots(listed, "texts", dallas.SLOTS)
 
 
 def chicago_violation_codes(rows: DataFrame) -> DataFrame:
@@ -124,14 +155,29 @@ def chicago_violation_codes(rows: DataFrame) -> DataFrame:
     )
 
 
-def license_history(inspections: DataFrame) -> DataFrame:
-    """Dated versions of each licence, from current Chicago inspections. A day's last inspection counts."""
-    licensed = inspections.where("license IS NOT NULL")
-    visits = licensed.selectExpr("license", "inspection_date", "inspection_id", *LICENSE_ATTRIBUTES)
-    daily = greatest_row(visits, ["license", "inspection_date"], ["inspection_id"])
+def license_history(visits: DataFrame) -> DataFrame:
+    """Dated versions of each licence, from ``chicago_visits``. A day's last inspection counts."""
+    licensed = visits.where("license IS NOT NULL")
+    daily = greatest_row(licensed, ["license", "inspection_date"], ["inspection_id"])
     return dated_versions(daily, "license", "inspection_date", LICENSE_ATTRIBUTES)
 
 
+def visits_with_prior_version(visits: DataFrame, history: DataFrame) -> DataFrame:
+    """Each of ``chicago_visits`` with the version of its licence that was on record the day before.
+
+    That is what the city knew when it sent the inspector. A licence's first day has no such version.
+    """
+    dated = visits.selectExpr("inspection_id", "license", "inspection_date", "results", "inspection_date - 1 AS eve")
+    return as_of_join(dated, history, "license", "eve", "valid_from").selectExpr(
+        "inspection_id",
+        "license",
+        "inspection_date",
+        "results",
+        *(f"{name} AS prior_{name}" for name in ("version", *LICENSE_ATTRIBUTES)),
+        "datediff(inspection_date, valid_from) AS days_on_record",
+    )
+
+
 def inspection_changes(before: DataFrame, arrived: DataFrame) -> DataFrame:
     """What the current inspections of later loads add to, or amend in, the state ``before``."""
     old = before.selectExpr("inspection_id", f"struct({', '.join(AMENDABLE)}) AS old")
@@ -151,34 +197,30 @@ def inspection_changes(before: DataFrame, arrived: DataFrame) -> DataFrame:
 
 def dallas_inspections(rows: DataFrame) -> DataFrame:
     """One row per restaurant, day and type, as its latest delivery has it."""
-    return latest_dallas_inspections(
-        dallas.with_own_keys(rows).selectExpr(
-            "inspection_fact_key",
-            "restaurant_key",
-            "restaurant_name",
-            "street_address",
-            "zip",
-            "inspection_date",
-            "inspection_type",
-            "inspection_score",
-            "violation_count",
-            "has_critical_any IS TRUE AS has_critical",
-            *DELIVERY,
-        )
+    versions = dallas.with_own_keys(rows).selectExpr("*", "has_critical_any IS TRUE AS has_critical")
+    latest = greatest_row(versions, ["inspection_fact_key"], [*DELIVERY, *_DALLAS_PRECEDENCE])
+    # Hashing the restaurant again is cheaper than carrying its key through the shuffle.
+    return latest.withColumn("restaurant_key", dallas.restaurant_key()).selectExpr(
+        "inspection_fact_key",
+        "restaurant_key",
+        "restaurant_name",
+        "street_address",
+        "zip",
+        "inspection_date",
+        "inspection_type",
+        "inspection_score",
+        "violation_count",
+        "has_critical",
+        *DELIVERY,
     )
 
 
-def latest_dallas_inspections(versions: DataFrame) -> DataFrame:
-    """Choose among competing rows of ``dallas_inspections``."""
-    return greatest_row(versions, ["inspection_fact_key"], [*DELIVERY, *_DALLAS_PRECEDENCE])
-
-
-def dallas_citations(rows: DataFrame) -> DataFrame:
-    """One row per inspection and distinct text of its latest delivery.
+def dallas_citations(rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """One row per inspection and distinct text of its latest delivery, with the inspection's columns ``keep``.
 
     Clean rows stay under a null text. They record a delivery that withdrew every violation.
     """
-    parent = ["inspection_fact_key", "restaurant_key", "inspection_date", *DELIVERY]
+    parent = ["inspection_fact_key", *keep, *DELIVERY]
     slots = unpivot_slots(dallas.with_own_keys(rows), dallas.SLOTS, "violation_desc", keep=parent, keep_empty=True)
     cited = slots.groupBy(*parent, "violation_desc").agg(F.expr("min(slot) AS first_slot"))
     return greatest_group(cited, ["inspection_fact_key"], DELIVERY)
@@ -196,10 +238,16 @@ def dallas_bridge(citations: DataFrame) -> DataFrame:
     )
 
 
-def restaurants(chicago_rows: DataFrame, dallas_rows: DataFrame) -> DataFrame:
-    """One row per feed and restaurant key, with the attributes and ``load_dt`` of its latest inspection."""
-    seen = ["latitude", "longitude", "inspection_date AS first_inspected", "inspection_date AS last_inspected", "load_dt"]
-    sightings = stack_feeds(
+def restaurant_sightings(chicago_rows: DataFrame, dallas_rows: DataFrame) -> DataFrame:
+    """What each row of either feed says about its restaurant, under common columns."""
+    seen = [
+        "latitude",
+        "longitude",
+        "inspection_date AS first_inspected",
+        "inspection_date AS last_inspected",
+        "load_dt",
+    ]
+    return stack_feeds(
         chicago=chicago_rows.withColumn("restaurant_key", chicago.restaurant_key()).selectExpr(
             "restaurant_key", "dba_name AS restaurant_name", "address", "zip_str AS zip", "risk", *seen
         ),
@@ -207,12 +255,20 @@ def restaurants(chicago_rows: DataFrame, dallas_rows: DataFrame) -> DataFrame:
             "restaurant_key", "restaurant_name", "street_address AS address", "zip", "string(NULL) AS risk", *seen
         ),
     )
-    return latest_restaurants(sightings)
 
 
 def latest_restaurants(sightings: DataFrame) -> DataFrame:
-    """Combine competing rows of ``restaurants``. An old inspection delivered late overwrites nothing."""
-    combined = sightings.groupBy("feed", "restaurant_key").agg(
+    """One row per feed and restaurant key, with the attributes and ``load_dt`` of its latest inspection.
+
+    The result can be combined with further ``restaurant_sightings``, and an old inspection that is
+    delivered late overwrites nothing.
+    """
+    combined = sightings.groupBy("restaurant_key", "feed").agg(
         *exprs(f"max(struct({_RESTAURANT_PRECEDENCE})) AS latest", "min(first_inspected) AS first_inspected")
     )
     return combined.selectExpr("*", "latest.*").selectExpr(*sightings.columns)
+
+
+def restaurants(chicago_rows: DataFrame, dallas_rows: DataFrame) -> DataFrame:
+    """``latest_restaurants`` of both feeds' rows."""
+    return latest_restaurants(restaurant_sightings(chicago_rows, dallas_rows))

@@ -14,7 +14,7 @@ from starplate.operators.cleanse import project
 from starplate.operators.dimensions import hashed_dimension
 from starplate.operators.joins import balanced_join, lookup
 from starplate.operators.quality import at_most, matches, not_null
-from starplate.operators.reshape import COPIES, count_copies, unpivot_slots
+from starplate.operators.reshape import unpivot_slots
 from starplate.plans import star
 from starplate.sources.feeds import DALLAS, SLOT_COUNT
 
@@ -24,8 +24,8 @@ SLOTS = [f"violation_desc_{slot}" for slot in range(1, SLOT_COUNT + 1)]
 # Landed columns that silver calls something else.
 RENAMED = {"zip_code": "zip", **dict(zip(RAW_SLOTS, SLOTS)), "has_critical": "has_critical_flag_original"}
 
-# Wording that makes a violation critical.
-CRITICAL_WORDING = "(?i)urgent|critical"
+# Words that make a violation critical, in any case.
+CRITICAL_WORDS = ("urgent", "critical")
 
 # A top score is not believable beside this many violations.
 IMPLAUSIBLE = "inspection_score >= 90 AND violation_count > 3"
@@ -76,14 +76,17 @@ MONTH = ["restaurant_key", "year", "month"]
 
 
 def restaurant_key() -> Column:
+    """Identifies a restaurant by name, address and ZIP code."""
     return hash_key(list(RESTAURANT_LOOKUP), "||", null_as="NA")
 
 
 def fact_key() -> Column:
+    """Identifies an inspection by restaurant, day and type."""
     return hash_key(["restaurant_key", "date_key", "inspection_type"], "|", null_as="NA")
 
 
 def violation_key() -> Column:
+    """Identifies a violation by its whole text."""
     return hash_key(["violation_desc"])
 
 
@@ -103,7 +106,7 @@ def derive(rows: DataFrame) -> DataFrame:
     # The one-row explode keeps filters on the count above the renaming of the slots. Pushed below
     # it, Spark would restate such a filter for each of the 2^25 mixtures of old and new names.
     counted = rows.withColumn("violation_count", F.explode(F.array(count_non_null(SLOTS))))
-    return counted.withColumn("has_critical_any", any_matches(SLOTS, CRITICAL_WORDING))
+    return counted.withColumn("has_critical_any", any_matches(SLOTS, CRITICAL_WORDS))
 
 
 def dim_restaurant(silver: DataFrame) -> DataFrame:
@@ -121,7 +124,8 @@ def fact(silver: DataFrame, restaurants: DataFrame, dates: DataFrame, types: Dat
 
     ``source_file_name`` names the upstream export here, not the delivered file.
     """
-    located = lookup(silver.selectExpr(*RESTAURANT_LOOKUP, *_VISIT_COLUMNS), restaurants, RESTAURANT_LOOKUP, ["restaurant_key"])
+    visits = silver.selectExpr(*RESTAURANT_LOOKUP, *_VISIT_COLUMNS)
+    located = lookup(visits, restaurants, RESTAURANT_LOOKUP, ["restaurant_key"])
     keyed = star.with_type_key(star.with_date_key(located, dates), types)
     return keyed.withColumn("inspection_fact_key", fact_key()).selectExpr(
         "inspection_fact_key",
@@ -147,33 +151,22 @@ def in_calendar_month(silver: DataFrame) -> DataFrame:
 
 def in_declared_month(fact: DataFrame) -> DataFrame:
     """Add the month under which the bridge files a fact: the feed's own. A label like FY2020 is no month."""
-    return fact.selectExpr("*", "try_cast(inspection_year AS INT) AS year", "try_cast(inspection_month AS INT) AS month")
-
+    return fact.selectExpr(
+        "*", "try_cast(inspection_year AS INT) AS year", "try_cast(inspection_month AS INT) AS month"
+    )
 
-def counted_bridge(silver: DataFrame, fact: DataFrame, violations: DataFrame) -> DataFrame:
-    """The bridge with identical rows counted in ``copies`` instead of repeated.
 
-    Both sides are counted per restaurant and month first, so the join yields each link once.
-    """
+def citations(silver: DataFrame, violations: DataFrame) -> DataFrame:
+    """Each filled slot with its violation key, under its row's restaurant and calendar month."""
     slots = unpivot_slots(in_calendar_month(silver), SLOTS, "violation_desc", keep=MONTH)
-    keyed = balanced_join(slots, violations, ["violation_desc"])
-    cited = count_copies(keyed, [*MONTH, "violation_key", "violation_desc"], "citations")
-    facts = count_copies(in_declared_month(fact), [*MONTH, "inspection_fact_key"], "facts")
-    links = balanced_join(facts, cited, MONTH)
-    return links.withColumn("inspection_violation_key", star.bridge_key()).selectExpr(
-        "inspection_violation_key",
-        "inspection_fact_key",
-        "violation_key",
-        "violation_desc",
-        f"citations * facts AS {COPIES}",
-    )
+    return balanced_join(slots, violations, ["violation_desc"]).selectExpr(*MONTH, "violation_key", "violation_desc")
 
 
 def violations_long(silver: DataFrame) -> DataFrame:
     """One row per filled slot with its number and inspection. A clean inspection keeps one empty row."""
     parent = ["inspection_fact_key", "inspection_date", "inspection_score", "source_file_path"]
     slots = unpivot_slots(with_own_keys(silver), SLOTS, "violation_desc", keep=parent, keep_empty=True)
-    return slots.withColumn("is_critical", any_matches(["violation_desc"], CRITICAL_WORDING))
+    return slots.withColumn("is_critical", any_matches(["violation_desc"], CRITICAL_WORDS))
 
 
 STAR = star.Star(
@@ -194,7 +187,8 @@ STAR = star.Star(
         "violation": dim_violation,
     },
     fact=fact,
-    counted_bridge=counted_bridge,
+    citations=citations,
+    linkable=in_declared_month,
+    link=MONTH,
     gold_inputs=[*RESTAURANT_ATTRIBUTES, *_VISIT_COLUMNS, *SLOTS],
-    bridge_inputs=["inspection_fact_key", "restaurant_key", "inspection_year", "inspection_month"],
 )

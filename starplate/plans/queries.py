@@ -1,8 +1,9 @@
-"""Reshaped and conformed views of the feeds."""
+"""Reshaped, conformed and repaired views of the feeds."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starplate.plans import chicago, conformed, current, dallas, views
+from starplate.plans import chicago, conformed, current, dallas, repairs, views
+from starplate.session import materialize
 from starplate.sources.feeds import CHICAGO, DALLAS
 
 
@@ -29,3 +30,21 @@ def dallas_violations_long(spark: SparkSession, data_dir: str) -> DataFrame:
 def chicago_violations_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     """The long feed with one row per inspection and 25 violation slots."""
     return current.chicago_violations_wide(views.chicago_inspections(spark, data_dir))
+
+
+def chicago_inspections_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each Chicago inspection with the name, address and risk that its licence had on record beforehand."""
+    columns = ["inspection_id", "license", "inspection_date", "results", *current.LICENSE_ATTRIBUTES]
+    visits = materialize(views.chicago_visits(spark, data_dir).selectExpr(*columns))
+    return current.visits_with_prior_version(visits, current.license_history(visits))
+
+
+def zip_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ZIP codes that would bring back rows which silver drops for their ZIP code alone."""
+    return repairs.zip_codes(CHICAGO.inspections(spark, data_dir), DALLAS.inspections(spark, data_dir))
+
+
+def restaurant_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A usable map position for each restaurant, even if its coordinates were missing, zero or swapped."""
+    sightings = current.restaurant_sightings(views.chicago_rows(spark, data_dir), views.dallas_rows(spark, data_dir))
+    return repairs.positions(sightings)

@@ -10,7 +10,7 @@ from starplate.operators.cleanse import distinct_rows, reject_when, with_fingerp
 from starplate.operators.dimensions import date_dimension, distinct_values, with_sequence_key
 from starplate.operators.joins import lookup
 from starplate.operators.quality import Rules, expect_or_drop, quarantined
-from starplate.operators.reshape import expand_copies
+from starplate.operators.reshape import count_copies, expand_copies
 from starplate.sources.feeds import Feed
 from starplate.sources.warehouse import Tags
 
@@ -39,11 +39,19 @@ class Star:
     restaurant_lookup: Mapping[str, str]
     dimensions: Mapping[str, Step]
     fact: Callable[[DataFrame, DataFrame, DataFrame, DataFrame], DataFrame]
-    counted_bridge: Callable[[DataFrame, DataFrame, DataFrame], DataFrame]
 
-    # The silver columns that any gold table reads, and the fact columns that the bridge reads.
+    # The bridge joins ``citations(silver, violations)`` to ``linkable(fact)`` on the columns ``link``.
+    citations: Callable[[DataFrame, DataFrame], DataFrame]
+    linkable: Step
+    link: Sequence[str]
+
+    # The silver columns that any gold table reads.
     gold_inputs: Sequence[str]
-    bridge_inputs: Sequence[str]
+
+    @property
+    def all_tests(self) -> Rules:
+        """Everything that a row must pass to reach silver: plausibility, then the rules."""
+        return {"implausible_score": f"NOT ({self.implausible})", **self.rules}
 
     def plausible(self, standardized: DataFrame) -> DataFrame:
         """The rows that the rules get to see, with their derived columns."""
@@ -71,12 +79,22 @@ class Star:
 
     def quarantine(self, bronze: DataFrame) -> DataFrame:
         """The distinct rows that silver drops, with every test they fail."""
-        tests = {"implausible_score": f"NOT ({self.implausible})", **self.rules}
-        return quarantined(self.derive(self.standardize(bronze).distinct()), tests)
+        return quarantined(self.derive(self.standardize(bronze).distinct()), self.all_tests)
 
     def bridge(self, silver: DataFrame, fact: DataFrame, violations: DataFrame) -> DataFrame:
-        """The links from facts to violations, each as often as the joins behind it match."""
-        return expand_copies(self.counted_bridge(silver, fact, violations))
+        """The links from facts to violations, one for each citation and each fact row that it matches.
+
+        Fact rows that would give identical links are counted first. The many-to-many join then moves
+        and hashes each link once, and its copies come into being only as they are written.
+        """
+        links = self.citations(silver, violations).join(self.counted_facts(fact), list(self.link)).drop(*self.link)
+        keyed = links.withColumn("inspection_violation_key", bridge_key())
+        keys = ["inspection_violation_key", "inspection_fact_key"]
+        return expand_copies(keyed.selectExpr(*keys, f"* EXCEPT ({', '.join(keys)})"))
+
+    def counted_facts(self, fact: DataFrame) -> DataFrame:
+        """Each fact key under its ``link`` columns, with its number of fact rows in ``copies``."""
+        return count_copies(self.linkable(fact), [*self.link, "inspection_fact_key"])
 
     @property
     def bronze_table(self) -> str:

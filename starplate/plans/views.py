@@ -9,29 +9,35 @@ from starplate.sources.feeds import CHICAGO, DALLAS
 
 
 def chicago_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chicago silver with its duplicates left in."""
     return chicago.STAR.valid_rows(CHICAGO.inspections(spark, data_dir))
 
 
 def dallas_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dallas silver with its duplicates left in."""
     return dallas.STAR.valid_rows(DALLAS.inspections(spark, data_dir))
 
 
+def chicago_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per current Chicago inspection, without its violations."""
+    return current.chicago_visits(chicago_rows(spark, data_dir))
+
+
 def chicago_inspections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per current Chicago inspection, with its violations."""
     return current.chicago_inspections(chicago_rows(spark, data_dir))
 
 
 def dallas_inspections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per current Dallas inspection."""
     return current.dallas_inspections(dallas_rows(spark, data_dir))
 
 
 def all_inspections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per current inspection of either city."""
     return conformed.inspections(chicago_inspections(spark, data_dir), dallas_inspections(spark, data_dir))
 
 
-def dallas_citations(spark: SparkSession, data_dir: str) -> DataFrame:
-    return current.dallas_citations(dallas_rows(spark, data_dir))
-
-
 def facts_with_dimensions(spark: SparkSession, data_dir: str, star: Star) -> tuple[DataFrame, DataFrame, DataFrame]:
     """A star's fact, dates and types, for reports that do not mind how often a fact row repeats."""
     rows = star.valid_rows(star.feed.inspections(spark, data_dir))

@@ -43,14 +43,13 @@ def establishments(restaurants: DataFrame) -> DataFrame:
     The keys that share such a trait are linked to the least of them, never each to each.
     """
     folded = restaurants.withColumns({name: F.trim(ascii_upper(name)) for name in ("dba_name", "address")})
-    traits = folded.selectExpr(
-        "restaurant_key AS a",
-        """explode(array(string(license_number),
-                         CASE WHEN address IS NOT NULL THEN to_json(struct(dba_name, address, zip_code)) END)) AS trait""",
-    )
-    traits = materialize(traits.distinct())
+    name_at_address = "CASE WHEN address IS NOT NULL THEN to_json(struct(dba_name, address, zip_code)) END"
+    trait = f"explode(array(string(license_number), {name_at_address})) AS trait"
+    traits = materialize(folded.selectExpr("restaurant_key AS a", trait).distinct())
     known = traits.where("trait IS NOT NULL")
     edges = balanced_join(known, known.groupBy("trait").agg(F.expr("min(a) AS b")), ["trait"])
     members = materialize(connected_components(traits.selectExpr("a AS node").distinct(), edges))
     groups = members.groupBy("component").agg(*exprs("min(node) AS establishment_key", "count(*) AS key_count"))
-    return balanced_join(members, groups, ["component"]).selectExpr("node AS restaurant_key", "establishment_key", "key_count")
+    return balanced_join(members, groups, ["component"]).selectExpr(
+        "node AS restaurant_key", "establishment_key", "key_count"
+    )

@@ -7,20 +7,17 @@ from starplate.operators.components import connected_components
 from starplate.operators.joins import balanced_join
 from starplate.operators.latest import greatest_row
 from starplate.operators.spatial import sums_within
+from starplate.plans.repairs import on_the_map
 from starplate.session import materialize
 
 NEIGHBOUR_METRES = 250
 CELLS_PER_DEGREE = 500
 
-# The contiguous United States. Null, zero and swapped coordinates fall outside.
-_ON_THE_MAP = "latitude BETWEEN 24 AND 50 AND longitude BETWEEN -125 AND -66"
-
 
 def nearby_failures(inspections: DataFrame, metres: float = NEIGHBOUR_METRES) -> DataFrame:
     """For each licence, how many others lie within reach and how many of those failed their latest inspection."""
-    recency = ["inspection_date", "inspection_id"]
-    visits = inspections.where("license IS NOT NULL").selectExpr("license", *recency, "latitude", "longitude", "failed")
-    businesses = materialize(greatest_row(visits, ["license"], recency).where(_ON_THE_MAP).drop(*recency))
+    latest = greatest_row(inspections.where("license IS NOT NULL"), ["license"], ["inspection_date", "inspection_id"])
+    businesses = materialize(latest.where(on_the_map()).select("license", "latitude", "longitude", "failed"))
     weighted = businesses.selectExpr("latitude", "longitude", "1 AS around", "int(failed) AS failed_around")
     totals = sums_within(weighted, metres, ["around", "failed_around"])
     return balanced_join(businesses, totals, ["latitude", "longitude"]).selectExpr(
@@ -31,12 +28,15 @@ def nearby_failures(inspections: DataFrame, metres: float = NEIGHBOUR_METRES) ->
 def failure_hotspots(inspections: DataFrame) -> DataFrame:
     """Grid cells in which several restaurants failed, joined into hotspots where they touch."""
     cell = f"struct(int(floor(latitude * {CELLS_PER_DEGREE})) AS y, int(floor(longitude * {CELLS_PER_DEGREE})) AS x)"
-    failures = inspections.where(f"failed AND {_ON_THE_MAP}").selectExpr(f"{cell} AS node", "restaurant_key")
-    cells = failures.groupBy("node").agg(*exprs("count(DISTINCT restaurant_key) AS restaurants", "count(*) AS failures"))
+    failures = inspections.where(f"failed AND {on_the_map()}").selectExpr(f"{cell} AS node", "restaurant_key")
+    cells = failures.groupBy("node").agg(
+        *exprs("count(DISTINCT restaurant_key) AS restaurants", "count(*) AS failures")
+    )
     hot = materialize(cells.where("restaurants > 1"))
 
     # Half of the eight neighbours, because the other half names this cell in turn.
-    ahead = ", ".join(f"struct(node.y + {up} AS y, node.x + {right} AS x)" for up, right in ((0, 1), (1, -1), (1, 0), (1, 1)))
+    steps = ((0, 1), (1, -1), (1, 0), (1, 1))
+    ahead = ", ".join(f"struct(node.y + {up} AS y, node.x + {right} AS x)" for up, right in steps)
     touching = hot.selectExpr("node AS a", f"explode(array({ahead})) AS b").join(hot.selectExpr("node AS b"), "b")
     members = materialize(connected_components(hot, touching))
     hotspots = members.groupBy("component").agg(

@@ -22,7 +22,8 @@ def dallas_score_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_violations_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's ten most cited violations per year."""
-    return scorecards.top_violations(views.chicago_inspections(spark, data_dir), views.dallas_citations(spark, data_dir))
+    citations = current.dallas_citations(views.dallas_rows(spark, data_dir), keep=["restaurant_key", "inspection_date"])
+    return scorecards.top_violations(views.chicago_inspections(spark, data_dir), citations)
 
 
 def chicago_severity_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,12 +43,17 @@ def chain_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def chicago_failure_follow_up(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every failed inspection, the next visit and how long the business took to pass again."""
-    return sequences.failure_follow_ups(views.chicago_inspections(spark, data_dir))
+    return sequences.failure_follow_ups(views.chicago_visits(spark, data_dir))
+
+
+def chicago_time_to_pass(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How quickly failed businesses pass again, as a survival curve per year that allows for open failures."""
+    return sequences.time_to_pass(views.chicago_visits(spark, data_dir))
 
 
 def chicago_failure_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unbroken runs of failed inspections under one licence."""
-    return sequences.failure_streaks(views.chicago_inspections(spark, data_dir))
+    return sequences.failure_streaks(views.chicago_visits(spark, data_dir))
 
 
 def chicago_repeat_violations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,19 +68,19 @@ def dallas_score_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def chicago_overdue_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Businesses that are still open but have had no completed inspection for over a year."""
-    return sequences.overdue_licenses(views.chicago_inspections(spark, data_dir))
+    return sequences.overdue_licenses(views.chicago_visits(spark, data_dir))
 
 
 def chicago_risk_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many licences stood in each ZIP code and risk class at each quarter's end."""
     columns = ["inspection_id", "license", "inspection_date", *current.LICENSE_ATTRIBUTES]
-    inspections = materialize(views.chicago_inspections(spark, data_dir).selectExpr(*columns))
+    inspections = materialize(views.chicago_visits(spark, data_dir).selectExpr(*columns))
     return sequences.risk_snapshots(current.license_history(inspections), inspections)
 
 
 def dallas_violation_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dallas violations that are cited together, and how much more often than by chance."""
-    return patterns.violation_pairs(views.dallas_citations(spark, data_dir))
+    return patterns.violation_pairs(current.dallas_citations(views.dallas_rows(spark, data_dir)))
 
 
 def chicago_frequent_violation_sets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,12 +90,12 @@ def chicago_frequent_violation_sets(spark: SparkSession, data_dir: str) -> DataF
 
 def chicago_nearby_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each business's neighbours within 250 metres, and how many of them failed their latest inspection."""
-    return places.nearby_failures(views.chicago_inspections(spark, data_dir))
+    return places.nearby_failures(views.chicago_visits(spark, data_dir))
 
 
 def chicago_failure_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Contiguous map areas in which several different restaurants have failed."""
-    return places.failure_hotspots(views.chicago_inspections(spark, data_dir))
+    return places.failure_hotspots(views.chicago_visits(spark, data_dir))
 
 
 def restaurant_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ One licence can hold a large share of all inspections, so nothing here sorts a b
 single window. Rows are first reduced to one per business and day, which the calendar bounds.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starplate.functions.dates import quarter_end, quarter_number
@@ -17,6 +17,7 @@ RECORD_DAYS = 365
 OVERDUE_AFTER_DAYS = 365
 
 _LICENSE_DAY = ["license", "inspection_date"]
+_OUTCOME = ["inspection_id", *_LICENSE_DAY, "results", "score", "failed"]
 _COMPLETED = f"license IS NOT NULL AND score IN {COMPLETED_SCORES}"
 # Running from the last day backwards keeps "over all later days" linear.
 _NEWEST_FIRST = "PARTITION BY license ORDER BY inspection_date DESC"
@@ -25,7 +26,10 @@ _LATER_DAYS = f"OVER ({_NEWEST_FIRST} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRE
 
 def failure_follow_ups(inspections: DataFrame) -> DataFrame:
     """For each failed inspection, the licence's next visit and the days until it passed again."""
-    visits = materialize(inspections.selectExpr("inspection_id", *_LICENSE_DAY, "results", "score", "failed"))
+    return _follow_ups(materialize(inspections.selectExpr(*_OUTCOME)))
+
+
+def _follow_ups(visits: DataFrame) -> DataFrame:
     days = (
         visits.where("license IS NOT NULL")
         .groupBy(*_LICENSE_DAY)
@@ -49,6 +53,26 @@ def failure_follow_ups(inspections: DataFrame) -> DataFrame:
     )
 
 
+def time_to_pass(inspections: DataFrame) -> DataFrame:
+    """For the failures of each year, the share whose licence had not passed again after so many ``days``.
+
+    Averaging only the failures that were put right would flatter the businesses that never were. This is
+    the Kaplan-Meier estimate, in which an open failure counts as ``waiting`` until the feed's last day.
+    """
+    visits = materialize(inspections.selectExpr(*_OUTCOME))
+    today = visits.agg(F.max("inspection_date")).scalar()
+    failures = _follow_ups(visits).where("license IS NOT NULL").withColumn("today", today)
+    waits = failures.selectExpr(
+        "year(inspection_date) AS year",
+        "coalesce(days_to_pass, datediff(today, inspection_date)) AS days",
+        "days_to_pass IS NOT NULL AS ended",
+    )
+    steps = waits.groupBy("year", "days").agg(*exprs("count_if(ended) AS passed", "count_if(NOT ended) AS still_open"))
+    counted = steps.selectExpr("*", "sum(passed + still_open) OVER (PARTITION BY year ORDER BY days DESC) AS waiting")
+    unresolved = F.product(F.expr("(waiting - passed) / waiting")).over(Window.partitionBy("year").orderBy("days"))
+    return counted.withColumn("unresolved_share", unresolved)
+
+
 def failure_streaks(inspections: DataFrame) -> DataFrame:
     """Unbroken runs of two or more failures under one licence.
 
@@ -83,7 +107,7 @@ def failure_streaks(inspections: DataFrame) -> DataFrame:
 
 def repeat_violations(inspections: DataFrame) -> DataFrame:
     """Per code, how often a licence's very next visit cites it again. The catalogue bounds a visit's codes."""
-    cited = inspections.where(_COMPLETED).selectExpr(*_LICENSE_DAY, "explode_outer(citations.violation_code) AS code")
+    cited = inspections.where(_COMPLETED).selectExpr(*_LICENSE_DAY, "explode_outer(codes) AS code")
     visits = cited.groupBy(*_LICENSE_DAY).agg(F.expr("collect_set(code) AS codes"))
     paired = visits.selectExpr("codes", f"lag(codes) OVER ({_NEWEST_FIRST}) AS next_codes")
     counts = (
@@ -180,7 +204,9 @@ def risk_snapshots(history: DataFrame, inspections: DataFrame) -> DataFrame:
         .agg(*exprs("sum(change) AS change", "count_if(is_new) AS new_licenses"))
     )
     by_quarter = "OVER (PARTITION BY zip, risk ORDER BY quarter)"
-    levels = changes.selectExpr("*", f"sum(change) {by_quarter} AS licenses", f"lead(quarter) {by_quarter} - 1 AS until")
+    levels = changes.selectExpr(
+        "*", f"sum(change) {by_quarter} AS licenses", f"lead(quarter) {by_quarter} - 1 AS until"
+    )
     last_quarter = inspections.agg(F.max(quarter_number("inspection_date"))).scalar()
     held = levels.where("licenses > 0").withColumn("until", F.coalesce("until", last_quarter))
     snapshots = held.selectExpr("*", "explode(sequence(quarter, until)) AS snapshot")

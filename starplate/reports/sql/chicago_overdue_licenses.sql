@@ -6,7 +6,8 @@ WITH visits AS (
 )
 SELECT license, dba_name, address, zip, risk, last_completed,
     (today - ifnull(last_completed, first_date))::INT AS days_waiting,
-    count(*) FILTER (last_completed IS NULL OR inspection_date > last_completed) OVER (PARTITION BY license) AS attempts_since
+    count(*) FILTER (last_completed IS NULL OR inspection_date > last_completed) OVER (PARTITION BY license)
+        AS attempts_since
 FROM visits WHERE license IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY license ORDER BY inspection_date DESC, inspection_id DESC) = 1
     AND upper(results) != 'OUT OF BUSINESS' AND days_waiting > 365

@@ -2,7 +2,8 @@
 WITH periods AS (
     SELECT quarter_start, (quarter_start + INTERVAL 3 MONTH)::DATE - 1 AS snapshot_date
     FROM (
-        SELECT unnest(generate_series(date_trunc('quarter', min(inspection_date)), max(inspection_date), INTERVAL 3 MONTH))
+        SELECT unnest(generate_series(date_trunc('quarter', min(inspection_date)), max(inspection_date),
+            INTERVAL 3 MONTH))
             AS quarter_start
         FROM chicago_inspection_upsert
     )

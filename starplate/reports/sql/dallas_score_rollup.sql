@@ -1,6 +1,7 @@
 -- uses: fact_dallas_inspection, dim_dallas_date
 SELECT inspection_type_name,
-    CASE grouping(year, quarter, month) WHEN 0 THEN 'month' WHEN 1 THEN 'quarter' WHEN 3 THEN 'year' ELSE 'all' END AS level,
+    CASE grouping(year, quarter, month) WHEN 0 THEN 'month' WHEN 1 THEN 'quarter' WHEN 3 THEN 'year' ELSE 'all' END
+        AS level,
     year, quarter, month, count(*) AS inspections, avg(inspection_score) AS mean_score,
     min(inspection_score) AS min_score, median(inspection_score::DOUBLE) AS median_score
 FROM (

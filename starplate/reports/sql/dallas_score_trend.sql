@@ -6,5 +6,6 @@ SELECT inspection_fact_key, restaurant_key, inspection_date, inspection_score,
 FROM (
     SELECT i.*, i.inspection_date - e.inspection_date AS gap, e.inspection_score AS earlier_score
     FROM dallas_inspection_upsert i
-    LEFT JOIN dallas_inspection_upsert e ON e.restaurant_key = i.restaurant_key AND e.inspection_date < i.inspection_date
+    LEFT JOIN dallas_inspection_upsert e ON e.restaurant_key = i.restaurant_key
+        AND e.inspection_date < i.inspection_date
 ) GROUP BY 1, 2, 3, 4

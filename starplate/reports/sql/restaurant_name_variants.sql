@@ -7,7 +7,8 @@ WITH named AS (
 ), pairs AS (
     SELECT feed, a.restaurant_key AS key_a, b.restaurant_key AS key_b,
         a.restaurant_name AS name_a, b.restaurant_name AS name_b,
-        regexp_extract_all(a.name, '(?s).') AS x, regexp_extract_all(b.name, '(?s).') AS y, list_distinct(x || y) AS alphabet
+        regexp_extract_all(a.name, '(?s).') AS x, regexp_extract_all(b.name, '(?s).') AS y,
+        list_distinct(x || y) AS alphabet
     FROM named a JOIN named b USING (feed, zip, place) WHERE a.restaurant_key < b.restaurant_key
 )
 -- DuckDB counts edits in bytes, so each pair is first respelled in an alphabet of single bytes.

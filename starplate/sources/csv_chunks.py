@@ -104,14 +104,15 @@ def _handovers(pieces: DataFrame) -> DataFrame:
     """
     earlier = Window.partitionBy("source_file_path").orderBy("piece").rowsBetween(Window.unboundedPreceding, -1)
     counted = pieces.withColumn("flips", F.count_if("open_if_fresh").over(earlier))
-    settled = counted.withColumn("settled", F.max(F.expr("if(open_if_fresh = open_if_continued, flips, 0)")).over(earlier))
+    flips_if_settling = F.expr("if(open_if_fresh = open_if_continued, flips, 0)")
+    settled = counted.withColumn("settled", F.max(flips_if_settling).over(earlier))
     cut = settled.withColumn("cut", F.expr("if((flips - settled) % 2 = 1, continued_length, 0)"))
     owner = F.max(F.expr("CASE WHEN cut < length THEN piece END")).over(earlier)
     return cut.select("source_file_path", "piece", "cut", owner.alias("owner"))
 
 
 def _with_header_record(chunks: DataFrame) -> DataFrame:
-    openings = chunks.select("source_file_path", "chunk", first_record("text").alias("record")).where("record IS NOT NULL")
+    openings = chunks.withColumn("record", first_record("text")).where("record IS NOT NULL")
     headers = openings.groupBy("source_file_path").agg(F.expr("min(struct(chunk, record)) AS opening"))
     return balanced_join(chunks, headers, ["source_file_path"], "left").selectExpr(
         *_FILE, "text", "opening.record AS header_record", "chunk <=> opening.chunk AS holds_header"

@@ -2,11 +2,14 @@
 
 Overwriting a Parquet folder in place loses the table if the job stops halfway. So every write goes
 to a new folder, and a small pointer file, written last, names the folders that now make up the
-table. Readers see the old contents or the new, never a mixture. Nothing is ever deleted. A table
-has one writer at a time.
+table. Readers see the old contents or the new, never a mixture. A table has one writer at a time.
+
+Nothing is ever deleted, because only its owner knows when the last reader of the old contents is
+done. ``unused_folders`` lists what can then go.
 """
 
 import json
+import logging
 import uuid
 from collections.abc import Iterable, Mapping
 from dataclasses import asdict, dataclass, field
@@ -26,6 +29,9 @@ GOLD: Tags = {"quality": "gold"}
 QUARANTINE: Tags = {"quality": "quarantine"}
 
 _APPENDED = "appended-"
+_DATA = "data-"
+
+_log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -49,6 +55,9 @@ class Warehouse:
         """A new, empty warehouse in the session's shared checkpoint folder."""
         return cls(spark, scratch_path(spark, "warehouse"))
 
+    def tables(self) -> list[str]:
+        return [name for name in self._folder.names("*") if self.exists(name)]
+
     def exists(self, table: str) -> bool:
         return self._pointer(table).version > 0
 
@@ -59,6 +68,14 @@ class Warehouse:
         """The table's current parts, as label and folder."""
         return {label: f"{self.root}/{table}/{folder}" for label, folder in self._pointer(table).parts.items()}
 
+    def unused_folders(self, table: str) -> list[str]:
+        """The folders of earlier contents and of stopped writes. Ask while nothing is writing to the table."""
+        in_use = set(self._existing(table).parts.values())
+        partly_used = {folder.partition("/")[0] for folder in in_use if "/" in folder}
+        folders = set(self._folder.names(f"{table}/{_DATA}*")) - partly_used
+        folders.update(part for folder in partly_used for part in self._parts_in(table, folder).values())
+        return [f"{self.root}/{table}/{folder}" for folder in sorted(folders - in_use)]
+
     def progress_path(self, table: str) -> str:
         """Where the stream that feeds a table keeps its checkpoint."""
         return f"{self.root}/{table}/progress"
@@ -73,7 +90,8 @@ class Warehouse:
     def read_stream(self, table: str) -> DataFrame:
         """An append-only table as a stream of its parts."""
         schema = StructType.fromJson(self._existing(table).schema)
-        return self.spark.readStream.schema(schema).options(**NEVER_TOO_OLD).parquet(f"{self.root}/{table}/{_APPENDED}*")
+        reader = self.spark.readStream.schema(schema).options(**NEVER_TOO_OLD)
+        return reader.parquet(f"{self.root}/{table}/{_APPENDED}*")
 
     def replace(self, table: str, rows: DataFrame, tags: Tags | None = None) -> DataFrame:
         """Create the table or replace its contents, and read it back. Earlier tags are kept."""
@@ -107,9 +125,7 @@ class Warehouse:
         """
         previous, folder = self._pointer(table), _new_folder()
         rows.withColumn("part", part).write.partitionBy("part").parquet(f"{self.root}/{table}/{folder}")
-        names = self._folder.names(f"{table}/{folder}/part=*")
-        written = {name.removeprefix("part="): f"{folder}/{name}" for name in names}
-        replaced = set(labels)
+        written, replaced = self._parts_in(table, folder), set(labels)
         kept = {label: path for label, path in previous.parts.items() if label not in replaced}
         if clashes := sorted(kept.keys() & written.keys()):
             raise ValueError(f"Rows fall into parts of {table} that were not to be replaced: {clashes}")
@@ -134,6 +150,10 @@ class Warehouse:
             f"AS SELECT * FROM parquet.{folders}"
         )
 
+    def _parts_in(self, table: str, folder: str) -> dict[str, str]:
+        names = self._folder.names(f"{table}/{folder}/part=*")
+        return {name.removeprefix("part="): f"{folder}/{name}" for name in names}
+
     def _pointer(self, table: str) -> _Pointer:
         text = self._folder.read_last(f"{table}/_version-*.json")
         return _Pointer(**json.loads(text)) if text else _Pointer()
@@ -147,7 +167,8 @@ class Warehouse:
     def _advance(self, table: str, previous: _Pointer, schema: dict, tags: Tags | None, parts: dict[str, str]) -> None:
         pointer = _Pointer(previous.version + 1, schema, {**previous.tags, **(tags or {})}, parts)
         self._folder.create(f"{table}/_version-{pointer.version:010d}.json", json.dumps(asdict(pointer)))
+        _log.info("Stored version %d of %s", pointer.version, table)
 
 
 def _new_folder() -> str:
-    return f"data-{uuid.uuid4().hex}"
+    return f"{_DATA}{uuid.uuid4().hex}"

@@ -4,7 +4,7 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starplate.functions import keys
+from starplate.functions import classify, keys
 from starplate.functions.sql import quoted
 from starplate.jobs import refresh
 from starplate.operators import dimensions, quality, reshape
@@ -121,7 +121,9 @@ def classify_substring(spark: SparkSession, data_dir: str) -> DataFrame:
 def classify_regex(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every wording of a violation, with its severity and its number of rows."""
     wordings = CHICAGO.inspections(spark, data_dir).groupBy("violation_description").count()
-    return wordings.withColumn("severity_level", chicago.severity())
+    patterns = {f"(?i){word}": level for word, level in chicago.SEVERITIES.items()}
+    severity = classify.classify_regex("violation_description", patterns, chicago.LOWEST_SEVERITY)
+    return wordings.withColumn("severity_level", severity)
 
 
 def count_non_null(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -228,7 +230,9 @@ def sequence_key(spark: SparkSession, data_dir: str) -> DataFrame:
 def hashed_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chicago's restaurants by the four attributes that their key covers."""
     attributes = {name: name for name in chicago.RESTAURANT_IDENTITY}
-    return dimensions.hashed_dimension(chicago_rows(spark, data_dir), "restaurant_key", chicago.restaurant_key(), attributes)
+    return dimensions.hashed_dimension(
+        chicago_rows(spark, data_dir), "restaurant_key", chicago.restaurant_key(), attributes
+    )
 
 
 def date_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -291,7 +295,8 @@ def join_entity_by_license(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chicago silver with every restaurant row of the same licence, address and ZIP code."""
     silver = _chicago_silver(spark, data_dir, *chicago.RESTAURANT_LOOKUP)
     restaurants = chicago.dim_restaurant(chicago_rows(spark, data_dir))
-    return lookup(silver, restaurants, chicago.RESTAURANT_LOOKUP, ["restaurant_key"]).select(*_FINDING, "restaurant_key")
+    located = lookup(silver, restaurants, chicago.RESTAURANT_LOOKUP, ["restaurant_key"])
+    return located.select(*_FINDING, "restaurant_key")
 
 
 def join_entity_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -362,5 +367,6 @@ def _dallas_silver(spark: SparkSession, data_dir: str, *columns: str) -> DataFra
 
 
 def _silver_and_fact(spark: SparkSession, data_dir: str, city: star.Star) -> tuple[DataFrame, DataFrame]:
-    silver = materialize(city.silver_columns(city.feed.inspections(spark, data_dir), *city.gold_inputs, "source_file_name"))
+    bronze = city.feed.inspections(spark, data_dir)
+    silver = materialize(city.silver_columns(bronze, *city.gold_inputs, "source_file_name"))
     return silver, city.fact(silver, *(city.dimensions[subject](silver) for subject in star.FACT_DIMENSIONS))

@@ -89,7 +89,9 @@ def track_license_status(warehouse: Warehouse, bronze: DataFrame, table: str = "
     )
 
 
-def track_unresolved_failures(warehouse: Warehouse, bronze: DataFrame, table: str = "chicago_failure_alerts") -> DataFrame:
+def track_unresolved_failures(
+    warehouse: Warehouse, bronze: DataFrame, table: str = "chicago_failure_alerts"
+) -> DataFrame:
     """Alert on failures whose deadline went by without a pass, and withdraw an alert if the pass turns up late.
 
     Time is cut into periods as long as the deadline. A failure is resolved by the last pass of its

@@ -19,7 +19,9 @@ from starplate.streaming.runner import batch_label, catch_up
 
 def not_yet_in(warehouse: Warehouse, table: str, batch: DataFrame, identity: Sequence[str] | None = None) -> DataFrame:
     """The distinct rows of a batch that ``table`` does not hold."""
-    return unseen_rows(batch, warehouse.read(table), "load_dt", identity) if warehouse.exists(table) else batch.distinct()
+    if not warehouse.exists(table):
+        return batch.distinct()
+    return unseen_rows(batch, warehouse.read(table), "load_dt", identity)
 
 
 def append_chicago_silver(warehouse: Warehouse, bronze: DataFrame, table: str = "silver_chicago_stream") -> DataFrame:

@@ -28,10 +28,13 @@ _NAMES = ["CAFE A", "cafe a ", "CAFE\u00a0A #12", "CAF\u00c9 A", "CAFE\u0301 A",
 _ADDRESSES = ["1 MAIN ST", "1 main  st", " 1 MAIN ST", "NA", None]
 _POINTS = [(41.88 + north * 0.0017, -87.63 + east * 0.0021) for north in (0, 1, 2, 7) for east in (0, 1, 5)]
 _BAD_POINTS = [(None, None), (0.0, 0.0), (-0.0, 0.0), (-87.63, 41.88)]
-_TEXTS = ["leak", "Leak", "non-critical dust", "URGENT\nflies", "serious priority", "Serious", "", " ", "long " * 900, None]
+_LONG = "long " * 900
+_TEXTS = ["leak", "Leak", "non-critical dust", "URGENT\nflies", "serious priority", "Serious", "", " ", _LONG, None]
+_RESULTS = ["Pass", "Pass ", "pass w/conditions", "Fail", "FAIL", "Fail", "No Entry", "Out of Business"]
+_NEED_QUOTES = ["a,b", 'a 2" gap', "two\nlines", "two\r\nlines", '"', "\n\n"]
 
 _FIELDS = {
-    "string": ["plain", " padded ", "a,b", 'a 2" gap', "two\nlines", "two\r\nlines", '"', "\n\n", "c:\\", "#\u8336\U0001f35c", ""],
+    "string": ["plain", " padded ", *_NEED_QUOTES, "c:\\", "#\u8336\U0001f35c", ""],
     "int": ["7", "+7", "-0", "007", "2147483647", ""] * 4 + ["2147483648", " 7", "7.0", "FY2025", "7\n", "\u0667"],
     "bigint": ["3000000001", "-1", ""] * 4 + ["9223372036854775808", "n/a"],
     "double": ["41.5", "-87", ".5", "5.", "1e-3", ""] * 4 + ["NaN", "1d", "1,5"],
@@ -57,7 +60,7 @@ def chicago_rows() -> list[dict]:
             zip=_or_null(chance, pick([60601, 60601, 4251])),
             inspection_date=_or_null(chance, pick(_DAYS)),
             inspection_type=_or_null(chance, pick(["Canvass", "License Complaint", "complaint", "F\u00eate", ""])),
-            results=_or_null(chance, pick(["Pass", "Pass ", "pass w/conditions", "Fail", "FAIL", "Fail", "No Entry", "Out of Business"])),
+            results=_or_null(chance, pick(_RESULTS)),
             latitude=latitude,
             longitude=longitude,
             violation_count=pick([1, 2, 3, None]),
@@ -67,10 +70,13 @@ def chicago_rows() -> list[dict]:
         for _ in range(chance.randint(1, 4)):
             code, text = pick(["7", "07", "10", "9", "19A", None]), pick(_TEXTS)
             comment = pick(["", " - Comments: saw flies", " - Comments: FOUND a leak. Comments: again"])
-            rows.append(visit | {"violation_code": code, "violation_description": text, "violations": code and code + comment})
+            finding = {"violation_code": code, "violation_description": text, "violations": code and code + comment}
+            rows.append(visit | finding)
             if chance.random() < 0.2:
-                rows.append(rows[-1] | pick([{}, {"dba_name": "GRILL"}, {"risk": None}, {"violation_count": 9}, {"city": ""}]))
-    rows += [chicago_row(inspection_id=999, license=999, violation_code=str(code), violation_description=None) for code in range(30)]
+                change = pick([{}, {"dba_name": "GRILL"}, {"risk": None}, {"violation_count": 9}, {"city": ""}])
+                rows.append(rows[-1] | change)
+    overflowing = chicago_row(inspection_id=999, license=999, violation_description=None)
+    rows += [overflowing | {"violation_code": str(code)} for code in range(30)]
     rows.append(chicago_row(inspection_id=998, inspection_type="Audit", **delivered("late.csv", LOADS[-1])))
     return rows
 
@@ -102,7 +108,8 @@ def dallas_rows() -> list[dict]:
             )
         )
         if chance.random() < 0.25:
-            rows.append(rows[-1] | pick([{}, {"inspection_score": 70}, {"violation_description_2": "other"}, {"street_unit": "9"}]))
+            change = pick([{}, {"inspection_score": 70}, {"violation_description_2": "other"}, {"street_unit": "9"}])
+            rows.append(rows[-1] | change)
     return rows
 
 
@@ -145,7 +152,9 @@ def _files(feed: Feed) -> dict[str, str]:
         "dropped.csv": text(standard[1:], 5),
         "trailing_comma.csv": text([*standard, ""], 2),
         "quoted_header.csv.gz": ",".join(f'"{name}"' for name in standard) + '\n1,a 2" gap,"",x\n \n,\n',
-        "typed.csv": "Small,Large,Real,Day,Flag,Mixed,Unused\n+1,1,1,2024-02-29,TRUE,1,\n-02,2147483648,1e3,,false,true,\n",
+        "typed.csv": (
+            "Small,Large,Real,Day,Flag,Mixed,Unused\n+1,1,1,2024-02-29,TRUE,1,\n-02,2147483648,1e3,,false,true,\n"
+        ),
         "empty_too.csv": "",
         "thrice.csv": plain,
     }

@@ -56,7 +56,8 @@ def _kind(data_type: pyarrow.DataType) -> str:
 
 
 def _order(row: tuple) -> list[str]:
-    exact = [repr(value.timestamp() if isinstance(value, datetime) else value) for value in row if not isinstance(value, float)]
+    values = [value.timestamp() if isinstance(value, datetime) else value for value in row]
+    exact = [repr(value) for value, original in zip(values, row) if not isinstance(original, float)]
     return exact + [f"{value + 0.0:.9g}" for value in row if isinstance(value, float)]
 
 

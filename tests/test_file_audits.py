@@ -61,7 +61,8 @@ def test_inferred_schema(spark, awkward_data):
 
     def narrowest(fields: list[str]) -> str:
         kinds = ("int", "bigint", "double", "date", "boolean")
-        return next((kind for kind in kinds if fields and None not in [by_hand.typed(f, kind) for f in fields]), "string")
+        fitting = (kind for kind in kinds if fields and None not in [by_hand.typed(field, kind) for field in fields])
+        return next(fitting, "string")
 
     expected = [(*key, narrowest(values[key]), count, len(values[key])) for key, count in file_counts.items()]
     assert {row[2] for row in expected} == {"int", "bigint", "double", "date", "boolean", "string"}

@@ -45,7 +45,9 @@ def test_predicted_scores_beat_the_mean_on_the_held_out_year(spark, large_data):
     known = stated("dallas_inspection_upsert", large_data)
     mean = known.inspection_score[known.inspection_date < queries.HELD_OUT_FROM].mean()
     scored = frame(queries.predict_dallas_score(spark, large_data))
-    error, plain_error = (numpy.linalg.norm(guess - scored.inspection_score) for guess in (scored.predicted_score, mean))
+    error, plain_error = (
+        numpy.linalg.norm(guess - scored.inspection_score) for guess in (scored.predicted_score, mean)
+    )
     assert error <= 0.95 * plain_error
 
 
@@ -58,14 +60,18 @@ def test_every_held_out_inspection_gets_a_prediction(spark, awkward_data):
 
     known = stated("dallas_inspection_upsert", awkward_data)
     scored = frame(queries.predict_dallas_score(spark, awkward_data))
-    assert sorted(scored.inspection_fact_key) == sorted(known.inspection_fact_key[known.inspection_date >= queries.HELD_OUT_FROM])
+    wanted = known[known.inspection_date >= queries.HELD_OUT_FROM]
+    assert sorted(scored.inspection_fact_key) == sorted(wanted.inspection_fact_key)
     assert scored.predicted_score.between(-100, 100).all()
 
 
 def test_a_track_record_holds_only_earlier_days(spark):
     first, second = date(2024, 1, 1), date(2024, 1, 11)
-    visits = [(7, first, 1.0), (7, first, 0.0), (7, second, 1.0), (7, second, 1.0), (None, first, 1.0), (None, second, 1.0)]
-    rows = outcomes.with_track_record(table(spark, visits, license="int", inspection_date="date", outcome="double"), "license")
+    visits = [(7, first, 1.0), (7, first, 0.0), (7, second, 1.0), (7, second, 1.0)]
+    visits += [(None, first, 1.0), (None, second, 1.0)]
+    rows = outcomes.with_track_record(
+        table(spark, visits, license="int", inspection_date="date", outcome="double"), "license"
+    )
     records = rows.select("prior_visits", "prior_total", "last_outcome", "days_since")
     assert_same_rows(records, [(0, 0.0, None, None)] * 4 + [(2, 1.0, 0.5, 10)] * 2)
 
@@ -90,7 +96,8 @@ def test_a_comment_is_judged_whole_and_in_any_case(spark):
     ]
     asked = ["saw " * 5000 + "LEAK", "Flies. Comments: again", "Flies. Comments: again"]
     questions = [chicago_row(inspection_id=None, violation_code=None, violations=f"Comments: {text}") for text in asked]
-    rows = chicago.STAR.valid_rows(bronze(spark, CHICAGO, [*lessons, *questions, chicago_row(violations="comments: no")]))
+    unmarked = chicago_row(violations="comments: no")
+    rows = chicago.STAR.valid_rows(bronze(spark, CHICAGO, [*lessons, *questions, unmarked]))
     expected = [(None, asked[0], None, "2"), (None, asked[1], None, "1")]
     assert_same_rows(comments.predicted_codes(rows, queries.HELD_OUT_FROM), expected)
 
@@ -120,7 +127,9 @@ def test_the_forecast_beats_repeating_last_year(spark, medium_data):
 
     rows = as_tuples(queries.forecast_inspection_volume(spark, medium_data))
     assert_same_rows([row[:4] for row in rows], [(*cell, counts.get(cell, 0)) for cell in grid])
-    last_year = sum(abs(actual - counts.get((feed, code, month.replace(year=2023)), 0)) for feed, code, month, actual, _ in rows)
+    last_year = sum(
+        abs(actual - counts.get((feed, code, month.replace(year=2023)), 0)) for feed, code, month, actual, _ in rows
+    )
     assert sum(abs(actual - forecast) for *_, actual, forecast in rows) <= last_year
 
 
@@ -137,7 +146,8 @@ def test_dallas_texts_are_matched_to_the_code_about_the_same_thing(spark, medium
     for feed in ("chicago", "dallas"):
         keys = set(stated(f"dim_{feed}_violation", medium_data).violation_key)
         assert sorted(matched.violation_key[matched.feed == feed]) == sorted(keys)
-    subjects = matched.violation_text.str.upper().str.extract(r"^\*\S+ (?:URGENT |\S*CRITICAL: )?(\S.*?) IS ")[0].dropna()
+    subject_in_text = r"^\*\S+ (?:URGENT |\S*CRITICAL: )?(\S.*?) IS "
+    subjects = matched.violation_text.str.upper().str.extract(subject_in_text)[0].dropna()
     agreeing = [subject in (matched.conformed_description[index] or "") for index, subject in subjects.items()]
     assert len(agreeing) > 256 and numpy.mean(agreeing) >= 0.95
 
@@ -149,13 +159,17 @@ def test_an_unrelated_text_stays_unmatched(spark, tmp_path):
         [chicago_row(violation_code=code, violation_description=text) for code, text in wordings.items()],
         [dallas_row("the drain is blocked", "music too loud", "")],
     )
-    matched = queries.violation_crosswalk(spark, data).where("feed = 'dallas'").select("violation_text", "conformed_code")
+    crosswalk = queries.violation_crosswalk(spark, data)
+    matched = crosswalk.where("feed = 'dallas'").select("violation_text", "conformed_code")
     assert_same_rows(matched, [("the drain is blocked", "7"), ("music too loud", None), ("", None)])
 
 
 def test_planted_themes_are_found_and_followed_over_time(spark):
     chance = random.Random(9)
-    themes = {1: "flies ants mice webs gnats moths roaches rats".split(), 2: "leak drain pipe tap valve sink hose pump".split()}
+    themes = {
+        1: "flies ants mice webs gnats moths roaches rats".split(),
+        2: "leak drain pipe tap valve sink hose pump".split(),
+    }
     rows = [
         chicago_row(
             inspection_id=number,

@@ -58,7 +58,8 @@ def test_a_hot_key_is_spread_over_tasks(spark):
 
 
 def test_one_row_with_many_copies_is_expanded_in_parallel(spark):
-    expanded = expand_copies(table(spark, [("hot", 5003), ("even", 20), ("one", 1)], name="string", copies="bigint"), chunk=10)
+    counted = table(spark, [("hot", 5003), ("even", 20), ("one", 1)], name="string", copies="bigint")
+    expanded = expand_copies(counted, chunk=10)
     assert_same_rows(expanded.groupBy("name").count(), [("hot", 5003), ("even", 20), ("one", 1)])
     assert largest_share(expanded) < 0.4
 
@@ -75,8 +76,11 @@ def test_components_of_a_long_chain_a_hub_and_loners(spark):
 
 def test_radius_sums_in_a_crowd_at_the_pole_and_across_the_date_line(spark):
     chance = random.Random(6)
-    points = [(41.88 + chance.gauss(0, 0.002), -87.63 + chance.gauss(0, 0.002), chance.randrange(3)) for _ in range(400)]
-    points += [(41.88, -87.63, 1)] * 200 + [(10.0, 179.9995, 1), (10.0, -179.9995, 1), (89.9995, 0.0, 1), (89.9995, 180.0, 1)]
+    points = [
+        (41.88 + chance.gauss(0, 0.002), -87.63 + chance.gauss(0, 0.002), chance.randrange(3)) for _ in range(400)
+    ]
+    points += [(41.88, -87.63, 1)] * 200
+    points += [(10.0, 179.9995, 1), (10.0, -179.9995, 1), (89.9995, 0.0, 1), (89.9995, 180.0, 1)]
 
     def metres(here, there):
         (lat1, lon1), (lat2, lon2) = map(math.radians, here), map(math.radians, there)
@@ -100,7 +104,8 @@ def test_every_pair_within_two_edits_is_found(spark, crowd):
         return text
 
     stems = ["".join(chance.choices("abc", k=length)) for length in (0, 1, 2, 4, 7, 12, 62, 64, 66, 300)]
-    texts = table(spark, {(block, edited(stem)) for block in (1, 2) for stem in stems for _ in range(14)}, block="int", text="string")
+    variants = {(block, edited(stem)) for block in (1, 2) for stem in stems for _ in range(14)}
+    texts = table(spark, variants, block="int", text="string")
     everything = texts.toDF("block", "text_a").join(texts.toDF("block", "text_b"), "block").where("text_a < text_b")
     expected = everything.withColumn("distance", F.levenshtein("text_a", "text_b")).where("distance <= 2")
     assert_same_rows(similar_texts(texts, ["block"], crowd), expected)
@@ -110,11 +115,14 @@ def test_pairs_are_exact_when_some_baskets_are_too_large_to_list(spark):
     chance = random.Random(8)
     baskets = [chance.sample(range(40), size) for size in [1, 2, 3, 4] * 15 + [5, 20, 30]]
     counts = Counter(pair for basket in baskets for pair in combinations(sorted(basket), 2))
-    items = table(spark, [(number, item) for number, basket in enumerate(baskets) for item in basket], basket="int", item="int")
-    assert_same_rows(repeated_pairs(items, largest_basket=4), [(*pair, count) for pair, count in counts.items() if count > 1])
+    contents = [(number, item) for number, basket in enumerate(baskets) for item in basket]
+    items = table(spark, contents, basket="int", item="int")
+    expected = [(*pair, count) for pair, count in counts.items() if count > 1]
+    assert_same_rows(repeated_pairs(items, largest_basket=4), expected)
 
 
 def test_a_set_exactly_at_the_threshold_is_frequent(spark):
-    baskets = table(spark, [("a b",)] * 7 + [("a c",)] * 6 + [("d",)] * 87, text="string").selectExpr("split(text, ' ') AS items")
+    texts = table(spark, [("a b",)] * 7 + [("a c",)] * 6 + [("d",)] * 87, text="string")
+    baskets = texts.selectExpr("split(text, ' ') AS items")
     found = frequent_sets(baskets, least_count=7, one_in=500).drop("support")
     assert_same_rows(found, [(["a"], 13), (["b"], 7), (["a", "b"], 7), (["d"], 87)])

@@ -13,7 +13,14 @@ STEPS = catalog.queries("steps")
 STATED = [name for name in QUERIES if name in plain_sql.names()]
 
 # With no input at all, these still list their tables, rules or columns.
-ROWS_WHEN_EMPTY = {"refresh_chicago": 8, "refresh_dallas": 8, "expectation_report": 12, "gold_key_audit": 12, "column_profile": 77}
+ROWS_WHEN_EMPTY = {
+    "refresh_chicago": 8,
+    "refresh_dallas": 8,
+    "expectation_report": 12,
+    "gold_key_audit": 12,
+    "gold_reference_audit": 10,
+    "column_profile": 77,
+}
 
 UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 

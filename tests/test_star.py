@@ -52,7 +52,9 @@ def test_results_are_scored_ignoring_case_but_not_spaces(long_feed):
 
 def test_chicago_keys_are_the_same_for_numbers_and_texts(spark):
     landed = bronze(spark, CHICAGO, [chicago_row(), chicago_row(inspection_id=2, license=None)])
-    retyped = landed.withColumns({"license": F.expr("string(license)"), "violation_code": F.expr("int(violation_code)")})
+    retyped = landed.withColumns(
+        {"license": F.expr("string(license)"), "violation_code": F.expr("int(violation_code)")}
+    )
     for rows in (landed, retyped):
         tables = build(chicago.STAR, rows)
         expected = [(digest(f"{license}||CAFE A||1 MAIN ST||60601"),) for license in ("100", "NA")]
@@ -79,14 +81,17 @@ def test_scores_must_be_plausible_and_at_most_100(wide_feed):
 
 
 def test_the_critical_flag_is_unknown_while_a_slot_is_empty(wide_feed):
-    silver = wide_feed(dallas_row(), dallas_row("", ""), dallas_row(*["x"] * 25), dallas_row(*[None] * 24, "URGENT"))["silver"]
-    assert_same_rows(silver.select("violation_count", "has_critical_any"), [(0, None), (2, None), (25, False), (1, True)])
+    rows = [dallas_row(), dallas_row("", ""), dallas_row(*["x"] * 25), dallas_row(*[None] * 24, "URGENT")]
+    silver = wide_feed(*rows)["silver"]
+    expected = [(0, None), (2, None), (25, False), (1, True)]
+    assert_same_rows(silver.select("violation_count", "has_critical_any"), expected)
 
 
 def test_dallas_inspections_of_one_month_share_their_violations(wide_feed):
     tables = wide_feed(dallas_row("A", "A"), dallas_row("B", inspection_date=date(2021, 3, 20)))
     keys = [digest(f"{digest('CAFE B||2 ELM ST||75201')}|{day}|Routine") for day in (20210304, 20210320)]
-    assert_same_rows(tables["fact"].select("inspection_fact_key", "source_file_name"), [(key, "wide_export") for key in keys])
+    facts = tables["fact"].select("inspection_fact_key", "source_file_name")
+    assert_same_rows(facts, [(key, "wide_export") for key in keys])
     links = tables["bridge"].select("inspection_fact_key", "violation_desc")
     assert_same_rows(links, [(key, text) for key in keys for text in "AAB"])
 
@@ -103,7 +108,9 @@ def test_rules_and_column_choice_reach_the_scan(spark, small_data):
     assert "violations" not in scan.apply("ReadSchema")
 
 
-@pytest.mark.parametrize(("star", "rows"), [(chicago.STAR, awkward.chicago_rows()), (dallas.STAR, awkward.dallas_rows())])
+@pytest.mark.parametrize(
+    ("star", "rows"), [(chicago.STAR, awkward.chicago_rows()), (dallas.STAR, awkward.dallas_rows())]
+)
 def test_a_refresh_that_was_stopped_ends_with_the_right_tables(spark, warehouse, tmp_path, stop_once_at, star, rows):
     feed, history, waiting = star.feed, rows[::2], rows[1::2]
     fields = list(feed.columns)[: len(feed.header)]

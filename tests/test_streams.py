@@ -31,7 +31,9 @@ ROWS = {"chicago": awkward.chicago_rows(), "dallas": awkward.dallas_rows()}
         (monitors.track_unresolved_failures, CHICAGO, "stream_unresolved_failures"),
     ],
 )
-def test_shuffled_batches_a_stop_and_a_replay(spark, warehouse, tmp_path, awkward_data, stop_once_at, job, feed, statement):
+def test_shuffled_batches_a_stop_and_a_replay(
+    spark, warehouse, tmp_path, awkward_data, stop_once_at, job, feed, statement
+):
     if job is tables.append_dallas_facts:
         earlier = DALLAS.inspections(spark, awkward_data).where(is_before("load_dt", DIMENSIONS_AS_OF))
         refresh.store_silver(warehouse, dallas.STAR, earlier)
