@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starplate.functions.csv import SPELLINGS, split_fields, split_records, typed_sql
+from starplate.functions.csv import SPELLINGS, TYPED_OPENINGS, split_fields, split_records, typed_sql
 from starplate.functions.sql import exprs, literal, literals
 from starplate.operators.joins import balanced_join
 from starplate.session import materialize
@@ -62,7 +62,8 @@ def inferred_columns(files: DataFrame) -> DataFrame:
     """
     records = numbered_records(files).withColumn("fields", split_fields("record"))
     cells = records.selectExpr("inline(arrays_zip(header, fields)) AS (column_name, value)")
-    fits = " + ".join(f"if({typed_sql('value', kind)} IS NULL, 0, {bit})" for kind, bit in _TYPE_BITS.items())
+    bits = " + ".join(f"if({typed_sql('value', kind)} IS NULL, 0, {bit})" for kind, bit in _TYPE_BITS.items())
+    fits = f"if(contains('{TYPED_OPENINGS}', left(value, 1)), {bits}, 0)"
     values = (
         cells.where("column_name IS NOT NULL AND value != ''")
         .groupBy("column_name")

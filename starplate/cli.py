@@ -10,16 +10,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 import starplate
 from starplate import catalog
+from starplate.audits.files import header_drift, malformed_records
 from starplate.audits.star import reference_quality
 from starplate.functions.dates import is_before
 from starplate.jobs import incremental
 from starplate.jobs.refresh import refresh
 from starplate.plans import chicago, dallas
-from starplate.session import build_session, materialize
+from starplate.session import build_session, materialize, sized_for
 from starplate.sources.feeds import CHICAGO, DALLAS, with_column_names
+from starplate.sources.landing import read_files
 from starplate.sources.warehouse import Warehouse
 from starplate.streaming import monitors, tables
-from starplate.streaming.ingest import file_log
+from starplate.streaming.ingest import file_log, ingest, ingest_by_header
 
 STARS = {star.feed.name: star for star in (chicago.STAR, dallas.STAR)}
 
@@ -62,9 +64,17 @@ def _parser() -> argparse.ArgumentParser:
             command.add_argument("--warehouse", required=True, help="folder of the stored tables")
         return command
 
-    command = add("refresh", _refresh)
-    command.add_argument("city", choices=STARS)
-    command.add_argument("--landing", required=True, help="folder in which the CSV files arrive")
+    def with_landing(command: argparse.ArgumentParser) -> argparse.ArgumentParser:
+        command.add_argument("city", choices=STARS)
+        command.add_argument("--landing", required=True, help="folder in which the CSV files arrive")
+        return command
+
+    with_landing(add("precheck", _precheck, warehouse=False))
+
+    command = with_landing(add("ingest", _ingest))
+    command.add_argument("--by-header", action="store_true", help="bind fields by name, into a table of their own")
+
+    command = with_landing(add("refresh", _refresh))
     command.add_argument("--history", help="Parquet table of rows landed earlier, to start bronze from")
     command.add_argument("--database", help="catalog database in which to publish the tables")
     command.add_argument("--quarantine", action="store_true", help="also store the rows that silver drops")
@@ -91,14 +101,38 @@ def _session() -> SparkSession:
     return SparkSession.getActiveSession() or build_session()
 
 
+def _precheck(options: argparse.Namespace) -> None:
+    """Summarise the changed headers and malformed records in a landing folder, without loading it."""
+    files, feed = read_files(_session(), options.landing), STARS[options.city].feed
+    for faults in (
+        header_drift(files, feed).groupBy("status", "missing_columns", "added_columns"),
+        malformed_records(files, feed).groupBy("problem", "bad_columns"),
+    ):
+        faults.count().orderBy("count", ascending=False).show(truncate=80)
+
+
+def _ingest(options: argparse.Namespace) -> None:
+    """Append a city's new CSV files to bronze."""
+    warehouse, star = Warehouse(_session(), options.warehouse), STARS[options.city]
+    if options.by_header:
+        ingest_by_header(warehouse, star.feed, options.landing, f"{star.bronze_table}_by_header")
+    else:
+        ingest(warehouse, star.feed, options.landing, star.bronze_table)
+        _show_refused(warehouse, file_log(star.bronze_table))
+
+
 def _refresh(options: argparse.Namespace) -> None:
     """Load a city's new CSV files and rebuild its silver and gold tables."""
     warehouse, star = Warehouse(_session(), options.warehouse), STARS[options.city]
     history = warehouse.spark.read.parquet(options.history) if options.history else None
     refresh(warehouse, star, options.landing, history, options.database, options.quarantine).show(truncate=False)
-    refused = warehouse.read(file_log(star.bronze_table)).where("status = 'refused'")
+    _show_refused(warehouse, file_log(star.bronze_table))
+
+
+def _show_refused(warehouse: Warehouse, log_table: str) -> None:
+    refused = warehouse.read(log_table).where("status = 'refused'")
     if not refused.isEmpty():
-        print(f"Refused files, newest first. All are in {file_log(star.bronze_table)}.")
+        print(f"Refused files, newest first. All are in {log_table}.")
         refused.orderBy("met_at", ascending=False).select("source_file_name", "reason", "met_at").show(truncate=False)
 
 
@@ -111,14 +145,17 @@ def _merge(options: argparse.Namespace) -> None:
         bronze = with_column_names(warehouse.read(STARS[city].bronze_table))
         return bronze.where(~is_before("load_dt", options.since)) if options.since else bronze
 
-    job(warehouse, *(load(feed.name) for feed in feeds))
+    loads = [load(feed.name) for feed in feeds]
+    with sized_for(*loads):
+        job(warehouse, *loads)
 
 
 def _stream(options: argparse.Namespace) -> None:
     """Bring a streaming table up to date with bronze."""
     job, feed = STREAM_JOBS[options.job]
-    warehouse = Warehouse(_session(), options.warehouse)
-    job(warehouse, with_column_names(warehouse.read_stream(STARS[feed.name].bronze_table)))
+    warehouse, bronze = Warehouse(_session(), options.warehouse), STARS[feed.name].bronze_table
+    with sized_for(warehouse.read(bronze)):
+        job(warehouse, with_column_names(warehouse.read_stream(bronze)))
 
 
 def _verify(options: argparse.Namespace) -> None:

@@ -27,6 +27,8 @@ SPELLINGS = {
     "date": r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}",
     "boolean": r"(?i:true|false)",
 }
+# The characters with which any of those can begin.
+TYPED_OPENINGS = "+-.0123456789tTfF"
 
 
 def split_records(text: Column | str) -> Column:

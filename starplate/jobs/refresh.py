@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from starplate.functions.sql import exprs, literal, quoted
 from starplate.plans.star import FACT_DIMENSIONS, Star
-from starplate.session import run_together
+from starplate.session import run_together, sized_for
 from starplate.sources.feeds import with_column_names
 from starplate.sources.warehouse import BRONZE, GOLD, QUARANTINE, Warehouse
 from starplate.streaming.ingest import ingest
@@ -42,7 +42,8 @@ def refresh(
 
 def store_silver(warehouse: Warehouse, star: Star, bronze: DataFrame) -> DataFrame:
     """Replace the silver table. Every gold table reads it back, so cleansing is paid for once."""
-    return warehouse.replace(star.silver_table, star.silver(bronze), star.silver_tags)
+    with sized_for(bronze):
+        return warehouse.replace(star.silver_table, star.silver(bronze), star.silver_tags)
 
 
 def store_silver_and_quarantine(warehouse: Warehouse, star: Star, bronze: DataFrame) -> DataFrame:
@@ -60,23 +61,28 @@ def store_silver_and_quarantine(warehouse: Warehouse, star: Star, bronze: DataFr
 
 def store_dimension(warehouse: Warehouse, star: Star, subject: str) -> DataFrame:
     """Replace one dimension from stored silver."""
-    dimension = star.dimensions[subject](warehouse.read(star.silver_table))
-    return warehouse.replace(star.dimension_table(subject), dimension, GOLD)
+    silver = warehouse.read(star.silver_table)
+    with sized_for(silver):
+        return warehouse.replace(star.dimension_table(subject), star.dimensions[subject](silver), GOLD)
 
 
 def store_fact(warehouse: Warehouse, star: Star) -> DataFrame:
     """Replace the fact and the three dimensions it points to. Type numbers can shift, so they go together."""
-    builds = (partial(store_dimension, warehouse, star, subject) for subject in FACT_DIMENSIONS)
-    dimensions = run_together(warehouse.spark, *builds)
-    return warehouse.replace(star.fact_table, star.fact(warehouse.read(star.silver_table), *dimensions), GOLD)
+    silver = warehouse.read(star.silver_table)
+    with sized_for(silver):
+        builds = (partial(store_dimension, warehouse, star, subject) for subject in FACT_DIMENSIONS)
+        dimensions = run_together(warehouse.spark, *builds)
+        return warehouse.replace(star.fact_table, star.fact(silver, *dimensions), GOLD)
 
 
 def store_gold(warehouse: Warehouse, star: Star) -> DataFrame:
     """Replace all six gold tables from stored silver, and return the last of them, the bridge."""
-    fact, violations = run_together(
-        warehouse.spark, lambda: store_fact(warehouse, star), lambda: store_dimension(warehouse, star, "violation")
-    )
-    return warehouse.replace(star.bridge_table, star.bridge(warehouse.read(star.silver_table), fact, violations), GOLD)
+    silver = warehouse.read(star.silver_table)
+    with sized_for(silver):
+        fact, violations = run_together(
+            warehouse.spark, lambda: store_fact(warehouse, star), lambda: store_dimension(warehouse, star, "violation")
+        )
+        return warehouse.replace(star.bridge_table, star.bridge(silver, fact, violations), GOLD)
 
 
 def summarize(warehouse: Warehouse, tables: Sequence[str]) -> DataFrame:

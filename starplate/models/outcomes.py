@@ -3,9 +3,9 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.ml.feature import FeatureHasher
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starplate.functions.sql import exprs
@@ -13,30 +13,32 @@ from starplate.operators.joins import balanced_join
 from starplate.plans.chicago import COMPLETED_SCORES
 from starplate.session import materialize
 
-# A business's own record counts as much as the overall mean once it has this many inspections.
+# A group's own record counts as much as the overall mean once it has this many inspections.
 PRIOR_INSPECTIONS = 4
 TOP_SCORE = 100
 
-_HASHED_FEATURES = 256
+# Models learn from values cut off here, so that one keying error cannot dominate a business's record.
+LOWEST_LEARNED_SCORE = 60
+MOST_LEARNED_VIOLATIONS = 10
+
+_VIOLATIONS = f"least(violation_count, {MOST_LEARNED_VIOLATIONS}) AS violations"
 
 
 def failure_probabilities(inspections: DataFrame, cutoff: date) -> DataFrame:
     """The chance of failing for each completed Chicago inspection from ``cutoff`` on, by logistic regression."""
-    completed = inspections.where(f"score IN {COMPLETED_SCORES}").selectExpr(
-        "inspection_id", "inspection_date", "license", "inspection_type", "risk", "failed", "double(failed) AS outcome"
-    )
-    scored = predict(completed, "license", ["inspection_type", "risk"], "binomial", cutoff, untrained=0.5)
-    return scored.selectExpr("inspection_id", "inspection_date", "failed", "prediction AS fail_probability")
+    known, categories = ["inspection_id", "inspection_date", "failed"], ["inspection_type", "risk"]
+    completed = inspections.where(f"score IN {COMPLETED_SCORES}")
+    rows = completed.selectExpr(*known, *categories, "license", _VIOLATIONS, "double(failed) AS outcome")
+    scored = predict(rows, "license", categories, "binomial", cutoff, untrained=0.5)
+    return scored.selectExpr(*known, "prediction AS fail_probability")
 
 
 def predicted_scores(inspections: DataFrame, cutoff: date) -> DataFrame:
     """The expected score of each Dallas inspection from ``cutoff`` on, by ridge regression."""
-    known = ["inspection_fact_key", "inspection_date", "inspection_score"]
-    # A negative score is a keying error, and must not dominate a restaurant's record.
-    rows = inspections.selectExpr(
-        *known, "restaurant_key", "inspection_type", "greatest(inspection_score, 0D) AS outcome"
-    )
-    scored = predict(rows, "restaurant_key", ["inspection_type"], "gaussian", cutoff, untrained=TOP_SCORE)
+    known, categories = ["inspection_fact_key", "inspection_date", "inspection_score"], ["inspection_type"]
+    outcome = f"double(greatest(inspection_score, {LOWEST_LEARNED_SCORE})) AS outcome"
+    rows = inspections.selectExpr(*known, *categories, "restaurant_key", _VIOLATIONS, outcome)
+    scored = predict(rows, "restaurant_key", categories, "gaussian", cutoff, untrained=TOP_SCORE)
     return scored.selectExpr(*known, f"least(prediction, {TOP_SCORE}) AS predicted_score")
 
 
@@ -45,43 +47,57 @@ def predict(
 ) -> DataFrame:
     """Learn ``outcome`` from the rows dated before ``cutoff`` and add a ``prediction`` to the others.
 
-    The solver sums normal equations of fixed size, so it needs few passes however many rows there
-    are. If the earlier outcomes are all alike, that value is predicted; if there are none, ``untrained``.
+    A category enters as its mean outcome in training, so the model has a handful of features however
+    many values there are, and the solver needs few passes however many rows there are. If the earlier
+    outcomes are all alike, that value is predicted; if there are none, ``untrained``.
     """
-    earlier = f"inspection_date < DATE '{cutoff}'"
-    rows = materialize(with_track_record(materialize(rows), business))
-    mean, varies = rows.where(earlier).selectExpr("avg(outcome)", "min(outcome) < max(outcome)").first()
+    earlier = F.col("inspection_date") < cutoff
+    rows = materialize(rows)
+    training = rows.where(earlier)
+    mean, mean_violations, varies = training.selectExpr(
+        "avg(outcome)", "avg(violations)", "min(outcome) < max(outcome)"
+    ).first()
     if not varies:
-        return rows.where(f"NOT {earlier}").withColumn("prediction", F.lit(float(untrained if mean is None else mean)))
-
-    history = {
-        "record": f"(prior_total - prior_visits * {mean!r}D) / (prior_visits + {PRIOR_INSPECTIONS})",
-        "last_time": f"coalesce(last_outcome - {mean!r}D, 0)",
-        "experience": "ln(1 + prior_visits)",
-        "time_since": "coalesce(ln(days_since), 0)",
-    }
-    hasher = FeatureHasher(
-        inputCols=[*history, *categories],
-        categoricalCols=list(categories),
-        numFeatures=_HASHED_FEATURES,
-        outputCol="features",
-    )
-    described = hasher.transform(rows.selectExpr("*", *(f"{value} AS {name}" for name, value in history.items())))
+        return rows.where(~earlier).withColumn("prediction", F.lit(float(untrained if mean is None else mean)))
+
+    described = with_track_record(rows, business)
+    for category in categories:
+        effect = _excess(F.sum("outcome"), F.count("*"), mean).alias(f"{category}_effect")
+        described = described.join(training.groupBy(category).agg(effect), category, "left")
+    features = [
+        _excess(F.col("prior_total"), F.col("prior_visits"), mean),
+        _excess(F.col("prior_violations"), F.col("prior_visits"), mean_violations),
+        F.col("last_outcome") - mean,
+        F.log1p("prior_visits"),
+        F.log("days_since"),
+        *(F.col(f"{category}_effect") for category in categories),
+    ]
+    described = materialize(described.select(*rows.columns, F.array(*map(F.zeroifnull, features)).alias("features")))
+    vectors = described.withColumn("features", array_to_vector("features"))
     learner = GeneralizedLinearRegression(family=family, labelCol="outcome", regParam=1e-3, maxIter=8, tol=1e-3)
-    return learner.fit(described.where(earlier)).transform(described.where(f"NOT {earlier}"))
+    return learner.fit(vectors.where(earlier)).transform(vectors.where(~earlier))
+
+
+def _excess(total: Column, count: Column, mean: float) -> Column:
+    """How far a group's mean lies above the overall one, shrunk towards zero while the group is small."""
+    return (total - count * mean) / (count + PRIOR_INSPECTIONS)
 
 
 def with_track_record(rows: DataFrame, business: str) -> DataFrame:
-    """Add what the business's strictly earlier days say about ``outcome``. The window sees one row per day."""
+    """Add the ``outcome`` and ``violations`` of the business's strictly earlier days. The window sees one row a day."""
     business_day = [business, "inspection_date"]
-    days = rows.where(f"{business} IS NOT NULL").groupBy(*business_day)
+    days = (
+        rows.where(f"{business} IS NOT NULL")
+        .groupBy(*business_day)
+        .agg(*exprs("count(*) AS visits", "sum(outcome) AS total", "sum(violations) AS violations"))
+    )
     by_day = f"PARTITION BY {business} ORDER BY inspection_date"
     before = f"OVER ({by_day} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    records = days.agg(*exprs("count(*) AS visits", "sum(outcome) AS total")).selectExpr(
+    records = days.selectExpr(
         *business_day,
-        f"sum(visits) {before} AS prior_visits",
-        f"sum(total) {before} AS prior_total",
+        *(f"sum({name}) {before} AS prior_{name}" for name in ("visits", "total", "violations")),
         f"lag(total / visits) OVER ({by_day}) AS last_outcome",
         f"datediff(inspection_date, lag(inspection_date) OVER ({by_day})) AS days_since",
     )
-    return balanced_join(rows, records, business_day, "left").fillna(0, ["prior_visits", "prior_total"])
+    joined = balanced_join(rows, records, business_day, "left")
+    return joined.fillna(0, ["prior_visits", "prior_total", "prior_violations"])

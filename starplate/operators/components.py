@@ -19,7 +19,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     links = materialize(_simplified(edges))
     merges = []
     while not links.isEmpty():
-        leaders = materialize(_leaders(links, seed=len(merges)))
+        leaders = _leaders(links, seed=len(merges))
         merges.append(materialize(_relabel(leaders, "component", leaders)))
         links = materialize(_simplified(_relabel(_relabel(links, "a", merges[-1]), "b", merges[-1])))
 

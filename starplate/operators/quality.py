@@ -14,18 +14,22 @@ Rules = Mapping[str, str]
 
 
 def not_null(column: str) -> str:
+    """The rule that a value is present. Empty text is."""
     return f"{quoted(column)} IS NOT NULL"
 
 
 def equals(column: str, value: Value) -> str:
+    """The rule that a column holds exactly this value."""
     return f"{quoted(column)} = {literal(value)}"
 
 
 def matches(column: str, pattern: str) -> str:
+    """The rule that a regular expression is found in the value, written as text."""
     return f"CAST({quoted(column)} AS STRING) RLIKE {literal(pattern)}"
 
 
 def at_most(column: str, limit: Value) -> str:
+    """The rule that a value does not exceed ``limit``."""
     return f"{quoted(column)} <= {literal(limit)}"
 
 

@@ -1,8 +1,10 @@
 """Finding all texts within two edits of each other without comparing all pairs."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import product
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from starplate.operators.joins import balanced_join
 from starplate.session import materialize, task_count
@@ -13,6 +15,11 @@ _THIRDS = MAX_EDITS + 1
 # Deletion signatures grow with the square of the length, so longer texts always use thirds.
 _LONGEST_FOR_DELETIONS = 64
 
+# A text of ``n`` characters without those at ``i`` and ``j``. Positions past the end delete nothing.
+_DELETIONS = """
+    flatten(transform(sequence(1, n + 1), i -> transform(sequence(i + 1, n + 2), j ->
+        xxhash64(concat(substr(text, 1, i - 1), substr(text, i + 1, j - i - 1), substr(text, j + 1))))))"""
+
 
 def similar_texts(texts: DataFrame, block: Sequence[str], crowd: int = 256) -> DataFrame:
     """Pairs ``text_a < text_b`` of one block at most two edits apart, with their ``distance``.
@@ -32,35 +39,39 @@ def similar_texts(texts: DataFrame, block: Sequence[str], crowd: int = 256) -> D
     )
     sized = materialize(sized.repartition(task_count(texts.sparkSession), *block, "text"))
 
-    def signed(thirds: str, name: str) -> DataFrame:
-        by_thirds = f"NOT crowded OR n > {_LONGEST_FOR_DELETIONS - MAX_EDITS}"
-        by_deletions = f"crowded AND n <= {_LONGEST_FOR_DELETIONS}"
-        signatures = f"concat(if({by_thirds}, {thirds}, array()), if({by_deletions}, {_deletions()}, array()))"
-        return sized.selectExpr(*block, f"text AS {name}", f"explode(array_distinct({signatures})) AS signature")
+    def signed(thirds: Iterator[Column], name: str) -> DataFrame:
+        signatures = F.explode(F.array_distinct(_signatures(F.array(*thirds))))
+        return sized.select(*block, F.col("text").alias(name), signatures.alias("signature"))
 
-    held = f"transform(sequence(0, {_THIRDS - 1}), part -> {_third('n', '0')})"
-    met = balanced_join(signed(_sought_thirds(), "text_a"), signed(held, "text_b"), [*block, "signature"])
-    distance = f"levenshtein(text_a, text_b, {MAX_EDITS}) AS distance"
-    measured = met.where("text_a < text_b").selectExpr(*block, "text_a", "text_b", distance)
+    # Spark's size estimate ignores how far signatures multiply the rows, so it must not choose a broadcast.
+    holders = signed(_own_thirds(), "text_b").hint("merge")
+    met = balanced_join(signed(_sought_thirds(), "text_a"), holders, [*block, "signature"])
+    distance = F.levenshtein("text_a", "text_b", MAX_EDITS).alias("distance")
+    measured = met.where("text_a < text_b").select(*block, "text_a", "text_b", distance)
     return measured.where("distance >= 0").distinct()
 
 
-def _third(length: str, shift: str) -> str:
-    """The signature of third number ``part`` of a text of that length, read from this text ``shift`` places on."""
-    start, end = (f"int({length} * {index} DIV {_THIRDS})" for index in ("part", "(part + 1)"))
-    return f"xxhash64({length}, part, substr(text, greatest({start} + {shift}, 0) + 1, {end} - {start}))"
+def _signatures(thirds: Column) -> Column:
+    """A text's signatures. Near the length limit it gets both kinds, to meet texts on either side."""
+    by_thirds = F.when(F.expr(f"NOT crowded OR n > {_LONGEST_FOR_DELETIONS - MAX_EDITS}"), thirds)
+    by_deletions = F.when(F.expr(f"crowded AND n <= {_LONGEST_FOR_DELETIONS}"), F.expr(_DELETIONS))
+    return F.flatten(F.array_compact(F.array(by_thirds, by_deletions)))
+
+
+def _own_thirds() -> Iterator[Column]:
+    return (_third(part) for part in range(_THIRDS))
 
 
-def _sought_thirds() -> str:
+def _sought_thirds() -> Iterator[Column]:
     """Every third that a close text could hold intact: edits before it shift it, the others change the length."""
-    offsets = f"sequence(-{MAX_EDITS}, {MAX_EDITS})"
-    shifts = f"filter({offsets}, shift -> abs(shift) <= part AND abs(longer - shift) <= {MAX_EDITS} - part)"
-    per_part = f"transform({shifts}, shift -> {_third('greatest(n - longer, 0)', 'shift')})"
-    per_length = f"flatten(transform(sequence(0, {_THIRDS - 1}), part -> {per_part}))"
-    return f"flatten(transform({offsets}, longer -> {per_length}))"
+    offsets = range(-MAX_EDITS, MAX_EDITS + 1)
+    for part, shorter_by, shift in product(range(_THIRDS), offsets, offsets):
+        if abs(shift) <= part and abs(shorter_by - shift) <= MAX_EDITS - part:
+            yield _third(part, shorter_by, shift)
 
 
-def _deletions() -> str:
-    """The text without its characters ``i`` and ``j``. Positions past the end delete nothing."""
-    remainder = "concat(substr(text, 1, i - 1), substr(text, i + 1, j - i - 1), substr(text, j + 1))"
-    return f"flatten(transform(sequence(1, n + 1), i -> transform(sequence(i + 1, n + 2), j -> xxhash64({remainder}))))"
+def _third(part: int, shorter_by: int = 0, shift: int = 0) -> Column:
+    """The signature that third number ``part`` of a shorter text would have, if it lies ``shift`` places on in ours."""
+    length = f"greatest(n - ({shorter_by}), 0)"
+    start, end = (f"int({length} * {boundary} DIV {_THIRDS})" for boundary in (part, part + 1))
+    return F.expr(f"xxhash64({length}, {part}, substr(text, greatest({start} + {shift}, 0) + 1, {end} - {start}))")

@@ -1,13 +1,13 @@
 """Exact sums over everything within a radius of each point on the globe."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from starplate.functions.sql import exprs
 from starplate.operators.joins import balanced_join
 from starplate.session import materialize
 
@@ -15,6 +15,8 @@ EARTH_RADIUS_METRES = 6_371_000
 
 _AXES = ("x", "y", "z")
 _PLACE = ["latitude", "longitude"]
+# A crowded cell is cut into this many slices along each axis. A power of two keeps the division exact.
+_SLICES = 4
 # Below this, coordinates no longer tell places apart, so smaller cells would not thin out.
 _SMALLEST_CELL_METRES = 1e-7
 
@@ -29,17 +31,17 @@ def sums_within(points: DataFrame, metres: float, weights: Sequence[str], leaf_s
     """
     # Between points on a sphere, the straight line grows with the arc, so comparing chords is exact.
     reach = 2 * EARTH_RADIUS_METRES * math.sin(metres / (2 * EARTH_RADIUS_METRES))
-    totals = [f"sum({weight}) AS {weight}" for weight in weights]
-    places = materialize(_in_space(points.groupBy(*_PLACE).agg(*exprs(*totals))))
+    totals = [F.sum(weight).alias(weight) for weight in weights]
+    places = materialize(points.groupBy(*_PLACE).agg(*totals).withColumn("point", _point_in_space()))
 
     side = 2 * reach
     probes = _cells_in_reach(places.drop(*weights), reach, side)
     members, found = places, []
     for level in count():
-        members = members.selectExpr(*_PLACE, "point", *weights, f"{_cell(side)} AS cell")
+        members = members.withColumn("cell", _grid_cell("point", side))
         cells = materialize(_summarize(members, totals, leaf_size, side))
         if level:
-            children = cells.selectExpr(f"{_parent('cell')} AS parent", "cell")
+            children = cells.select(_grid_cell("cell", _SLICES).alias("parent"), "cell")
             probes = balanced_join(probes.withColumnRenamed("cell", "parent"), children, ["parent"]).drop("parent")
 
         crowded = cells.where("crowded")
@@ -52,62 +54,63 @@ def sums_within(points: DataFrame, metres: float, weights: Sequence[str], leaf_s
         found.append(judged.where("verdict = 'inside'").select(*_PLACE, *weights))
         probes = judged.where("verdict = 'rim'").drop("verdict", *weights)
         members = materialize(balanced_join(members, probes.select("cell").distinct(), ["cell"], "left_semi"))
-        side /= 4
-    return reduce(DataFrame.union, found).groupBy(*_PLACE).agg(*exprs(*totals))
+        side /= _SLICES
+    return reduce(DataFrame.union, found).groupBy(*_PLACE).agg(*totals)
 
 
-def _in_space(places: DataFrame) -> DataFrame:
-    ring = f"{EARTH_RADIUS_METRES} * cos(radians(latitude))"
-    x, y = f"{ring} * cos(radians(longitude))", f"{ring} * sin(radians(longitude))"
-    z = f"{EARTH_RADIUS_METRES} * sin(radians(latitude))"
-    return places.selectExpr("*", f"struct({x} AS x, {y} AS y, {z} AS z) AS point")
+def _vector(part: Callable[[str], Column]) -> Column:
+    """A struct with one value for each axis."""
+    return F.struct(*(part(axis).alias(axis) for axis in _AXES))
 
 
-def _per_axis(template: str) -> str:
-    return "struct(" + ", ".join(f"{template.format(axis=axis)} AS {axis}" for axis in _AXES) + ")"
+def _length(part: Callable[[str], Column]) -> Column:
+    """The length of the vector with those parts."""
+    x, y, z = (part(axis) ** 2 for axis in _AXES)
+    return F.sqrt(x + y + z)
 
 
-def _length(template: str) -> str:
-    return "sqrt(" + " + ".join(f"pow({template.format(axis=axis)}, 2)" for axis in _AXES) + ")"
+def _point_in_space() -> Column:
+    """A place in metres from the centre of the earth, where poles and the date line are nothing special."""
+    latitude, longitude = F.radians("latitude"), F.radians("longitude")
+    ring = F.cos(latitude)
+    direction = {"x": ring * F.cos(longitude), "y": ring * F.sin(longitude), "z": F.sin(latitude)}
+    return _vector(lambda axis: direction[axis] * EARTH_RADIUS_METRES)
 
 
-def _cell(side: float) -> str:
-    return _per_axis(f"floor(point.{{axis}} / {side!r}D)")
-
-
-def _parent(cell: str) -> str:
-    return _per_axis(f"shiftright({cell}.{{axis}}, 2)")
+def _grid_cell(vector: str, side: float) -> Column:
+    return _vector(lambda axis: F.floor(F.col(f"{vector}.{axis}") / side))
 
 
 def _cells_in_reach(places: DataFrame, reach: float, side: float) -> DataFrame:
+    """One probe for each place and ``cell`` that the cube around its radius touches: eight at most."""
     for axis in _AXES:
-        span = f"floor((point.{axis} - {reach!r}D) / {side!r}D), floor((point.{axis} + {reach!r}D) / {side!r}D)"
-        places = places.selectExpr("*", f"explode(sequence({span})) AS {axis}")
-    return places.selectExpr(*_PLACE, "point", f"{_per_axis('{axis}')} AS cell")
+        first, last = (F.floor((F.col(f"point.{axis}") + offset) / side) for offset in (-reach, reach))
+        places = places.withColumn(axis, F.explode(F.sequence(first, last)))
+    return places.select(*_PLACE, "point", F.struct(*_AXES).alias("cell"))
 
 
-def _summarize(members: DataFrame, totals: Sequence[str], leaf_size: int, side: float) -> DataFrame:
+def _summarize(members: DataFrame, totals: Sequence[Column], leaf_size: int, side: float) -> DataFrame:
     """Each cell's totals and bounding box, and whether it is too crowded to open."""
     return members.groupBy("cell").agg(
-        *exprs(
-            *totals,
-            f"{_per_axis('min(point.{axis})')} AS low",
-            f"{_per_axis('max(point.{axis})')} AS high",
-            f"count(*) > {leaf_size} AND {side > _SMALLEST_CELL_METRES} AS crowded",
-        )
+        *totals,
+        _vector(lambda axis: F.min(f"point.{axis}")).alias("low"),
+        _vector(lambda axis: F.max(f"point.{axis}")).alias("high"),
+        ((F.count("*") > leaf_size) & F.lit(side > _SMALLEST_CELL_METRES)).alias("crowded"),
     )
 
 
 def _judge(probes: DataFrame, crowded: DataFrame, reach: float, weights: Sequence[str]) -> DataFrame:
-    nearest = _length("greatest(low.{axis} - point.{axis}, point.{axis} - high.{axis}, 0D)")
-    farthest = _length("greatest(point.{axis} - low.{axis}, high.{axis} - point.{axis})")
-    verdict = f"""CASE WHEN crowded IS NULL THEN 'leaf'
-                       WHEN {farthest} <= {reach!r}D THEN 'inside'
-                       WHEN {nearest} <= {reach!r}D THEN 'rim' END AS verdict"""
+    """Whether each probed cell is a ``leaf``, wholly ``inside`` the radius or on its ``rim``. Those outside go."""
+    point, low, high = F.col("point"), F.col("low"), F.col("high")
+    nearest = _length(lambda axis: F.greatest(low[axis] - point[axis], point[axis] - high[axis], F.lit(0)))
+    farthest = _length(lambda axis: F.greatest(point[axis] - low[axis], high[axis] - point[axis]))
+    verdict = F.when(F.isnull("crowded"), "leaf").when(farthest <= reach, "inside").when(nearest <= reach, "rim")
     met = balanced_join(probes, crowded, ["cell"], "left")
-    return met.selectExpr(*_PLACE, "point", "cell", *weights, verdict).where("verdict IS NOT NULL")
+    return met.select(*_PLACE, "point", "cell", *weights, verdict.alias("verdict")).where("verdict IS NOT NULL")
 
 
 def _compare(probes: DataFrame, leaves: DataFrame, reach: float, weights: Sequence[str]) -> DataFrame:
+    """The weights of each member of a probed leaf that is in reach."""
     pairs = balanced_join(probes, leaves.selectExpr("cell", "point AS other", *weights), ["cell"])
-    return pairs.where(f"{_length('point.{axis} - other.{axis}')} <= {reach!r}D").select(*_PLACE, *weights)
+    distance = _length(lambda axis: F.expr(f"point.{axis} - other.{axis}"))
+    return pairs.where(distance <= reach).select(*_PLACE, *weights)

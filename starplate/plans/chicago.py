@@ -123,10 +123,12 @@ def silver_across_files(bronze: DataFrame) -> DataFrame:
 
 
 def dim_type(silver: DataFrame) -> DataFrame:
+    """Inspection types, numbered in name order, with their category."""
     return star.dim_type(silver).withColumn("inspection_category", category("inspection_type_name"))
 
 
 def dim_restaurant(silver: DataFrame) -> DataFrame:
+    """One row per description of a restaurant. A changed risk, alias or position adds a row under the same key."""
     return hashed_dimension(silver, "restaurant_key", restaurant_key(), RESTAURANT_ATTRIBUTES)
 
 

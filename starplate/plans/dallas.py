@@ -110,6 +110,7 @@ def derive(rows: DataFrame) -> DataFrame:
 
 
 def dim_restaurant(silver: DataFrame) -> DataFrame:
+    """One row per description of a restaurant. A changed unit or position adds a row under the same key."""
     return hashed_dimension(silver, "restaurant_key", restaurant_key(), RESTAURANT_ATTRIBUTES)
 
 

@@ -85,7 +85,8 @@ class Star:
         """The links from facts to violations, one for each citation and each fact row that it matches.
 
         Fact rows that would give identical links are counted first. The many-to-many join then moves
-        and hashes each link once, and its copies come into being only as they are written.
+        and hashes each link once, and its copies come into being only as they are written. The copies
+        of a very large inspection or month are spread over all tasks.
         """
         links = self.citations(silver, violations).join(self.counted_facts(fact), list(self.link)).drop(*self.link)
         keyed = links.withColumn("inspection_violation_key", bridge_key())

@@ -4,7 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -12,39 +12,65 @@ from pyspark.sql import DataFrame, SparkSession
 
 T = TypeVar("T")
 
-DEFAULT_SETTINGS = {
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
+    # Recording the Python call site of every column costs several JVM calls each.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a skewed join even when the step after it then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Unlike the default encoding, this one has statistics, so a filter on load time skips files.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Recording the Python call site of every column costs several JVM calls each.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Feed rows take about ten times as much room in memory as in Parquet.
+STORED_BYTES_PER_TASK = 32 << 20
+MOST_SHUFFLE_PARTITIONS = 200_000
+
+_INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+# Spark estimates rows of unknown size at exabytes.
+_UNKNOWN_BYTES = 1 << 56
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session with the library's defaults. Results do not depend on any of them."""
-    builder = SparkSession.builder.appName("starplate").config(map={**DEFAULT_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    """Start a session, with the library's defaults wherever the cluster sets none. No result depends on them."""
+    builder = SparkSession.builder.appName("starplate").config(map={**STARTUP_SETTINGS, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    _set_missing(spark, DEFAULT_SETTINGS)
+    return spark
 
 
 @contextmanager
 def tuned(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply those of the performance ``settings`` that the session leaves unset, until the block ends."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
+    applied = _set_missing(spark, settings)
     try:
         yield
     finally:
-        for key in unset:
+        for key in applied:
             spark.conf.unset(key)
 
 
+def sized_for(*tables: DataFrame) -> AbstractContextManager[None]:
+    """Within the block, start each shuffle with enough partitions for these stored tables not to spill.
+
+    Adaptive execution merges the partitions again wherever a shuffle turns out small.
+    """
+    spark = tables[0].sparkSession
+    stored = sum(size for size in map(estimated_bytes, tables) if size < _UNKNOWN_BYTES)
+    needed = min(stored // STORED_BYTES_PER_TASK, MOST_SHUFFLE_PARTITIONS)
+    return tuned(spark, {_INITIAL_PARTITIONS: str(needed)} if needed > task_count(spark) else {})
+
+
+def _set_missing(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    missing = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in missing:
+        spark.conf.set(key, settings[key])
+    return missing
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The session's folder under ``spark.checkpoint.dir``, which every executor can reach.
 
@@ -77,13 +103,18 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 def task_count(spark: SparkSession) -> int:
     """How many pieces to cut work into when its input size says little about its cost."""
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    partitions = spark.conf.get(_INITIAL_PARTITIONS, None) or spark.conf.get("spark.sql.shuffle.partitions")
+    return max(int(partitions), spark.sparkContext.defaultParallelism)
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size on which Spark plans for ``rows``. For a stored table it is the size of the files."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's own size estimate puts ``rows`` under the session's broadcast threshold."""
-    estimate = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    return estimate <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    """Whether ``rows`` is under the session's broadcast threshold."""
+    return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def use_all_cores(scan: DataFrame) -> DataFrame:

@@ -17,9 +17,10 @@ class Folder:
         self._root = self._hadoop_path(path)
         self._files = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
-    def make(self) -> None:
-        """Create the folder if it is missing."""
+    def make(self) -> str:
+        """Create the folder if it is missing, and return its full address, which means the same on every machine."""
         self._files.mkdirs(self._root)
+        return self._files.makeQualified(self._root).toString()
 
     def names(self, pattern: str) -> list[str]:
         """The final path component of everything that matches a glob pattern."""

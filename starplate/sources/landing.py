@@ -30,7 +30,8 @@ def deliver(files: DataFrame, folder: str) -> None:
     A file gets its name only once it is complete, and one that is already there is left alone, so
     a retried task or a repeated delivery does no harm.
     """
-    location = re.sub(r"\Afile:(//)?", "", re.sub(r"\As3a:", "s3:", folder))
+    address = Folder(files.sparkSession, folder).make()
+    location = re.sub(r"\Afile:(//)?", "", re.sub(r"\As3a:", "s3:", address))
 
     def write_files(batches: Iterator[pyarrow.RecordBatch]) -> Iterator[pyarrow.RecordBatch]:
         if "://" in location:
@@ -48,7 +49,6 @@ def deliver(files: DataFrame, folder: str) -> None:
                     system.move(draft, f"{root}/{name}")
             yield batch.select(["file_name"])
 
-    Folder(files.sparkSession, folder).make()
     written = files.select("file_name", "csv_text").mapInArrow(write_files, "file_name string")
     written.write.format("noop").mode("append").save()
 
@@ -60,6 +60,13 @@ def new_landing_folder(files: DataFrame) -> str:
     return folder
 
 
+def read_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The folder's files as the table that the file audits take, one per row. Files of zero bytes are absent."""
+    return with_file_lineage(spark.read.format("binaryFile").load(folder)).selectExpr(
+        "source_file_name AS file_name", "modificationTime AS arrived_at", "CAST(content AS STRING) AS csv_text"
+    )
+
+
 def stream_files(spark: SparkSession, folder: str, whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
     """One row per new, non-empty file, with its ``path``, lineage and ``text``.
 

@@ -117,11 +117,11 @@ class Warehouse:
 
     def replace_parts(
         self, table: str, rows: DataFrame, part: Column, labels: Iterable[str], tags: Tags | None = None
-    ) -> None:
+    ) -> list[str]:
         """Swap the parts in ``labels`` for ``rows``. The files of all other parts stay as they are.
 
         ``part`` gives each row's label, made of letters, digits and hyphens. A listed part that
-        gets no rows leaves the table.
+        gets no rows leaves the table. Returns the labels that were written.
         """
         previous, folder = self._pointer(table), _new_folder()
         rows.withColumn("part", part).write.partitionBy("part").parquet(f"{self.root}/{table}/{folder}")
@@ -130,6 +130,7 @@ class Warehouse:
         if clashes := sorted(kept.keys() & written.keys()):
             raise ValueError(f"Rows fall into parts of {table} that were not to be replaced: {clashes}")
         self._advance(table, previous, rows.schema.jsonValue(), tags, kept | written)
+        return sorted(written)
 
     def tag(self, table: str, tags: Tags) -> None:
         """Add or change tags without touching any rows."""

@@ -14,9 +14,9 @@ from tests.rows import write_data_folder
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
-    """A session away from UTC, so that nothing can lean on its time zone."""
+    """A session away from UTC, so that nothing can lean on its time zone. As on a cluster, tasks are retried."""
     session = build_session(
-        "local[*]",
+        "local[*, 2]",
         {
             "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "8",

@@ -1,7 +1,11 @@
 """The command line, end to end."""
 
+from pathlib import Path
+
+import pytest
+
 from starplate import catalog
-from starplate.cli import main
+from starplate.cli import MERGE_JOBS, STREAM_JOBS, main
 from starplate.sources.feeds import DALLAS
 from starplate.sources.landing import deliver
 
@@ -12,24 +16,62 @@ def test_list_describes_every_query(capsys):
     assert all(f"  {name}: " in described for name in catalog.queries()) and ": None" not in described
 
 
+def test_the_documentation_names_every_query_and_job():
+    docs = Path(__file__).parent.parent / "docs"
+    for page, names in (("queries.md", catalog.queries()), ("tables.md", MERGE_JOBS | STREAM_JOBS)):
+        text = (docs / page).read_text(encoding="utf-8")
+        assert not [name for name in names if f"| `{name}` |" not in text]
+
+
 def test_run_writes_a_result(spark, small_data, tmp_path):
     main(["run", "expectation_report", "--data", small_data, "--output", str(tmp_path / "report")])
     assert spark.read.parquet(str(tmp_path / "report")).count() == 12
 
 
-def test_refresh_then_merge_then_stream(spark, small_data, warehouse, tmp_path, capsys):
+def test_files_are_checked_and_then_ingested_either_way(warehouse, tmp_path, capsys):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    (landing / "short.csv").write_text(",".join(DALLAS.header) + "\nCAFE B\n")
+    (landing / "narrow.csv").write_text("Zip Code,restaurant name\n75201,CAFE C\n")
+    source = ["dallas", "--landing", str(landing)]
+
+    main(["precheck", *source])
+    shown = capsys.readouterr().out
+    assert "changed" in shown and "too_few_fields" in shown
+
+    main(["ingest", *source, "--warehouse", warehouse.root])
+    assert "narrow.csv" in capsys.readouterr().out
+    main(["ingest", *source, "--warehouse", warehouse.root, "--by-header"])
+    assert (warehouse.read("bronze_dallas").count(), warehouse.read("bronze_dallas_by_header").count()) == (1, 2)
+
+
+def test_a_warehouse_is_refreshed_maintained_and_verified(spark, small_data, warehouse, tmp_path, capsys):
     landing = tmp_path / "landing"
     deliver(DALLAS.files(spark, small_data), str(landing))
     (landing / "stray.csv").write_text("Name\nRex\n")
     history = f"{small_data}/dallas_inspections.parquet"
     where = ["--warehouse", warehouse.root]
 
-    main(["refresh", "dallas", "--landing", str(landing), "--history", history, "--database", "inspections", *where])
+    options = ["--landing", str(landing), "--history", history, "--database", "inspections", "--quarantine"]
+    main(["refresh", "dallas", *options, *where])
     assert "stray.csv" in capsys.readouterr().out
     silver_rows = spark.table("inspections.silver_dallas").count()
+    dropped_rows = warehouse.read("dallas_quarantine").count()
+    assert silver_rows + dropped_rows == warehouse.read("bronze_dallas").distinct().count()
 
     main(["merge", "dallas-silver", "--since", "2000-01-01T00:00Z", *where])
     assert warehouse.read("silver_dallas_by_month").count() == silver_rows
 
     main(["stream", "dallas-facts", *where])
     assert warehouse.read("fact_dallas_stream").where("known_restaurant").count() == silver_rows
+
+    main(["verify", "dallas", *where])
+    (complete,) = warehouse.parts("dim_dallas_date").values()
+    warehouse.replace("dim_dallas_date", warehouse.read("dim_dallas_date").where("year > 2020"))
+    with pytest.raises(SystemExit, match="point nowhere"):
+        main(["verify", "dallas", *where])
+
+    main(["status", *where])
+    assert "dim_dallas_date quality=gold parts=1" in capsys.readouterr().out
+    main(["unused", *where])
+    assert capsys.readouterr().out.split() == [complete]

@@ -6,10 +6,11 @@ from datetime import date, timedelta
 import numpy
 import pandas
 import pytest
+from pyspark.sql import functions as F
 
 from starplate import plain_sql
 from starplate.models import comments, outcomes, queries
-from starplate.plans import chicago
+from starplate.plans import chicago, views
 from starplate.sources.feeds import CHICAGO
 from tests.compare import as_tuples, assert_same_rows, run_sql
 from tests.rows import bronze, chicago_row, dallas_row, table, write_data_folder
@@ -67,13 +68,30 @@ def test_every_held_out_inspection_gets_a_prediction(spark, awkward_data):
 
 def test_a_track_record_holds_only_earlier_days(spark):
     first, second = date(2024, 1, 1), date(2024, 1, 11)
-    visits = [(7, first, 1.0), (7, first, 0.0), (7, second, 1.0), (7, second, 1.0)]
-    visits += [(None, first, 1.0), (None, second, 1.0)]
+    visits = [(7, first, 1.0, 3), (7, first, 0.0, 1), (7, second, 1.0, 5), (7, second, 1.0, 2)]
+    visits += [(None, first, 1.0, 9), (None, second, 1.0, 9)]
     rows = outcomes.with_track_record(
-        table(spark, visits, license="int", inspection_date="date", outcome="double"), "license"
+        table(spark, visits, license="int", inspection_date="date", outcome="double", violations="int"), "license"
     )
-    records = rows.select("prior_visits", "prior_total", "last_outcome", "days_since")
-    assert_same_rows(records, [(0, 0.0, None, None)] * 4 + [(2, 1.0, 0.5, 10)] * 2)
+    records = rows.select("prior_visits", "prior_total", "prior_violations", "last_outcome", "days_since")
+    assert_same_rows(records, [(0, 0.0, 0, None, None)] * 4 + [(2, 1.0, 4, 0.5, 10)] * 2)
+
+
+def test_a_prediction_ignores_what_happened_on_its_own_day(spark, awkward_data):
+    known = views.chicago_inspections(spark, awkward_data)
+    on_last_day = F.col("inspection_date") == known.agg(F.max("inspection_date")).first()[0]
+    altered = known.withColumns(
+        {
+            "failed": F.col("failed") != on_last_day,
+            "violation_count": F.when(on_last_day, 9).otherwise(F.col("violation_count")),
+        }
+    )
+    before, after = (
+        frame(outcomes.failure_probabilities(rows, queries.HELD_OUT_FROM)).sort_values("inspection_id")
+        for rows in (known, altered)
+    )
+    assert list(before.failed) != list(after.failed)
+    assert list(before.fail_probability) == pytest.approx(list(after.fail_probability))
 
 
 def test_without_anything_to_learn_from_predictions_are_neutral(spark, tmp_path):

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from starplate.operators.baskets import frequent_sets, repeated_pairs
 from starplate.operators.cleanse import distinct_rows, with_fingerprint
 from starplate.operators.components import connected_components
-from starplate.operators.joins import balanced_join
+from starplate.operators.joins import as_of_join, balanced_join
 from starplate.operators.quality import at_most, expect_or_drop, expectation_report, not_null, quarantined
 from starplate.operators.reshape import expand_copies
 from starplate.operators.similarity import similar_texts
@@ -41,6 +41,11 @@ def test_fingerprints_merge_exactly_what_distinct_merges(spark):
     assert_same_rows(distinct_rows(with_fingerprint(rows), "a"), rows.distinct().select("a"))
 
 
+def test_fingerprints_tell_apart_rows_that_differ_only_in_where_their_nulls_are(spark):
+    diagonal = spark.range(70).selectExpr(*(f"if(id = {slot}, 'x', NULL) AS slot_{slot}" for slot in range(70)))
+    assert distinct_rows(with_fingerprint(diagonal)).count() == 70
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_balanced_join_equals_a_plain_join(spark, without_broadcast, how):
     keys = [1] * 60 + [2] * 30 + [None] * 30 + list(range(3, 30))
@@ -57,6 +62,14 @@ def test_a_hot_key_is_spread_over_tasks(spark):
     assert largest_share(balanced_join(rows, session.range(20_000).toDF("key"), ["key"])) < 0.4
 
 
+def test_an_as_of_join_finds_the_version_in_force(spark):
+    history = [(1, 10, "a"), (1, 20, None), (2, 5, "b"), (None, 1, "c")]
+    versions = table(spark, history, key="int", start="int", label="string")
+    answers = {(1, 9): None, (1, 10): 10, (1, 19): 10, (1, 20): 20, (1, None): None, (3, 10): None, (None, 10): None}
+    joined = as_of_join(table(spark, [*answers] * 2, key="int", day="int"), versions, "key", "day", "start")
+    assert_same_rows(joined, [(*row, start, "a" if start == 10 else None) for row, start in answers.items()] * 2)
+
+
 def test_one_row_with_many_copies_is_expanded_in_parallel(spark):
     counted = table(spark, [("hot", 5003), ("even", 20), ("one", 1)], name="string", copies="bigint")
     expanded = expand_copies(counted, chunk=10)

@@ -3,11 +3,11 @@
 import pytest
 from pyspark.sql import functions as F
 
-from starplate.operators.latest import greatest_row
 from starplate.session import scratch_path
 from starplate.sources.keyed_table import KeyedTable
 from starplate.sources.warehouse import GOLD, Warehouse
 from tests.compare import assert_same_rows
+from tests.rows import table
 
 
 def test_replacing_keeps_tags_and_leaves_earlier_readers_whole(spark, warehouse):
@@ -56,7 +56,7 @@ def test_a_published_table_shows_its_rows_and_tags_in_the_catalog(spark, warehou
 
 def test_a_merge_rewrites_only_the_buckets_it_touches(spark, warehouse):
     def merge(rows):
-        return KeyedTable(warehouse, "latest", ["id"]).merge(rows, lambda both: greatest_row(both, ["id"], ["version"]))
+        return KeyedTable(warehouse, "latest", ["id"]).upsert(rows, ["version"])
 
     merge(spark.range(100).selectExpr("id", "1 AS version"))
     before = warehouse.parts("latest")
@@ -65,11 +65,32 @@ def test_a_merge_rewrites_only_the_buckets_it_touches(spark, warehouse):
     assert len(before) > 1 and len(before.items() - warehouse.parts("latest").items()) == 1
 
 
+def test_an_upsert_replaces_all_rows_of_a_key_unless_they_are_newer(spark, warehouse):
+    def upsert(*rows):
+        changes = table(spark, rows, id="int", version="int", item="string")
+        return KeyedTable(warehouse, "items", ["id"]).upsert(changes, ["version"])
+
+    upsert((1, 1, "a"), (1, 1, "b"), (2, 5, "c"), (3, 1, "d"), (3, 1, "e"))
+    result = upsert((1, 2, "f"), (2, 4, "stale"), (3, 1, "d"), (3, 1, "e"), (4, 1, "g"))
+    assert_same_rows(result.select("id", "item"), [(1, "f"), (2, "c"), (3, "d"), (3, "e"), (4, "g")])
+
+
+def test_unused_folders_are_exactly_those_that_were_replaced(spark, warehouse):
+    parity = F.expr("string(id % 2)")
+    warehouse.replace("numbers", spark.range(4))
+    replaced = [warehouse.parts("numbers")["all"]]
+    warehouse.replace_parts("numbers", spark.range(4), parity, ["all"])
+    replaced.append(warehouse.parts("numbers")["0"])
+    warehouse.replace_parts("numbers", spark.range(1), parity, ["0"])
+    warehouse.append("numbers", spark.range(1), "more")
+    assert warehouse.unused_folders("numbers") == sorted(replaced)
+
+
 def test_restating_can_empty_a_table(spark, warehouse):
-    table = KeyedTable(warehouse, "few", ["id"])
-    table.restate(spark.range(2), spark.range(2))
-    assert_same_rows(table.restate(spark.range(1), spark.range(0)), [(1,)])
-    assert table.restate(spark.range(2), spark.range(0)).count() == 0
+    few = KeyedTable(warehouse, "few", ["id"])
+    few.restate(spark.range(2), spark.range(2))
+    assert_same_rows(few.restate(spark.range(1), spark.range(0)), [(1,)])
+    assert few.restate(spark.range(2), spark.range(0)).count() == 0
 
 
 def test_scratch_space_lies_in_the_checkpoint_folder(spark):
