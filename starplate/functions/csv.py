@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 
 from starplate.functions.sql import literal, quoted
 
-# All repetition is possessive: matching stays linear and needs no stack, however long a field is.
-_QUOTED_BODY = r'(?:[^"]++|"")*+'
-_FIELD = rf'(?:"{_QUOTED_BODY}"?+)?+(?:[^,\r\n]++|\r(?!\n))*+'
-_RECORD = rf"(?!\r?\n|\z|\A\ufeff){_FIELD}(?:,{_FIELD})*+"
-_UNFINISHED = rf'\A(?:{_FIELD}(?:,|\r?\n))*+"{_QUOTED_BODY}\z'
+# Every repeated group is possessive: matching stays linear and needs no stack, however long a field is.
+_FIELD_START = r"(?:(?<![^,\n])|(?<=\A\ufeff))"
+_QUOTED_BODY = r'(?:[^"]+|"")*+'
+_FIELD = rf'(?:"{_QUOTED_BODY}"?+)?+(?>[^,]*)'
+_RECORD = rf'(?!\A\ufeff)(?:[^"\r\n]+|{_FIELD_START}"{_QUOTED_BODY}"?|"|\r(?!\n))++'
+_UNFINISHED = rf'\A(?:[^"]+|{_FIELD_START}"{_QUOTED_BODY}"|(?!{_FIELD_START})")*+"'
 
 # How a value of each type is written, narrowest type first. Casts alone are more lenient: they
 # accept padding, "NaN", "1d" and a bare year.

@@ -9,6 +9,7 @@ from starplate.functions.dates import is_before
 from starplate.jobs import incremental, refresh
 from starplate.plans import chicago, current, dallas, views
 from starplate.plans.star import Star
+from starplate.session import sized_for
 from starplate.sources.feeds import CHICAGO, DALLAS, Feed
 from starplate.sources.landing import new_landing_folder
 from starplate.sources.warehouse import GOLD, Warehouse
@@ -161,9 +162,10 @@ def silver_dallas_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """What later loads do to each month of Dallas silver, when only the months they touch are rewritten."""
     warehouse = Warehouse.scratch(spark)
     earlier, later = _split_loads(DALLAS.inspections(spark, data_dir), BACKFILL_FROM)
-    incremental.backfill_dallas_silver(warehouse, earlier)
-    before = warehouse.read(incremental.MONTHLY_SILVER_TABLE)
-    rewritten = incremental.backfill_dallas_silver(warehouse, later)
+    with sized_for(earlier):
+        incremental.backfill_dallas_silver(warehouse, earlier)
+        before = warehouse.read(incremental.MONTHLY_SILVER_TABLE)
+        rewritten = incremental.backfill_dallas_silver(warehouse, later)
     return incremental.backfill_report(before, warehouse.read(incremental.MONTHLY_SILVER_TABLE), rewritten)
 
 
@@ -187,5 +189,6 @@ def _refresh(spark: SparkSession, data_dir: str, star: Star) -> DataFrame:
 def _in_two_loads(spark: SparkSession, data_dir: str, job: Callable[..., DataFrame], *feeds: Feed) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
     earlier, later = zip(*(_split_loads(feed.inspections(spark, data_dir), FIRST_REFRESH) for feed in feeds))
-    job(warehouse, *earlier)
-    return job(warehouse, *later)
+    with sized_for(*earlier):
+        job(warehouse, *earlier)
+        return job(warehouse, *later)

@@ -25,7 +25,7 @@ def lookup(
 def balanced_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """``rows.join(other, keys, how)``, without sending all ``rows`` of a hot key to one task.
 
-    If ``other`` is small enough for Spark to broadcast, ``rows`` is not shuffled at all. Otherwise
+    If ``other`` is under the broadcast threshold, ``rows`` is not shuffled at all. Otherwise
     one pass over the key columns finds the hot keys, so ``rows`` should be cheap to read twice.
     Their rows are salted over all tasks and their partners are copied to each salt.
 
@@ -35,7 +35,9 @@ def balanced_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: s
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A {how} join cannot be salted")
     keys = list(keys)
-    hot = [] if fits_broadcast(other) else _hot_key_hashes(rows, keys)
+    if fits_broadcast(other):
+        return rows.join(F.broadcast(other), keys, how)
+    hot = _hot_key_hashes(rows, keys)
     if not hot:
         return rows.join(other, keys, how)
 

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starplate.session import task_count
+from starplate.session import spread
 
 COPIES = "copies"
 
@@ -54,7 +54,6 @@ def expand_copies(rows: DataFrame, chunk: int = 1024) -> DataFrame:
     out over all tasks first, so even a single row with a billion copies is written in parallel.
     """
     chunks = rows.where(f"{COPIES} > {chunk}").selectExpr("*", f"explode(sequence({COPIES}, 1L, -{chunk})) AS to_go")
-    dealt = chunks.repartition(task_count(rows.sparkSession), *chunks.columns)
-    cut = dealt.withColumn(COPIES, F.expr(f"least(to_go, {chunk})")).drop("to_go")
+    cut = spread(chunks).withColumn(COPIES, F.expr(f"least(to_go, {chunk})")).drop("to_go")
     bounded = rows.where(f"{COPIES} <= {chunk}").union(cut)
     return bounded.selectExpr("*", f"explode(sequence(1, int({COPIES}))) AS copy").drop(COPIES, "copy")

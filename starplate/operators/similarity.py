@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starplate.operators.joins import balanced_join
-from starplate.session import materialize, task_count
+from starplate.session import materialize, spread
 
 MAX_EDITS = 2
 _THIRDS = MAX_EDITS + 1
@@ -37,15 +37,14 @@ def similar_texts(texts: DataFrame, block: Sequence[str], crowd: int = 256) -> D
     sized = balanced_join(texts, sizes, block).selectExpr(
         *block, "text", "length(text) AS n", f"count > {crowd} AS crowded"
     )
-    sized = materialize(sized.repartition(task_count(texts.sparkSession), *block, "text"))
+    sized = materialize(spread(sized))
 
     def signed(thirds: Iterator[Column], name: str) -> DataFrame:
+        """Stored, because Spark's size estimate would ignore how far signatures multiply the rows."""
         signatures = F.explode(F.array_distinct(_signatures(F.array(*thirds))))
-        return sized.select(*block, F.col("text").alias(name), signatures.alias("signature"))
+        return materialize(sized.select(*block, F.col("text").alias(name), signatures.alias("signature")))
 
-    # Spark's size estimate ignores how far signatures multiply the rows, so it must not choose a broadcast.
-    holders = signed(_own_thirds(), "text_b").hint("merge")
-    met = balanced_join(signed(_sought_thirds(), "text_a"), holders, [*block, "signature"])
+    met = balanced_join(signed(_sought_thirds(), "text_a"), signed(_own_thirds(), "text_b"), ["signature", *block])
     distance = F.levenshtein("text_a", "text_b", MAX_EDITS).alias("distance")
     measured = met.where("text_a < text_b").select(*block, "text_a", "text_b", distance)
     return measured.where("distance >= 0").distinct()

@@ -1,116 +1,95 @@
 """Exact sums over everything within a radius of each point on the globe."""
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Iterator, Sequence
 from functools import reduce
-from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starplate.operators.joins import balanced_join
-from starplate.session import materialize
+from starplate.session import materialize, spread
 
 EARTH_RADIUS_METRES = 6_371_000
 
 _AXES = ("x", "y", "z")
 _PLACE = ["latitude", "longitude"]
-# A crowded cell is cut into this many slices along each axis. A power of two keeps the division exact.
+# A crowded cell is cut into this many slices along each axis.
 _SLICES = 4
 # Below this, coordinates no longer tell places apart, so smaller cells would not thin out.
 _SMALLEST_CELL_METRES = 1e-7
 
 
-def sums_within(points: DataFrame, metres: float, weights: Sequence[str], leaf_size: int = 128) -> DataFrame:
+def sums_within(points: DataFrame, metres: float, weights: Sequence[str], leaf_size: int = 64) -> DataFrame:
     """For each distinct ``latitude`` and ``longitude``, the sum of each weight over all points in reach, its own too.
 
-    Points at one place are added up first. Places then probe the cubic cells around them. A cell
-    wholly inside the radius gives its total and one wholly outside gives nothing. A cell on the rim
-    is opened if it has at most ``leaf_size`` places and is otherwise split and probed again. So a
-    crowd is never compared with itself pair by pair, and nothing is left out.
+    Points at one place are added up first. Each place then opens the cubic cells around it. A cell
+    holds up to ``leaf_size`` places, or else smaller cells. One that lies wholly inside the radius
+    gives its total, one wholly outside gives nothing, and only those on the rim are opened in turn.
+    So a crowd is never compared with itself pair by pair, and nothing is left out.
     """
     # Between points on a sphere, the straight line grows with the arc, so comparing chords is exact.
     reach = 2 * EARTH_RADIUS_METRES * math.sin(metres / (2 * EARTH_RADIUS_METRES))
-    totals = [F.sum(weight).alias(weight) for weight in weights]
-    places = materialize(points.groupBy(*_PLACE).agg(*totals).withColumn("point", _point_in_space()))
-
-    side = 2 * reach
-    probes = _cells_in_reach(places.drop(*weights), reach, side)
-    members, found = places, []
-    for level in count():
-        members = members.withColumn("cell", _grid_cell("point", side))
-        cells = materialize(_summarize(members, totals, leaf_size, side))
-        if level:
-            children = cells.select(_grid_cell("cell", _SLICES).alias("parent"), "cell")
-            probes = balanced_join(probes.withColumnRenamed("cell", "parent"), children, ["parent"]).drop("parent")
-
-        crowded = cells.where("crowded")
-        if crowded.isEmpty():
-            found.append(_compare(probes, members, reach, weights))
-            break
-        judged = materialize(_judge(probes, crowded, reach, weights))
-        leaves = balanced_join(members, crowded.select("cell"), ["cell"], "left_anti")
-        found.append(_compare(judged.where("verdict = 'leaf'").drop("verdict", *weights), leaves, reach, weights))
-        found.append(judged.where("verdict = 'inside'").select(*_PLACE, *weights))
-        probes = judged.where("verdict = 'rim'").drop("verdict", *weights)
-        members = materialize(balanced_join(members, probes.select("cell").distinct(), ["cell"], "left_semi"))
-        side /= _SLICES
-    return reduce(DataFrame.union, found).groupBy(*_PLACE).agg(*totals)
-
+    places = materialize(points.groupBy(*_PLACE).agg(*_totals(weights)).withColumns(_point_in_space()))
+    levels = list(_contents_by_level(places, 2 * reach, weights, leaf_size))
 
-def _vector(part: Callable[[str], Column]) -> Column:
-    """A struct with one value for each axis."""
-    return F.struct(*(part(axis).alias(axis) for axis in _AXES))
+    probes, found = _cells_in_reach(spread(places.drop(*weights)), reach), []
+    distance, radius = _length([F.expr(f"{axis} - centre_{axis}") for axis in _AXES]), F.col("radius")
+    inside, outside = distance + radius <= reach, distance - radius > reach
+    for contents in levels:
+        opened = balanced_join(probes, contents, ["cell"])
+        found.append(opened.where(inside).groupBy(*_PLACE).agg(*_totals(weights)))
+        if contents is not levels[-1]:
+            probes = materialize(opened.where(~inside & ~outside).selectExpr(*_PLACE, *_AXES, "subcell AS cell"))
+    return reduce(DataFrame.union, found).groupBy(*_PLACE).agg(*_totals(weights))
 
 
-def _length(part: Callable[[str], Column]) -> Column:
-    """The length of the vector with those parts."""
-    x, y, z = (part(axis) ** 2 for axis in _AXES)
-    return F.sqrt(x + y + z)
+def _totals(weights: Sequence[str]) -> list[Column]:
+    return [F.sum(weight).alias(weight) for weight in weights]
 
 
-def _point_in_space() -> Column:
+def _point_in_space() -> dict[str, Column]:
     """A place in metres from the centre of the earth, where poles and the date line are nothing special."""
     latitude, longitude = F.radians("latitude"), F.radians("longitude")
-    ring = F.cos(latitude)
-    direction = {"x": ring * F.cos(longitude), "y": ring * F.sin(longitude), "z": F.sin(latitude)}
-    return _vector(lambda axis: direction[axis] * EARTH_RADIUS_METRES)
+    ring = EARTH_RADIUS_METRES * F.cos(latitude)
+    return {"x": ring * F.cos(longitude), "y": ring * F.sin(longitude), "z": EARTH_RADIUS_METRES * F.sin(latitude)}
+
 
+def _length(extents: Sequence[Column]) -> Column:
+    x, y, z = extents
+    return F.sqrt(x * x + y * y + z * z)
 
-def _grid_cell(vector: str, side: float) -> Column:
-    return _vector(lambda axis: F.floor(F.col(f"{vector}.{axis}") / side))
 
+def _grid_cell(side: float) -> Column:
+    """The name of the cube of that size in which a place lies."""
+    return F.concat_ws(",", *(F.floor(F.col(axis) / side) for axis in _AXES))
 
-def _cells_in_reach(places: DataFrame, reach: float, side: float) -> DataFrame:
-    """One probe for each place and ``cell`` that the cube around its radius touches: eight at most."""
+
+def _cells_in_reach(places: DataFrame, reach: float) -> DataFrame:
+    """Each place with every top-level ``cell`` that the cube around its radius touches: two along each axis."""
     for axis in _AXES:
-        first, last = (F.floor((F.col(f"point.{axis}") + offset) / side) for offset in (-reach, reach))
-        places = places.withColumn(axis, F.explode(F.sequence(first, last)))
-    return places.select(*_PLACE, "point", F.struct(*_AXES).alias("cell"))
-
-
-def _summarize(members: DataFrame, totals: Sequence[Column], leaf_size: int, side: float) -> DataFrame:
-    """Each cell's totals and bounding box, and whether it is too crowded to open."""
-    return members.groupBy("cell").agg(
-        *totals,
-        _vector(lambda axis: F.min(f"point.{axis}")).alias("low"),
-        _vector(lambda axis: F.max(f"point.{axis}")).alias("high"),
-        ((F.count("*") > leaf_size) & F.lit(side > _SMALLEST_CELL_METRES)).alias("crowded"),
-    )
-
-
-def _judge(probes: DataFrame, crowded: DataFrame, reach: float, weights: Sequence[str]) -> DataFrame:
-    """Whether each probed cell is a ``leaf``, wholly ``inside`` the radius or on its ``rim``. Those outside go."""
-    point, low, high = F.col("point"), F.col("low"), F.col("high")
-    nearest = _length(lambda axis: F.greatest(low[axis] - point[axis], point[axis] - high[axis], F.lit(0)))
-    farthest = _length(lambda axis: F.greatest(point[axis] - low[axis], high[axis] - point[axis]))
-    verdict = F.when(F.isnull("crowded"), "leaf").when(farthest <= reach, "inside").when(nearest <= reach, "rim")
-    met = balanced_join(probes, crowded, ["cell"], "left")
-    return met.select(*_PLACE, "point", "cell", *weights, verdict.alias("verdict")).where("verdict IS NOT NULL")
-
-
-def _compare(probes: DataFrame, leaves: DataFrame, reach: float, weights: Sequence[str]) -> DataFrame:
-    """The weights of each member of a probed leaf that is in reach."""
-    pairs = balanced_join(probes, leaves.selectExpr("cell", "point AS other", *weights), ["cell"])
-    distance = _length(lambda axis: F.expr(f"point.{axis} - other.{axis}"))
-    return pairs.where(distance <= reach).select(*_PLACE, *weights)
+        first, last = (F.floor((F.col(axis) + offset) / (2 * reach)) for offset in (-reach, reach))
+        places = places.withColumn(f"cell_{axis}", F.explode(F.sequence(first, last)))
+    return places.select(*_PLACE, *_AXES, F.concat_ws(",", *(f"cell_{axis}" for axis in _AXES)).alias("cell"))
+
+
+def _contents_by_level(places: DataFrame, side: float, weights: Sequence[str], leaf_size: int) -> Iterator[DataFrame]:
+    """Level by level, what each ``cell`` holds: its subcells if it is crowded, and otherwise its places.
+
+    Either comes as a sphere with a centre, a ``radius`` and the weights inside. A place's radius is zero.
+    """
+    centre = [((F.min(axis) + F.max(axis)) / 2).alias(f"centre_{axis}") for axis in _AXES]
+    radius = (_length([F.max(axis) - F.min(axis) for axis in _AXES]) / 2).alias("radius")
+    place_as_sphere = [*(f"{axis} AS centre_{axis}" for axis in _AXES), "0D AS radius"]
+    members = places
+    while True:
+        members = members.withColumns({"cell": _grid_cell(side), "subcell": _grid_cell(side / _SLICES)})
+        singles = members.selectExpr("cell", "subcell", *weights, *place_as_sphere)
+        crowded = materialize(members.groupBy("cell").count().where(f"count > {leaf_size}"))
+        if side < _SMALLEST_CELL_METRES or crowded.isEmpty():
+            yield singles
+            return
+        members = materialize(balanced_join(members, crowded, ["cell"], "left_semi"))
+        subcells = members.groupBy("cell", "subcell").agg(*_totals(weights), *centre, radius)
+        yield materialize(balanced_join(singles, crowded, ["cell"], "left_anti").unionByName(subcells))
+        side /= _SLICES

@@ -8,7 +8,7 @@ from starplate.functions.text import ascii_upper, normalize_name
 from starplate.operators.components import connected_components
 from starplate.operators.joins import balanced_join
 from starplate.operators.similarity import similar_texts
-from starplate.session import materialize
+from starplate.session import materialize, spread
 
 
 def name_variants(restaurants: DataFrame) -> DataFrame:
@@ -26,7 +26,7 @@ def name_variants(restaurants: DataFrame) -> DataFrame:
     pairs = materialize(similar_texts(spellings.drop("count"), place).unionByName(identical))
     for side in ("a", "b"):
         holders = keys.selectExpr(*place, f"text AS text_{side}", f"restaurant AS {side}")
-        pairs = balanced_join(pairs, holders, [*place, f"text_{side}"])
+        pairs = balanced_join(spread(pairs), holders, [*place, f"text_{side}"])
     return pairs.where("distance > 0 OR a < b").selectExpr(
         "feed",
         "least(a, b).restaurant_key AS key_a",

@@ -25,6 +25,9 @@ DEFAULT_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
+# By default Spark counts every file as 4 MB larger than it is, and makes no split smaller than that.
+SMALL_FILES = {"spark.sql.files.openCostInBytes": "256k"}
+
 # Feed rows take about ten times as much room in memory as in Parquet.
 STORED_BYTES_PER_TASK = 32 << 20
 MOST_SHUFFLE_PARTITIONS = 200_000
@@ -54,14 +57,15 @@ def tuned(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
 
 
 def sized_for(*tables: DataFrame) -> AbstractContextManager[None]:
-    """Within the block, start each shuffle with enough partitions for these stored tables not to spill.
+    """Within the block, cut the work into a number of tasks that suits these stored tables.
 
-    Adaptive execution merges the partitions again wherever a shuffle turns out small.
+    Large tables start each shuffle with enough partitions not to spill, and adaptive execution merges
+    them again wherever a shuffle turns out small. Small tables are still read by all cores.
     """
     spark = tables[0].sparkSession
     stored = sum(size for size in map(estimated_bytes, tables) if size < _UNKNOWN_BYTES)
     needed = min(stored // STORED_BYTES_PER_TASK, MOST_SHUFFLE_PARTITIONS)
-    return tuned(spark, {_INITIAL_PARTITIONS: str(needed)} if needed > task_count(spark) else {})
+    return tuned(spark, {_INITIAL_PARTITIONS: str(needed)} if needed > task_count(spark) else SMALL_FILES)
 
 
 def _set_missing(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
@@ -77,11 +81,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     Only a local session may leave the setting out; it then gets a temporary folder.
     """
     context = spark.sparkContext
+    if configured := spark.conf.get("spark.checkpoint.dir", None):
+        return f"{configured.rstrip('/')}/starplate-{context.applicationId}"
     if context.getCheckpointDir() is None:
-        configured = spark.conf.get("spark.checkpoint.dir", None)
-        if configured is None and not context.master.startswith("local"):
+        if not context.master.startswith("local"):
             raise ValueError("Set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="starplate-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="starplate-"))
     return context.getCheckpointDir()
 
 
@@ -117,6 +122,11 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal distinct rows out over all tasks, ahead of work that is far larger than their size suggests to Spark."""
+    return rows.repartition(task_count(rows.sparkSession), *rows.columns)
+
+
 def use_all_cores(scan: DataFrame) -> DataFrame:
     """Spread a file scan with fewer splits than cores ahead of costly per-row work. Larger scans stay as they are."""
     cores = scan.sparkSession.sparkContext.defaultParallelism

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starplate.functions.csv import ends_inside_quotes, first_record, split_fields, split_records
+from starplate.functions.sql import exprs
 from starplate.operators.joins import balanced_join
 from starplate.session import materialize, task_count, use_all_cores
 from starplate.sources.landing import with_file_lineage
@@ -20,6 +21,7 @@ LINES_PER_CHUNK = 2_000
 LARGE_TEXT_BYTES = 4 << 20
 
 _FILE = ["source_file_path", "source_file_name"]
+_PIECE = ["source_file_path", "piece"]
 
 
 def read_chunks(batch: DataFrame, lines_per_chunk: int = LINES_PER_CHUNK) -> DataFrame:
@@ -35,8 +37,7 @@ def read_chunks(batch: DataFrame, lines_per_chunk: int = LINES_PER_CHUNK) -> Dat
     texts = texts.withColumn("holds_header", F.lit(True))
     large_paths = sorted({file.path for file in listing if file.large})
     if large_paths:
-        pieces = materialize(_pieces(batch.sparkSession, large_paths, lines_per_chunk))
-        texts = texts.unionByName(_with_header_record(materialize(_cut_between_records(pieces))))
+        texts = texts.unionByName(_large_texts(batch.sparkSession, large_paths, lines_per_chunk))
     parsed = texts.withColumns({"header": split_fields("header_record"), "records": split_records("text")})
     return parsed.selectExpr(*_FILE, "header", "holds_header", "records")
 
@@ -67,53 +68,64 @@ def numbered_records(files: DataFrame, large_text_bytes: int = LARGE_TEXT_BYTES)
     return small.union(large.repartition(task_count(files.sparkSession), "file_name", "record_number"))
 
 
+def _large_texts(spark: SparkSession, paths: Sequence[str], lines_per_chunk: int) -> DataFrame:
+    """Large files as texts of whole records, each beside its file's ``header_record``.
+
+    Files are cut into pieces at line ends. Where such a cut falls inside a quoted field, the rest of
+    that record is handed back to the piece in which it began. Only those few characters move again.
+    """
+    pieces = materialize(_pieces(spark, paths, lines_per_chunk))
+    placed = pieces.join(materialize(_handovers(pieces)), _PIECE)
+    endings = (
+        placed.where("cut > 0")
+        .groupBy("source_file_path", "owner")
+        .agg(F.expr("array_join(sort_array(collect_list(struct(piece, left(text, cut) AS part))).part, '')"))
+    )
+    # The added line end keeps a first character from being taken for a byte-order mark.
+    texts = placed.join(materialize(endings.toDF(*_PIECE, "ending")), _PIECE, "left").selectExpr(
+        *_FILE, "holds_header", r"concat('\n', substr(text, cut + 1), coalesce(ending, '')) AS text"
+    )
+    headers = texts.where("holds_header").select("source_file_path", first_record("text").alias("header_record"))
+    return balanced_join(texts, materialize(headers), ["source_file_path"], "left")
+
+
 def _pieces(spark: SparkSession, paths: Sequence[str], lines_per_piece: int) -> DataFrame:
     """Runs of consecutive lines, read split by split. Sorting by ``piece`` gives the order in the file."""
     literal_paths = [re.sub(r"([\\*?\[\]{}])", r"\\\1", path) for path in paths]
     lines = with_file_lineage(spark.read.text(literal_paths, lineSep="\n")).selectExpr(
         *_FILE, "_metadata.file_block_start AS split", "monotonically_increasing_id() AS line", "value"
     )
-    piece = F.expr(f"struct(split, line DIV {lines_per_piece} AS run) AS piece")
-    text = F.expr(r"concat(array_join(sort_array(collect_list(struct(line, value))).value, '\n'), '\n') AS text")
-    return lines.groupBy(*_FILE, piece).agg(text)
+    return lines.groupBy(*_FILE, F.expr(f"struct(split, line DIV {lines_per_piece} AS run) AS piece")).agg(
+        *exprs(
+            r"concat(array_join(sort_array(collect_list(struct(line, value))).value, '\n'), '\n') AS text",
+            r"bool_or(value NOT IN ('', '\r')) AS filled",
+        )
+    )
+
 
+def _handovers(pieces: DataFrame) -> DataFrame:
+    """For each piece, how many characters (``cut``) finish a record that began in the piece ``owner``.
 
-def _cut_between_records(pieces: DataFrame) -> DataFrame:
-    """Hand the start of a piece back to the earlier piece whose last record it continues."""
+    A piece cannot tell whether it starts inside quotes, so it is read both ways. One that ends the same
+    either way settles the state, and every later piece that ends open when read fresh flips it. The
+    window that follows these flips through a file sees a few flags per piece and none of the text.
+    """
     as_continuation = F.concat(F.lit('"'), "text")
-    read_both_ways = pieces.select(
-        "source_file_path",
-        "piece",
+    flags = pieces.select(
+        *_PIECE,
+        "filled",
         ends_inside_quotes("text").alias("open_if_fresh"),
         ends_inside_quotes(as_continuation).alias("open_if_continued"),
         (F.length(first_record(as_continuation)) - 1).alias("continued_length"),
         F.length("text").alias("length"),
     )
-    halves = pieces.join(_handovers(read_both_ways), ["source_file_path", "piece"]).selectExpr(
-        *_FILE, "piece", "stack(2, owner, left(text, cut), piece, substr(text, cut + 1)) AS (chunk, half)"
-    )
-    text = F.expr(r"concat('\n', array_join(sort_array(collect_list(struct(piece, half))).half, '')) AS text")
-    return halves.where("half != ''").groupBy(*_FILE, "chunk").agg(text)
-
-
-def _handovers(pieces: DataFrame) -> DataFrame:
-    """For each piece, how many characters (``cut``) finish a record that began in the piece ``owner``.
-
-    A piece that ends the same way however it starts settles the state, and every later piece that
-    ends open when read fresh flips it. This pass sees a few flags per piece and none of the text.
-    """
     earlier = Window.partitionBy("source_file_path").orderBy("piece").rowsBetween(Window.unboundedPreceding, -1)
-    counted = pieces.withColumn("flips", F.count_if("open_if_fresh").over(earlier))
+    counted = flags.withColumn("flips", F.count_if("open_if_fresh").over(earlier))
     flips_if_settling = F.expr("if(open_if_fresh = open_if_continued, flips, 0)")
     settled = counted.withColumn("settled", F.max(flips_if_settling).over(earlier))
-    cut = settled.withColumn("cut", F.expr("if((flips - settled) % 2 = 1, continued_length, 0)"))
-    owner = F.max(F.expr("CASE WHEN cut < length THEN piece END")).over(earlier)
-    return cut.select("source_file_path", "piece", "cut", owner.alias("owner"))
-
-
-def _with_header_record(chunks: DataFrame) -> DataFrame:
-    openings = chunks.withColumn("record", first_record("text")).where("record IS NOT NULL")
-    headers = openings.groupBy("source_file_path").agg(F.expr("min(struct(chunk, record)) AS opening"))
-    return balanced_join(chunks, headers, ["source_file_path"], "left").selectExpr(
-        *_FILE, "text", "opening.record AS header_record", "chunk <=> opening.chunk AS holds_header"
+    return settled.withColumn("cut", F.expr("if((flips - settled) % 2 = 1, continued_length, 0)")).select(
+        *_PIECE,
+        "cut",
+        F.max(F.expr("CASE WHEN cut < length THEN piece END")).over(earlier).alias("owner"),
+        (F.col("filled") & (F.count_if("filled").over(earlier) == 0)).alias("holds_header"),
     )

@@ -11,7 +11,7 @@ import pyarrow.fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starplate.session import scratch_path
+from starplate.session import scratch_path, sized_for
 from starplate.sources.folder import NEVER_TOO_OLD, Folder
 
 FILES_PER_BATCH = 20_000
@@ -50,7 +50,8 @@ def deliver(files: DataFrame, folder: str) -> None:
             yield batch.select(["file_name"])
 
     written = files.select("file_name", "csv_text").mapInArrow(write_files, "file_name string")
-    written.write.format("noop").mode("append").save()
+    with sized_for(files):
+        written.write.format("noop").mode("append").save()
 
 
 def new_landing_folder(files: DataFrame) -> str:

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from starplate.session import scratch_path
+from starplate.session import materialize, scratch_path
 from starplate.sources.keyed_table import KeyedTable
 from starplate.sources.warehouse import GOLD, Warehouse
 from tests.compare import assert_same_rows
@@ -96,3 +96,11 @@ def test_restating_can_empty_a_table(spark, warehouse):
 def test_scratch_space_lies_in_the_checkpoint_folder(spark):
     assert scratch_path(spark, "x").startswith(spark.sparkContext.getCheckpointDir())
     assert scratch_path(spark, "x") != scratch_path(spark, "x")
+
+
+def test_the_clusters_checkpoint_setting_comes_first(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
+    session.conf.set("spark.checkpoint.dir", str(tmp_path))
+    assert materialize(session.range(3)).count() == 3
+    assert list(tmp_path.rglob("*.parquet"))
