@@ -89,14 +89,14 @@ def gold_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return _for_each_star(spark, data_dir, star.key_quality).drop("feed")
 
 
-def gold_reference_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def gold_foreign_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether every foreign key of the stored stars finds its parent, and how many parents go unused."""
     warehouse = Warehouse.scratch(spark)
 
     def store_and_audit(city: Star, bronze: DataFrame) -> DataFrame:
         refresh.store_silver(warehouse, city, bronze)
         refresh.store_gold(warehouse, city)
-        return star.reference_quality(warehouse, city)
+        return star.foreign_key_quality(warehouse, city)
 
     return _for_each_star(spark, data_dir, store_and_audit).drop("feed")
 

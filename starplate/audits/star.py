@@ -145,12 +145,12 @@ def _where_found(columns: Sequence[str], **tables: DataFrame) -> DataFrame:
     return reduce(DataFrame.union, labelled).groupBy(*columns).agg(*exprs(*flags))
 
 
-def reference_quality(warehouse: Warehouse, star: Star) -> DataFrame:
+def foreign_key_quality(warehouse: Warehouse, star: Star) -> DataFrame:
     """For each foreign key of a stored star, the rows that point nowhere and the parents that nothing points to.
 
     After a complete refresh no row is an orphan. Orphans mean that the tables come from different refreshes.
     """
-    references = [
+    foreign_keys = [
         *((star.fact_table, star.dimension_table(subject)) for subject in FACT_DIMENSIONS),
         (star.bridge_table, star.fact_table),
         (star.bridge_table, star.dimension_table("violation")),
@@ -176,4 +176,4 @@ def reference_quality(warehouse: Warehouse, star: Star) -> DataFrame:
             )
         )
 
-    return reduce(DataFrame.union, (check(*reference) for reference in references))
+    return reduce(DataFrame.union, (check(*tables) for tables in foreign_keys))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 import starplate
 from starplate import catalog
 from starplate.audits.files import header_drift, malformed_records
-from starplate.audits.star import reference_quality
+from starplate.audits.star import foreign_key_quality
 from starplate.functions.dates import is_before
 from starplate.jobs import incremental
 from starplate.jobs.refresh import refresh
@@ -78,6 +78,7 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--history", help="Parquet table of rows landed earlier, to start bronze from")
     command.add_argument("--database", help="catalog database in which to publish the tables")
     command.add_argument("--quarantine", action="store_true", help="also store the rows that silver drops")
+    command.add_argument("--incremental", action="store_true", help="cleanse only new rows; omit after changing a rule")
 
     command = add("merge", _merge)
     command.add_argument("job", choices=MERGE_JOBS)
@@ -125,7 +126,8 @@ def _refresh(options: argparse.Namespace) -> None:
     """Load a city's new CSV files and rebuild its silver and gold tables."""
     warehouse, star = Warehouse(_session(), options.warehouse), STARS[options.city]
     history = warehouse.spark.read.parquet(options.history) if options.history else None
-    refresh(warehouse, star, options.landing, history, options.database, options.quarantine).show(truncate=False)
+    choices = {"database": options.database, "quarantine": options.quarantine, "incremental": options.incremental}
+    refresh(warehouse, star, options.landing, history, **choices).show(truncate=False)
     _show_refused(warehouse, file_log(star.bronze_table))
 
 
@@ -160,7 +162,7 @@ def _stream(options: argparse.Namespace) -> None:
 
 def _verify(options: argparse.Namespace) -> None:
     """Check the foreign keys of a city's gold tables, and fail if any row points nowhere."""
-    report = materialize(reference_quality(Warehouse(_session(), options.warehouse), STARS[options.city]))
+    report = materialize(foreign_key_quality(Warehouse(_session(), options.warehouse), STARS[options.city]))
     report.show(truncate=False)
     if not report.where("orphan_rows > 0").isEmpty():
         raise SystemExit("Some rows point nowhere. Run the refresh again.")

@@ -6,33 +6,42 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 
 from starplate.functions.sql import exprs, literal, quoted
-from starplate.plans.star import FACT_DIMENSIONS, Star
+from starplate.plans.star import FACT_DIMENSIONS, Star, Step
 from starplate.session import run_together, sized_for
 from starplate.sources.feeds import with_column_names
-from starplate.sources.warehouse import BRONZE, GOLD, QUARANTINE, Warehouse
+from starplate.sources.warehouse import BRONZE, GOLD, QUARANTINE, Tags, Warehouse
 from starplate.streaming.ingest import ingest
 
+# The tag that says how many of bronze's parts a table was built from. Zero means that it is not known.
+_PARTS_SEEN = "bronze_parts"
+
 
 def refresh(
     warehouse: Warehouse,
     star: Star,
     landing: str,
     history: DataFrame | None = None,
+    *,
     database: str | None = None,
     quarantine: bool = False,
+    incremental: bool = False,
 ) -> DataFrame:
     """Append the unread files of ``landing`` to bronze, rebuild the seven tables above it, and summarise all eight.
 
-    ``history`` holds rows that were landed before this warehouse existed; it is taken in once.
-    With ``database``, the tables are published there at the end, so SQL users never see a
-    dimension of this refresh beside a fact that is still being built. With ``quarantine``, the
-    rows that silver drops are stored as well.
+    * ``history`` holds rows that were landed before this warehouse existed. It is taken in once.
+    * With ``database``, the tables are published there at the end, so SQL users never see a dimension
+      of this refresh beside a fact that is still being built.
+    * With ``quarantine``, the rows that silver drops are stored as well.
+    * With ``incremental``, only the new bronze rows are cleansed. Duplicates never span loads, so that
+      gives the same silver as long as the rules have not changed.
     """
     if history is not None:
         warehouse.append(star.bronze_table, star.feed.with_header_names(history), "history", BRONZE)
-    bronze = ingest(warehouse, star.feed, landing, star.bronze_table)
-    cleanse = store_silver_and_quarantine if quarantine else store_silver
-    cleanse(warehouse, star, with_column_names(bronze))
+    with sized_for(ingest(warehouse, star.feed, landing, star.bronze_table)):
+        follow_bronze = partial(_follow, warehouse, star.bronze_table, incremental=incremental)
+        follow_bronze(star.silver_table, star.silver, star.silver_tags)
+        if quarantine:
+            follow_bronze(star.quarantine_table, star.quarantine, QUARANTINE)
     store_gold(warehouse, star)
     if database is not None:
         for table in star.tables:
@@ -40,22 +49,35 @@ def refresh(
     return summarize(warehouse, star.tables)
 
 
+def _follow(warehouse: Warehouse, bronze_table: str, table: str, build: Step, tags: Tags, incremental: bool) -> None:
+    """Bring ``table`` level with stored bronze, from all of its parts or only from those that are new."""
+    parts = list(warehouse.parts(bronze_table))
+    seen = int(warehouse.tags(table).get(_PARTS_SEEN, 0)) if incremental else 0
+    rows = build(with_column_names(warehouse.read(bronze_table, parts[seen:])))
+    tags = {**tags, _PARTS_SEEN: str(len(parts))}
+    if seen == 0:
+        warehouse.replace(table, rows, tags)
+    elif seen < len(parts):
+        warehouse.append(table, rows, f"bronze-{seen + 1}-to-{len(parts)}", tags)
+
+
 def store_silver(warehouse: Warehouse, star: Star, bronze: DataFrame) -> DataFrame:
-    """Replace the silver table. Every gold table reads it back, so cleansing is paid for once."""
+    """Replace silver with that of any landed rows. Every gold table reads it back, so cleansing is paid for once."""
     with sized_for(bronze):
-        return warehouse.replace(star.silver_table, star.silver(bronze), star.silver_tags)
+        return warehouse.replace(star.silver_table, star.silver(bronze), {**star.silver_tags, _PARTS_SEEN: "0"})
 
 
 def store_silver_and_quarantine(warehouse: Warehouse, star: Star, bronze: DataFrame) -> DataFrame:
     """Replace silver and the table of rows it drops, and return the latter.
 
-    Each side filters before it deduplicates, so every row is still shuffled only once.
+    Each side filters before it deduplicates, so together they shuffle little more than silver alone.
     """
-    _, dropped = run_together(
-        warehouse.spark,
-        lambda: store_silver(warehouse, star, bronze),
-        lambda: warehouse.replace(star.quarantine_table, star.quarantine(bronze), QUARANTINE),
-    )
+    with sized_for(bronze):
+        _, dropped = run_together(
+            warehouse.spark,
+            lambda: store_silver(warehouse, star, bronze),
+            lambda: warehouse.replace(star.quarantine_table, star.quarantine(bronze), {**QUARANTINE, _PARTS_SEEN: "0"}),
+        )
     return dropped
 
 

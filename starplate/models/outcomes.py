@@ -63,7 +63,7 @@ def predict(
     described = with_track_record(rows, business)
     for category in categories:
         effect = _excess(F.sum("outcome"), F.count("*"), mean).alias(f"{category}_effect")
-        described = described.join(training.groupBy(category).agg(effect), category, "left")
+        described = balanced_join(described, materialize(training.groupBy(category).agg(effect)), [category], "left")
     features = [
         _excess(F.col("prior_total"), F.col("prior_visits"), mean),
         _excess(F.col("prior_violations"), F.col("prior_visits"), mean_violations),

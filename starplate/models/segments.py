@@ -5,9 +5,9 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starplate.functions.sql import exprs, literals
+from starplate.functions.sql import exprs
 from starplate.operators.joins import balanced_join
-from starplate.session import materialize
+from starplate.session import materialize, use_all_cores
 
 SEGMENTS = 8
 LEAST_VIOLATIONS = 5
@@ -37,8 +37,8 @@ def _with_segment(profiles: DataFrame, segments: int) -> DataFrame:
     codes = [row.code for row in usage.orderBy(F.desc("count"), "code").limit(_CLUSTERED_CODES).collect()]
     if not codes:
         return profiles.withColumn("segment", F.lit(0))
-    shares = F.expr(f"transform(array({literals(codes)}), code -> coalesce(try_element_at(profile, code), 0))")
-    vectors = profiles.withColumn("features", array_to_vector(shares))
+    shares = F.transform(F.lit(codes), lambda code: F.zeroifnull(F.try_element_at("profile", code)))
+    vectors = use_all_cores(profiles).withColumn("features", array_to_vector(shares))
     # The row solver, unlike the block solver, copes with fewer distinct profiles than segments.
     model = KMeans(k=segments, predictionCol="segment", solver="row", maxIter=15, tol=1e-3, seed=_SEED).fit(vectors)
     return model.transform(vectors).drop("features")
@@ -54,4 +54,5 @@ def _with_distance(members: DataFrame) -> DataFrame:
     )
     gaps = "map_zip_with(profile, totals, (code, share, total) -> coalesce(share, 0) - total / members)"
     distance = f"sqrt(aggregate(map_values({gaps}), 0D, (sum, gap) -> sum + gap * gap)) AS distance"
-    return balanced_join(members, means, ["segment"]).selectExpr("license", "violations", "segment", distance)
+    compared = balanced_join(members, materialize(means), ["segment"])
+    return compared.selectExpr("license", "violations", "segment", distance)

@@ -1,5 +1,6 @@
 """Joins that stay balanced when one key holds much of a table."""
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -9,6 +10,8 @@ from starplate.functions.sql import literals, quoted
 from starplate.session import fits_broadcast, task_count
 
 _SALT = "join_salt"
+# Salts fall on tasks at random, so it takes many small ones to load the tasks evenly.
+_SALTS_PER_TASK = 16
 
 
 def lookup(
@@ -37,12 +40,13 @@ def balanced_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: s
     keys = list(keys)
     if fits_broadcast(other):
         return rows.join(F.broadcast(other), keys, how)
-    hot = _hot_key_hashes(rows, keys)
+    hot = _hot_keys(rows, keys)
     if not hot:
         return rows.join(other, keys, how)
 
-    salts = f"if({_key_hash(keys)} IN ({literals(hot)}), {_salts_per_hot_key(rows)}, 1)"
-    salted = rows.selectExpr("*", f"pmod(hash(*), {salts}) AS {_SALT}")
+    salts = f"if({_key_hash(keys)} IN ({literals(hot)}), {math.ceil(max(hot.values()) * _SALTS_PER_TASK)}, 1)"
+    hashable = ", ".join(quoted(name) for name, data_type in rows.dtypes if "map<" not in data_type)
+    salted = rows.selectExpr("*", f"pmod(hash({hashable}), {salts}) AS {_SALT}")
     copied = other.selectExpr("*", f"explode(sequence(0, {salts} - 1)) AS {_SALT}")
     return salted.join(copied, [*keys, _SALT], how).drop(_SALT)
 
@@ -62,18 +66,13 @@ def as_of_join(rows: DataFrame, versions: DataFrame, key: str, day: str, valid_f
     return balanced_join(rows, answers, [key, day], "left")
 
 
-def _salts_per_hot_key(rows: DataFrame) -> int:
-    """Salts fall on tasks at random, so it takes a few dozen to load even a few tasks evenly."""
-    return max(task_count(rows.sparkSession), 64)
-
-
-def _hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    """Hashes of the keys that fill over half of a task's fair share. There are fewer than two per task."""
-    half_shares = 2 * task_count(rows.sparkSession)
+def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, float]:
+    """The hash of each key that fills over half a task, with the tasks that it fills. There are under two per task."""
+    tasks = task_count(rows.sparkSession)
     counts = rows.selectExpr(f"{_key_hash(keys)} AS key_hash").rollup("key_hash").count()
-    largest = dict(counts.orderBy(F.desc("count")).head(half_shares + 1))
-    total = largest.pop(None, 0)
-    return [key_hash for key_hash, count in largest.items() if count * half_shares > total]
+    largest = dict(counts.orderBy(F.desc("count")).head(2 * tasks + 1))
+    fair_share = largest.pop(None, 0) / tasks
+    return {key_hash: count / fair_share for key_hash, count in largest.items() if count > fair_share / 2}
 
 
 def _key_hash(keys: Sequence[str]) -> str:

@@ -10,7 +10,7 @@ from starplate.operators.cleanse import distinct_rows, reject_when, with_fingerp
 from starplate.operators.dimensions import date_dimension, distinct_values, with_sequence_key
 from starplate.operators.joins import lookup
 from starplate.operators.quality import Rules, expect_or_drop, quarantined
-from starplate.operators.reshape import count_copies, expand_copies
+from starplate.operators.reshape import COPIES, count_copies, expand_copies
 from starplate.sources.feeds import Feed
 from starplate.sources.warehouse import Tags
 
@@ -79,7 +79,7 @@ class Star:
 
     def quarantine(self, bronze: DataFrame) -> DataFrame:
         """The distinct rows that silver drops, with every test they fail."""
-        return quarantined(self.derive(self.standardize(bronze).distinct()), self.all_tests)
+        return quarantined(self.derive(self.standardize(bronze)), self.all_tests).distinct()
 
     def bridge(self, silver: DataFrame, fact: DataFrame, violations: DataFrame) -> DataFrame:
         """The links from facts to violations, one for each citation and each fact row that it matches.
@@ -88,10 +88,12 @@ class Star:
         and hashes each link once, and its copies come into being only as they are written. The copies
         of a very large inspection or month are spread over all tasks.
         """
-        links = self.citations(silver, violations).join(self.counted_facts(fact), list(self.link)).drop(*self.link)
+        fan_out = f"sum({COPIES}) OVER (PARTITION BY {', '.join(self.link)}) AS fan_out"
+        facts = self.counted_facts(fact).selectExpr("*", fan_out)
+        links = self.citations(silver, violations).join(facts, list(self.link)).drop(*self.link)
         keyed = links.withColumn("inspection_violation_key", bridge_key())
         keys = ["inspection_violation_key", "inspection_fact_key"]
-        return expand_copies(keyed.selectExpr(*keys, f"* EXCEPT ({', '.join(keys)})"))
+        return expand_copies(keyed.selectExpr(*keys, f"* EXCEPT ({', '.join(keys)})"), weight="fan_out")
 
     def counted_facts(self, fact: DataFrame) -> DataFrame:
         """Each fact key under its ``link`` columns, with its number of fact rows in ``copies``."""

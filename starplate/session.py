@@ -23,6 +23,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Unlike the default encoding, this one has statistics, so a filter on load time skips files.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Loading the ICU case tables holds up every executor for seconds, and the JVM's own do as well here.
+    "spark.sql.icu.caseMappings.enabled": "false",
 }
 
 # By default Spark counts every file as 4 MB larger than it is, and makes no split smaller than that.
@@ -62,9 +64,7 @@ def sized_for(*tables: DataFrame) -> AbstractContextManager[None]:
     Large tables start each shuffle with enough partitions not to spill, and adaptive execution merges
     them again wherever a shuffle turns out small. Small tables are still read by all cores.
     """
-    spark = tables[0].sparkSession
-    stored = sum(size for size in map(estimated_bytes, tables) if size < _UNKNOWN_BYTES)
-    needed = min(stored // STORED_BYTES_PER_TASK, MOST_SHUFFLE_PARTITIONS)
+    spark, needed = tables[0].sparkSession, partitions_for(*tables)
     return tuned(spark, {_INITIAL_PARTITIONS: str(needed)} if needed > task_count(spark) else SMALL_FILES)
 
 
@@ -81,9 +81,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     Only a local session may leave the setting out; it then gets a temporary folder.
     """
     context = spark.sparkContext
-    if configured := spark.conf.get("spark.checkpoint.dir", None):
-        return f"{configured.rstrip('/')}/starplate-{context.applicationId}"
-    if context.getCheckpointDir() is None:
+    configured, current = spark.conf.get("spark.checkpoint.dir", None), context.getCheckpointDir()
+    if configured:
+        shared = configured.rstrip("/")
+        # Spark makes a folder there when it starts, unless other code has pointed it elsewhere since.
+        return current if current and f"{shared}/" in current else f"{shared}/{context.applicationId}"
+    if current is None:
         if not context.master.startswith("local"):
             raise ValueError("Set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="starplate-"))
@@ -112,6 +115,13 @@ def task_count(spark: SparkSession) -> int:
     return max(int(partitions), spark.sparkContext.defaultParallelism)
 
 
+def partitions_for(*tables: DataFrame) -> int:
+    """Enough partitions for these stored tables to use every core and not to spill."""
+    stored = sum(size for size in map(estimated_bytes, tables) if size < _UNKNOWN_BYTES)
+    cores = tables[0].sparkSession.sparkContext.defaultParallelism
+    return max(cores, min(stored // STORED_BYTES_PER_TASK, MOST_SHUFFLE_PARTITIONS))
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """The size on which Spark plans for ``rows``. For a stored table it is the size of the files."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

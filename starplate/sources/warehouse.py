@@ -72,7 +72,7 @@ class Warehouse:
         """The folders of earlier contents and of stopped writes. Ask while nothing is writing to the table."""
         in_use = set(self._existing(table).parts.values())
         partly_used = {folder.partition("/")[0] for folder in in_use if "/" in folder}
-        folders = set(self._folder.names(f"{table}/{_DATA}*")) - partly_used
+        folders = set(self._folder.names(f"{table}/{{{_DATA},{_APPENDED}}}*")) - partly_used
         folders.update(part for folder in partly_used for part in self._parts_in(table, folder).values())
         return [f"{self.root}/{table}/{folder}" for folder in sorted(folders - in_use)]
 

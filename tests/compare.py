@@ -42,7 +42,16 @@ def assert_matches_sql(result: DataFrame | pyarrow.Table, sql: str, data_dir: st
     actual = result.toArrow() if isinstance(result, DataFrame) else result
     expected = run_sql(sql, data_dir)
     assert _columns(actual) == _columns(expected), f"{_columns(actual)} != {_columns(expected)}"
-    assert_same_rows(as_tuples(actual), as_tuples(expected))
+    if not _identical(actual, expected):
+        assert_same_rows(as_tuples(actual), as_tuples(expected))
+
+
+def _identical(actual: pyarrow.Table, expected: pyarrow.Table) -> bool:
+    """A quick test for large tables of plain values. Rounding differences and lists take the slow way."""
+    if any(pyarrow.types.is_list(field.type) for field in actual.schema):
+        return False
+    order = [(name, "ascending") for name in actual.column_names]
+    return actual.sort_by(order).columns == expected.sort_by(order).columns
 
 
 def _columns(table: pyarrow.Table) -> list[tuple[str, str]]:

@@ -54,6 +54,11 @@ def test_a_balanced_join_equals_a_plain_join(spark, without_broadcast, how):
     assert_same_rows(balanced_join(rows, other, ["key"], how), rows.join(other, "key", how))
 
 
+def test_rows_with_a_map_column_can_be_salted(spark, without_broadcast):
+    rows = spark.range(100).selectExpr("0L AS key", "id", "map('id', id) AS attributes")
+    assert balanced_join(rows, spark.range(1).toDF("key"), ["key"]).count() == 100
+
+
 def test_a_hot_key_is_spread_over_tasks(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")

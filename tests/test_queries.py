@@ -10,6 +10,7 @@ from tests.compare import assert_matches_sql
 
 QUERIES = catalog.queries()
 STEPS = catalog.queries("steps")
+JOBS = [name for name in QUERIES if name not in STEPS]
 STATED = [name for name in QUERIES if name in plain_sql.names()]
 
 # With no input at all, these still list their tables, rules or columns.
@@ -18,7 +19,7 @@ ROWS_WHEN_EMPTY = {
     "refresh_dallas": 8,
     "expectation_report": 12,
     "gold_key_audit": 12,
-    "gold_reference_audit": 10,
+    "gold_foreign_key_audit": 10,
     "column_profile": 77,
 }
 
@@ -26,19 +27,18 @@ UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEva
 
 
 @pytest.fixture(scope="module")
-def started(request, spark) -> Iterator[dict[tuple[str, str], Future]]:
+def started(request, spark) -> Iterator[dict[str, Future]]:
     """Runs the selected cases a few at a time, since one small query leaves most cores idle."""
+    as_if_large = spark.newSession()
+    as_if_large.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
 
-    def run(name: str, data_dir: str):
-        result = QUERIES[name](spark, data_dir)
+    def run(case: dict, data_dir: str):
+        result = QUERIES[case["name"]](spark if case.get("broadcast", True) else as_if_large, data_dir)
         return result.toArrow(), result._jdf.queryExecution().executedPlan().toString()
 
-    cases = [item.callspec.params for item in request.session.items if "started" in item.fixturenames]
+    cases = {item.name: item.callspec.params for item in request.session.items if "started" in item.fixturenames}
     pool = ThreadPoolExecutor(5)
-    yield {
-        (case["name"], case["data"]): pool.submit(run, case["name"], request.getfixturevalue(case["data"]))
-        for case in cases
-    }
+    yield {test: pool.submit(run, case, request.getfixturevalue(case["data"])) for test, case in cases.items()}
     pool.shutdown(cancel_futures=True)
 
 
@@ -47,13 +47,21 @@ def started(request, spark) -> Iterator[dict[tuple[str, str], Future]]:
     [(name, "awkward_data") for name in STATED] + [(name, "small_data") for name in STATED if name not in STEPS],
 )
 def test_query_matches_its_statement(request, started, name, data):
-    rows, plan = started[name, data].result()
+    rows, plan = started[request.node.name].result()
     assert_matches_sql(rows, plain_sql.statement(name), request.getfixturevalue(data))
     assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plan]
     assert rows.num_rows or data == "small_data"
 
 
-@pytest.mark.parametrize(("name", "data"), [(name, "empty_data") for name in QUERIES if name not in STEPS])
-def test_query_copes_with_empty_tables(started, name, data):
-    rows, _ = started[name, data].result()
+@pytest.mark.parametrize(("name", "data", "broadcast"), [(name, "awkward_data", False) for name in JOBS])
+def test_query_works_when_nothing_fits_a_broadcast(request, started, name, data, broadcast):
+    rows, plan = started[request.node.name].result()
+    assert rows.num_rows and "BroadcastExchange" not in plan
+    if name in STATED:
+        assert_matches_sql(rows, plain_sql.statement(name), request.getfixturevalue(data))
+
+
+@pytest.mark.parametrize(("name", "data"), [(name, "empty_data") for name in JOBS])
+def test_query_copes_with_empty_tables(request, started, name, data):
+    rows, _ = started[request.node.name].result()
     assert rows.num_rows == ROWS_WHEN_EMPTY.get(name, 0)

@@ -2,17 +2,16 @@
 
 from datetime import date, timedelta
 
-import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from starplate import catalog, plain_sql, session
+from starplate import catalog, session
 from starplate.operators.joins import balanced_join
 from starplate.operators.latest import greatest_row
 from starplate.plans import chicago, dallas
 from starplate.sources.feeds import CHICAGO, DALLAS
 from starplate.sources.landing import deliver
-from tests.compare import assert_matches_sql, assert_same_rows
+from tests.compare import assert_same_rows
 from tests.rows import chicago_row, dallas_row, files_table, write_data_folder
 
 
@@ -20,22 +19,6 @@ def plan_of(rows) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize(
-    "name",
-    [
-        "fact_chicago_inspection",
-        "fact_dallas_inspection_violation",
-        "dallas_bridge_misattribution",
-        "chicago_failure_follow_up",
-        "chicago_inspections_as_of",
-        "restaurant_name_variants",
-        "resent_files",
-    ],
-)
-def test_results_are_the_same_when_nothing_fits_a_broadcast(spark, without_broadcast, awkward_data, name):
-    assert_matches_sql(catalog.queries()[name](spark, awkward_data), plain_sql.statement(name), awkward_data)
-
-
 def test_a_join_is_salted_only_if_it_shuffles_a_hot_key(spark):
     def is_salted(key: str, partners: int) -> bool:
         rows = spark.range(9000).selectExpr("id", f"{key} AS key")

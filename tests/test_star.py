@@ -10,7 +10,7 @@ from starplate import plain_sql
 from starplate.jobs import refresh
 from starplate.plans import chicago, dallas
 from starplate.plans.star import FACT_DIMENSIONS
-from starplate.sources.feeds import CHICAGO, DALLAS
+from starplate.sources.feeds import CHICAGO, DALLAS, with_column_names
 from starplate.sources.landing import new_landing_folder
 from tests import awkward, by_hand
 from tests.compare import as_tuples, assert_same_rows, run_sql
@@ -38,6 +38,12 @@ def digest(text):
     return sha256(text.encode()).hexdigest()
 
 
+def csv_text(feed, rows):
+    fields = list(feed.columns)[: len(feed.header)]
+    records = (["" if row.get(name) is None else str(row[name]) for name in fields] for row in rows)
+    return "\n".join(map(awkward.csv_line, [list(feed.header), *records]))
+
+
 def test_deduplication_stops_at_the_file_boundary(long_feed):
     overridden = chicago_row(dba_name="cafe a", new_dba_name="CAFE A")
     silver = long_feed(chicago_row(), chicago_row(), overridden, chicago_row(**delivered("b.csv")))["silver"]
@@ -114,8 +120,7 @@ def test_rules_and_column_choice_reach_the_scan(spark, small_data):
 def test_a_refresh_that_was_stopped_ends_with_the_right_tables(spark, warehouse, tmp_path, stop_once_at, star, rows):
     feed, history, waiting = star.feed, rows[::2], rows[1::2]
     fields = list(feed.columns)[: len(feed.header)]
-    records = (["" if row.get(name) is None else str(row[name]) for name in fields] for row in waiting)
-    files = {"new.csv": "\n".join(map(awkward.csv_line, [list(feed.header), *records])), "other.csv": "Name\nRex\n"}
+    files = {"new.csv": csv_text(feed, waiting), "other.csv": "Name\nRex\n"}
     landing = new_landing_folder(spark.createDataFrame(files_table(files)))
 
     stop_once_at(star.fact_table)
@@ -132,3 +137,25 @@ def test_a_refresh_that_was_stopped_ends_with_the_right_tables(spark, warehouse,
         (counts,) = as_tuples(run_sql(f"SELECT count(*), count(DISTINCT k) FROM ({sql}) AS t(k)", everything))
         expected.append((table, quality, *counts))
     assert_same_rows(summary, expected)
+
+
+def test_an_incremental_refresh_cleanses_only_new_files_and_gives_the_same_tables(warehouse, tmp_path, stop_once_at):
+    star, landing = chicago.STAR, tmp_path / "landing"
+    landing.mkdir()
+
+    def refresh_with(name):
+        (landing / name).write_text(csv_text(CHICAGO, [chicago_row(), chicago_row(), chicago_row(zip=None)]))
+        refresh.refresh(warehouse, star, str(landing), quarantine=True, incremental=True)
+
+    refresh_with("a.csv")
+    first_parts = warehouse.parts(star.silver_table)
+    stop_once_at(star.silver_table)
+    with pytest.raises(InterruptedError):
+        refresh_with("b.csv")
+    refresh_with("c.csv")
+
+    landed = with_column_names(warehouse.read(star.bronze_table))
+    assert first_parts.items() < warehouse.parts(star.silver_table).items()
+    assert_same_rows(warehouse.read(star.silver_table), star.silver(landed))
+    assert_same_rows(warehouse.read(star.quarantine_table), star.quarantine(landed))
+    assert warehouse.read(star.fact_table).count() == 3 and len(warehouse.unused_folders(star.silver_table)) == 1

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from starplate.session import materialize, scratch_path
+from starplate.session import estimated_bytes, materialize, scratch_path
 from starplate.sources.keyed_table import KeyedTable
 from starplate.sources.warehouse import GOLD, Warehouse
 from tests.compare import assert_same_rows
@@ -65,6 +65,20 @@ def test_a_merge_rewrites_only_the_buckets_it_touches(spark, warehouse):
     assert len(before) > 1 and len(before.items() - warehouse.parts("latest").items()) == 1
 
 
+def test_a_growing_table_gets_more_buckets_and_keeps_its_keys_apart(spark, warehouse, monkeypatch):
+    def upsert(keys, version):
+        rows = spark.range(keys).withColumn("version", F.lit(version))
+        return KeyedTable(warehouse, "latest", ["id"]).upsert(rows, ["version"])
+
+    upsert(2000, 1)
+    before = len(warehouse.parts("latest"))
+    half_a_bucket = estimated_bytes(warehouse.read("latest")) // (2 * before)
+    monkeypatch.setattr("starplate.session.STORED_BYTES_PER_TASK", half_a_bucket)
+    upsert(1000, 2)
+    assert len(warehouse.parts("latest")) == 2 * before
+    assert_same_rows(upsert(1, 3).groupBy("version").count(), [(1, 1000), (2, 999), (3, 1)])
+
+
 def test_an_upsert_replaces_all_rows_of_a_key_unless_they_are_newer(spark, warehouse):
     def upsert(*rows):
         changes = table(spark, rows, id="int", version="int", item="string")
