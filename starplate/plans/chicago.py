@@ -8,11 +8,12 @@ several dimension rows and so repeats its facts, and a row without licence or ad
 from pyspark.sql import Column, DataFrame
 
 from starplate.functions.classify import classify_contains, map_values
-from starplate.functions.keys import hash_key
+from starplate.functions.keys import hash_key, row_fingerprint
 from starplate.functions.sql import exprs
-from starplate.operators.cleanse import prefer_cleaned
+from starplate.operators.cleanse import FINGERPRINT, prefer_cleaned
 from starplate.operators.dimensions import hashed_dimension
 from starplate.operators.joins import lookup
+from starplate.operators.latest import greatest_row
 from starplate.operators.quality import equals, not_null
 from starplate.plans import star
 from starplate.sources.feeds import CHICAGO, LINEAGE
@@ -113,13 +114,18 @@ def derive(rows: DataFrame) -> DataFrame:
 
 
 def silver_across_files(bronze: DataFrame) -> DataFrame:
-    """Distinct valid records regardless of lineage, with when and in how many files each was delivered."""
-    rows = standardize(bronze)
+    """Distinct valid records regardless of lineage, with when and in how many files each was delivered.
+
+    Counting distinct files takes two shuffles. They move digests, so the records themselves move once.
+    """
+    rows = STAR.valid_rows(bronze)
     record = [name for name in rows.columns if name not in LINEAGE]
-    sightings = ["min(load_dt) AS first_load_dt", "max(load_dt) AS last_load_dt"]
-    merged = rows.groupBy(*record).agg(*exprs(*sightings, "count(DISTINCT source_file_path) AS file_count"))
-    deliveries = ["first_load_dt", "last_load_dt", "file_count"]
-    return STAR.validate(merged).selectExpr(f"* EXCEPT ({', '.join(deliveries)})", *deliveries)
+    rows = rows.withColumn(FINGERPRINT, row_fingerprint(record))
+    deliveries = rows.groupBy(FINGERPRINT).agg(
+        *exprs("min(load_dt) AS first_load_dt", "count(DISTINCT source_file_path) AS file_count")
+    )
+    latest = greatest_row(rows, [FINGERPRINT], ["load_dt"]).join(deliveries, FINGERPRINT)
+    return latest.selectExpr(*record, "first_load_dt", "load_dt AS last_load_dt", "file_count")
 
 
 def dim_type(silver: DataFrame) -> DataFrame:

@@ -215,15 +215,15 @@ def dallas_inspections(rows: DataFrame) -> DataFrame:
     )
 
 
-def dallas_citations(rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """One row per inspection and distinct text of its latest delivery, with the inspection's columns ``keep``.
+def dallas_citations(rows: DataFrame, identity: Sequence[str] = ("inspection_fact_key",)) -> DataFrame:
+    """One row per inspection and distinct text of its latest delivery. ``identity`` names the inspection.
 
     Clean rows stay under a null text. They record a delivery that withdrew every violation.
     """
-    parent = ["inspection_fact_key", *keep, *DELIVERY]
+    parent = [*identity, *DELIVERY]
     slots = unpivot_slots(dallas.with_own_keys(rows), dallas.SLOTS, "violation_desc", keep=parent, keep_empty=True)
     cited = slots.groupBy(*parent, "violation_desc").agg(F.expr("min(slot) AS first_slot"))
-    return greatest_group(cited, ["inspection_fact_key"], DELIVERY)
+    return greatest_group(cited, identity, DELIVERY)
 
 
 def dallas_bridge(citations: DataFrame) -> DataFrame:

@@ -71,6 +71,9 @@ _VISIT_COLUMNS = (
     "load_dt",
 )
 
+# What tells inspections apart, for want of an id.
+INSPECTION = ["restaurant_key", "date_key", "inspection_type"]
+
 # What the bridge matches silver rows and facts on.
 MONTH = ["restaurant_key", "year", "month"]
 
@@ -82,7 +85,7 @@ def restaurant_key() -> Column:
 
 def fact_key() -> Column:
     """Identifies an inspection by restaurant, day and type."""
-    return hash_key(["restaurant_key", "date_key", "inspection_type"], "|", null_as="NA")
+    return hash_key(INSPECTION, "|", null_as="NA")
 
 
 def violation_key() -> Column:

@@ -1,4 +1,4 @@
-"""Distinct counts, quantiles and heavy hitters from summaries that stay small as the feeds grow."""
+"""Distinct counts, quantiles and heavy hitters from summaries that each task builds and Spark combines."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

@@ -22,8 +22,7 @@ def dallas_score_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_violations_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's ten most cited violations per year."""
-    citations = current.dallas_citations(views.dallas_rows(spark, data_dir), keep=["restaurant_key", "inspection_date"])
-    return scorecards.top_violations(views.chicago_inspections(spark, data_dir), citations)
+    return scorecards.top_violations(views.chicago_rows(spark, data_dir), views.dallas_rows(spark, data_dir))
 
 
 def chicago_severity_trend(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,6 +16,9 @@ STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     # Recording the Python call site of every column costs several JVM calls each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Let streams and batch jobs share their generated code, and keep all that a refresh needs.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -40,7 +43,7 @@ _UNKNOWN_BYTES = 1 << 56
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session, with the library's defaults wherever the cluster sets none. No result depends on them."""
+    """Start a session. ``DEFAULT_SETTINGS`` apply only where the cluster sets none, and no result depends on them."""
     builder = SparkSession.builder.appName("starplate").config(map={**STARTUP_SETTINGS, **(settings or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
     _set_missing(spark, DEFAULT_SETTINGS)

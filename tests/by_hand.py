@@ -5,9 +5,17 @@ import io
 import re
 from datetime import date
 
+import pyarrow.parquet
+
 from starplate.sources.feeds import Feed
 
 
+def waiting_files(data_dir: str, feed: Feed) -> dict[str, str]:
+    """The text of each of a feed's files in a data folder, by name."""
+    files = pyarrow.parquet.read_table(f"{data_dir}/{feed.name}_files.parquet").to_pydict()
+    return dict(zip(files["file_name"], files["csv_text"]))
+
+
 def parse(text: str) -> tuple[list[str] | None, list[list[str]]]:
     """A file's header, or None, and its data records."""
     records = [fields for fields in csv.reader(io.StringIO(text.removeprefix("\ufeff"), newline="")) if fields]

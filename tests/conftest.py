@@ -19,6 +19,8 @@ def spark() -> SparkSession:
         "local[*, 2]",
         {
             "spark.driver.memory": "6g",
+            # On tiny tables the optimising compiler costs more than it gains.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/Chicago",
             "spark.ui.showConsoleProgress": "false",
@@ -62,6 +64,12 @@ def awkward_data(tmp_path_factory: pytest.TempPathFactory) -> str:
     )
 
 
+@pytest.fixture(params=["awkward", "sf0.01"])
+def either_data(request: pytest.FixtureRequest, awkward_data: str, data_root: Path) -> str:
+    """Runs a test on the awkward tables and on the supplied ones."""
+    return awkward_data if request.param == "awkward" else str(data_root / request.param)
+
+
 @pytest.fixture(scope="session")
 def empty_data(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_data_folder(tmp_path_factory.mktemp("empty"))

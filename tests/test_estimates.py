@@ -10,31 +10,26 @@ from starplate.reports import queries
 from tests.compare import as_tuples, assert_same_rows, run_sql
 
 
-@pytest.fixture(params=["awkward", "sf0.01"])
-def data(request, awkward_data, data_root):
-    return awkward_data if request.param == "awkward" else str(data_root / request.param)
-
-
-def test_restaurant_counts_are_close_and_row_counts_exact(spark, data):
+def test_restaurant_counts_are_close_and_row_counts_exact(spark, either_data):
     periods = "unnest([strftime(inspection_date, '%Y-%m'), strftime(inspection_date, '%Y'), 'all']) AS period"
     sql = f"""SELECT feed, period, count(*), count(DISTINCT restaurant_key)
               FROM (SELECT *, {periods} FROM ({plain_sql.statement("restaurant_sightings")})) GROUP BY 1, 2"""
-    exact = {row[:3]: row[3] for row in as_tuples(run_sql(sql, data))}
-    estimated = {row[:3]: row[3] for row in as_tuples(queries.approx_restaurants_inspected(spark, data))}
+    exact = {row[:3]: row[3] for row in as_tuples(run_sql(sql, either_data))}
+    estimated = {row[:3]: row[3] for row in as_tuples(queries.approx_restaurants_inspected(spark, either_data))}
     assert estimated == pytest.approx(exact, rel=0.05, abs=3)
 
 
-def test_lag_quantiles_are_lags_of_the_right_rank(spark, data):
+def test_lag_quantiles_are_lags_of_the_right_rank(spark, either_data):
     sql = f"""SELECT feed, year(inspection_date), list(lag_days ORDER BY lag_days)
               FROM ({plain_sql.statement("landed_lags")}) WHERE inspection_date IS NOT NULL GROUP BY 1, 2"""
     expected = [
         (feed, year, len(lags), *(lags[math.ceil(len(lags) * percent / 100) - 1] for percent in (50, 90, 99, 100)))
-        for feed, year, lags in as_tuples(run_sql(sql, data))
+        for feed, year, lags in as_tuples(run_sql(sql, either_data))
     ]
-    assert_same_rows(queries.approx_delivery_lag_quantiles(spark, data), expected)
+    assert_same_rows(queries.approx_delivery_lag_quantiles(spark, either_data), expected)
 
 
-def test_common_texts_are_those_in_half_a_percent_of_slots(spark, data):
-    counts = Counter(text for _, text in as_tuples(run_sql(plain_sql.statement("unpivot_slots"), data)))
+def test_common_texts_are_those_in_half_a_percent_of_slots(spark, either_data):
+    counts = Counter(text for _, text in as_tuples(run_sql(plain_sql.statement("unpivot_slots"), either_data)))
     expected = [(text, count, counts.total()) for text, count in counts.items() if count * 200 >= counts.total()]
-    assert_same_rows(queries.approx_common_violation_texts(spark, data), expected)
+    assert_same_rows(queries.approx_common_violation_texts(spark, either_data), expected)

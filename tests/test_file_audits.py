@@ -7,20 +7,23 @@ from starplate.sources.csv_chunks import numbered_records
 from starplate.sources.feeds import CHICAGO, FEEDS
 from starplate.sources.landing import new_landing_folder
 from starplate.streaming.ingest import ingest
-from tests import awkward, by_hand
+from tests import by_hand
 from tests.compare import assert_same_rows
 from tests.rows import files_table
 
-PARSED = [
-    (feed, name, *by_hand.parse(text))
-    for feed, texts in zip(FEEDS, (awkward.chicago_files(), awkward.dallas_files()))
-    for name, text in texts.items()
-]
 
+def parsed_files(data_dir: str) -> list[tuple]:
+    """The feed, name, header and records of every waiting file."""
+    return [
+        (feed, name, *by_hand.parse(text))
+        for feed in FEEDS
+        for name, text in by_hand.waiting_files(data_dir, feed).items()
+    ]
 
-def test_header_drift(spark, awkward_data):
+
+def test_header_drift(spark, either_data):
     expected = []
-    for feed, name, header, records in PARSED:
+    for feed, name, header, records in parsed_files(either_data):
         standard, names = list(feed.header), header or []
         if not names:
             status = "empty"
@@ -31,12 +34,12 @@ def test_header_drift(spark, awkward_data):
         missing = [column for column in standard if column not in names]
         added = [column for column in names if column not in standard]
         expected.append((feed.name, name, status, missing, added, len(records)))
-    assert_same_rows(queries.csv_header_drift(spark, awkward_data), expected)
+    assert_same_rows(queries.csv_header_drift(spark, either_data), expected)
 
 
-def test_malformed_records(spark, awkward_data):
+def test_malformed_records(spark, either_data):
     expected = []
-    for feed, name, header, records in PARSED:
+    for feed, name, header, records in parsed_files(either_data):
         for number, fields in enumerate(records if header == list(feed.header) else [], start=1):
             bad = {
                 column: field
@@ -48,12 +51,12 @@ def test_malformed_records(spark, awkward_data):
                 problem = "too_few_fields" if len(fields) < len(header) else "too_many_fields"
             if problem:
                 expected.append((feed.name, name, number, len(fields), problem, list(bad), list(bad.values())))
-    assert_same_rows(queries.csv_malformed_records(spark, awkward_data), expected)
+    assert_same_rows(queries.csv_malformed_records(spark, either_data), expected)
 
 
-def test_inferred_schema(spark, awkward_data):
+def test_inferred_schema(spark, either_data):
     file_counts, values = Counter(), defaultdict(list)
-    for feed, _, header, records in PARSED:
+    for feed, _, header, records in parsed_files(either_data):
         file_counts.update({(feed.name, column) for column in header or ()})
         for fields in records:
             for column, field in zip(header, fields):
@@ -66,7 +69,7 @@ def test_inferred_schema(spark, awkward_data):
 
     expected = [(*key, narrowest(values[key]), count, len(values[key])) for key, count in file_counts.items()]
     assert {row[2] for row in expected} == {"int", "bigint", "double", "date", "boolean", "string"}
-    assert_same_rows(queries.infer_csv_schema(spark, awkward_data), expected)
+    assert_same_rows(queries.infer_csv_schema(spark, either_data), expected)
 
 
 def test_a_stored_schema_drives_later_ingest(spark, warehouse):

@@ -31,10 +31,10 @@ def landing(tmp_path):
 
 
 @pytest.mark.parametrize(("feed", "query"), [(CHICAGO, queries.bronze_chicago), (DALLAS, queries.bronze_dallas)])
-def test_bronze_holds_the_records_of_standard_files(spark, awkward_data, feed, query):
-    bronze = query(spark, awkward_data)
+def test_bronze_holds_the_records_of_standard_files(spark, either_data, feed, query):
+    bronze, files = query(spark, either_data), by_hand.waiting_files(either_data, feed)
     assert dict(bronze.dtypes) == feed.columns
-    assert_same_rows(bronze.drop("load_dt", "source_file_path"), by_hand.standard_rows(feed, FILES[feed.name]))
+    assert_same_rows(bronze.drop("load_dt", "source_file_path"), by_hand.standard_rows(feed, files))
     lineage = set(as_tuples(bronze.select("source_file_name", "source_file_path", "load_dt")))
     names, paths, times = map(set, zip(*lineage))
     assert len(lineage) == len(names) == len(paths) and None not in times
@@ -60,9 +60,9 @@ def test_a_large_file_can_be_cut_anywhere(spark, landing, lines_per_chunk):
     assert_same_rows(data_records(chunks, "header"), [(["N", "A", "B"], record) for record in records])
 
 
-def test_fields_bind_by_their_own_header(spark, awkward_data):
+def test_fields_bind_by_their_own_header(spark, either_data):
     expected = []
-    for name, text in FILES["chicago"].items():
+    for name, text in by_hand.waiting_files(either_data, CHICAGO).items():
         header, records = by_hand.parse(text)
         for fields in records:
             unbound = {column.lower() for column in CHICAGO.header}
@@ -75,7 +75,7 @@ def test_fields_bind_by_their_own_header(spark, awkward_data):
                     extra.append(f"{column}={field}")
             typed = (by_hand.typed(values.get(column.lower(), ""), kind) for column, kind in CHICAGO.header.items())
             expected.append((*typed, extra, name))
-    assert_same_rows(queries.bronze_chicago_by_header(spark, awkward_data), expected)
+    assert_same_rows(queries.bronze_chicago_by_header(spark, either_data), expected)
 
 
 def test_each_file_is_met_by_the_first_run_after_it_arrives(spark, awkward_data):
