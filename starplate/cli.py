@@ -4,9 +4,10 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from contextlib import nullcontext
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 import starplate
 from starplate import catalog
@@ -17,7 +18,7 @@ from starplate.jobs import incremental
 from starplate.jobs.refresh import refresh
 from starplate.plans import chicago, dallas
 from starplate.session import build_session, materialize, sized_for
-from starplate.sources.feeds import CHICAGO, DALLAS, with_column_names
+from starplate.sources.feeds import CHICAGO, DALLAS, FEEDS, with_column_names
 from starplate.sources.landing import read_files
 from starplate.sources.warehouse import Warehouse
 from starplate.streaming import monitors, tables
@@ -91,7 +92,7 @@ def _parser() -> argparse.ArgumentParser:
 
     command = add("run", _run, warehouse=False)
     command.add_argument("query", choices=catalog.queries(), metavar="query")
-    command.add_argument("--data", required=True, help="data folder")
+    command.add_argument("--data", required=True, help="warehouse or data folder to read")
     command.add_argument("--output", help="new folder for the result as Parquet; without it, the first rows are shown")
 
     add("list", _list, warehouse=False)
@@ -128,6 +129,9 @@ def _refresh(options: argparse.Namespace) -> None:
     history = warehouse.spark.read.parquet(options.history) if options.history else None
     choices = {"database": options.database, "quarantine": options.quarantine, "incremental": options.incremental}
     refresh(warehouse, star, options.landing, history, **choices).show(truncate=False)
+    if options.quarantine:
+        failures = warehouse.read(star.quarantine_table).selectExpr("explode(failed_rules) AS failed_rule")
+        failures.groupBy("failed_rule").count().show(truncate=False)
     _show_refused(warehouse, file_log(star.bronze_table))
 
 
@@ -142,12 +146,9 @@ def _merge(options: argparse.Namespace) -> None:
     """Apply loads from the bronze tables to a maintained table."""
     warehouse = Warehouse(_session(), options.warehouse)
     job, feeds = MERGE_JOBS[options.job]
-
-    def load(city: str) -> DataFrame:
-        bronze = with_column_names(warehouse.read(STARS[city].bronze_table))
-        return bronze.where(~is_before("load_dt", options.since)) if options.since else bronze
-
-    loads = [load(feed.name) for feed in feeds]
+    loads = [with_column_names(warehouse.read(feed.bronze_table)) for feed in feeds]
+    if options.since:
+        loads = [bronze.where(~is_before("load_dt", options.since)) for bronze in loads]
     with sized_for(*loads):
         job(warehouse, *loads)
 
@@ -155,9 +156,9 @@ def _merge(options: argparse.Namespace) -> None:
 def _stream(options: argparse.Namespace) -> None:
     """Bring a streaming table up to date with bronze."""
     job, feed = STREAM_JOBS[options.job]
-    warehouse, bronze = Warehouse(_session(), options.warehouse), STARS[feed.name].bronze_table
-    with sized_for(warehouse.read(bronze)):
-        job(warehouse, with_column_names(warehouse.read_stream(bronze)))
+    warehouse = Warehouse(_session(), options.warehouse)
+    with sized_for(warehouse.read(feed.bronze_table)):
+        job(warehouse, with_column_names(warehouse.read_stream(feed.bronze_table)))
 
 
 def _verify(options: argparse.Namespace) -> None:
@@ -185,12 +186,15 @@ def _unused(options: argparse.Namespace) -> None:
 
 
 def _run(options: argparse.Namespace) -> None:
-    """Run a ready-made query on a data folder."""
-    result = catalog.queries()[options.query](_session(), options.data)
-    if options.output:
-        result.write.parquet(options.output)
-    else:
-        result.show()
+    """Run a ready-made query on a warehouse or a data folder."""
+    spark = _session()
+    landed = [feed.inspections(spark, options.data) for feed in FEEDS if feed.has_inspections(spark, options.data)]
+    with sized_for(*landed) if landed else nullcontext():
+        result = catalog.queries()[options.query](spark, options.data)
+        if options.output:
+            result.write.parquet(options.output)
+        else:
+            result.show()
 
 
 def _list(_: argparse.Namespace) -> None:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from starplate.functions.keys import date_key
 from starplate.functions.sql import exprs
 from starplate.operators.cleanse import project
+from starplate.session import fits_broadcast, materialize, task_count
 
 
 def distinct_values(rows: DataFrame, column: str, name: str | None = None) -> DataFrame:
@@ -25,11 +26,23 @@ def hashed_dimension(rows: DataFrame, key_name: str, key: Column, attributes: Ma
 
 
 def with_sequence_key(members: DataFrame, order_by: Sequence[str], name: str) -> DataFrame:
-    """Number the members of a vocabulary from 1, in a leading column.
+    """Number distinct members from 1 without gaps, in a leading column.
 
-    Numbering without gaps takes one ordered pass, so give it distinct codes or types, never facts.
+    A small vocabulary is numbered in one pass. A large one is cut into ranges, which are numbered side
+    by side and then shifted by the sizes of the ranges before them.
     """
-    return members.select(F.row_number().over(Window.orderBy(*order_by)).alias(name), "*")
+    if not fits_broadcast(members):
+        # Until they are stored, Spark takes the members for as many as the rows they came from.
+        members = materialize(members)
+    if fits_broadcast(members):
+        return members.select(F.row_number().over(Window.orderBy(*order_by)).alias(name), "*")
+
+    ranges = members.repartitionByRange(task_count(members.sparkSession), *order_by)
+    ranges = materialize(ranges.withColumn("range_id", F.spark_partition_id()))
+    sizes = ranges.groupBy("range_id").count()
+    offsets = sizes.selectExpr("range_id", "int(sum(count) OVER (ORDER BY range_id) - count) AS range_offset")
+    number = F.col("range_offset") + F.row_number().over(Window.partitionBy("range_id").orderBy(*order_by))
+    return ranges.join(offsets, "range_id").select(number.alias(name), *members.columns)
 
 
 def with_calendar_attributes(days: DataFrame) -> DataFrame:

@@ -30,7 +30,7 @@ def balanced_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: s
 
     If ``other`` is under the broadcast threshold, ``rows`` is not shuffled at all. Otherwise
     one pass over the key columns finds the hot keys, so ``rows`` should be cheap to read twice.
-    Their rows are salted over all tasks and their partners are copied to each salt.
+    Their rows are salted over many tasks and their partners are copied to each salt.
 
     The salt is a hash of the row, so a task that is run again sends every row to the same place.
     Rows that are equal in every column share a salt, and are left to adaptive execution to split.
@@ -68,11 +68,10 @@ def as_of_join(rows: DataFrame, versions: DataFrame, key: str, day: str, valid_f
 
 def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, float]:
     """The hash of each key that fills over half a task, with the tasks that it fills. There are under two per task."""
-    tasks = task_count(rows.sparkSession)
-    counts = rows.selectExpr(f"{_key_hash(keys)} AS key_hash").rollup("key_hash").count()
-    largest = dict(counts.orderBy(F.desc("count")).head(2 * tasks + 1))
-    fair_share = largest.pop(None, 0) / tasks
-    return {key_hash: count / fair_share for key_hash, count in largest.items() if count > fair_share / 2}
+    counts = rows.groupBy(F.expr(f"{_key_hash(keys)} AS key_hash")).count()
+    fair_share = counts.agg(F.sum("count")).scalar() / task_count(rows.sparkSession)
+    loads = counts.select("key_hash", (F.col("count") / fair_share).alias("tasks"))
+    return dict(loads.where("tasks > 0.5").collect())
 
 
 def _key_hash(keys: Sequence[str]) -> str:

@@ -101,7 +101,7 @@ class Star:
 
     @property
     def bronze_table(self) -> str:
-        return f"bronze_{self.feed.name}"
+        return self.feed.bronze_table
 
     @property
     def silver_table(self) -> str:

@@ -1 +1 @@
-"""Answers for the people who plan and review inspections."""
+"""Answers for the people who plan and oversee inspections."""

@@ -2,6 +2,7 @@
 
 A data folder holds two Parquet tables per feed. ``<feed>_inspections.parquet`` has the rows landed
 so far, and ``<feed>_files.parquet`` has the CSV files that still wait to be loaded, one per row.
+A warehouse also serves as a data folder, with its bronze tables as the landed rows.
 """
 
 from collections.abc import Callable, Mapping
@@ -11,7 +12,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from starplate.functions.sql import literal, literals
-from starplate.sources.folder import NEVER_TOO_OLD
+from starplate.sources.folder import NEVER_TOO_OLD, Folder
+from starplate.sources.warehouse import Warehouse
 
 SLOT_COUNT = 25
 LINEAGE = {"load_dt": "timestamp", "source_file_path": "string", "source_file_name": "string"}
@@ -39,6 +41,14 @@ class Feed:
     def schema(self) -> str:
         return ", ".join(f"{name} {data_type}" for name, data_type in self.columns.items())
 
+    @property
+    def bronze_table(self) -> str:
+        return f"bronze_{self.name}"
+
+    @property
+    def _inspections_table(self) -> str:
+        return f"{self.name}_inspections.parquet"
+
     def is_standard(self, header: str) -> str:
         """The SQL condition that an array of names is exactly the standard header."""
         return f"{header} = array({literals(self.header)})"
@@ -47,14 +57,24 @@ class Feed:
         """Landed rows under the header's own spelling, which is how bronze stores them."""
         return landed.selectExpr(*self.columns).toDF(*self.header, *LINEAGE)
 
+    def has_inspections(self, spark: SparkSession, data_dir: str) -> bool:
+        """Whether the data folder holds landed rows of this feed."""
+        return any(map(Folder(spark, data_dir).names, (self.bronze_table, self._inspections_table)))
+
     def inspections(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """The rows landed so far."""
-        return spark.read.schema(self.schema).parquet(f"{data_dir}/{self.name}_inspections.parquet")
+        warehouse = Warehouse(spark, data_dir)
+        if warehouse.exists(self.bronze_table):
+            return with_column_names(warehouse.read(self.bronze_table))
+        return spark.read.schema(self.schema).parquet(f"{data_dir}/{self._inspections_table}")
 
     def inspection_stream(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """The landed rows as a stream that picks up Parquet files as they are added to the table."""
+        warehouse = Warehouse(spark, data_dir)
+        if warehouse.exists(self.bronze_table):
+            return with_column_names(warehouse.read_stream(self.bronze_table))
         # A stream wants a folder or a pattern. The pattern lets the table be one file as well.
-        pattern = f"{data_dir}/{{{self.name}_inspections.parquet}}"
+        pattern = f"{data_dir}/{{{self._inspections_table}}}"
         return spark.readStream.schema(self.schema).options(**NEVER_TOO_OLD).parquet(pattern)
 
     def files(self, spark: SparkSession, data_dir: str) -> DataFrame:

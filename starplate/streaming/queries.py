@@ -1,5 +1,6 @@
 """The streaming jobs, each run from a data folder into a new warehouse. They return what they stored."""
 
+from collections.abc import Callable
 from datetime import UTC, datetime
 from functools import partial
 
@@ -7,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starplate.functions.dates import is_before
 from starplate.plans import dallas
-from starplate.session import run_together, scratch_path
+from starplate.session import run_together, scratch_path, sized_for
 from starplate.sources.feeds import CHICAGO, DALLAS, FEEDS, Feed, stack_feeds, with_column_names
 from starplate.sources.landing import deliver, new_landing_folder
 from starplate.sources.warehouse import GOLD, Warehouse
@@ -47,36 +48,44 @@ def ingest_resume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_silver_chicago(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chicago silver, appended to as bronze grows."""
-    return tables.append_chicago_silver(Warehouse.scratch(spark), CHICAGO.inspection_stream(spark, data_dir))
+    return _stream(Warehouse.scratch(spark), tables.append_chicago_silver, CHICAGO, data_dir)
 
 
 def stream_dallas_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dallas facts made on arrival, marking restaurants and types that the stored dimensions lack."""
-    warehouse = Warehouse.scratch(spark)
-    earlier = dallas.STAR.valid_rows(DALLAS.inspections(spark, data_dir).where(is_before("load_dt", DIMENSIONS_AS_OF)))
-    for subject in ("restaurant", "inspection_type"):
-        warehouse.replace(dallas.STAR.dimension_table(subject), dallas.STAR.dimensions[subject](earlier), GOLD)
-    return tables.append_dallas_facts(warehouse, DALLAS.inspection_stream(spark, data_dir))
+    warehouse, star = Warehouse.scratch(spark), dallas.STAR
+    earlier = star.valid_rows(DALLAS.inspections(spark, data_dir).where(is_before("load_dt", DIMENSIONS_AS_OF)))
+
+    def store(subject: str) -> None:
+        warehouse.replace(star.dimension_table(subject), star.dimensions[subject](earlier), GOLD)
+
+    run_together(spark, partial(store, "restaurant"), partial(store, "inspection_type"))
+    return _stream(warehouse, tables.append_dallas_facts, DALLAS, data_dir)
 
 
 def stream_rule_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Failures of each Chicago quality rule per load day, kept up to date."""
-    return monitors.track_rule_metrics(Warehouse.scratch(spark), CHICAGO.inspection_stream(spark, data_dir))
+    return _stream(Warehouse.scratch(spark), monitors.track_rule_metrics, CHICAGO, data_dir)
 
 
 def stream_dallas_rolling_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Four-week sliding counts and scores per Dallas ZIP code, corrected when late rows come."""
-    return monitors.track_rolling_scores(Warehouse.scratch(spark), DALLAS.inspection_stream(spark, data_dir))
+    return _stream(Warehouse.scratch(spark), monitors.track_rolling_scores, DALLAS, data_dir)
 
 
 def stream_license_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each Chicago licence's current inspection status, from rows that arrive in any order."""
-    return monitors.track_license_status(Warehouse.scratch(spark), CHICAGO.inspection_stream(spark, data_dir))
+    return _stream(Warehouse.scratch(spark), monitors.track_license_status, CHICAGO, data_dir)
 
 
 def stream_unresolved_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts for failed inspections that no pass followed within 30 days."""
-    return monitors.track_unresolved_failures(Warehouse.scratch(spark), CHICAGO.inspection_stream(spark, data_dir))
+    return _stream(Warehouse.scratch(spark), monitors.track_unresolved_failures, CHICAGO, data_dir)
+
+
+def _stream(warehouse: Warehouse, job: Callable[..., DataFrame], feed: Feed, data_dir: str) -> DataFrame:
+    with sized_for(feed.inspections(warehouse.spark, data_dir)):
+        return job(warehouse, feed.inspection_stream(warehouse.spark, data_dir))
 
 
 def _ingest_in_waves(warehouse: Warehouse, feed: Feed, data_dir: str) -> DataFrame:

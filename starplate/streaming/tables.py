@@ -13,6 +13,7 @@ from starplate.operators.cleanse import FINGERPRINT
 from starplate.operators.joins import balanced_join
 from starplate.operators.latest import unseen_rows
 from starplate.plans import chicago, dallas, star
+from starplate.session import materialize
 from starplate.sources.warehouse import GOLD, SILVER, Warehouse
 from starplate.streaming.runner import batch_label, catch_up
 
@@ -48,7 +49,7 @@ def append_dallas_facts(warehouse: Warehouse, bronze: DataFrame, table: str = "f
         types = warehouse.read(dallas.STAR.dimension_table("inspection_type"))
         restaurants = warehouse.read(dallas.STAR.dimension_table("restaurant"))
         known = restaurants.selectExpr("restaurant_key", "true AS known").distinct()
-        typed = star.with_type_key(not_yet_in(warehouse, table, rows, [FINGERPRINT]), types, "left")
+        typed = star.with_type_key(materialize(not_yet_in(warehouse, table, rows, [FINGERPRINT])), types, "left")
         facts = balanced_join(typed, known, ["restaurant_key"], "left").selectExpr(
             FINGERPRINT,
             "inspection_fact_key",

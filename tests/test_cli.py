@@ -65,6 +65,12 @@ def test_a_warehouse_is_refreshed_maintained_and_verified(spark, small_data, war
     main(["stream", "dallas-facts", *where])
     assert warehouse.read("fact_dallas_stream").where("known_restaurant").count() == silver_rows
 
+    for query in ("dallas_feed_field_check", "stream_dallas_rolling_scores"):
+        main(["run", query, "--data", warehouse.root, "--output", str(tmp_path / query)])
+    months = spark.read.parquet(str(tmp_path / "dallas_feed_field_check"))
+    windows = spark.read.parquet(str(tmp_path / "stream_dallas_rolling_scores"))
+    assert [rows.groupBy().sum("row_count").first()[0] for rows in (months, windows)] == [silver_rows, 4 * silver_rows]
+
     main(["verify", "dallas", *where])
     (complete,) = warehouse.parts("dim_dallas_date").values()
     warehouse.replace("dim_dallas_date", warehouse.read("dim_dallas_date").where("year > 2020"))

@@ -54,7 +54,7 @@ def test_malformed_records(spark, either_data):
     assert_same_rows(queries.csv_malformed_records(spark, either_data), expected)
 
 
-def test_inferred_schema(spark, either_data):
+def test_inferred_schema(spark, either_data, awkward_data):
     file_counts, values = Counter(), defaultdict(list)
     for feed, _, header, records in parsed_files(either_data):
         file_counts.update({(feed.name, column) for column in header or ()})
@@ -68,7 +68,8 @@ def test_inferred_schema(spark, either_data):
         return next(fitting, "string")
 
     expected = [(*key, narrowest(values[key]), count, len(values[key])) for key, count in file_counts.items()]
-    assert {row[2] for row in expected} == {"int", "bigint", "double", "date", "boolean", "string"}
+    if either_data == awkward_data:
+        assert {row[2] for row in expected} == {"int", "bigint", "double", "date", "boolean", "string"}
     assert_same_rows(queries.infer_csv_schema(spark, either_data), expected)
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from starplate.operators.baskets import frequent_sets, repeated_pairs
 from starplate.operators.cleanse import distinct_rows, with_fingerprint
 from starplate.operators.components import connected_components
+from starplate.operators.dimensions import with_sequence_key
 from starplate.operators.joins import as_of_join, balanced_join
 from starplate.operators.quality import at_most, expect_or_drop, expectation_report, not_null, quarantined
 from starplate.operators.reshape import expand_copies
@@ -67,6 +68,12 @@ def test_a_hot_key_is_spread_over_tasks(spark):
     assert largest_share(balanced_join(rows, session.range(20_000).toDF("key"), ["key"])) < 0.4
 
 
+def test_a_large_vocabulary_is_numbered_in_order_without_gaps(spark, without_broadcast):
+    names = spark.range(5000).selectExpr("md5(string(id)) AS name")
+    expected = enumerate(sorted(name for (name,) in as_tuples(names)), start=1)
+    assert_same_rows(with_sequence_key(names, ["name"], "number"), expected)
+
+
 def test_an_as_of_join_finds_the_version_in_force(spark):
     history = [(1, 10, "a"), (1, 20, None), (2, 5, "b"), (None, 1, "c")]
     versions = table(spark, history, key="int", start="int", label="string")
