@@ -12,11 +12,12 @@ WITH cells AS (
     SELECT feed, column_name, year(make_timestamp(epoch_us(load_dt)))::INT + age AS load_year,
         count(*) FILTER (age = 0) AS now, count(*) FILTER (age = 1) AS earlier
     FROM (SELECT *, unnest([0, 1]) AS age FROM cells) GROUP BY 1, 2, 3, cell
-), shares AS (
-    SELECT *, now / nullif(sum(now) OVER w, 0) AS share, earlier / nullif(sum(earlier) OVER w, 0) AS earlier_share
+), totals AS (
+    SELECT *, sum(now) OVER w AS total, nullif(sum(earlier) OVER w, 0) AS earlier_total
     FROM counts WINDOW w AS (PARTITION BY feed, column_name, load_year)
 )
-SELECT feed, column_name, load_year, sum(now)::BIGINT AS row_count, count(*) FILTER (now > 0) AS value_count,
-    sum((earlier_share = 0)::INT)::BIGINT AS new_values,
-    sum((earlier_share > 0)::INT * (now = 0)::INT)::BIGINT AS lost_values, sum(abs(share - earlier_share)) / 2 AS shift
-FROM shares GROUP BY 1, 2, 3 HAVING row_count > 0
+SELECT feed, column_name, load_year, total::BIGINT AS row_count, count(*) FILTER (now > 0) AS value_count,
+    if(earlier_total > 0, count(*) FILTER (earlier = 0), NULL) AS new_values,
+    if(earlier_total > 0, count(*) FILTER (now = 0), NULL) AS lost_values,
+    1 - sum(least(now * earlier_total, earlier * total)) / (total * earlier_total) AS shift
+FROM totals WHERE total > 0 GROUP BY feed, column_name, load_year, total, earlier_total

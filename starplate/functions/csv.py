@@ -15,7 +15,9 @@ from starplate.functions.sql import literal, quoted
 _FIELD_START = r"(?:(?<![^,\n])|(?<=\A\ufeff))"
 _QUOTED_BODY = r'(?:[^"]+|"")*+'
 _FIELD = rf'(?:"{_QUOTED_BODY}"?+)?+(?>[^,]*)'
+# Plain text, quoted fields, stray quotes and lone carriage returns, up to a line end.
 _RECORD = rf'(?!\A\ufeff)(?:[^"\r\n]+|{_FIELD_START}"{_QUOTED_BODY}"?|"|\r(?!\n))++'
+# Plain text, closed quoted fields and stray quotes, up to an opening quote that nothing closes.
 _UNFINISHED = rf'\A(?:[^"]+|{_FIELD_START}"{_QUOTED_BODY}"|(?!{_FIELD_START})")*+"'
 
 # How a value of each type is written, narrowest type first. Casts alone are more lenient: they

@@ -69,6 +69,8 @@ def value_drift(rows: DataFrame, columns: Sequence[str], period: str) -> DataFra
         f"max(value_count) OVER (PARTITION BY column_name {just_before}) AS values_before",
     )
     values = counts.selectExpr("*", f"max(count) OVER (PARTITION BY column_name, value {just_before}) AS count_before")
+    # Over a common denominator the shares are whole numbers, which add up alike in any order.
+    in_both = "least(double(count) * rows_before, double(coalesce(count_before, 0)) * row_count)"
     compared = (
         balanced_join(values, totals, ["column_name", period])
         .groupBy(*totals.columns)
@@ -76,14 +78,11 @@ def value_drift(rows: DataFrame, columns: Sequence[str], period: str) -> DataFra
             *exprs(
                 "CASE WHEN rows_before IS NOT NULL THEN count_if(count_before IS NULL) END AS new_values",
                 "values_before - count(count_before) AS lost_values",
-                "sum(abs(count / row_count - coalesce(count_before, 0) / rows_before)) AS moved",
-                "(rows_before - coalesce(sum(count_before), 0)) / rows_before AS lost",
+                f"1 - sum({in_both}) / (double(row_count) * rows_before) AS shift",
             )
         )
     )
-    return compared.selectExpr(
-        "column_name", period, "row_count", "value_count", "new_values", "lost_values", "(moved + lost) / 2 AS shift"
-    )
+    return compared.drop("rows_before", "values_before")
 
 
 def _comparable_text(field: StructField) -> str:

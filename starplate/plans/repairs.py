@@ -79,9 +79,10 @@ def positions(sightings: DataFrame) -> DataFrame:
     restaurants = materialize(latest.select("feed", "restaurant_key", "zip", "place", "own"))
 
     located, lost = restaurants.where("own IS NOT NULL"), restaurants.where("own IS NULL")
+    # Whole millionths of a degree add up to the same mean in any order.
+    centre = F.struct(*(F.expr(f"avg(floor(own.{name} * 1e6)) / 1e6 AS {name}") for name in ("latitude", "longitude")))
     for evidence, area in (("same_address", ["feed", "zip", "place"]), ("same_zip", ["feed", "zip"])):
-        centre = f"struct(avg(own.latitude) AS latitude, avg(own.longitude) AS longitude) AS {evidence}"
-        lost = balanced_join(lost, located.groupBy(*area).agg(F.expr(centre)), area, "left")
+        lost = balanced_join(lost, located.groupBy(*area).agg(centre.alias(evidence)), area, "left")
     borrowed = lost.selectExpr(
         "feed",
         "restaurant_key",

@@ -10,9 +10,9 @@ WITH judged AS (
         ORDER BY own IS NULL, inspection_date DESC, load_dt DESC, y DESC, x DESC, own DESC, address DESC NULLS LAST
     ) = 1
 ), surrounded AS (
-    SELECT *, avg(y) FILTER (normal IS NOT NULL) OVER at_address AS address_y,
-        avg(x) FILTER (normal IS NOT NULL) OVER at_address AS address_x,
-        avg(y) OVER in_zip AS zip_y, avg(x) OVER in_zip AS zip_x
+    SELECT *, avg(floor(y * 1e6)) FILTER (normal IS NOT NULL) OVER at_address / 1e6 AS address_y,
+        avg(floor(x * 1e6)) FILTER (normal IS NOT NULL) OVER at_address / 1e6 AS address_x,
+        avg(floor(y * 1e6)) OVER in_zip / 1e6 AS zip_y, avg(floor(x * 1e6)) OVER in_zip / 1e6 AS zip_x
     FROM judged WINDOW at_address AS (PARTITION BY feed, zip, normal), in_zip AS (PARTITION BY feed, zip)
 )
 SELECT feed, restaurant_key, coalesce(y, address_y, zip_y) AS latitude, coalesce(x, address_x, zip_x) AS longitude,

@@ -9,6 +9,8 @@ WITH waits AS (
         (SELECT count(*) FROM waits WHERE year = w.year AND days >= w.days) AS waiting
     FROM waits w GROUP BY year, days
 )
-SELECT *, (SELECT product((waiting - passed) / waiting) FROM steps WHERE year = s.year AND days <= s.days)
-    AS unresolved_share
+SELECT *, (
+    SELECT list_reduce(list((waiting - passed) / waiting ORDER BY days), lambda a, b: a * b)
+    FROM steps WHERE year = s.year AND days <= s.days
+) AS unresolved_share
 FROM steps s

@@ -56,12 +56,15 @@ class Warehouse:
         return cls(spark, scratch_path(spark, "warehouse"))
 
     def tables(self) -> list[str]:
+        """The names of all tables, in order."""
         return [name for name in self._folder.names("*") if self.exists(name)]
 
     def exists(self, table: str) -> bool:
+        """Whether a write to the table has ever finished."""
         return self._pointer(table).version > 0
 
     def tags(self, table: str) -> dict[str, str]:
+        """The table's tags, such as its ``quality``. A missing table has none."""
         return self._pointer(table).tags
 
     def parts(self, table: str) -> dict[str, str]:
