@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starplate.functions.sql import exprs
-from starplate.operators.dimensions import with_calendar_attributes
+from starplate.operators.dimensions import with_calendar_attributes, with_sequence_key
 from starplate.sources.feeds import stack_feeds
 
 
@@ -60,12 +60,16 @@ def calendar(chicago_rows: DataFrame, dallas_rows: DataFrame) -> DataFrame:
 
 def new_type_keys(chicago_rows: DataFrame, dallas_rows: DataFrame, known: DataFrame | None = None) -> DataFrame:
     """Numbers for the inspection types that ``known`` lacks, by first load and name, after those given."""
-    columns = ["inspection_type AS inspection_type_name", "load_dt"]
-    sightings = stack_feeds(chicago=chicago_rows.selectExpr(*columns), dallas=dallas_rows.selectExpr(*columns))
-    types = sightings.groupBy("feed", "inspection_type_name").agg(F.expr("min(load_dt) AS first_load_dt"))
-    number = "row_number() OVER (PARTITION BY feed ORDER BY first_load_dt, inspection_type_name)"
-    if known is not None:
-        taken = known.groupBy("feed").agg(F.expr("max(inspection_type_sk) AS taken"))
-        types = types.join(known, ["feed", "inspection_type_name"], "left_anti").join(taken, "feed", "left")
-        number += " + coalesce(taken, 0)"
-    return types.selectExpr("feed", "inspection_type_name", f"{number} AS inspection_type_sk", "first_load_dt")
+
+    def number(feed: str, rows: DataFrame) -> DataFrame:
+        named = rows.withColumnRenamed("inspection_type", "inspection_type_name")
+        types, taken = named.groupBy("inspection_type_name").agg(F.min("load_dt").alias("first_load_dt")), F.lit(0)
+        if known is not None:
+            given = known.where(F.col("feed") == feed)
+            types = types.join(given, "inspection_type_name", "left_anti")
+            taken = given.agg(F.zeroifnull(F.max("inspection_type_sk"))).scalar()
+        numbered = with_sequence_key(types, ["first_load_dt", "inspection_type_name"], "place")
+        key = (taken + F.col("place")).alias("inspection_type_sk")
+        return numbered.select("inspection_type_name", key, "first_load_dt")
+
+    return stack_feeds(chicago=number("chicago", chicago_rows), dallas=number("dallas", dallas_rows))
