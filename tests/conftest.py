@@ -13,7 +13,7 @@ from tests.rows import write_data_folder
 
 
 @pytest.fixture(scope="session")
-def spark() -> SparkSession:
+def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     """A session away from UTC, so that nothing can lean on its time zone. As on a cluster, tasks are retried."""
     session = build_session(
         "local[*, 2]",
@@ -22,6 +22,7 @@ def spark() -> SparkSession:
             "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xms4g -XX:ReservedCodeCacheSize=512m",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/Chicago",
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             "spark.ui.showConsoleProgress": "false",
         },
     )
