@@ -6,7 +6,6 @@ from abc import ABC, abstractmethod
 from collections.abc import Callable
 
 import numpy as np
-import regex
 import sentencepiece
 import tiktoken
 import tokenizers
@@ -25,8 +24,8 @@ _NOWHERE = r"(?!)"
 class Encoder(ABC):
     """Encodes without begin or end tokens, truncation or padding. Special strings in a text become their tokens."""
 
-    # Matches the places at which the tokens on one side cannot depend on the text on the other.
-    stable_boundary: regex.Pattern
+    # A pattern for the places at which the tokens on one side cannot depend on the text on the other.
+    stable_boundary: str
     # How many characters around such a place must be seen to rule out that it lies inside a special string.
     context: int
 
@@ -63,7 +62,7 @@ class _Tokenizers(Encoder):
         self._tokenizer = tokenizer
         splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
         splits_words = splitter is not None and len(splitter.pre_tokenize_str("a b 1 2 c")) >= 5
-        self.stable_boundary = regex.compile(_WORD_ENDS if splits_words else _NOWHERE)
+        self.stable_boundary = _WORD_ENDS if splits_words else _NOWHERE
         self.context = max((len(token.content) for token in added), default=2)
 
     def ids(self, text: str) -> np.ndarray:
@@ -79,7 +78,7 @@ class _Pieces(Encoder):
     def __init__(self, model: sentencepiece.SentencePieceProcessor):
         self._model = model
         spans_words = any("▁" in piece.lstrip("▁") for piece in model.id_to_piece(list(range(len(model)))))
-        self.stable_boundary = regex.compile(_NOWHERE if spans_words else _WORD_ENDS)
+        self.stable_boundary = _NOWHERE if spans_words else _WORD_ENDS
 
     def ids(self, text: str) -> np.ndarray:
         return np.array(self._model.encode(text), np.uint32)
@@ -93,7 +92,7 @@ class _RankedBytes(Encoder):
 
     def __init__(self, encoding: tiktoken.Encoding, definition: str):
         self._encoding, self._definition = encoding, definition
-        self.stable_boundary = regex.compile(_CLASS_CHANGES)
+        self.stable_boundary = _CLASS_CHANGES
         self.context = max(map(len, encoding.special_tokens_set), default=1)
 
     def ids(self, text: str) -> np.ndarray:

@@ -4,6 +4,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -90,7 +91,8 @@ def _encoded_chunks(
 
 def _boundaries(encoder: Encoder, chunk: str, ends: np.ndarray, start: int, stop: int) -> list[tuple[int, int]]:
     """The stable token boundaries in an overlap: each one's offset from ``start``, and the tokens before it."""
-    found = encoder.stable_boundary.finditer(chunk, start + encoder.context, max(stop - encoder.context, 0))
+    first, last = start + encoder.context, max(stop - encoder.context, 0)
+    found = regex.finditer(encoder.stable_boundary, chunk, pos=first, endpos=last)
     places = np.array([match.start() for match in found], np.int64)
     before = np.searchsorted(ends, places, side="right")
     ends_token = before > np.searchsorted(ends, places, side="left")
