@@ -9,16 +9,13 @@ import duckdb
 import pyarrow
 from pyspark.sql import DataFrame
 
-TABLES = ("chicago_inspections", "dallas_inspections", "chicago_files", "dallas_files")
-
 
 def run_sql(sql: str, data_dir: str) -> pyarrow.Table:
     with duckdb.connect(config={"threads": 2}) as connection:
-        for table in TABLES:
-            path = Path(data_dir, f"{table}.parquet")
-            if path.exists():
+        for path in Path(data_dir).glob("*.parquet"):
+            if path.stem in sql:
                 files = path / "*.parquet" if path.is_dir() else path
-                connection.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{files}')")
+                connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{files}')")
         return pyarrow.table(connection.sql(sql))
 
 

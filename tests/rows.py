@@ -15,6 +15,7 @@ _ARROW_TYPES = {
     "int": pyarrow.int32(),
     "bigint": pyarrow.int64(),
     "double": pyarrow.float64(),
+    "boolean": pyarrow.bool_(),
     "date": pyarrow.date32(),
     "timestamp": pyarrow.timestamp("us", "UTC"),
 }
