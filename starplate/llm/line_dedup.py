@@ -110,25 +110,24 @@ def _meetings(distinct: DataFrame, probes: list[str], max_edits: int, store: Sto
 def _finer_meetings(lines: DataFrame, max_edits: int, store: Store) -> DataFrame:
     """Meetings among lines that share a long segment with a crowd, as lines made from one template do.
 
-    One of any ``max_edits + 1`` disjoint segments survives. So each line is indexed under its rarest ones
-    instead, from whichever cut makes them rarest, and those lie where the lines of a template differ.
+    One of any ``max_edits + 1`` disjoint segments survives. So each line is indexed under those that the fewest
+    probes hit, from whichever cut does best, and those lie where the lines of a template differ.
     """
     cuts = F.array(*(F.lit(finer * (max_edits + 1)) for finer in _FINER_CUTS))
     segments = lines.select("line_id", "line", F.length("line").alias("size"), F.explode(cuts).alias("pieces"))
     segments = segments.selectExpr("*", "explode(sequence(0, pieces - 1)) AS segment")
-
-    own = store(segments.select("line_id", "pieces", _bucket("pieces", "segment", 0, 0).alias("bucket")))
-    rarest = F.slice(F.sort_array(F.collect_list(F.struct("count", "bucket"))), 1, max_edits + 1).alias("rarest")
-    choices = own.join(store(own.groupBy("bucket").count()), "bucket").groupBy("line_id", "pieces").agg(rarest)
-    best = F.expr("min_by(rarest.bucket, struct(array_max(rarest.count), pieces)) AS buckets")
-    index = store(choices.groupBy("line_id").agg(best).select(F.explode("buckets").alias("bucket")).distinct())
-
-    asked = (
+    asked = store(
         segments.selectExpr("*", f"explode(sequence(0, {max_edits})) AS gap")
         .selectExpr("*", f"explode(sequence({-max_edits}, {max_edits})) AS shift")
         .where(f"abs(shift) + abs(gap - shift) <= {max_edits}")
         .select(_bucket("pieces", "segment", "gap", "shift").alias("bucket"), "line_id")
     )
+
+    own = segments.select("line_id", "pieces", _bucket("pieces", "segment", 0, 0).alias("bucket"))
+    rarest = F.slice(F.sort_array(F.collect_list(F.struct("count", "bucket"))), 1, max_edits + 1).alias("rarest")
+    choices = own.join(store(asked.groupBy("bucket").count()), "bucket").groupBy("line_id", "pieces").agg(rarest)
+    best = F.expr("min_by(rarest.bucket, struct(array_max(rarest.count), pieces)) AS buckets")
+    index = store(choices.groupBy("line_id").agg(best).select(F.explode("buckets").alias("bucket")).distinct())
     return asked.join(index, "bucket", "left_semi")
 
 
