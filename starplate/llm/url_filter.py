@@ -12,6 +12,8 @@ from starplate.operators.joins import balanced_join
 
 # Under a two-letter country code, these labels belong to the public suffix, as in co.uk and com.au.
 SECOND_LEVEL_LABELS = ("ac", "co", "com", "edu", "go", "gob", "gov", "mil", "ne", "net", "or", "org")
+# How alike the outcomes of two pages of one host, or of one domain, are taken to be.
+SIBLING_CORRELATION = 0.03
 
 # Each level of a host name, from the widest, with the level that gives it its prior.
 _PARENTS = {"suffix": None, "domain": "suffix", "site": "domain"}
@@ -71,15 +73,16 @@ def reputations(outcomes: DataFrame, shared_suffixes: Sequence[str] = ()) -> dic
     labelled = _with_levels(outcomes.select("bad", *host_and_path("url")), shared_suffixes)
     counts = F.count("*").alias("trials"), F.count_if("bad").alias("failures")
     sites = stored(labelled.where("bad IS NOT NULL AND site != ''").groupBy(*_PARENTS).agg(*counts))
+    domains = _pooled(sites, "suffix", "domain")
+    evidence = {"suffix": _pooled(domains, "suffix"), "domain": domains, "site": sites}
 
     levels: dict[str, DataFrame] = {}
     for level, parent in _PARENTS.items():
-        totals = F.sum("trials").alias("trials"), F.sum("failures").alias("failures")
         if parent is None:
-            groups = sites.groupBy(level).agg(*totals).withColumn("prior_rate", overall_rate(sites))
+            groups = evidence[level].withColumn("prior_rate", overall_rate(sites))
         else:
             priors = levels[parent].select(parent, F.col("rate").alias("prior_rate"))
-            groups = balanced_join(sites.groupBy(level, parent).agg(*totals), priors, [parent])
+            groups = balanced_join(evidence[level], priors, [parent])
         levels[level] = stored(shrunk(groups))
     return levels
 
@@ -90,6 +93,13 @@ def host_and_path(url: str) -> tuple[Column, Column]:
     return F.translate(host, _CAPITALS, _CAPITALS.lower()).alias("host"), path.alias("path")
 
 
+def _pooled(members: DataFrame, *keys: str) -> DataFrame:
+    """Add up evidence at its effective sample size, so that one huge host cannot speak for its whole domain."""
+    worth = f"1 / (1 + (trials - 1) * {SIBLING_CORRELATION}D)"
+    totals = (F.expr(f"round(sum({name} * {worth}), 6) AS {name}") for name in ("trials", "failures"))
+    return members.groupBy(*keys).agg(*totals)
+
+
 def _with_levels(rows: DataFrame, shared_suffixes: Sequence[str]) -> DataFrame:
     """Add ``site``, the host without user, port and final dot, and its registered ``domain`` and public ``suffix``.
 
