@@ -68,12 +68,18 @@ def derivatives(records: DataFrame, max_page_bytes: int = 256 << 20) -> DataFram
     )
     origin = F.coalesce("source_id", F.concat_ws(" ", header, "actual_digest"))
     ids = {kind: record_id(F.concat(origin, F.lit(f"#{kind}"))) for kind in ("metadata", "conversion")}
+    # The generator below gets plain columns: with struct fields in it, Catalyst prunes the wrong ones.
     sources = sources.withColumns(
-        {"metadata_id": ids["metadata"], "conversion_id": F.when(response["text"].isNotNull(), ids["conversion"])}
+        {
+            "metadata_id": ids["metadata"],
+            "conversion_id": F.when(response["text"].isNotNull(), ids["conversion"]),
+            "envelope": _envelope(),
+            "text": response["text"],
+            "problem": response["problem"],
+        }
     )
-
-    metadata = F.lit("metadata"), "metadata_id", "conversion_id", F.lit("application/json"), _envelope()
-    conversion = F.lit("conversion"), "conversion_id", F.lit(None), F.lit("text/plain; charset=utf-8"), "response.text"
+    metadata = F.lit("metadata"), "metadata_id", "conversion_id", F.lit("application/json"), "envelope"
+    conversion = F.lit("conversion"), "conversion_id", F.lit(None), F.lit("text/plain; charset=utf-8"), "text"
     both = F.stack(F.lit(2), *metadata, *conversion).alias("kind", "id", "sibling", "content_type", "content")
     derived = sources.select("*", both).where("id IS NOT NULL")
     content = F.col("content").cast("binary")
@@ -96,7 +102,7 @@ def derivatives(records: DataFrame, max_page_bytes: int = 256 << 20) -> DataFram
         refers_to=F.col("source_id"),
         target_uri=F.col("uri"),
         digest_ok=F.when(declared.rlike("^SHA1:[A-Z2-7]{32}$"), declared == F.upper("actual_digest")),
-        problem=response["problem"],
+        problem=F.col("problem"),
         header=new_header(fields, content),
         block=content,
     )
