@@ -8,7 +8,7 @@ from starplate.functions.sql import exprs, literal, literals
 from starplate.operators.joins import balanced_join
 from starplate.session import materialize
 from starplate.sources.csv_chunks import numbered_records, with_header
-from starplate.sources.feeds import Feed
+from starplate.sources.feeds import LINEAGE, Feed
 
 _TYPE_BITS = {data_type: 1 << index for index, data_type in enumerate(SPELLINGS)}
 
@@ -86,10 +86,18 @@ def inferred_columns(files: DataFrame) -> DataFrame:
 
 
 def inferred_feed(name: str, columns: DataFrame) -> Feed:
-    """A feed for later ingest runs from stored ``inferred_columns``: the names that most files have, in order."""
+    """A feed for later ingest runs from stored ``inferred_columns``: the names that most files have, in order.
+
+    A name that is empty, or that an earlier one or a lineage column has in any case, is left to ``extra_fields``.
+    """
     most_files = columns.agg(F.max("file_count")).scalar() / 2
     usual = columns.where(F.col("file_count") > most_files).orderBy("position", "column_name")
-    return Feed(name, {row.column_name: row.inferred_type for row in usual.collect()})
+    header, taken = {}, {"", "extra_fields", *LINEAGE}
+    for row in usual.collect():
+        if row.column_name.lower() not in taken:
+            header[row.column_name] = row.inferred_type
+            taken.add(row.column_name.lower())
+    return Feed(name, header)
 
 
 def resent_files(files: DataFrame) -> DataFrame:

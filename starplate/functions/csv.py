@@ -4,12 +4,10 @@ The format is RFC 4180 with LF or CRLF after each record. Spaces belong to their
 and a leading byte-order mark are not data. A quote opens a quoted field only at the field's start.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from starplate.functions.sql import literal, quoted
+from starplate.functions.sql import literal
 
 # Every repeated group is possessive: matching stays linear and needs no stack, however long a field is.
 _FIELD_START = r"(?:(?<![^,\n])|(?<=\A\ufeff))"
@@ -53,13 +51,8 @@ def split_fields(record: str) -> Column:
     """All fields of a record, however many, without their quoting. An empty field is ``''``."""
     raw = f"regexp_extract_all(concat({record}, ','), {literal(f'({_FIELD}),')}, 1)"
     unquoted = """replace(substr(field, 2, length(field) - 2), '""', '"')"""
-    return F.expr(f"""transform({raw}, field -> if(field LIKE '"%"', {unquoted}, field))""")
-
-
-def named_fields(record: str, names: Sequence[str]) -> Column:
-    """A record as a struct of texts. Empty and missing fields are null and surplus ones are ignored."""
-    schema = ", ".join(f"{quoted(name)} string" for name in names)
-    return F.from_csv(record, schema, {"escape": '"'})
+    with_quotes = f"""transform({raw}, field -> if(field LIKE '"%"', {unquoted}, field))"""
+    return F.expr(f"""if(contains({record}, '"'), {with_quotes}, split({record}, ','))""")
 
 
 def typed_sql(text: str, data_type: str) -> str:

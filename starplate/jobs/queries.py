@@ -59,6 +59,11 @@ def refresh_chicago(spark: SparkSession, data_dir: str) -> DataFrame:
     return _refresh(spark, data_dir, chicago.STAR)
 
 
+def refresh_chicago_by_header(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chicago's refresh, with the files whose headers changed taken through to the gold tables as well."""
+    return _refresh(spark, data_dir, chicago.STAR, by_header=True)
+
+
 def chicago_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The long-feed rows that silver drops, with every reason."""
     bronze = CHICAGO.inspections(spark, data_dir)
@@ -105,6 +110,11 @@ def refresh_dallas(spark: SparkSession, data_dir: str) -> DataFrame:
     return _refresh(spark, data_dir, dallas.STAR)
 
 
+def refresh_dallas_by_header(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dallas's refresh, with the files whose headers changed taken through to the gold tables as well."""
+    return _refresh(spark, data_dir, dallas.STAR, by_header=True)
+
+
 def dallas_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wide-feed rows that silver drops, with every reason."""
     bronze = DALLAS.inspections(spark, data_dir)
@@ -181,9 +191,9 @@ def _with_silver(spark: SparkSession, data_dir: str, star: Star) -> Warehouse:
     return warehouse
 
 
-def _refresh(spark: SparkSession, data_dir: str, star: Star) -> DataFrame:
-    landing = new_landing_folder(star.feed.files(spark, data_dir))
-    return refresh.refresh(Warehouse.scratch(spark), star, landing, history=star.feed.inspections(spark, data_dir))
+def _refresh(spark: SparkSession, data_dir: str, star: Star, by_header: bool = False) -> DataFrame:
+    landing, history = new_landing_folder(star.feed.files(spark, data_dir)), star.feed.inspections(spark, data_dir)
+    return refresh.refresh(Warehouse.scratch(spark), star, landing, history, by_header=by_header)
 
 
 def _in_two_loads(spark: SparkSession, data_dir: str, job: Callable[..., DataFrame], *feeds: Feed) -> DataFrame:

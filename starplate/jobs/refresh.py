@@ -3,18 +3,16 @@
 from collections.abc import Sequence
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from starplate.functions.sql import exprs, literal, quoted
+from starplate.functions.sql import quoted
 from starplate.plans.star import FACT_DIMENSIONS, Star, Step
 from starplate.session import run_together, sized_for
 from starplate.sources.feeds import with_column_names
-from starplate.sources.warehouse import BRONZE, GOLD, QUARANTINE, Tags, Warehouse
+from starplate.sources.warehouse import BRONZE, BRONZE_PARTS, GOLD, QUARANTINE, Tags, Warehouse
 from starplate.streaming.ingest import ingest
 
-# The tag that says how many of bronze's parts a table was built from. Zero means that it is not known.
-_PARTS_SEEN = "bronze_parts"
-
 
 def refresh(
     warehouse: Warehouse,
@@ -25,6 +23,7 @@ def refresh(
     database: str | None = None,
     quarantine: bool = False,
     incremental: bool = False,
+    by_header: bool = False,
 ) -> DataFrame:
     """Append the unread files of ``landing`` to bronze, rebuild the seven tables above it, and summarise all eight.
 
@@ -34,10 +33,11 @@ def refresh(
     * With ``quarantine``, the rows that silver drops are stored as well.
     * With ``incremental``, only the new bronze rows are cleansed. Duplicates never span loads, so that
       gives the same silver as long as the rules have not changed.
+    * With ``by_header``, files with changed headers are loaded too. Files refused by earlier runs stay refused.
     """
     if history is not None:
         warehouse.append(star.bronze_table, star.feed.with_header_names(history), "history", BRONZE)
-    with sized_for(ingest(warehouse, star.feed, landing, star.bronze_table)):
+    with sized_for(ingest(warehouse, star.feed, landing, star.bronze_table, by_header=by_header)):
         follow_bronze = partial(_follow, warehouse, star.bronze_table, incremental=incremental)
         follow_bronze(star.silver_table, star.silver, star.silver_tags)
         if quarantine:
@@ -52,9 +52,9 @@ def refresh(
 def _follow(warehouse: Warehouse, bronze_table: str, table: str, build: Step, tags: Tags, incremental: bool) -> None:
     """Bring ``table`` level with stored bronze, from all of its parts or only from those that are new."""
     parts = list(warehouse.parts(bronze_table))
-    seen = int(warehouse.tags(table).get(_PARTS_SEEN, 0)) if incremental else 0
+    seen = int(warehouse.tags(table).get(BRONZE_PARTS, 0)) if incremental else 0
     rows = build(with_column_names(warehouse.read(bronze_table, parts[seen:])))
-    tags = {**tags, _PARTS_SEEN: str(len(parts))}
+    tags = {**tags, BRONZE_PARTS: str(len(parts))}
     if seen == 0:
         warehouse.replace(table, rows, tags)
     elif seen < len(parts):
@@ -64,7 +64,7 @@ def _follow(warehouse: Warehouse, bronze_table: str, table: str, build: Step, ta
 def store_silver(warehouse: Warehouse, star: Star, bronze: DataFrame) -> DataFrame:
     """Replace silver with that of any landed rows. Every gold table reads it back, so cleansing is paid for once."""
     with sized_for(bronze):
-        return warehouse.replace(star.silver_table, star.silver(bronze), {**star.silver_tags, _PARTS_SEEN: "0"})
+        return warehouse.replace(star.silver_table, star.silver(bronze), {**star.silver_tags, BRONZE_PARTS: "0"})
 
 
 def store_silver_and_quarantine(warehouse: Warehouse, star: Star, bronze: DataFrame) -> DataFrame:
@@ -76,7 +76,7 @@ def store_silver_and_quarantine(warehouse: Warehouse, star: Star, bronze: DataFr
         _, dropped = run_together(
             warehouse.spark,
             lambda: store_silver(warehouse, star, bronze),
-            lambda: warehouse.replace(star.quarantine_table, star.quarantine(bronze), {**QUARANTINE, _PARTS_SEEN: "0"}),
+            lambda: warehouse.replace(star.quarantine_table, star.quarantine(bronze), {**QUARANTINE, BRONZE_PARTS: "0"}),
         )
     return dropped
 
@@ -85,7 +85,7 @@ def store_dimension(warehouse: Warehouse, star: Star, subject: str) -> DataFrame
     """Replace one dimension from stored silver."""
     silver = warehouse.read(star.silver_table)
     with sized_for(silver):
-        return warehouse.replace(star.dimension_table(subject), star.dimensions[subject](silver), GOLD)
+        return _store(warehouse, star, star.dimension_table(subject), star.dimensions[subject](silver))
 
 
 def store_fact(warehouse: Warehouse, star: Star) -> DataFrame:
@@ -94,7 +94,7 @@ def store_fact(warehouse: Warehouse, star: Star) -> DataFrame:
     with sized_for(silver):
         builds = (partial(store_dimension, warehouse, star, subject) for subject in FACT_DIMENSIONS)
         dimensions = run_together(warehouse.spark, *builds)
-        return warehouse.replace(star.fact_table, star.fact(silver, *dimensions), GOLD)
+        return _store(warehouse, star, star.fact_table, star.fact(silver, *dimensions))
 
 
 def store_gold(warehouse: Warehouse, star: Star) -> DataFrame:
@@ -104,21 +104,32 @@ def store_gold(warehouse: Warehouse, star: Star) -> DataFrame:
         fact, violations = run_together(
             warehouse.spark, lambda: store_fact(warehouse, star), lambda: store_dimension(warehouse, star, "violation")
         )
-        return warehouse.replace(star.bridge_table, star.bridge(silver, fact, violations), GOLD)
+        return _store(warehouse, star, star.bridge_table, star.bridge(silver, fact, violations))
+
+
+def _store(warehouse: Warehouse, star: Star, table: str, rows: DataFrame) -> DataFrame:
+    """Replace a gold table, which is then as current as silver."""
+    seen = warehouse.tags(star.silver_table).get(BRONZE_PARTS, "0")
+    return warehouse.replace(table, rows, {**GOLD, BRONZE_PARTS: seen})
 
 
 def summarize(warehouse: Warehouse, tables: Sequence[str]) -> DataFrame:
     """Each stored table's quality tag, number of rows, and number of distinct values in its first column."""
+    summaries = (_summary(name, warehouse.read(name), F.lit(warehouse.tags(name).get("quality"))) for name in tables)
+    return reduce(DataFrame.union, summaries)
+
+
+def summarize_published(spark: SparkSession, database: str, tables: Sequence[str]) -> DataFrame:
+    """What ``summarize`` gives, as SQL users see it: from the catalog's tables and their properties."""
 
     def summary(table: str) -> DataFrame:
-        rows = warehouse.read(table)
-        return rows.agg(
-            *exprs(
-                f"{literal(table)} AS table_name",
-                f"string({literal(warehouse.tags(table).get('quality'))}) AS quality",
-                "count(*) AS row_count",
-                f"count(DISTINCT {quoted(rows.columns[0])}) AS key_count",
-            )
-        )
+        name = f"{quoted(database)}.{quoted(table)}"
+        quality = spark.sql(f"SHOW TBLPROPERTIES {name}").where("key = 'quality'").select("value")
+        return _summary(table, spark.table(name), quality.scalar())
 
     return reduce(DataFrame.union, map(summary, tables))
+
+
+def _summary(table: str, rows: DataFrame, quality: Column) -> DataFrame:
+    counts = rows.agg(F.count("*").alias("row_count"), F.count_distinct(quoted(rows.columns[0])).alias("key_count"))
+    return counts.select(F.lit(table).alias("table_name"), quality.cast("string").alias("quality"), "*")

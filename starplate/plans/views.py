@@ -1,21 +1,24 @@
-"""The tables that reports and models start from, as plans over a data folder. Nothing is stored."""
+"""The tables that reports and models start from, as plans over a data folder. Nothing is stored.
+
+On a warehouse, they begin at the stored silver and gold tables if those are current, and otherwise at bronze.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starplate.plans import chicago, conformed, current, dallas
 from starplate.plans.star import Star
 from starplate.session import materialize
-from starplate.sources.feeds import CHICAGO, DALLAS
+from starplate.sources.warehouse import Warehouse
 
 
 def chicago_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Chicago silver with its duplicates left in."""
-    return chicago.STAR.valid_rows(CHICAGO.inspections(spark, data_dir))
+    """Chicago silver, perhaps with its duplicates left in."""
+    return _valid_rows(spark, data_dir, chicago.STAR)
 
 
 def dallas_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Dallas silver with its duplicates left in."""
-    return dallas.STAR.valid_rows(DALLAS.inspections(spark, data_dir))
+    """Dallas silver, perhaps with its duplicates left in."""
+    return _valid_rows(spark, data_dir, dallas.STAR)
 
 
 def chicago_visits(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,8 +43,20 @@ def all_inspections(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def facts_with_dimensions(spark: SparkSession, data_dir: str, star: Star) -> tuple[DataFrame, DataFrame, DataFrame]:
     """A star's fact, dates and types, for reports that do not mind how often a fact row repeats."""
-    rows = star.valid_rows(star.feed.inspections(spark, data_dir))
+    warehouse = Warehouse(spark, data_dir)
+    tables = (star.fact_table, star.dimension_table("date"), star.dimension_table("inspection_type"))
+    if all(warehouse.is_current(table, star.bronze_table) for table in tables):
+        return tuple(map(warehouse.read, tables))
+
+    rows = _valid_rows(spark, data_dir, star)
     vocabulary = materialize(rows.select("inspection_date", "inspection_type").distinct())
     dates, types = star.dimensions["date"](vocabulary), star.dimensions["inspection_type"](vocabulary)
     restaurants = star.dimensions["restaurant"](rows).select("restaurant_key", *star.restaurant_lookup.values())
     return star.fact(rows, restaurants.distinct(), dates, types), dates, types
+
+
+def _valid_rows(spark: SparkSession, data_dir: str, star: Star) -> DataFrame:
+    warehouse = Warehouse(spark, data_dir)
+    if warehouse.is_current(star.silver_table, star.bronze_table):
+        return warehouse.read(star.silver_table)
+    return star.valid_rows(star.feed.inspections(spark, data_dir))

@@ -25,19 +25,28 @@ _PIECE = ["source_file_path", "piece"]
 
 
 def read_chunks(batch: DataFrame, lines_per_chunk: int = LINES_PER_CHUNK) -> DataFrame:
-    """Chunks of a micro-batch from ``stream_files``, which bounds its number of files.
+    """Chunks of a micro-batch from ``stream_files``, whose size in bytes bounds its number of large files.
 
     A file without any record has a null header.
     """
-    listing = batch.selectExpr("path", "text IS NULL AS large").collect()
-    if len(set(listing)) < len(listing):
+    listing = exprs("count(*) > count(DISTINCT path)", "sort_array(collect_set(path) FILTER (WHERE text IS NULL))")
+    repeated, large_paths = batch.agg(*listing).first()
+    if repeated:
         # Spark lists a batch's files more than once if any name holds a character such as "[".
         batch = batch.dropDuplicates(["path"])
-    texts = batch.where("text IS NOT NULL").select(*_FILE, "text", first_record("text").alias("header_record"))
-    texts = texts.withColumn("holds_header", F.lit(True))
-    large_paths = sorted({file.path for file in listing if file.large})
+    chunks = small_file_chunks(batch)
     if large_paths:
-        texts = texts.unionByName(_large_texts(batch.sparkSession, large_paths, lines_per_chunk))
+        chunks = chunks.union(_parsed(_large_texts(batch.sparkSession, large_paths, lines_per_chunk)))
+    return chunks
+
+
+def small_file_chunks(files: DataFrame) -> DataFrame:
+    """One chunk for each of ``stream_files`` that came with its text. It works on the stream itself."""
+    texts = files.where("text IS NOT NULL").select(*_FILE, "text", first_record("text").alias("header_record"))
+    return _parsed(texts.withColumn("holds_header", F.lit(True)))
+
+
+def _parsed(texts: DataFrame) -> DataFrame:
     parsed = texts.withColumns({"header": split_fields("header_record"), "records": split_records("text")})
     return parsed.selectExpr(*_FILE, "header", "holds_header", "records")
 

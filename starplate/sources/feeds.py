@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from starplate.functions.sql import literal, literals
-from starplate.sources.folder import NEVER_TOO_OLD, Folder
+from starplate.sources.folder import Folder, file_stream
 from starplate.sources.warehouse import Warehouse
 
 SLOT_COUNT = 25
@@ -65,7 +65,7 @@ class Feed:
         """The rows landed so far."""
         warehouse = Warehouse(spark, data_dir)
         if warehouse.exists(self.bronze_table):
-            return with_column_names(warehouse.read(self.bronze_table))
+            return with_column_names(warehouse.read(self.bronze_table)).select(*self.columns)
         return spark.read.schema(self.schema).parquet(f"{data_dir}/{self._inspections_table}")
 
     def inspection_stream(self, spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,7 +75,7 @@ class Feed:
             return with_column_names(warehouse.read_stream(self.bronze_table))
         # A stream wants a folder or a pattern. The pattern lets the table be one file as well.
         pattern = f"{data_dir}/{{{self._inspections_table}}}"
-        return spark.readStream.schema(self.schema).options(**NEVER_TOO_OLD).parquet(pattern)
+        return file_stream(spark).schema(self.schema).parquet(pattern)
 
     def files(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """The CSV files that wait to be loaded."""

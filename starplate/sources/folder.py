@@ -4,9 +4,20 @@ import posixpath
 import uuid
 
 from pyspark.sql import SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
-# By default a file stream skips files that are a week older than the newest one it has seen.
-NEVER_TOO_OLD = {"maxFileAge": "36500d"}
+BATCH_BYTES_SETTING = "spark.starplate.bytesPerBatch"
+BATCH_BYTES_PER_CORE = 256 << 20
+
+
+def file_stream(spark: SparkSession) -> DataStreamReader:
+    """A reader that takes every unread file, in micro-batches that each keep their progress.
+
+    A batch holds files of up to ``BATCH_BYTES_SETTING`` bytes in all, or a single larger one.
+    """
+    batch_bytes = spark.conf.get(BATCH_BYTES_SETTING, str(BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism))
+    # By default a file stream skips files that are a week older than the newest one it has seen.
+    return spark.readStream.options(maxBytesPerTrigger=batch_bytes, maxFileAge="36500d")
 
 
 class Folder:

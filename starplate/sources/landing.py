@@ -12,9 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starplate.session import scratch_path, sized_for
-from starplate.sources.folder import NEVER_TOO_OLD, Folder
+from starplate.sources.folder import Folder, file_stream
 
-FILES_PER_BATCH = 20_000
 WHOLE_FILE_BYTES = 32 << 20
 
 # Some names mean something to Spark: a hidden file, a pattern, a URL, a compressed file or a copy in
@@ -28,9 +27,10 @@ def deliver(files: DataFrame, folder: str) -> None:
     """Write each ``file_name`` and ``csv_text`` row into ``folder``, from the executors.
 
     A file gets its name only once it is complete, and one that is already there is left alone, so
-    a retried task or a repeated delivery does no harm.
+    a retried task or a repeated delivery does no harm. The folder must be one that all machines share.
     """
-    address = Folder(files.sparkSession, folder).make()
+    target = Folder(files.sparkSession, folder)
+    address = target.make()
     location = re.sub(r"\Afile:(//)?", "", re.sub(r"\As3a:", "s3:", address))
 
     def write_files(batches: Iterator[pyarrow.RecordBatch]) -> Iterator[pyarrow.RecordBatch]:
@@ -47,11 +47,14 @@ def deliver(files: DataFrame, folder: str) -> None:
                     with system.open_output_stream(draft) as output:
                         output.write(text.as_buffer())
                     system.move(draft, f"{root}/{name}")
-            yield batch.select(["file_name"])
+            if len(batch):
+                yield pyarrow.record_batch({"file_name": [name]})
 
     written = files.select("file_name", "csv_text").mapInArrow(write_files, "file_name string")
     with sized_for(files):
-        written.write.format("noop").mode("append").save()
+        witnesses = written.agg(F.min("file_name"), F.max("file_name")).first()
+    if not all(target.names(name) for name in witnesses if name):
+        raise FileNotFoundError(f"The executors wrote to {address}, but their files are not there. Is it shared?")
 
 
 def new_landing_folder(files: DataFrame) -> str:
@@ -72,11 +75,10 @@ def stream_files(spark: SparkSession, folder: str, whole_file_bytes: int = WHOLE
     """One row per new, non-empty file, with its ``path``, lineage and ``text``.
 
     A file over ``whole_file_bytes`` is not opened here and has a null text; ``read_chunks`` reads it
-    in parallel. A micro-batch holds at most ``FILES_PER_BATCH`` files.
+    in parallel.
     """
-    reader = spark.readStream.format("binaryFile").options(maxFilesPerTrigger=FILES_PER_BATCH, **NEVER_TOO_OLD)
     schema = "path string, modificationTime timestamp, length bigint, content binary"
-    files = with_file_lineage(reader.schema(schema).load(folder))
+    files = with_file_lineage(file_stream(spark).format("binaryFile").schema(schema).load(folder))
     identity = ["path", "source_file_path", "source_file_name"]
     small = files.where(f"length <= {whole_file_bytes}").selectExpr(*identity, "CAST(content AS STRING) AS text")
     large = files.where(f"length > {whole_file_bytes}").selectExpr(*identity, "CAST(NULL AS STRING) AS text")

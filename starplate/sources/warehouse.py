@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from starplate.functions.sql import literal, quoted
 from starplate.session import scratch_path
-from starplate.sources.folder import NEVER_TOO_OLD, Folder
+from starplate.sources.folder import Folder, file_stream
 
 Tags = Mapping[str, str]
 
@@ -27,6 +27,8 @@ BRONZE: Tags = {"quality": "bronze"}
 SILVER: Tags = {"quality": "silver"}
 GOLD: Tags = {"quality": "gold"}
 QUARANTINE: Tags = {"quality": "quarantine"}
+# The tag that says how many of bronze's parts a table was built from. Zero means that it is not known.
+BRONZE_PARTS = "bronze_parts"
 
 _APPENDED = "appended-"
 _DATA = "data-"
@@ -43,7 +45,7 @@ class _Pointer:
 
 
 class Warehouse:
-    """The tables under one root folder. A table consists of labelled parts: batches, months or buckets."""
+    """The tables under one root folder. A table consists of labelled parts: batches, loads or months."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -71,6 +73,10 @@ class Warehouse:
         """The table's current parts, as label and folder."""
         return {label: f"{self.root}/{table}/{folder}" for label, folder in self._pointer(table).parts.items()}
 
+    def is_current(self, table: str, bronze_table: str) -> bool:
+        """Whether the table was built from everything that ``bronze_table`` holds now."""
+        return 0 < int(self.tags(table).get(BRONZE_PARTS, 0)) == len(self.parts(bronze_table))
+
     def unused_folders(self, table: str) -> list[str]:
         """The folders of earlier contents and of stopped writes. Ask while nothing is writing to the table."""
         in_use = set(self._existing(table).parts.values())
@@ -93,8 +99,7 @@ class Warehouse:
     def read_stream(self, table: str) -> DataFrame:
         """An append-only table as a stream of its parts."""
         schema = StructType.fromJson(self._existing(table).schema)
-        reader = self.spark.readStream.schema(schema).options(**NEVER_TOO_OLD)
-        return reader.parquet(f"{self.root}/{table}/{_APPENDED}*")
+        return file_stream(self.spark).schema(schema).parquet(f"{self.root}/{table}/{_APPENDED}*")
 
     def replace(self, table: str, rows: DataFrame, tags: Tags | None = None) -> DataFrame:
         """Create the table or replace its contents, and read it back. Earlier tags are kept."""

@@ -1,24 +1,25 @@
 """Each query stops a pipeline after one step and shows that step's output for the whole feed."""
 
+import uuid
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starplate.functions import classify, keys
-from starplate.functions.sql import quoted
+from starplate.functions.dates import is_before
 from starplate.jobs import refresh
 from starplate.operators import dimensions, quality, reshape
 from starplate.operators.joins import balanced_join, lookup
 from starplate.plans import chicago, dallas, star
 from starplate.plans.views import chicago_rows, dallas_rows
 from starplate.session import materialize, scratch_path
-from starplate.sources.csv_chunks import with_header
-from starplate.sources.feeds import CHICAGO, DALLAS, Feed
-from starplate.sources.landing import new_landing_folder, with_file_lineage, with_load_time
+from starplate.sources.feeds import CHICAGO, DALLAS
+from starplate.sources.landing import deliver, new_landing_folder, with_file_lineage, with_load_time
 from starplate.sources.warehouse import BRONZE, SILVER, Warehouse
 from starplate.streaming import plain_csv
 
 RELOAD_TIME = datetime(2026, 1, 1, tzinfo=UTC)
+SECOND_RUN = datetime(2025, 6, 1, tzinfo=UTC)
 
 # What identifies a row of each feed to a reader.
 _FINDING = ["inspection_id", "violation_code", "source_file_name"]
@@ -29,16 +30,19 @@ _VISIT = ["restaurant_name", "inspection_date", "source_file_name"]
 
 
 def csv_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The long feed's standard files, as Spark's own streaming CSV reader sees them."""
-    schema = ", ".join(f"{quoted(name)} {kind}" for name, kind in CHICAGO.header.items())
-    rows = plain_csv.read_csv_stream(spark, _standard_files(spark, data_dir, CHICAGO), schema)
+    """All of the long feed's files, read as a stream of typed rows."""
+    rows = plain_csv.read_csv_stream(spark, new_landing_folder(CHICAGO.files(spark, data_dir)), CHICAGO)
     return plain_csv.append_stream(rows, scratch_path(spark, "rows"), scratch_path(spark, "progress"))
 
 
 def append_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The wide feed's standard files, appended to a table whose types were inferred from them."""
-    landing = _standard_files(spark, data_dir, DALLAS)
-    return plain_csv.ingest_inferred(spark, landing, scratch_path(spark, "rows"), scratch_path(spark, "progress"))
+    """All of the wide feed's files, appended to one folder in two runs as they arrive."""
+    landing, destination, progress = (scratch_path(spark, label) for label in ("landing", "rows", "progress"))
+    early = is_before("arrived_at", SECOND_RUN)
+    for wave in (early, ~early):
+        deliver(DALLAS.files(spark, data_dir).where(wave), landing)
+        rows = plain_csv.append_stream(plain_csv.read_csv_stream(spark, landing, DALLAS), destination, progress)
+    return rows
 
 
 def file_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,15 +66,16 @@ def refresh_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """A table of all long-feed findings after its contents were replaced by the valid ones."""
     warehouse = Warehouse.scratch(spark)
     warehouse.replace("findings", CHICAGO.inspections(spark, data_dir).select(*_FINDING))
-    return warehouse.replace("findings", chicago_rows(spark, data_dir).select(*_FINDING))
+    return warehouse.replace("findings", expect_or_drop(spark, data_dir))
 
 
 def table_properties(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The tag and size of a table of valid findings that was tagged after it was stored."""
-    warehouse = Warehouse.scratch(spark)
-    warehouse.replace("findings", chicago_rows(spark, data_dir).select(*_FINDING))
+    """The tag and size of a table of valid findings, as Spark's catalog gives them once it is published."""
+    warehouse, database = Warehouse.scratch(spark), f"scratch_{uuid.uuid4().hex}"
+    warehouse.replace("findings", expect_or_drop(spark, data_dir))
     warehouse.tag("findings", SILVER)
-    return refresh.summarize(warehouse, ["findings"])
+    warehouse.publish("findings", database)
+    return refresh.summarize_published(spark, database, ["findings"])
 
 
 def scan_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -151,7 +156,7 @@ def reject_implausible(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def expect_or_drop(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed rows of the long feed that pass all six rules, copies included."""
-    return chicago_rows(spark, data_dir).select(*_FINDING)
+    return chicago.STAR.valid_rows(CHICAGO.inspections(spark, data_dir)).select(*_FINDING)
 
 
 def dba_name_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -346,10 +351,6 @@ def join_violation_by_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return balanced_join(unpivot_with_parent(spark, data_dir), violations, ["violation_desc"])
 
 
-def _standard_files(spark: SparkSession, data_dir: str, feed: Feed) -> str:
-    return new_landing_folder(with_header(feed.files(spark, data_dir)).where(feed.is_standard("header")))
-
-
 def _chicago_rule(spark: SparkSession, data_dir: str, rule: str, *shown: str) -> DataFrame:
     return prefer_cleaned(spark, data_dir).where(chicago.RULES[rule]).select(*_FINDING, *shown)
 

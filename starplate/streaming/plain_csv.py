@@ -1,44 +1,21 @@
-"""Ingest for a feed that nobody has described yet, through Spark's own CSV reader and file sink.
-
-Names come from the header and types from the data. A file with another header stops the stream,
-where ``starplate.streaming.ingest`` would set it aside and carry on.
-"""
-
-import json
+"""CSV files as an ordinary streaming DataFrame, for sinks other than the warehouse."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
-from starplate.sources.folder import NEVER_TOO_OLD, Folder
-from starplate.sources.landing import with_file_lineage, with_load_time
+from starplate.sources.csv_chunks import small_file_chunks
+from starplate.sources.feeds import Feed
+from starplate.sources.landing import stream_files
+from starplate.streaming.ingest import rows_by_header
 
-CSV_OPTIONS = {"header": "true", "multiLine": "true", "escape": '"', "enforceSchema": "false"}
+_ANY_SIZE = 2**63 - 1
 
-_SCHEMA_FILE = "schema.json"
 
+def read_csv_stream(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
+    """The typed rows of every file in a growing folder, with lineage. Fields are bound by name, so none is refused.
 
-def ingest_inferred(spark: SparkSession, landing: str, destination: str, progress: str, **options: str) -> DataFrame:
-    """Append the unread files of ``landing`` to a Parquet folder with lineage, and return all its rows.
-
-    The first run infers the schema and saves it in ``progress``, so later files cannot change it.
+    Each file is read by one task. ``starplate.streaming.ingest`` also splits files that are too large for that.
     """
-    folder = Folder(spark, progress)
-    saved = folder.read_last(_SCHEMA_FILE)
-    if saved is None:
-        saved = infer_schema(spark, landing, **options).json()
-        folder.create(_SCHEMA_FILE, saved)
-    rows = read_csv_stream(spark, landing, StructType.fromJson(json.loads(saved)), **options)
-    return append_stream(with_file_lineage(with_load_time(rows)), destination, f"{progress}/stream")
-
-
-def infer_schema(spark: SparkSession, folder: str, **options: str) -> StructType:
-    """Column names from the header and types from all values."""
-    return spark.read.options(**{**CSV_OPTIONS, "inferSchema": "true", **options}).csv(folder).schema
-
-
-def read_csv_stream(spark: SparkSession, folder: str, schema: StructType | str, **options: str) -> DataFrame:
-    """The rows of a growing folder of CSV files."""
-    return spark.readStream.schema(schema).options(**{**CSV_OPTIONS, **NEVER_TOO_OLD, **options}).csv(folder)
+    return rows_by_header(small_file_chunks(stream_files(spark, folder, _ANY_SIZE)), feed)
 
 
 def append_stream(stream: DataFrame, destination: str, progress: str) -> DataFrame:

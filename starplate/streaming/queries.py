@@ -35,8 +35,24 @@ def bronze_dallas(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bronze_chicago_by_header(spark: SparkSession, data_dir: str) -> DataFrame:
     """The long feed's CSV files, landed even if their columns were reordered, added, dropped or renamed."""
+    return _by_header(spark, data_dir, CHICAGO).drop("load_dt", "source_file_path")
+
+
+def bronze_dallas_by_header(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The wide feed's CSV files, landed with full lineage whatever their headers."""
+    return _by_header(spark, data_dir, DALLAS)
+
+
+def bronze_chicago_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The long feed's CSV files, landed under a schema that is inferred from them and stored for later runs."""
     landing = new_landing_folder(CHICAGO.files(spark, data_dir))
-    return ingest.ingest_by_header(Warehouse.scratch(spark), CHICAGO, landing, "bronze_chicago_by_header")
+    return ingest.ingest_inferred(Warehouse.scratch(spark), landing, "bronze_chicago_inferred")
+
+
+def bronze_dallas_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The wide feed's CSV files, landed under a schema that is inferred from them and stored for later runs."""
+    landing = new_landing_folder(DALLAS.files(spark, data_dir))
+    return ingest.ingest_inferred(Warehouse.scratch(spark), landing, "bronze_dallas_inferred")
 
 
 def ingest_resume(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,6 +99,11 @@ def stream_unresolved_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stream(Warehouse.scratch(spark), monitors.track_unresolved_failures, CHICAGO, data_dir)
 
 
+def _by_header(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
+    landing = new_landing_folder(feed.files(spark, data_dir))
+    return with_column_names(ingest.ingest(Warehouse.scratch(spark), feed, landing, feed.bronze_table, by_header=True))
+
+
 def _stream(warehouse: Warehouse, job: Callable[..., DataFrame], feed: Feed, data_dir: str) -> DataFrame:
     with sized_for(feed.inspections(warehouse.spark, data_dir)):
         return job(warehouse, feed.inspection_stream(warehouse.spark, data_dir))

@@ -48,3 +48,22 @@ def standard_rows(feed: Feed, files: dict[str, str]) -> list[tuple]:
             padding = [""] * len(header)
             rows += [(*map(typed, fields + padding, feed.header.values()), name) for fields in records]
     return rows
+
+
+def rows_by_header(feed: Feed, files: dict[str, str]) -> list[tuple]:
+    """The feed's columns, the extra fields and the file name, for each record of any file."""
+    rows = []
+    for name, text in files.items():
+        header, records = parse(text)
+        for fields in records:
+            unbound = {column.lower() for column in feed.header}
+            values, extra = {}, []
+            for column, field in zip(header, fields):
+                if column.lower() in unbound:
+                    unbound.remove(column.lower())
+                    values[column.lower()] = field
+                elif field:
+                    extra.append(f"{column}={field}")
+            bound = (typed(values.get(column.lower(), ""), kind) for column, kind in feed.header.items())
+            rows.append((*bound, extra, name))
+    return rows

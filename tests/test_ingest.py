@@ -1,7 +1,6 @@
 """Landing CSV files: exact parsing, refused files, and loading each file once."""
 
 import os
-from collections import Counter
 from datetime import UTC, date, datetime
 
 import pytest
@@ -9,11 +8,12 @@ from pyspark.errors import StreamingQueryException
 
 from starplate.sources.csv_chunks import data_records, read_chunks
 from starplate.sources.feeds import CHICAGO, DALLAS, FEEDS, Feed
+from starplate.sources.folder import BATCH_BYTES_SETTING
 from starplate.sources.landing import deliver
 from starplate.sources.warehouse import Warehouse
 from starplate.steps import queries as steps
-from starplate.streaming import plain_csv, queries
-from starplate.streaming.ingest import file_log, ingest
+from starplate.streaming import queries
+from starplate.streaming.ingest import file_log, ingest, ingest_inferred
 from tests import awkward, by_hand
 from tests.compare import as_tuples, assert_same_rows
 from tests.rows import files_table
@@ -60,22 +60,58 @@ def test_a_large_file_can_be_cut_anywhere(spark, landing, lines_per_chunk):
     assert_same_rows(data_records(chunks, "header"), [(["N", "A", "B"], record) for record in records])
 
 
-def test_fields_bind_by_their_own_header(spark, either_data):
-    expected = []
-    for name, text in by_hand.waiting_files(either_data, CHICAGO).items():
-        header, records = by_hand.parse(text)
-        for fields in records:
-            unbound = {column.lower() for column in CHICAGO.header}
-            values, extra = {}, []
-            for column, field in zip(header, fields):
-                if column.lower() in unbound:
-                    unbound.remove(column.lower())
-                    values[column.lower()] = field
-                elif field:
-                    extra.append(f"{column}={field}")
-            typed = (by_hand.typed(values.get(column.lower(), ""), kind) for column, kind in CHICAGO.header.items())
-            expected.append((*typed, extra, name))
-    assert_same_rows(queries.bronze_chicago_by_header(spark, either_data), expected)
+@pytest.mark.parametrize(
+    ("feed", "query"),
+    [
+        (CHICAGO, queries.bronze_chicago_by_header),
+        (DALLAS, queries.bronze_dallas_by_header),
+        (CHICAGO, steps.csv_stream),
+        (DALLAS, steps.append_stream),
+    ],
+)
+def test_fields_bind_by_their_own_header(spark, either_data, feed, query):
+    expected = by_hand.rows_by_header(feed, by_hand.waiting_files(either_data, feed))
+    assert_same_rows(query(spark, either_data).drop("load_dt", "source_file_path"), expected)
+
+
+@pytest.mark.parametrize(
+    ("feed", "query"), [(CHICAGO, queries.bronze_chicago_inferred), (DALLAS, queries.bronze_dallas_inferred)]
+)
+def test_the_inferred_schema_has_the_usual_names_and_takes_every_record(spark, small_data, feed, query):
+    bronze = query(spark, small_data).drop("load_dt", "source_file_path")
+    inferred = Feed(feed.name, dict(bronze.dtypes[:-2]))
+    assert inferred.header.keys() == feed.header.keys()
+    assert_same_rows(bronze, by_hand.rows_by_header(inferred, by_hand.waiting_files(small_data, feed)))
+
+
+@pytest.mark.parametrize("by_header", [False, True])
+def test_any_number_of_surplus_fields_is_ignored_and_a_quoted_nul_is_kept(warehouse, landing, by_header):
+    (landing / "wide.csv").write_text(f'{PET_HEADER}Rex,3{",x" * 21_000}\n"Tom",4{"," * 100_000}\n')
+    (landing / "nul.csv").write_text(PET_HEADER + '"a\0""b",5\n')
+    bronze = ingest(warehouse, PETS, str(landing), "pets", by_header=by_header)
+    assert_same_rows(bronze.select(*PETS.header), [("Rex", 3), ("Tom", 4), ('a\0"b', 5)])
+
+
+def test_no_file_is_logged_before_its_rows_are_stored(warehouse, landing, stop_once_at):
+    (landing / "a.csv").write_text(PET_HEADER + "Rex,3\n")
+    stop_once_at("pets")
+    with pytest.raises(StreamingQueryException):
+        ingest(warehouse, PETS, str(landing), "pets")
+    assert not warehouse.exists(file_log("pets"))
+
+
+def test_a_backlog_is_loaded_in_batches_that_each_keep_their_progress(spark, tmp_path, landing, stop_once_at):
+    session = spark.newSession()
+    session.conf.set(BATCH_BYTES_SETTING, str(2 * len(PET_HEADER + "Rex,0\n")))
+    warehouse = Warehouse(session, str(tmp_path / "warehouse"))
+    for age in range(6):
+        (landing / f"{age}.csv").write_text(f"{PET_HEADER}Rex,{age}\n")
+    stop_once_at("pets", after=True)
+    with pytest.raises(StreamingQueryException):
+        ingest(warehouse, PETS, str(landing), "pets")
+    assert warehouse.read("pets").count() == 2
+    assert_same_rows(ingest(warehouse, PETS, str(landing), "pets").select("Age - Years"), [(age,) for age in range(6)])
+    assert len(warehouse.parts("pets")) == 3 and warehouse.read(file_log("pets")).count() == 6
 
 
 def test_each_file_is_met_by_the_first_run_after_it_arrives(spark, awkward_data):
@@ -143,30 +179,26 @@ def test_delivery_writes_exact_bytes_and_never_replaces_a_file(spark, landing):
     assert {file.name: file.read_bytes() for file in landing.iterdir()} == {"a b.csv": "\ufeffx\r\n\u00e9".encode()}
 
 
-def test_an_undescribed_feed_keeps_its_first_schema_and_stops_at_another_header(spark, tmp_path, landing):
+def test_an_undescribed_feed_keeps_its_first_schema_whatever_comes_later(warehouse, landing):
     def run():
-        return plain_csv.ingest_inferred(spark, str(landing), str(tmp_path / "rows"), str(tmp_path / "progress"))
+        return ingest_inferred(warehouse, str(landing), "pets")
 
+    (landing / "void.csv").touch()
+    assert run().isEmpty()
     (landing / "a.csv").write_text('Pet Name,Born,Age\n"Rex,\n""Jr""",2020-01-31,3\n')
     assert run().dtypes[:3] == [("Pet Name", "string"), ("Born", "date"), ("Age", "int")]
     (landing / "b c.csv").write_text("Pet Name,Born,Age\nTom,2021-02-01,young\n")
+    (landing / "swapped.csv").write_text("Age,Fur,Pet Name\n5,red,Kit\n")
     assert_same_rows(
         run().drop("load_dt", "source_file_path"),
-        [('Rex,\n"Jr"', date(2020, 1, 31), 3, "a.csv"), ("Tom", date(2021, 2, 1), None, "b c.csv")],
+        [
+            ('Rex,\n"Jr"', date(2020, 1, 31), 3, [], "a.csv"),
+            ("Tom", date(2021, 2, 1), None, [], "b c.csv"),
+            ("Kit", None, 5, ["Fur=red"], "swapped.csv"),
+        ],
     )
-    (landing / "swapped.csv").write_text("Age,Born,Pet Name\n5,2021-02-01,Kit\n")
-    with pytest.raises(StreamingQueryException):
-        run()
-
-
-def test_the_plain_reader_finds_every_record_of_the_supplied_files(spark, small_data):
-    def expected(feed: Feed) -> list[tuple]:
-        return by_hand.standard_rows(feed, dict(as_tuples(feed.files(spark, small_data).drop("arrived_at"))))
-
-    texts = steps.csv_stream(spark, small_data).select("DBA_Name", "Violations")
-    assert_same_rows(texts, [(row[1], row[17]) for row in expected(CHICAGO)])
-    appended = as_tuples(steps.append_stream(spark, small_data).select("Restaurant Name", "source_file_name"))
-    assert Counter(appended) == Counter((row[0], row[-1]) for row in expected(DALLAS))
+    refused = warehouse.read(file_log("pets")).where("status = 'refused'")
+    assert_same_rows(refused.select("source_file_name", "reason"), [("void.csv", "empty")])
 
 
 def test_raw_header_names_survive_storage(spark, small_data):

@@ -10,13 +10,15 @@ from tests.compare import assert_matches_sql
 
 QUERIES = catalog.queries()
 STEPS = catalog.queries("steps")
-JOBS = [name for name in QUERIES if name not in STEPS]
 STATED = [name for name in QUERIES if name in plain_sql.names()]
 
 # With no input at all, these still list their tables, rules or columns.
 ROWS_WHEN_EMPTY = {
     "refresh_chicago": 8,
     "refresh_dallas": 8,
+    "refresh_chicago_by_header": 8,
+    "refresh_dallas_by_header": 8,
+    "table_properties": 1,
     "expectation_report": 12,
     "gold_key_audit": 12,
     "gold_foreign_key_audit": 10,
@@ -53,7 +55,7 @@ def test_query_matches_its_statement(request, started, name, data):
     assert rows.num_rows or data == "small_data"
 
 
-@pytest.mark.parametrize(("name", "data", "broadcast"), [(name, "awkward_data", False) for name in JOBS])
+@pytest.mark.parametrize(("name", "data", "broadcast"), [(name, "awkward_data", False) for name in QUERIES])
 def test_query_works_when_nothing_fits_a_broadcast(request, started, name, data, broadcast):
     rows, plan = started[request.node.name].result()
     assert rows.num_rows and "BroadcastExchange" not in plan
@@ -61,7 +63,7 @@ def test_query_works_when_nothing_fits_a_broadcast(request, started, name, data,
         assert_matches_sql(rows, plain_sql.statement(name), request.getfixturevalue(data))
 
 
-@pytest.mark.parametrize(("name", "data"), [(name, "empty_data") for name in JOBS])
+@pytest.mark.parametrize(("name", "data"), [(name, "empty_data") for name in QUERIES])
 def test_query_copes_with_empty_tables(request, started, name, data):
     rows, _ = started[request.node.name].result()
     assert rows.num_rows == ROWS_WHEN_EMPTY.get(name, 0)

@@ -10,6 +10,7 @@ from starplate import plain_sql
 from starplate.jobs import refresh
 from starplate.plans import chicago, dallas
 from starplate.plans.star import FACT_DIMENSIONS
+from starplate.reports.queries import chicago_outcome_cube, chicago_severity_trend
 from starplate.sources.feeds import CHICAGO, DALLAS, with_column_names
 from starplate.sources.landing import new_landing_folder
 from tests import awkward, by_hand
@@ -159,3 +160,27 @@ def test_an_incremental_refresh_cleanses_only_new_files_and_gives_the_same_table
     assert_same_rows(warehouse.read(star.silver_table), star.silver(landed))
     assert_same_rows(warehouse.read(star.quarantine_table), star.quarantine(landed))
     assert warehouse.read(star.fact_table).count() == 3 and len(warehouse.unused_folders(star.silver_table)) == 1
+
+
+def test_a_reordered_file_reaches_the_fact_only_in_a_refresh_by_header(spark, warehouse, tmp_path):
+    header = "Inspection Score,Zip Code,Badge,inspection type,Inspection Date,Street Address,Restaurant Name"
+    (tmp_path / "landing").mkdir()
+    for score, by_header in ((70, False), (71, True)):
+        (tmp_path / "landing" / f"{score}.csv").write_text(f"{header}\n{score},75201,7,Routine,2025-01-02,2 ELM ST,B\n")
+        refresh.refresh(warehouse, dallas.STAR, str(tmp_path / "landing"), by_header=by_header)
+    facts = warehouse.read(dallas.STAR.fact_table).where("load_timestamp IS NOT NULL")
+    assert_same_rows(facts.select("date_key", "inspection_score"), [(20250102, 71)])
+    assert_same_rows(warehouse.read("bronze_dallas").select("extra_fields"), [(["Badge=7"],)])
+
+
+def test_reports_read_the_stored_tables_only_while_those_are_current(spark, warehouse, tmp_path, awkward_data):
+    (tmp_path / "landing").mkdir()
+    refresh.refresh(warehouse, chicago.STAR, str(tmp_path / "landing"), CHICAGO.inspections(spark, awkward_data))
+    reports = (chicago_outcome_cube, chicago_severity_trend)
+    for report in reports:
+        assert_same_rows(report(spark, warehouse.root), report(spark, awkward_data))
+        assert "bronze_chicago" not in "".join(report(spark, warehouse.root).inputFiles())
+
+    late = bronze(spark, CHICAGO, [chicago_row(inspection_date=date(2030, 1, 1))])
+    warehouse.append("bronze_chicago", CHICAGO.with_header_names(late), "late")
+    assert not chicago_outcome_cube(spark, warehouse.root).where("year = 2030").isEmpty()
