@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 from contextlib import nullcontext
 from datetime import datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 import starplate
 from starplate import catalog
@@ -22,7 +22,7 @@ from starplate.sources.feeds import CHICAGO, DALLAS, FEEDS, with_column_names
 from starplate.sources.landing import read_files
 from starplate.sources.warehouse import Warehouse
 from starplate.streaming import monitors, tables
-from starplate.streaming.ingest import file_log, ingest, ingest_by_header
+from starplate.streaming.ingest import file_log, ingest, ingest_inferred
 
 STARS = {star.feed.name: star for star in (chicago.STAR, dallas.STAR)}
 
@@ -45,6 +45,7 @@ STREAM_JOBS = {
     "dallas-facts": (tables.append_dallas_facts, DALLAS),
     "rolling-scores": (monitors.track_rolling_scores, DALLAS),
 }
+KEYED_TABLES = {table.name: table for table in (*incremental.TABLES, *monitors.TABLES)}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -73,9 +74,12 @@ def _parser() -> argparse.ArgumentParser:
     with_landing(add("precheck", _precheck, warehouse=False))
 
     command = with_landing(add("ingest", _ingest))
-    command.add_argument("--by-header", action="store_true", help="bind fields by name, into a table of their own")
+    binding = command.add_mutually_exclusive_group()
+    binding.add_argument("--by-header", action="store_true", help="bind fields by name, into a table of their own")
+    binding.add_argument("--infer", action="store_true", help="infer the schema once, into a table of its own")
 
     command = with_landing(add("refresh", _refresh))
+    command.add_argument("--by-header", action="store_true", help="also load files whose columns changed")
     command.add_argument("--history", help="Parquet table of rows landed earlier, to start bronze from")
     command.add_argument("--database", help="catalog database in which to publish the tables")
     command.add_argument("--quarantine", action="store_true", help="also store the rows that silver drops")
@@ -86,6 +90,10 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--since", type=datetime.fromisoformat, help="skip earlier loads, as in 2025-01-01T00:00Z")
 
     add("stream", _stream).add_argument("job", choices=STREAM_JOBS)
+    add("compact", _compact).add_argument("table", choices=KEYED_TABLES)
+    command = add("read", _read)
+    command.add_argument("table")
+    command.add_argument("--output", help="new folder for the rows as Parquet; without it, the first rows are shown")
     add("verify", _verify).add_argument("city", choices=STARS)
     add("status", _status)
     add("unused", _unused)
@@ -116,18 +124,20 @@ def _precheck(options: argparse.Namespace) -> None:
 def _ingest(options: argparse.Namespace) -> None:
     """Append a city's new CSV files to bronze."""
     warehouse, star = Warehouse(_session(), options.warehouse), STARS[options.city]
-    if options.by_header:
-        ingest_by_header(warehouse, star.feed, options.landing, f"{star.bronze_table}_by_header")
+    table = star.bronze_table + ("_inferred" if options.infer else "_by_header" if options.by_header else "")
+    if options.infer:
+        ingest_inferred(warehouse, options.landing, table)
     else:
-        ingest(warehouse, star.feed, options.landing, star.bronze_table)
-        _show_refused(warehouse, file_log(star.bronze_table))
+        ingest(warehouse, star.feed, options.landing, table, by_header=options.by_header)
+    if warehouse.exists(table):
+        _show_refused(warehouse, file_log(table))
 
 
 def _refresh(options: argparse.Namespace) -> None:
     """Load a city's new CSV files and rebuild its silver and gold tables."""
     warehouse, star = Warehouse(_session(), options.warehouse), STARS[options.city]
     history = warehouse.spark.read.parquet(options.history) if options.history else None
-    choices = {"database": options.database, "quarantine": options.quarantine, "incremental": options.incremental}
+    choices = {name: getattr(options, name) for name in ("database", "quarantine", "incremental", "by_header")}
     refresh(warehouse, star, options.landing, history, **choices).show(truncate=False)
     if options.quarantine:
         failures = warehouse.read(star.quarantine_table).selectExpr("explode(failed_rules) AS failed_rule")
@@ -161,6 +171,24 @@ def _stream(options: argparse.Namespace) -> None:
         job(warehouse, with_column_names(warehouse.read_stream(feed.bronze_table)))
 
 
+def _compact(options: argparse.Namespace) -> None:
+    """Fold the loads of a maintained table into one part, for faster reading."""
+    KEYED_TABLES[options.table].compact(Warehouse(_session(), options.warehouse))
+
+
+def _read(options: argparse.Namespace) -> None:
+    """Show or export a stored table. The loads of a maintained table are resolved to its current rows."""
+    warehouse, keyed = Warehouse(_session(), options.warehouse), KEYED_TABLES.get(options.table)
+    _hand_over(keyed.read(warehouse) if keyed else warehouse.read(options.table), options.output)
+
+
+def _hand_over(result: DataFrame, output: str | None) -> None:
+    if output:
+        result.write.parquet(output)
+    else:
+        result.show()
+
+
 def _verify(options: argparse.Namespace) -> None:
     """Check the foreign keys of a city's gold tables, and fail if any row points nowhere."""
     report = materialize(foreign_key_quality(Warehouse(_session(), options.warehouse), STARS[options.city]))
@@ -190,11 +218,7 @@ def _run(options: argparse.Namespace) -> None:
     spark = _session()
     landed = [feed.inspections(spark, options.data) for feed in FEEDS if feed.has_inspections(spark, options.data)]
     with sized_for(*landed) if landed else nullcontext():
-        result = catalog.queries()[options.query](spark, options.data)
-        if options.output:
-            result.write.parquet(options.output)
-        else:
-            result.show()
+        _hand_over(catalog.queries()[options.query](spark, options.data), options.output)
 
 
 def _list(_: argparse.Namespace) -> None:

@@ -266,7 +266,8 @@ def latest_restaurants(sightings: DataFrame) -> DataFrame:
     combined = sightings.groupBy("restaurant_key", "feed").agg(
         *exprs(f"max(struct({_RESTAURANT_PRECEDENCE})) AS latest", "min(first_inspected) AS first_inspected")
     )
-    return combined.selectExpr("*", "latest.*").selectExpr(*sightings.columns)
+    described = combined.selectExpr("*", "latest.*")
+    return described.select(*(name for name in sightings.columns if name in described.columns))
 
 
 def restaurants(chicago_rows: DataFrame, dallas_rows: DataFrame) -> DataFrame:

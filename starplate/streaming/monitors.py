@@ -1,5 +1,7 @@
 """Metrics, statuses and alerts that stay right however late or out of order rows arrive."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ from starplate.operators.joins import balanced_join
 from starplate.operators.quality import expectation_report
 from starplate.plans import chicago, dallas
 from starplate.session import materialize
-from starplate.sources.keyed_table import KeyedTable
+from starplate.sources.keyed_table import KeyedTable, Step
 from starplate.sources.warehouse import GOLD, SILVER, Warehouse
 from starplate.streaming.runner import batch_label, catch_up
 from starplate.streaming.tables import not_yet_in
@@ -20,6 +22,44 @@ DAYS_TO_RESOLVE = 30
 
 _PASSED = f"violation_score_chicago IN {chicago.PASSING_SCORES}"
 _FAILED = f"violation_score_chicago = {chicago.FAIL}"
+_PERIOD = ["license", "period"]
+_FAILURE = ["license", "inspection_id", "inspection_date", "period"]
+_DEADLINE = f"date_add(inspection_date, {DAYS_TO_RESOLVE})"
+
+
+def _per(keys: list[str], **functions: str) -> Step:
+    """Reduces each key's rows to one, with an aggregate function for each other column."""
+    aggregates = [f"{function}({name}) AS {name}" for name, function in functions.items()]
+    return lambda rows: rows.groupBy(*keys).agg(*exprs(*aggregates))
+
+
+def _overdue(failures: DataFrame) -> DataFrame:
+    overdue = failures.where(~F.col("resolved") & (F.expr(_DEADLINE) < failures.agg(F.max("today")).scalar()))
+    return overdue.selectExpr("license", "inspection_id", "inspection_date", f"{_DEADLINE} AS deadline")
+
+
+ROLLING_SCORES = KeyedTable(
+    "dallas_rolling_scores",
+    _per(["zip", "window_start"], row_count="sum", score_sum="sum", critical_rows="sum"),
+    lambda rows: rows.selectExpr(
+        "zip", "window_start", "row_count", "score_sum / row_count AS mean_score", "critical_rows"
+    ),
+)
+LICENSE_STATUS = KeyedTable(
+    "chicago_license_status",
+    _per(["license"], latest="max", last_pass_date="max", last_fail_date="max"),
+    lambda rows: rows.selectExpr(
+        "license",
+        "latest.inspection_date AS last_date",
+        "latest.inspection_id AS last_inspection_id",
+        "latest.results AS last_results",
+        "last_pass_date",
+        "last_fail_date",
+    ),
+)
+# One row without a failure holds ``today``, the latest day of any inspection.
+FAILURE_ALERTS = KeyedTable("chicago_failure_alerts", _per(_FAILURE, resolved="max", today="max"), _overdue)
+TABLES = (ROLLING_SCORES, LICENSE_STATUS, FAILURE_ALERTS)
 
 
 def track_rule_metrics(warehouse: Warehouse, bronze: DataFrame, table: str = "chicago_rule_metrics") -> DataFrame:
@@ -31,22 +71,18 @@ def track_rule_metrics(warehouse: Warehouse, bronze: DataFrame, table: str = "ch
     return catch_up(metrics, warehouse, table, lambda rows, _: warehouse.replace(table, rows, GOLD), "complete")
 
 
-def track_rolling_scores(warehouse: Warehouse, bronze: DataFrame, table: str = "dallas_rolling_scores") -> DataFrame:
+def track_rolling_scores(warehouse: Warehouse, bronze: DataFrame, table: str = ROLLING_SCORES.name) -> DataFrame:
     """Keep counts and mean scores per ZIP code for the four-week window that starts on each Monday.
 
     Windows store sums, so a late row is added to its four windows however old they are. A narrow
     table of the rows counted so far keeps copies from counting twice.
     """
     counted_table = f"{table}_rows"
-    windows = KeyedTable(warehouse, table, ["zip", "window_start"])
+    windows = replace(ROLLING_SCORES, name=table)
     scored = dallas.STAR.fingerprinted_rows(bronze).selectExpr(
         FINGERPRINT, "load_dt", "zip", "trunc(inspection_date, 'week') AS week", "inspection_score", "has_critical_any"
     )
 
-    def add_up(rows: DataFrame) -> DataFrame:
-        sums = (f"sum({name}) AS {name}" for name in ("row_count", "score_sum", "critical_rows"))
-        return rows.groupBy(*windows.keys).agg(*exprs(*sums))
-
     def write_batch(rows: DataFrame, batch_id: int) -> None:
         label = batch_label(batch_id)
         warehouse.append(counted_table, not_yet_in(warehouse, counted_table, rows, [FINGERPRINT]), label, SILVER)
@@ -58,85 +94,56 @@ def track_rolling_scores(warehouse: Warehouse, bronze: DataFrame, table: str = "
             )
         )
         starts = ", ".join(f"date_sub(week, {7 * back})" for back in range(WINDOW_WEEKS))
-        windows.merge(add_up(weeks.selectExpr("*", f"explode(array({starts})) AS window_start")), add_up, batch_id)
+        sums = windows.resolve(weeks.selectExpr("*", f"explode(array({starts})) AS window_start"))
+        windows.merge(warehouse, sums, batch_id)
 
-    return catch_up(scored, warehouse, table, write_batch).selectExpr(
-        "zip", "window_start", "row_count", "score_sum / row_count AS mean_score", "critical_rows"
-    )
+    catch_up(scored, warehouse, table, write_batch)
+    return windows.read(warehouse)
 
 
-def track_license_status(warehouse: Warehouse, bronze: DataFrame, table: str = "chicago_license_status") -> DataFrame:
+def track_license_status(warehouse: Warehouse, bronze: DataFrame, table: str = LICENSE_STATUS.name) -> DataFrame:
     """Keep each licence's latest result and its last pass and failure. Greatest values merge in any order."""
-    status = KeyedTable(warehouse, table, ["license"])
+    status = replace(LICENSE_STATUS, name=table)
     sightings = _licensed_rows(bronze).selectExpr(
         "license",
         "struct(inspection_date, inspection_id, load_dt, source_file_path, results) AS latest",
         f"CASE WHEN {_PASSED} THEN inspection_date END AS last_pass_date",
         f"CASE WHEN {_FAILED} THEN inspection_date END AS last_fail_date",
     )
+    catch_up(sightings, warehouse, table, lambda rows, _: status.merge(warehouse, status.resolve(rows)))
+    return status.read(warehouse)
 
-    def greatest(rows: DataFrame) -> DataFrame:
-        maxima = (f"max({name}) AS {name}" for name in ("latest", "last_pass_date", "last_fail_date"))
-        return rows.groupBy("license").agg(*exprs(*maxima))
 
-    return catch_up(sightings, warehouse, table, lambda rows, _: status.merge(greatest(rows), greatest)).selectExpr(
-        "license",
-        "latest.inspection_date AS last_date",
-        "latest.inspection_id AS last_inspection_id",
-        "latest.results AS last_results",
-        "last_pass_date",
-        "last_fail_date",
-    )
-
-
-def track_unresolved_failures(
-    warehouse: Warehouse, bronze: DataFrame, table: str = "chicago_failure_alerts"
-) -> DataFrame:
+def track_unresolved_failures(warehouse: Warehouse, bronze: DataFrame, table: str = FAILURE_ALERTS.name) -> DataFrame:
     """Alert on failures whose deadline went by without a pass, and withdraw an alert if the pass turns up late.
 
     Time is cut into periods as long as the deadline. A failure is resolved by the last pass of its
     own period or the first pass of the next, so two dates per licence and period stand for any
-    number of passes, and each failure is checked against one row. A resolved failure is forgotten.
+    number of passes. A batch checks only its own failures, and those in the periods of its passes.
     """
-    open_table = f"{table}_open"
-    periods = KeyedTable(warehouse, f"{table}_periods", ["license", "period"], SILVER)
-    visits = _licensed_rows(bronze).selectExpr(
-        "license",
-        "inspection_id",
-        "inspection_date",
-        f"floor(unix_date(inspection_date) / {DAYS_TO_RESOLVE}) AS period",
-        "violation_score_chicago",
-    )
-
-    def summarize(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*periods.keys).agg(
-            *exprs("max(last_visit) AS last_visit", "max(last_pass) AS last_pass", "min(next_pass) AS next_pass")
-        )
+    alerts = replace(FAILURE_ALERTS, name=table)
+    periods = KeyedTable(f"{table}_periods", _per(_PERIOD, last_pass="max", next_pass="min"), tags=SILVER)
+    period = F.expr(f"floor(unix_date(inspection_date) / {DAYS_TO_RESOLVE})")
+    visits = _licensed_rows(bronze).withColumn("period", period).select(*_FAILURE, "violation_score_chicago")
 
     def write_batch(rows: DataFrame, _: int) -> None:
         arrived = materialize(rows.distinct())
-        passed = f"CASE WHEN {_PASSED} THEN inspection_date END"
-        evidence = arrived.selectExpr(
-            "license",
-            "inspection_date AS last_visit",
-            f"stack(2, period, {passed}, NULL, period - 1, NULL, {passed}) AS (period, last_pass, next_pass)",
-        )
-        known = periods.merge(summarize(evidence), summarize)
-
-        failure = ["license", "inspection_id", "inspection_date", "period"]
-        failures = arrived.where(_FAILED).selectExpr(*failure)
-        if warehouse.exists(open_table):
-            failures = failures.union(warehouse.read(open_table)).distinct()
-        deadline = f"date_add(inspection_date, {DAYS_TO_RESOLVE})"
-        checked = balanced_join(failures, known, periods.keys, "left")
-        unresolved = checked.where(f"(last_pass > inspection_date OR next_pass <= {deadline}) IS NOT TRUE")
-        still_open = warehouse.replace(open_table, unresolved.selectExpr(*failure), SILVER)
-
-        today = known.agg(F.max("last_visit")).scalar()
-        alerts = still_open.drop("period").withColumn("deadline", F.expr(deadline)).where(F.col("deadline") < today)
-        warehouse.replace(table, alerts, GOLD)
-
-    return catch_up(visits, warehouse, table, write_batch)
+        both = "stack(2, period, inspection_date, NULL, period - 1, NULL, inspection_date)"
+        passes = arrived.where(_PASSED).selectExpr("license", f"{both} AS (period, last_pass, next_pass)")
+        periods.merge(warehouse, periods.resolve(passes))
+
+        failures = arrived.where(_FAILED).select(*_FAILURE)
+        if warehouse.exists(table):
+            earlier = warehouse.read(table).where("NOT resolved").select(*_FAILURE)
+            failures = failures.unionByName(balanced_join(earlier, passes.select(*_PERIOD), _PERIOD, "left_semi"))
+        failures = materialize(failures.distinct())
+        checked = balanced_join(failures, periods.read(warehouse, only=failures.select(*_PERIOD)), _PERIOD, "left")
+        resolved = f"(last_pass > inspection_date OR next_pass <= {_DEADLINE}) IS TRUE AS resolved"
+        today = arrived.selectExpr("max(inspection_date) AS today")
+        alerts.merge(warehouse, checked.selectExpr(*_FAILURE, resolved).unionByName(today, allowMissingColumns=True))
+
+    catch_up(visits, warehouse, table, write_batch)
+    return alerts.read(warehouse)
 
 
 def _licensed_rows(bronze: DataFrame) -> DataFrame:

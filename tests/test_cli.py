@@ -43,6 +43,8 @@ def test_files_are_checked_and_then_ingested_either_way(warehouse, tmp_path, cap
     assert "narrow.csv" in capsys.readouterr().out
     main(["ingest", *source, "--warehouse", warehouse.root, "--by-header"])
     assert (warehouse.read("bronze_dallas").count(), warehouse.read("bronze_dallas_by_header").count()) == (1, 2)
+    main(["ingest", *source, "--warehouse", warehouse.root, "--infer"])
+    assert warehouse.read("bronze_dallas_inferred").count() == 2
 
 
 def test_a_warehouse_is_refreshed_maintained_and_verified(spark, small_data, warehouse, tmp_path, capsys):
@@ -62,6 +64,11 @@ def test_a_warehouse_is_refreshed_maintained_and_verified(spark, small_data, war
     main(["merge", "dallas-silver", "--since", "2000-01-01T00:00Z", *where])
     assert warehouse.read("silver_dallas_by_month").count() == silver_rows
 
+    for _ in range(2):
+        main(["merge", "dallas-inspections", *where])
+    main(["read", "dallas_inspections", "--output", str(tmp_path / "current"), *where])
+    assert 2 * spark.read.parquet(str(tmp_path / "current")).count() == warehouse.read("dallas_inspections").count()
+
     main(["stream", "dallas-facts", *where])
     assert warehouse.read("fact_dallas_stream").where("known_restaurant").count() == silver_rows
 
@@ -78,6 +85,9 @@ def test_a_warehouse_is_refreshed_maintained_and_verified(spark, small_data, war
         main(["verify", "dallas", *where])
 
     main(["status", *where])
-    assert "dim_dallas_date quality=gold parts=1" in capsys.readouterr().out
+    assert "dim_dallas_date quality=gold bronze_parts=2 parts=1" in capsys.readouterr().out
     main(["unused", *where])
     assert capsys.readouterr().out.split() == [complete]
+
+    main(["compact", "dallas_inspections", *where])
+    assert spark.read.parquet(str(tmp_path / "current")).count() == warehouse.read("dallas_inspections").count()

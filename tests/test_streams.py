@@ -11,6 +11,8 @@ from starplate.functions.dates import is_before
 from starplate.jobs import refresh
 from starplate.plans import dallas
 from starplate.sources.feeds import CHICAGO, DALLAS
+from starplate.sources.folder import BATCH_BYTES_SETTING
+from starplate.sources.warehouse import Warehouse
 from starplate.streaming import monitors, tables
 from starplate.streaming.queries import DIMENSIONS_AS_OF
 from tests import awkward
@@ -56,6 +58,17 @@ def test_shuffled_batches_a_stop_and_a_replay(
     assert_matches_sql(run(), plain_sql.statement(statement), awkward_data)
 
 
+def test_a_backlog_in_several_batches_gives_the_same_result(spark, tmp_path, awkward_data):
+    session = spark.newSession()
+    session.conf.set(BATCH_BYTES_SETTING, "1")
+    warehouse = Warehouse(session, str(tmp_path / "warehouse"))
+    for third in range(3):
+        write_rows(tmp_path / "dallas_inspections.parquet" / f"{third}.parquet", DALLAS, ROWS["dallas"][third::3])
+    scores = monitors.track_rolling_scores(warehouse, DALLAS.inspection_stream(session, str(tmp_path)))
+    assert len(warehouse.parts(monitors.ROLLING_SCORES.name)) == 3
+    assert_matches_sql(scores, plain_sql.statement("stream_dallas_rolling_scores"), awkward_data)
+
+
 def test_a_late_pass_withdraws_an_alert(spark, warehouse, tmp_path):
     def arrive(name, *rows):
         write_rows(tmp_path / "chicago_inspections.parquet" / f"{name}.parquet", CHICAGO, rows)

@@ -3,8 +3,8 @@
 import pytest
 from pyspark.sql import functions as F
 
-from starplate.session import estimated_bytes, materialize, scratch_path
-from starplate.sources.keyed_table import KeyedTable
+from starplate.session import materialize, scratch_path
+from starplate.sources.keyed_table import KeyedTable, latest_version
 from starplate.sources.warehouse import GOLD, Warehouse
 from tests.compare import assert_same_rows
 from tests.rows import table
@@ -54,35 +54,33 @@ def test_a_published_table_shows_its_rows_and_tags_in_the_catalog(spark, warehou
     assert ("quality", "gold") in spark.sql("SHOW TBLPROPERTIES published.numbers").collect()
 
 
-def test_a_merge_rewrites_only_the_buckets_it_touches(spark, warehouse):
-    def merge(rows):
-        return KeyedTable(warehouse, "latest", ["id"]).upsert(rows, ["version"])
+def test_small_loads_are_folded_together_and_leave_the_large_part_alone(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("starplate.sources.keyed_table.MOST_PARTS", 3)
+    latest = KeyedTable("latest", latest_version(["id"], ["version"]))
+    latest.merge(warehouse, spark.range(50_000).selectExpr("id", "0 AS version"))
+    large = warehouse.parts("latest")
+    for version in (1, 2, 2, 6, 3, 4, 6):
+        merged = latest.merge(warehouse, spark.range(0, version, 1, 1).withColumn("version", F.lit(version)))
+        assert large.items() < warehouse.parts("latest").items() and len(warehouse.parts("latest")) <= 3
+    assert_same_rows(merged.groupBy("version").count(), [(0, 49_994), (6, 6)])
 
-    merge(spark.range(100).selectExpr("id", "1 AS version"))
-    before = warehouse.parts("latest")
-    merged = merge(spark.range(7, 8).selectExpr("id", "2 AS version"))
-    assert_same_rows(merged, [(key, 2 if key == 7 else 1) for key in range(100)])
-    assert len(before) > 1 and len(before.items() - warehouse.parts("latest").items()) == 1
+    latest.compact(warehouse)
+    assert_same_rows(warehouse.read("latest").groupBy("version").count(), [(0, 49_994), (6, 6)])
+    assert_same_rows(latest.read(warehouse, only=spark.range(5, 7)), [(5, 6), (6, 0)])
 
 
-def test_a_growing_table_gets_more_buckets_and_keeps_its_keys_apart(spark, warehouse, monkeypatch):
-    def upsert(keys, version):
-        rows = spark.range(keys).withColumn("version", F.lit(version))
-        return KeyedTable(warehouse, "latest", ["id"]).upsert(rows, ["version"])
-
-    upsert(2000, 1)
-    before = len(warehouse.parts("latest"))
-    half_a_bucket = estimated_bytes(warehouse.read("latest")) // (2 * before)
-    monkeypatch.setattr("starplate.session.STORED_BYTES_PER_TASK", half_a_bucket)
-    upsert(1000, 2)
-    assert len(warehouse.parts("latest")) == 2 * before
-    assert_same_rows(upsert(1, 3).groupBy("version").count(), [(1, 1000), (2, 999), (3, 1)])
+def test_sums_survive_folding_and_replayed_batches(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("starplate.sources.keyed_table.MOST_PARTS", 2)
+    sums = KeyedTable("sums", lambda rows: rows.groupBy("id").agg(F.sum("total").alias("total")))
+    for batch_id in (0, 1, 1, 2, 2, 3):
+        merged = sums.merge(warehouse, spark.range(2).selectExpr("id", "1L AS total"), batch_id)
+    assert_same_rows(merged, [(0, 4), (1, 4)])
 
 
 def test_an_upsert_replaces_all_rows_of_a_key_unless_they_are_newer(spark, warehouse):
     def upsert(*rows):
         changes = table(spark, rows, id="int", version="int", item="string")
-        return KeyedTable(warehouse, "items", ["id"]).upsert(changes, ["version"])
+        return KeyedTable("items", latest_version(["id"], ["version"])).merge(warehouse, changes)
 
     upsert((1, 1, "a"), (1, 1, "b"), (2, 5, "c"), (3, 1, "d"), (3, 1, "e"))
     result = upsert((1, 2, "f"), (2, 4, "stale"), (3, 1, "d"), (3, 1, "e"), (4, 1, "g"))
@@ -100,13 +98,6 @@ def test_unused_folders_are_exactly_those_that_were_replaced(spark, warehouse):
     assert warehouse.unused_folders("numbers") == sorted(replaced)
 
 
-def test_restating_can_empty_a_table(spark, warehouse):
-    few = KeyedTable(warehouse, "few", ["id"])
-    few.restate(spark.range(2), spark.range(2))
-    assert_same_rows(few.restate(spark.range(1), spark.range(0)), [(1,)])
-    assert few.restate(spark.range(2), spark.range(0)).count() == 0
-
-
 def test_scratch_space_lies_in_the_checkpoint_folder(spark):
     assert scratch_path(spark, "x").startswith(spark.sparkContext.getCheckpointDir())
     assert scratch_path(spark, "x") != scratch_path(spark, "x")
