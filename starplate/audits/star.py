@@ -63,7 +63,7 @@ def key_quality(star: Star, bronze: DataFrame) -> DataFrame:
     dimensions = dict(zip(star.dimensions, built))
     facts = materialize(star.counted_facts(star.fact(silver, *(dimensions[subject] for subject in FACT_DIMENSIONS))))
     cited = count_copies(star.citations(silver, dimensions["violation"]), [*star.link, "violation_key"], "citations")
-    links = cited.join(facts, list(star.link)).select(
+    links = balanced_join(cited, facts, star.link).select(
         bridge_key().alias("inspection_violation_key"), F.expr(f"citations * {COPIES} AS {COPIES}")
     )
     tables = {

@@ -47,14 +47,13 @@ def count_copies(rows: DataFrame, columns: Sequence[str], name: str = COPIES) ->
     return rows.groupBy(*columns).agg(F.expr(f"{total} AS {name}"))
 
 
-def expand_copies(rows: DataFrame, chunk: int = 1024, weight: str = COPIES) -> DataFrame:
-    """Turn each row into as many identical rows as its positive ``copies`` column says.
+def expand_copies(rows: DataFrame, chunk: int = 1024) -> DataFrame:
+    """Turn each row into as many identical rows as its positive ``copies`` column says. Store ``rows`` first.
 
-    Rows whose ``weight``, which is at least their copies, is up to ``chunk`` are expanded where they are.
-    The others are cut into chunks that are dealt out over all tasks first, so even a single row with a
-    billion copies is written in parallel.
+    Rows with up to ``chunk`` copies are expanded where they are. The others are read again and cut into
+    chunks that are dealt out over all tasks, so even a single row with a billion copies is written in parallel.
     """
-    chunks = rows.where(f"{weight} > {chunk}").selectExpr("*", f"explode(sequence({COPIES}, 1L, -{chunk})) AS to_go")
+    chunks = rows.where(f"{COPIES} > {chunk}").selectExpr("*", f"explode(sequence({COPIES}, 1L, -{chunk})) AS to_go")
     dealt = chunks.withColumn(COPIES, F.expr(f"least(to_go, {chunk})")).repartition(task_count(rows.sparkSession))
-    bounded = rows.where(f"{weight} <= {chunk}").union(dealt.drop("to_go"))
-    return bounded.selectExpr("*", f"explode(sequence(1, int({COPIES}))) AS copy").drop(COPIES, weight, "copy")
+    bounded = rows.where(f"{COPIES} <= {chunk}").union(dealt.drop("to_go"))
+    return bounded.selectExpr("*", f"explode(sequence(1, int({COPIES}))) AS copy").drop(COPIES, "copy")

@@ -8,9 +8,10 @@ from pyspark.sql import Column, DataFrame
 from starplate.functions.keys import hash_key
 from starplate.operators.cleanse import distinct_rows, reject_when, with_fingerprint
 from starplate.operators.dimensions import date_dimension, distinct_values, with_sequence_key
-from starplate.operators.joins import lookup
+from starplate.operators.joins import balanced_join, lookup
 from starplate.operators.quality import Rules, expect_or_drop, quarantined
 from starplate.operators.reshape import COPIES, count_copies, expand_copies
+from starplate.session import materialize
 from starplate.sources.feeds import Feed
 from starplate.sources.warehouse import Tags
 
@@ -84,16 +85,16 @@ class Star:
     def bridge(self, silver: DataFrame, fact: DataFrame, violations: DataFrame) -> DataFrame:
         """The links from facts to violations, one for each citation and each fact row that it matches.
 
-        Fact rows that would give identical links are counted first. The many-to-many join then moves
-        and hashes each link once, and its copies come into being only as they are written. The copies
-        of a very large inspection or month are spread over all tasks.
+        Equal citations and equal fact rows are counted first, and the join of what remains is salted where one
+        inspection or month holds much of it. It hashes each link once and is stored. The copies of a link come
+        into being only as they are written, spread over all tasks if they are many.
         """
-        fan_out = f"sum({COPIES}) OVER (PARTITION BY {', '.join(self.link)}) AS fan_out"
-        facts = self.counted_facts(fact).selectExpr("*", fan_out)
-        links = self.citations(silver, violations).join(facts, list(self.link)).drop(*self.link)
-        keyed = links.withColumn("inspection_violation_key", bridge_key())
+        cited = self.citations(silver, violations)
+        cited = count_copies(cited, cited.columns, "citations")
+        links = balanced_join(cited, materialize(self.counted_facts(fact)), self.link)
+        counted = links.withColumns({"inspection_violation_key": bridge_key(), COPIES: links.citations * links[COPIES]})
         keys = ["inspection_violation_key", "inspection_fact_key"]
-        return expand_copies(keyed.selectExpr(*keys, f"* EXCEPT ({', '.join(keys)})"), weight="fan_out")
+        return expand_copies(materialize(counted.select(*keys, *counted.drop(*keys, *self.link, "citations").columns)))
 
     def counted_facts(self, fact: DataFrame) -> DataFrame:
         """Each fact key under its ``link`` columns, with its number of fact rows in ``copies``."""

@@ -1,18 +1,21 @@
 """The paths that only large or lopsided inputs take: shuffled and salted joins, early reduction and retries."""
 
+import re
 from datetime import date, timedelta
 
+import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from starplate import catalog, session
+from starplate.jobs import refresh
 from starplate.operators.joins import balanced_join
 from starplate.operators.latest import greatest_row
 from starplate.plans import chicago, dallas
 from starplate.sources.feeds import CHICAGO, DALLAS
 from starplate.sources.landing import deliver
 from tests.compare import assert_same_rows
-from tests.rows import chicago_row, dallas_row, files_table, write_data_folder
+from tests.rows import bronze, chicago_row, dallas_row, files_table, write_data_folder
 
 
 def plan_of(rows) -> str:
@@ -43,6 +46,22 @@ def test_an_inspection_with_many_fact_rows_keeps_every_link(spark, tmp_path):
     assert_same_rows(bridge.groupBy("inspection_violation_key").count().select("count"), [(2501,), (1,)])
 
 
+@pytest.mark.parametrize("star", [chicago.STAR, dallas.STAR], ids=["chicago", "dallas"])
+def test_the_bridge_joins_once_and_salts_a_key_with_a_third_of_the_citations(
+    spark, warehouse, without_broadcast, stored_plans, star
+):
+    rows = [
+        chicago_row(inspection_id=max(number, 299), violation_code=str(number))
+        if star is chicago.STAR
+        else dallas_row(f"text {number}", restaurant_name=str(max(number, 299)))
+        for number in range(900)
+    ]
+    refresh.store_silver(warehouse, star, bronze(spark, star.feed, rows))
+    assert refresh.store_gold(warehouse, star).count() == 300 * 300 + 600
+    (join,) = re.findall(rf"Join \[{star.link[0]}#.*", "".join(stored_plans))
+    assert "join_salt" in join
+
+
 def test_the_key_audit_counts_a_bridge_that_is_too_large_to_build(spark, tmp_path):
     visits = [
         dallas_row(*["leak"] * 25, inspection_date=date(2021, 3, 1) + timedelta(number % 20), filename=str(number))
