@@ -3,8 +3,9 @@
 from collections.abc import Sequence
 from datetime import date
 
+from pyspark.ml import Estimator
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,11 +18,8 @@ from starplate.session import materialize
 PRIOR_INSPECTIONS = 4
 TOP_SCORE = 100
 
-# Models learn from values cut off here, so that one keying error cannot dominate a business's record.
-LOWEST_LEARNED_SCORE = 60
-MOST_LEARNED_VIOLATIONS = 10
-
-_VIOLATIONS = f"least(violation_count, {MOST_LEARNED_VIOLATIONS}) AS violations"
+# On a logarithmic scale, one keying error cannot dominate a business's record.
+_VIOLATIONS = "log1p(violation_count) AS violations"
 
 
 def failure_probabilities(inspections: DataFrame, cutoff: date) -> DataFrame:
@@ -29,21 +27,26 @@ def failure_probabilities(inspections: DataFrame, cutoff: date) -> DataFrame:
     known, categories = ["inspection_id", "inspection_date", "failed"], ["inspection_type", "risk"]
     completed = inspections.where(f"score IN {COMPLETED_SCORES}")
     rows = completed.selectExpr(*known, *categories, "license", _VIOLATIONS, "double(failed) AS outcome")
-    scored = predict(rows, "license", categories, "binomial", cutoff, untrained=0.5)
+    learner = GeneralizedLinearRegression(family="binomial", labelCol="outcome", regParam=1e-3, maxIter=8, tol=1e-3)
+    scored = predict(rows, "license", categories, learner, cutoff, untrained=0.5)
     return scored.selectExpr(*known, "prediction AS fail_probability")
 
 
 def predicted_scores(inspections: DataFrame, cutoff: date) -> DataFrame:
-    """The expected score of each Dallas inspection from ``cutoff`` on, by ridge regression."""
+    """The expected score of each Dallas inspection from ``cutoff`` on, by linear regression.
+
+    Huber's loss keeps a few mistyped scores from bending the fit, without changing any score.
+    """
     known, categories = ["inspection_fact_key", "inspection_date", "inspection_score"], ["inspection_type"]
-    outcome = f"double(greatest(inspection_score, {LOWEST_LEARNED_SCORE})) AS outcome"
+    outcome = "double(inspection_score) AS outcome"
     rows = inspections.selectExpr(*known, *categories, "restaurant_key", _VIOLATIONS, outcome)
-    scored = predict(rows, "restaurant_key", categories, "gaussian", cutoff, untrained=TOP_SCORE)
+    learner = LinearRegression(loss="huber", epsilon=2.0, labelCol="outcome", maxIter=60, tol=1e-6)
+    scored = predict(rows, "restaurant_key", categories, learner, cutoff, untrained=TOP_SCORE)
     return scored.selectExpr(*known, f"least(prediction, {TOP_SCORE}) AS predicted_score")
 
 
 def predict(
-    rows: DataFrame, business: str, categories: Sequence[str], family: str, cutoff: date, untrained: float
+    rows: DataFrame, business: str, categories: Sequence[str], learner: Estimator, cutoff: date, untrained: float
 ) -> DataFrame:
     """Learn ``outcome`` from the rows dated before ``cutoff`` and add a ``prediction`` to the others.
 
@@ -74,7 +77,6 @@ def predict(
     ]
     described = materialize(described.select(*rows.columns, F.array(*map(F.zeroifnull, features)).alias("features")))
     vectors = described.withColumn("features", array_to_vector("features"))
-    learner = GeneralizedLinearRegression(family=family, labelCol="outcome", regParam=1e-3, maxIter=8, tol=1e-3)
     return learner.fit(vectors.where(earlier)).transform(vectors.where(~earlier))
 
 

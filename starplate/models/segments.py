@@ -1,58 +1,70 @@
 """Grouping businesses by the kinds of violations they are cited for."""
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from starplate.functions.sql import exprs
+from starplate.operators.dimensions import with_sequence_key
 from starplate.operators.joins import balanced_join
-from starplate.session import materialize, use_all_cores
+from starplate.session import materialize, scratch_path, use_all_cores
 
 SEGMENTS = 8
 LEAST_VIOLATIONS = 5
 
-# K-means works on this many of the most cited codes. Distances always cover all codes.
-_CLUSTERED_CODES = 512
+# Codes take the dimensions in turn. More codes than this share dimensions, so all count and the centres stay small.
+_DIMENSIONS = 1 << 16
 _SEED = 7
 
 
 def violation_segments(inspections: DataFrame, segments: int = SEGMENTS) -> DataFrame:
     """Each well-observed licence's k-means ``segment``, and the ``distance`` of its mix of codes from the mean."""
     cited = inspections.where("license IS NOT NULL").selectExpr("license", "explode(codes) AS code")
-    counted = cited.groupBy("license", "code").count().groupBy("license")
-    licenses = counted.agg(
-        *exprs("sum(count) AS violations", "map_from_entries(collect_list(struct(code, count))) AS counts")
-    )
-    profiles = materialize(
-        licenses.where(f"violations >= {LEAST_VIOLATIONS}").selectExpr(
-            "license", "violations", "transform_values(counts, (code, count) -> count / violations) AS profile"
-        )
-    )
-    return _with_distance(materialize(_with_segment(profiles, segments)))
+    counted = materialize(cited.groupBy("license", "code").count())
+    licenses = counted.groupBy("license").agg(F.sum("count").alias("violations"))
+    shares = balanced_join(counted, licenses.where(f"violations >= {LEAST_VIOLATIONS}"), ["license"])
+    shares = materialize(shares.selectExpr("license", "violations", "code", "count / violations AS share"))
+    return _with_distance(materialize(balanced_join(shares, materialize(_segments(shares, segments)), ["license"])))
 
 
-def _with_segment(profiles: DataFrame, segments: int) -> DataFrame:
-    usage = profiles.selectExpr("explode(map_keys(profile)) AS code").groupBy("code").count()
-    codes = [row.code for row in usage.orderBy(F.desc("count"), "code").limit(_CLUSTERED_CODES).collect()]
-    if not codes:
-        return profiles.withColumn("segment", F.lit(0))
-    shares = F.transform(F.lit(codes), lambda code: F.zeroifnull(F.try_element_at("profile", code)))
-    vectors = use_all_cores(profiles).withColumn("features", array_to_vector(shares))
+def _segments(shares: DataFrame, segments: int) -> DataFrame:
+    codes = materialize(with_sequence_key(shares.select("code").distinct(), ["code"], "number"))
+    size = min(codes.count(), _DIMENSIONS)
+    if not size:
+        return shares.selectExpr("license", "0 AS segment")
+    cells = balanced_join(shares, codes, ["code"]).groupBy("license", F.expr(f"int(number % {size}) AS dimension"))
+    cells = cells.agg(F.sum("share").alias("share"))
+    profiles = cells.groupBy("license").agg(F.expr("sort_array(collect_list(struct(dimension, share))) AS cells"))
+    vectors = use_all_cores(_sparse_vectors(profiles, size))
     # The row solver, unlike the block solver, copes with fewer distinct profiles than segments.
     model = KMeans(k=segments, predictionCol="segment", solver="row", maxIter=15, tol=1e-3, seed=_SEED).fit(vectors)
     return model.transform(vectors).drop("features")
 
 
-def _with_distance(members: DataFrame) -> DataFrame:
-    """Adds the distance to the mean of the segment's actual members, which k-means only approaches."""
-    shares = members.selectExpr("segment", "explode(profile) AS (code, share)")
-    totals = shares.groupBy("segment", "code").agg(F.expr("sum(share) AS total"))
+def _sparse_vectors(profiles: DataFrame, size: int) -> DataFrame:
+    """SQL has no function that makes a sparse vector, but it can write the Parquet form of one."""
+    spark = profiles.sparkSession
+    path = scratch_path(spark, "vectors")
+    sparse = f"struct(0Y AS type, {size} AS size, cells.dimension AS indices, cells.share AS values) AS features"
+    profiles.selectExpr("license", sparse).write.parquet(path)
+    return spark.read.schema(StructType([profiles.schema["license"]]).add("features", VectorUDT())).parquet(path)
+
+
+def _with_distance(shares: DataFrame) -> DataFrame:
+    """The distance to the mean of the segment's actual members, which k-means only approaches.
+
+    A licence has rows only for its own codes. The codes that it lacks add what is left of the mean's squared length.
+    """
+    totals = materialize(shares.groupBy("segment", "code").agg(F.sum("share").alias("total")))
     # Each profile adds up to one, so the sum of a segment's totals is its number of members.
-    means = totals.groupBy("segment").agg(
-        *exprs("map_from_entries(collect_list(struct(code, total))) AS totals", "rint(sum(total)) AS members")
+    wholes = totals.groupBy("segment").agg(
+        *exprs("rint(sum(total)) AS members", "sum(total * total) AS squares", "count(*) AS codes")
+    )
+    means = balanced_join(totals, wholes, ["segment"]).selectExpr(
+        "segment", "code", "codes", "total / members AS mean", "squares / members / members AS squares"
     )
-    gaps = "map_zip_with(profile, totals, (code, share, total) -> coalesce(share, 0) - total / members)"
-    distance = f"sqrt(aggregate(map_values({gaps}), 0D, (sum, gap) -> sum + gap * gap)) AS distance"
-    compared = balanced_join(members, materialize(means), ["segment"])
-    return compared.selectExpr("license", "violations", "segment", distance)
+    lacking = "if(count(*) = max(codes), 0, greatest(max(squares) - sum(mean * mean), 0))"
+    compared = balanced_join(shares, materialize(means), ["segment", "code"]).groupBy("license", "violations", "segment")
+    return compared.agg(F.expr(f"sqrt(sum(pow(share - mean, 2)) + {lacking}) AS distance"))

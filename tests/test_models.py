@@ -2,6 +2,7 @@
 
 import random
 from datetime import date, timedelta
+from itertools import product
 
 import numpy
 import pandas
@@ -9,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starplate import plain_sql
-from starplate.models import comments, outcomes, queries
+from starplate.models import comments, outcomes, queries, segments
 from starplate.plans import chicago, views
 from starplate.sources.feeds import CHICAGO
 from tests.compare import as_tuples, assert_same_rows, run_sql
@@ -52,6 +53,18 @@ def test_predicted_scores_beat_the_mean_on_the_held_out_year(spark, large_data):
     assert error <= 0.95 * plain_error
 
 
+def test_the_worst_restaurants_are_told_apart(spark, tmp_path):
+    visits = [
+        dallas_row(restaurant_name=f"{score} {number}", inspection_score=score, inspection_date=date(year, month, 1))
+        for score in (20, 55, 85)
+        for number in range(5)
+        for year in range(2019, 2025)
+        for month in (1, 5, 9)
+    ]
+    scored = frame(queries.predict_dallas_score(spark, write_data_folder(tmp_path, dallas=visits)))
+    assert list(scored.predicted_score) == pytest.approx(list(scored.inspection_score), abs=5)
+
+
 def test_every_held_out_inspection_gets_a_prediction(spark, awkward_data):
     known = stated("chicago_inspection_upsert", awkward_data)
     wanted = known[known.score.isin([70, 80, 90]) & (known.inspection_date >= queries.HELD_OUT_FROM)]
@@ -136,6 +149,13 @@ def test_segments_tighten_profiles_and_report_true_distances(request, spark, dat
     assert (found.distance**2).sum() <= 0.85 * ((profiles - profiles.mean()) ** 2).to_numpy().sum()
 
 
+def test_groups_that_share_only_rare_codes_get_segments_of_their_own(spark):
+    codes = [[f"common {n}" for n in range(600)]] * 20 + [[f"{kind} {n}" for n in range(5)] for kind in "yz" * 6]
+    inspections = spark.createDataFrame(enumerate(codes), "license bigint, codes array<string>")
+    found = frame(segments.violation_segments(inspections))
+    assert found.segment.nunique() == 3 and found.distance.max() == pytest.approx(0)
+
+
 def test_the_forecast_beats_repeating_last_year(spark, medium_data):
     sql = f"""SELECT feed, zip, date_trunc('month', inspection_date)::DATE, count(*)
               FROM ({plain_sql.statement("inspections_conformed")}) GROUP BY 1, 2, 3"""
@@ -199,9 +219,21 @@ def test_planted_themes_are_found_and_followed_over_time(spark):
     ]
     rows += [chicago_row(violations="Comments: "), chicago_row(violations=None)]
     valid = chicago.STAR.valid_rows(bronze(spark, CHICAGO, rows))
-    trends = frame(comments.topic_trends(valid, topics=2, boilerplate_share=0.5))
-    assert trends.comments.sum() == pytest.approx(400)
+    trends = frame(comments.topic_trends(valid, topics=2))
+    assert (trends.comments[trends.topic.notna()].sum(), trends.comments[trends.topic.isna()].sum()) == (400, 1)
     leading = trends[trends.share > 0.8]
     assert {day.month: set(terms) for day, terms in zip(leading.month_start, leading.top_terms)} == {
         month: set(words) for month, words in themes.items()
     }
+
+
+def test_every_comment_counts_however_large_the_vocabulary(spark):
+    vocabulary = ["".join(letters) for letters in product("bcdfghjklmnpq", repeat=4)]
+    texts = {1: [" ".join(vocabulary[start::50]) for start in range(50)] * 3, 2: ["rodent droppings"] * 2, 3: ["the"]}
+    rows = [
+        chicago_row(inspection_id=number, inspection_date=date(2021, month, 1), violations=f"Comments: {text}")
+        for month in texts
+        for number, text in enumerate(texts[month])
+    ]
+    trends = comments.topic_trends(chicago.STAR.valid_rows(bronze(spark, CHICAGO, rows)))
+    assert_same_rows(trends.groupBy(F.month("month_start")).sum("comments"), [(1, 150), (2, 2), (3, 1)])
