@@ -112,16 +112,19 @@ def unusual_loads(star: Star, bronze: DataFrame) -> DataFrame:
     """Each load day's volume and rejected rows beside the preceding load days, and the ``alerts`` that follow.
 
     Volume is unusual when it halves or doubles. Rejections are unusual when they lie ``ALERT_SIGMAS``
-    standard deviations above what the recent rate would give. The first days have too short a past for
-    any alert. The window runs over days, so the calendar bounds it.
+    standard deviations above what the recent rate would give. A load comes after a gap when the wait for it
+    was over twice the longest recent one. The first days have too short a past for any alert. The window
+    runs over days, so the calendar bounds it.
     """
     rows = star.derive(star.standardize(bronze)).withColumn("load_date", utc_date("load_dt"))
     days = rows.groupBy("load_date").agg(
         *exprs("count(*) AS landed_rows", f"count_if(({passes_all(star.all_tests)}) IS NOT TRUE) AS rejected_rows")
     )
     recent = f"OVER (ORDER BY load_date ROWS BETWEEN {BASELINE_LOADS} PRECEDING AND 1 PRECEDING)"
-    compared = days.selectExpr(
+    waits = days.selectExpr("*", "datediff(load_date, lag(load_date) OVER (ORDER BY load_date)) AS days_waited")
+    compared = waits.selectExpr(
         "*",
+        f"max(days_waited) {recent} AS longest_wait",
         f"avg(landed_rows) {recent} AS usual_rows",
         # One imagined rejection and one imagined pass keep the rate away from 0 and 1.
         f"(sum(rejected_rows) {recent} + 1) / (sum(landed_rows) {recent} + 2) AS rate",
@@ -132,7 +135,14 @@ def unusual_loads(star: Star, bronze: DataFrame) -> DataFrame:
         "volume_down": "has_past AND landed_rows * 2 < usual_rows",
         "volume_up": "has_past AND landed_rows > usual_rows * 2",
         "rejections_up": f"has_past AND rejected_rows > {ceiling}",
+        "after_gap": "has_past AND days_waited > longest_wait * 2",
     }
     return compared.withColumn("alerts", labels_where(alerts)).selectExpr(
-        "load_date", "landed_rows", "usual_rows", "rejected_rows", "landed_rows * rate AS usual_rejected", "alerts"
+        "load_date",
+        "days_waited",
+        "landed_rows",
+        "usual_rows",
+        "rejected_rows",
+        "landed_rows * rate AS usual_rejected",
+        "alerts",
     )

@@ -17,6 +17,8 @@ from starplate.sources.feeds import stack_feeds
 
 # Five digits, perhaps with four more after a hyphen, and perhaps with white space around them.
 _ZIP_IN_TEXT = r"\A\s*([0-9]{5})(?:-[0-9]{4})?\s*\z"
+# Each feed's address as silver has it and its ZIP column, in terms of bronze.
+_RAW_PLACE = {"chicago": ("coalesce(new_address, address)", "zip"), "dallas": ("street_address", "zip_code")}
 
 
 def on_the_map(latitude: str = "latitude", longitude: str = "longitude") -> str:
@@ -29,6 +31,7 @@ def zip_codes(chicago_bronze: DataFrame, dallas_bronze: DataFrame) -> DataFrame:
 
     The delivered five digits are taken if valid rows of the feed use them (``own_digits``). Otherwise
     the address's ZIP code is, if its valid rows agree on one (``same_address``). The rest stay null.
+    Where ``set_valid_flag`` is true, rows also need ``valid_zip`` set, and that may be all that they need.
     """
     places = materialize(
         stack_feeds(
@@ -51,17 +54,34 @@ def zip_codes(chicago_bronze: DataFrame, dallas_bronze: DataFrame) -> DataFrame:
         "coalesce(own_digits, same_address) AS repaired_zip",
         f"{_first_present('own_digits', 'same_address')} AS evidence",
         "landed_rows",
+        "flagged AND repaired_zip IS NOT NULL AS set_valid_flag",
     )
 
 
+def with_repaired_zips(star: Star, bronze: DataFrame, repairs: DataFrame) -> DataFrame:
+    """A feed's bronze rows with the ``repairs`` from ``zip_codes`` applied, ready to go through silver again."""
+    address, zip_column = _RAW_PLACE[star.feed.name]
+    usable = repairs.where((F.col("feed") == star.feed.name) & F.col("repaired_zip").isNotNull())
+    fixes = usable.selectExpr("struct(address, delivered_zip) AS place", "repaired_zip", "set_valid_flag")
+    placed = bronze.withColumn("place", F.expr(f"struct({address} AS address, string({zip_column}) AS delivered_zip)"))
+    changes = {zip_column: F.coalesce(F.col("repaired_zip").cast(star.feed.columns[zip_column]), zip_column)}
+    if "valid_zip" in bronze.columns:
+        changes["valid_zip"] = F.expr("if(set_valid_flag, 'Valid', valid_zip)")
+    return balanced_join(placed, materialize(fixes), ["place"], "left").withColumns(changes).select(*bronze.columns)
+
+
 def _delivered_zips(star: Star, bronze: DataFrame, address: str, zip_rules: Collection[str]) -> DataFrame:
     """The otherwise valid rows per address and ZIP code, and whether the rules on the ZIP code accept them."""
     other_tests = {name: test for name, test in star.all_tests.items() if name not in zip_rules}
     rows = expect_or_drop(star.derive(star.standardize(bronze)), other_tests).selectExpr(
-        f"{address} AS address", "string(zip) AS delivered_zip", f"({passes_all(star.rules)}) IS TRUE AS accepted"
+        f"{address} AS address",
+        "string(zip) AS delivered_zip",
+        f"({passes_all(star.rules)}) IS TRUE AS accepted",
+        f"({star.rules.get('zip_valid_flag', 'true')}) IS NOT TRUE AS flagged",
     )
     digits = f"nullif(regexp_extract(delivered_zip, {literal(_ZIP_IN_TEXT)}), '') AS digits"
-    return rows.groupBy(*rows.columns).agg(*exprs("count(*) AS landed_rows", digits))
+    places = rows.groupBy("address", "delivered_zip", "accepted")
+    return places.agg(*exprs("count(*) AS landed_rows", "bool_or(flagged) AS flagged", digits))
 
 
 def positions(sightings: DataFrame) -> DataFrame:

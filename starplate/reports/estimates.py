@@ -52,9 +52,12 @@ def lag_quantiles(lagged: DataFrame) -> DataFrame:
 def common_violation_texts(dallas_bronze: DataFrame) -> DataFrame:
     """The texts that fill at least one slot in 200.
 
-    Tasks count the common texts before the shuffle, so only rare texts travel. That makes one exact
-    pass cheaper than a pass for candidates and another to count them.
+    A first pass finds a few hundred candidates that are sure to include them, and a second counts only those,
+    so the ever-growing rare texts are never shuffled.
     """
-    counts = unpivot_slots(dallas_bronze, RAW_SLOTS, "violation_desc").groupBy("violation_desc").count()
-    totalled = counts.withColumn("total_slots", counts.agg(F.sum("count")).scalar())
+    slots = unpivot_slots(dallas_bronze, RAW_SLOTS, "violation_desc")
+    (candidates,) = slots.freqItems(["violation_desc"], support=1 / (2 * COMMON_ONE_IN)).first()
+    text = F.col("violation_desc")
+    counts = slots.groupBy(F.when(text.isin(candidates), text).alias("violation_desc")).count()
+    totalled = counts.withColumn("total_slots", F.expr("sum(count) OVER ()")).where(text.isNotNull())
     return totalled.where(f"count * {COMMON_ONE_IN} >= total_slots").withColumnRenamed("count", "estimated_count")

@@ -8,6 +8,7 @@ from starplate.audits.rows import unusual_loads
 from starplate.operators.profile import value_drift
 from starplate.plans import chicago, current, dallas, repairs
 from starplate.reports.sequences import time_to_pass
+from starplate.session import materialize
 from starplate.sources.feeds import CHICAGO, DALLAS
 from tests.compare import as_tuples, assert_same_rows
 from tests.rows import bronze, chicago_row, dallas_row, delivered, table
@@ -30,6 +31,16 @@ def test_a_zip_code_is_repaired_only_on_clear_evidence(spark):
     )
 
 
+def test_repairs_bring_back_exactly_the_rows_that_they_promise(spark, either_data):
+    landed = [feed.inspections(spark, either_data) for feed in (CHICAGO, DALLAS)]
+    found = materialize(repairs.zip_codes(*landed))
+    promised = dict(as_tuples(found.where("repaired_zip IS NOT NULL").groupBy("feed").sum("landed_rows")))
+    for star, rows in zip((chicago.STAR, dallas.STAR), landed):
+        repaired = repairs.with_repaired_zips(star, rows, found)
+        assert repaired.dtypes == rows.dtypes and repaired.count() == rows.count()
+        assert star.valid_rows(repaired).count() - star.valid_rows(rows).count() == promised[star.feed.name]
+
+
 def test_a_position_comes_from_the_closest_evidence(spark):
     rows = [
         chicago_row(dba_name="REPORTED", latitude=41.0, longitude=-87.0),
@@ -66,6 +77,14 @@ def test_only_planted_loads_raise_alerts(spark):
     assert_same_rows(alerts, [(10, "volume_down"), (12, "volume_up"), (13, "rejections_up")])
 
 
+def test_a_feed_that_fell_silent_raises_an_alert_but_a_weekend_does_not(spark):
+    monday = datetime(2024, 1, 1, tzinfo=UTC)
+    days = [day for day in range(70) if day % 7 < 5 and not 21 <= day < 49]
+    rows = bronze(spark, CHICAGO, [chicago_row(**delivered(at=monday + timedelta(days=day))) for day in days])
+    alerts = unusual_loads(chicago.STAR, rows).selectExpr("load_date", "days_waited", "explode(alerts)")
+    assert_same_rows(alerts, [(date(2024, 2, 19), 31, "after_gap")])
+
+
 def test_drift_is_the_share_of_rows_that_moved(spark):
     values = {1: ["a", "b"], 2: ["a", "a", "b", "b"], 3: ["a", "a", "a", None], 4: ["c"], 6: ["c"]}
     rows = table(spark, [(year, value) for year in values for value in values[year]], year="int", kind="string")
