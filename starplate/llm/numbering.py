@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starplate.llm.working import Store, stored
+from starplate.llm.working import Store, stored, working_tables
 from starplate.session import task_count
 
 # monotonically_increasing_id counts the rows of a partition in its lower 33 bits.
@@ -19,10 +19,12 @@ def numbered(rows: DataFrame, order: Sequence[Column | str], store: Store = stor
     them. Only those sizes, one per task, are gathered and broadcast. Tied rows may span several ranges.
     """
     spark = rows.sparkSession
-    ranges = rows.withColumn("tie", F.monotonically_increasing_id())
-    ranges = ranges.repartitionByRange(task_count(spark), *order, "tie").sortWithinPartitions(*order)
-    place = F.monotonically_increasing_id().bitwiseAND(_WITHIN_PARTITION)
-    ranges = store(ranges.drop("tie").withColumns({"range_id": F.spark_partition_id(), "row_number": place}))
+    with working_tables(spark) as scratch:
+        # Once the tie-breakers are stored, a task that runs again sends every row to the same range.
+        untied = scratch(rows.withColumn("tie", F.monotonically_increasing_id()))
+        ranges = untied.repartitionByRange(task_count(spark), *order, "tie").sortWithinPartitions(*order)
+        place = F.monotonically_increasing_id().bitwiseAND(_WITHIN_PARTITION)
+        ranges = store(ranges.drop("tie").withColumns({"range_id": F.spark_partition_id(), "row_number": place}))
 
     sizes = dict(ranges.groupBy("range_id").count().collect())
     before, total = [], 0

@@ -73,8 +73,8 @@ def pack_pieces(
     row, spark = F.col("row"), pieces.sparkSession
     with working_tables(spark) as store:
         order = [row[name] for name in ("doc_id", "piece", "start", "length", "ids_crc32")]
-        pieces, count = numbered(store(pieces.select(packed(pieces))), order, store)
-        items = pieces.select(F.col("row_number").alias("item"), row["length"].alias("length"))
+        pieces, count = numbered(pieces.select(packed(pieces)), order, store)
+        items = pieces.select("row_number", F.col("row_number").alias("item"), row["length"].alias("length"))
 
         levels = []
         while True:
@@ -153,7 +153,6 @@ def _packed_in_groups(items: DataFrame, groups: int, capacity: int) -> DataFrame
         filled = np.bincount(bins, weights=lengths).astype(np.int64)
         return pa.table({"item": names, "bin": names[bins], "offset": offsets, "filled": filled[bins]})
 
-    turn = F.col("row_number" if "row_number" in items.columns else "item")
-    dealt = items.select("item", "length", (turn % groups).cast("int").alias("group"))
+    dealt = items.select("item", "length", (F.col("row_number") % groups).cast("int").alias("group"))
     dealt = dealt.repartitionById(min(groups, task_count(items.sparkSession)), "group")
     return dealt.groupBy("group").applyInArrow(pack, "item long, bin long, offset long, filled long")
