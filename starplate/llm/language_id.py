@@ -1,6 +1,6 @@
 """Language identification for documents that may mix languages (after Lui, Lau and Baldwin, 2014)."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Sequence, Sized
 from dataclasses import dataclass
 
 import numpy as np
@@ -49,6 +49,7 @@ def train(docs: DataFrame) -> LanguageModel:
                 uses = np.bincount(words.indices.to_numpy(), minlength=len(words.dictionary))
                 for features, owners in _ngrams(words.dictionary):
                     totals[language] = totals.get(language, 0) + np.bincount(features, uses[owners], FEATURES)
+                _check_size(totals)
         for language, counts in totals.items():
             seen = np.flatnonzero(counts)
             names = pa.repeat(language, len(seen))
@@ -60,8 +61,7 @@ def train(docs: DataFrame) -> LanguageModel:
         summed = store(partial.groupBy("lang", "feature").agg(F.sum("uses").alias("uses")))
         sizes = summed.groupBy("lang").agg(F.sum("uses").alias("uses")).orderBy(F.desc("uses"), "lang")
         languages = [row.lang for row in sizes.take(MOST_LANGUAGES + 1)]
-        if len(languages) > MOST_LANGUAGES:
-            raise ValueError(f"A model of over {MOST_LANGUAGES} languages is too large to broadcast")
+        _check_size(languages)
         table = summed.toArrow()
 
     counts = np.zeros((FEATURES, len(languages)))
@@ -142,6 +142,11 @@ def fit_shares(likelihoods: np.ndarray, sizes: np.ndarray, initial: np.ndarray)
     return shares, np.add.reduceat(np.log(totals), starts)
 
 
+def _check_size(languages: Sized) -> None:
+    if len(languages) > MOST_LANGUAGES:
+        raise ValueError(f"A model of over {MOST_LANGUAGES} languages is too large to broadcast")
+
+
 def _identified(texts: pa.Array, languages: list[str], weights: np.ndarray, penalty: float) -> pa.StructArray:
     names = pa.array([*languages, UNDETERMINED])
     main, scores = np.full(len(texts), len(languages)), np.zeros(len(texts))
