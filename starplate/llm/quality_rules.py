@@ -19,24 +19,29 @@ BASE_RULES = {
     "too_short": "n_words < 20",
     "repetitive": "100 * n_repeat_words > 30 * n_words",
 }
-# These also fire on good tables and listings, so they count only against the host.
+# These also fire on good tables and listings, so a trusted host is forgiven them.
 HOST_RULES = {
     "symbol_heavy": "10 * n_symbols > n_words",
-    "repeated_lines": "100 * n_dup_lines > 30 * n_lines",
+    "repeated_lines": "n_dup_lines > 2 AND 100 * n_dup_lines > 30 * n_lines",
     "odd_word_length": "word_chars NOT BETWEEN 3 * n_words AND 12 * n_words",
 }
 
 
 def judge_documents(
-    docs: DataFrame, host: str = "source", max_failure_rate: float = 0.5, host_rules: Mapping[str, str] = HOST_RULES
+    docs: DataFrame,
+    host: str = "source",
+    trusted_under: float = 0.05,
+    blocked_over: float = 0.5,
+    host_rules: Mapping[str, str] = HOST_RULES,
 ) -> DataFrame:
-    """One row per row of ``docs``: its ``text_statistics``, its failed rules, its host's verdict and ``kept``.
+    """One row per row of ``docs``: its ``text_statistics``, its failed rules, ``host_verdict`` and ``kept``.
 
-    A host is blocked if the shrunk share of its documents that fail any rule is over ``max_failure_rate``.
-    A document is kept if it passes the base rules and its host is not blocked.
+    The shrunk share of a host's documents that fail any rule makes its ``host_verdict``. A ``blocked`` host
+    loses all its documents, a ``trusted`` one only those that fail a base rule, and an ``ordinary`` one those
+    that fail any rule.
 
     A null or empty text has no words, and so is too short. Documents with a null host have nothing in
-    common, so they get no host verdict. Repeated rows each count. An empty table gives an empty result.
+    common, so their verdict is ordinary. Repeated rows each count. An empty table gives an empty result.
     """
     measured = text_statistics(docs.select("doc_id", F.col(quoted(host)).alias("host"), "text"))
     judged = stored(
@@ -47,9 +52,11 @@ def judge_documents(
         )
     )
     hosts = stored(host_failure_rates(judged).selectExpr("host", "rate AS host_failure_rate"))
-    blocked = F.coalesce(F.col("host_failure_rate") > max_failure_rate, F.lit(False))
-    verdicts = balanced_join(judged, hosts, ["host"], "left").select(*judged.columns, "host_failure_rate")
-    return verdicts.withColumns({"host_blocked": blocked, "kept": ~F.col("base_failed") & ~blocked})
+    rate = F.col("host_failure_rate")
+    verdict = F.when(rate > blocked_over, "blocked").when(rate < trusted_under, "trusted").otherwise("ordinary")
+    kept = "host_verdict != 'blocked' AND if(host_verdict = 'trusted', NOT base_failed, size(failed_rules) = 0)"
+    joined = balanced_join(judged, hosts, ["host"], "left")
+    return joined.select(*judged.columns, rate, verdict.alias("host_verdict")).withColumn("kept", F.expr(kept))
 
 
 def host_failure_rates(judged: DataFrame) -> DataFrame:

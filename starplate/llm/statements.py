@@ -28,7 +28,7 @@ WITH split AS (
             if(n_words < 20, 'too_short', NULL),
             if(100 * n_repeat_words > 30 * n_words, 'repetitive', NULL),
             if(10 * n_symbols > n_words, 'symbol_heavy', NULL),
-            if(100 * n_dup_lines > 30 * n_lines, 'repeated_lines', NULL),
+            if(n_dup_lines > 2 AND 100 * n_dup_lines > 30 * n_lines, 'repeated_lines', NULL),
             if(word_chars < 3 * n_words OR word_chars > 12 * n_words, 'odd_word_length', NULL)
         ], lambda rule: rule IS NOT NULL) AS failed_rules
     FROM measured
@@ -44,8 +44,9 @@ WITH split AS (
     SELECT host, (bad + weight * mean) / (n + weight) AS rate FROM hosts, prior
 )
 SELECT doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, base_failed,
-    NOT base_failed AND ifnull(rate, 0) <= 0.5 AS kept, host, n_lines, failed_rules,
-    rate AS host_failure_rate, ifnull(rate, 0) > 0.5 AS host_blocked
+    CASE WHEN rate > 0.5 THEN false WHEN rate < 0.05 THEN NOT base_failed ELSE failed_rules = [] END AS kept,
+    host, n_lines, failed_rules, rate AS host_failure_rate,
+    CASE WHEN rate > 0.5 THEN 'blocked' WHEN rate < 0.05 THEN 'trusted' ELSE 'ordinary' END AS host_verdict
 FROM judged LEFT JOIN rates USING (host)
 """
 

@@ -36,8 +36,9 @@ def test_statistics_of_random_and_odd_texts(spark, without_broadcast, only_sql):
     assert_same_rows(judged.select(*MEASURED), [measured_by_hand(*row) for row in rows])
 
 
-def test_a_host_is_blocked_on_much_evidence_but_not_on_little(spark, without_broadcast):
+def test_a_host_is_blocked_or_trusted_on_much_evidence_but_not_on_little(spark, without_broadcast):
     good_and_bad = {f"usual{n}": (45, 5) for n in range(40)} | {"farm": (5, 45), "unlucky": (1, 2), None: (2, 30)}
+    good_and_bad |= {"journal": (198, 2)}
     texts = prose(1, 30), prose(1, 30).replace(" ", "$$$ ")
     rows = [
         (kind, texts[kind], "en", host)
@@ -45,8 +46,12 @@ def test_a_host_is_blocked_on_much_evidence_but_not_on_little(spark, without_bro
         for kind, count in enumerate(counts)
         for _ in range(count)
     ]
-    judged = judge_documents(documents(spark, [*rows, (2, "too short", "en", "usual0")]))
-    assert_same_rows(judged.where("NOT kept").groupBy("host").count(), [("farm", 50), ("usual0", 1)])
+    rows += [(2, "too short", "en", host) for host in ("usual0", "journal")]
+    judged = judge_documents(documents(spark, rows))
+    dropped = {f"usual{n}": 5 for n in range(40)} | {"usual0": 6, "farm": 50, "unlucky": 2, None: 30, "journal": 1}
+    assert_same_rows(judged.where("NOT kept").groupBy("host").count(), dropped.items())
+    unusual = judged.where("host_verdict != 'ordinary'").select("host", "host_verdict").distinct()
+    assert_same_rows(unusual, [("farm", "blocked"), ("journal", "trusted")])
 
 
 @pytest.mark.parametrize("weight", [5, 50])
