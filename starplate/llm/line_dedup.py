@@ -15,6 +15,8 @@ from starplate.llm.working import Store, stored, working_tables
 
 # Lines of crowded buckets are also cut into this many times as many segments.
 _FINER_CUTS = (1, 4, 16)
+# What is still crowded after that is compared in blocks of this many crowds.
+_BLOCK_CROWDS = 4
 
 
 def duplicate_lines(docs: DataFrame, max_edits: int = 2, min_chars: int = 20, crowd: int = 500) -> DataFrame:
@@ -22,14 +24,13 @@ def duplicate_lines(docs: DataFrame, max_edits: int = 2, min_chars: int = 20, cr
 
     A line goes if an earlier one, by ``doc_id`` and then by number, is at most ``max_edits`` insertions,
     deletions and substitutions away. It is near if no earlier line is equal to it. Lines of under ``min_chars``
-    characters recur by chance, so they take no part. The result is exact, and ``crowd``, the most lines that
-    a task compares with as many others, changes only how the work is divided.
+    characters recur by chance, so they take no part. The result is exact. ``crowd``, the size from which
+    a bucket of the index is broken up, changes only how the work is divided.
 
     A null text has no lines. Repeated rows are one document, and do not remove each other's lines.
     """
     if min_chars <= max_edits:
         raise ValueError("Lines must be longer than the edits allowed")
-    within_limit = f"{banded_distance('later.line', 'earlier.line', max_edits)} <= {max_edits}"
     lines = docs.select(document_key(), F.posexplode(F.split("text", "\n")).alias("number", "line"))
     lines = lines.selectExpr("struct(document, number) AS place", "line", "length(line) AS size")
     lines = lines.where(f"size >= {min_chars}").withColumn("line_key", digest("line"))
@@ -43,11 +44,13 @@ def duplicate_lines(docs: DataFrame, max_edits: int = 2, min_chars: int = 20, cr
 
         meetings = _meetings(distinct, list(probes), max_edits, store)
         suspects = store(_with_text(docs, distinct.join(meetings, "line_id", "left_semi")))
-        crowded = meetings.where(F.col("members") > crowd)
-        if not crowded.isEmpty():
-            finer = _finer_meetings(store(suspects.join(crowded, "line_id", "left_semi")), max_edits, store)
-            meetings = _with_members(meetings.where(F.col("members") <= crowd).drop("members").union(finer), store)
-        near = store(_with_earlier_match(meetings.join(suspects, "line_id"), within_limit, max_edits, crowd))
+        is_crowded = F.col("members") > crowd
+        members = meetings.where(~is_crowded).join(suspects, "line_id")
+        near = _with_earlier_match(members, members, ["bucket"], max_edits)
+        if not meetings.where(is_crowded).isEmpty():
+            crowded = store(suspects.join(meetings.where(is_crowded), "line_id", "left_semi"))
+            near = near.union(_matched_in_crowds(crowded, max_edits, _BLOCK_CROWDS * crowd, store))
+        near = store(near.distinct())
 
         firsts = distinct.where("copies > 1").selectExpr("line_key", "place AS first")
         copies = lines.join(firsts, "line_key").where("place != first").select("place", F.lit(False).alias("near"))
@@ -148,17 +151,40 @@ def _with_text(docs: DataFrame, lines: DataFrame) -> DataFrame:
     return found.distinct().withColumn("sketch", F.expr(bigram_sketch("line")))
 
 
-def _with_earlier_match(members: DataFrame, within_limit: str, max_edits: int, crowd: int) -> DataFrame:
-    """The ``place`` of each line that is within the limit of an earlier one in one of its buckets.
+def _matched_in_crowds(lines: DataFrame, max_edits: int, block: int, store: Store) -> DataFrame:
+    """The ``place`` of each of the crowded ``lines`` that matches an earlier one of them.
 
-    A semi-join stops at a line's first match and never builds pairs. A bucket that is still crowded is cut
-    into blocks, and each pair of blocks has a key of its own.
+    Finer segments part the lines that are unalike, and a comparison with each bucket's first line settles a crowd
+    of true near copies. The lines left open meet the whole bucket, in pairs of blocks with a key each.
     """
-    blocks = f"int(ceil(members / {crowd}))"
-    own, every = f"pmod(hash(line_id), {blocks})", f"explode(sequence(0, {blocks} - 1))"
-    later = members.selectExpr("*", f"{own} AS later_block", f"{every} AS earlier_block").alias("later")
-    earlier = members.selectExpr("*", f"{every} AS later_block", f"{own} AS earlier_block").alias("earlier")
-    same_key = " AND ".join(f"later.{key} = earlier.{key}" for key in ("bucket", "later_block", "earlier_block"))
-    likely = f"{sketches_allow('later.sketch', 'earlier.sketch', max_edits)} AND earlier.place < later.place"
-    matched = later.join(earlier, F.expr(f"{same_key} AND {likely} AND {within_limit}"), "left_semi")
-    return matched.select("place").distinct()
+    members = store(_with_members(_finer_meetings(lines, max_edits, store), store).join(lines, "line_id"))
+    firsts = members.groupBy("bucket").agg(F.expr("min(struct(place, line, sketch)) AS one")).select("bucket", "one.*")
+    settled = store(_with_earlier_match(members, store(firsts), ["bucket"], max_edits).distinct())
+
+    left_open = members.join(settled, "place", "left_anti").select("bucket", "line_id", F.lit(True).alias("is_open"))
+    left_open = store(left_open)
+    members = members.join(store(left_open.groupBy("bucket").agg(F.count("*").alias("open"))), "bucket")
+    members = store(members.join(left_open, ["bucket", "line_id"], "left"))
+
+    def in_blocks(rows: DataFrame, own: str, other: str) -> DataFrame:
+        return rows.selectExpr(
+            "*",
+            f"pmod(xxhash64(line_id), ceil({own} / {block})) AS block_of_{own}",
+            f"explode(sequence(0L, ceil({other} / {block}) - 1)) AS block_of_{other}",
+        )
+
+    later, earlier = in_blocks(members.where("is_open"), "open", "members"), in_blocks(members, "members", "open")
+    keys = ["bucket", "block_of_open", "block_of_members"]
+    return settled.union(_with_earlier_match(later, earlier, keys, max_edits))
+
+
+def _with_earlier_match(later: DataFrame, earlier: DataFrame, keys: list[str], max_edits: int) -> DataFrame:
+    """The ``place`` of each ``later`` line with a match. A semi-join stops at the first, and never builds pairs."""
+    conditions = [
+        *(f"later.{key} = earlier.{key}" for key in keys),
+        sketches_allow("later.sketch", "earlier.sketch", max_edits),
+        "earlier.place < later.place",
+        f"{banded_distance('later.line', 'earlier.line', max_edits)} <= {max_edits}",
+    ]
+    matched = later.alias("later").join(earlier.alias("earlier"), F.expr(" AND ".join(conditions)), "left_semi")
+    return matched.select("place")

@@ -66,7 +66,7 @@ def test_the_banded_distance_is_the_levenshtein_distance(spark, limit):
         assert banded == min(plain, limit + 1) and (allowed or plain > limit)
 
 
-@pytest.mark.parametrize(("max_edits", "crowd"), [(0, 500), (1, 500), (2, 500), (2, 3), (3, 6)])
+@pytest.mark.parametrize(("max_edits", "crowd"), [(0, 500), (1, 500), (2, 500), (2, 1), (3, 2)])
 def test_exactly_the_lines_near_an_earlier_one_go(spark, without_broadcast, only_sql, max_edits, crowd):
     chance = random.Random(max_edits)
     stems = ["".join(chance.choices(LETTERS, k=size)) for size in (6, 7, 12, 13, 30, 31, 90)]
@@ -90,7 +90,7 @@ def test_lines_from_one_template_are_not_all_compared(spark, monkeypatch):
     names = ["".join(chance.choices(string.ascii_letters, k=20)) for _ in range(2000)]
     lines = [f"{prose('start', 14)} {name} {prose('end', 14)}" for name in [*names, names[0][1:], names[1] + "xy"]]
     assert_same_rows(duplicate_lines(documents(spark, enumerate(lines))).select("document.doc_id"), [(2000,), (2001,)])
-    assert largest[0] < 10
+    assert max(filter(None, largest)) < 10
 
 
 def test_very_long_lines_are_compared_whole(spark):
