@@ -26,7 +26,7 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, width: int = 5, mis
 
     Equal sets are merged first. Each set in a MinHash bucket is then compared with the bucket's hub alone, so
     candidates grow with the sets and not with their square. That could hide a link between two members of which
-    one fails against the hub, so the members of such buckets get an exact search as well. A link is therefore
+    one fails against the hub, and an exact search of their differences from the hub finds those. A link is therefore
     missed only if its ends share no bucket, which at the threshold has a probability of about ``miss_rate``.
 
     A null text or one without words has an empty set, and is linked with nothing. Repeated rows are one
@@ -43,9 +43,10 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, width: int = 5, mis
 
         spokes = _spokes(sets, store)
         shingles = store(_shingles(docs, sets.join(spokes, "node", "left_semi").select("document", "node"), width))
-        edges = spokes.where("node != hub").selectExpr("node AS a", "hub AS b").distinct()
-        groups = store(connected_components(shingles.select("node"), store(_confirmed(edges, shingles, exact))))
-        hidden = store(_hidden_links(_unsettled(spokes, groups, store).join(shingles, "node"), exact, store))
+        stars = store(_compared_with_hubs(spokes, shingles, exact))
+        links = stars.where("linked").selectExpr("node AS a", "hub AS b")
+        groups = store(connected_components(shingles.select("node"), links))
+        hidden = store(_hidden_links(store(stars.where("residue IS NOT NULL").join(groups, "node")), exact, store))
         if not hidden.isEmpty():
             groups = groups.selectExpr("node AS member", "component AS node")
             groups = connected_components(groups, hidden).selectExpr("member AS node", "component")
@@ -101,11 +102,17 @@ def _signed(docs: DataFrame, width: int, bands: int) -> DataFrame:
 
 
 def _spokes(sets: DataFrame, store: Store) -> DataFrame:
-    """Each ``node`` of each ``bucket`` that has several, with the bucket's ``hub`` and ``size``."""
+    """Each ``node`` with each ``hub`` that it shares a bucket with, and whether any such bucket has ``others``.
+
+    A bucket's hub is the member whose buckets are fullest. In a crowd of variants that is the one nearest to
+    the original, so the crowd has one hub in all bands, and the fewest members fail against it.
+    """
     members = sets.select("node", F.explode("buckets").alias("bucket"))
-    hubs = members.groupBy("bucket").agg(F.min("node").alias("hub"), F.count("*").alias("size")).where("size > 1")
-    # With the hubs stored, both sides of the join are plain shuffles, and adaptive execution splits a hot bucket.
-    return store(members.join(store(hubs), "bucket"))
+    # With the sizes stored, both sides of the join are plain shuffles, and adaptive execution splits a hot bucket.
+    members = members.join(store(members.groupBy("bucket").count().where("count > 1")), "bucket")
+    members = store(members.withColumn("centrality", F.sum("count").over(Window.partitionBy("node"))))
+    hubs = store(members.groupBy("bucket").agg(F.expr("max(struct(centrality, node)).node AS hub")))
+    return store(members.join(hubs, "bucket").groupBy("node", "hub").agg(F.expr("max(count) > 2 AS others")))
 
 
 def _shingles(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
@@ -120,57 +127,66 @@ def _shingles(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
     return texts.dropDuplicates(["node"]).mapInArrow(shingle, "node long, shingles array<long>")
 
 
-def _confirmed(pairs: DataFrame, shingles: DataFrame, threshold: Fraction) -> DataFrame:
-    """The pairs of nodes ``a`` and ``b`` whose full sets reach the threshold, in whole-number arithmetic."""
-    both = pairs
-    for end in "ab":
-        both = both.join(shingles.selectExpr(f"node AS {end}", f"shingles AS of_{end}"), end)
-    top, bottom = threshold.as_integer_ratio()
-    similar = f"{top + bottom}L * size(array_intersect(of_a, of_b)) >= {top}L * (size(of_a) + size(of_b))"
-    return both.where(similar).select(*pairs.columns)
-
-
-def _unsettled(spokes: DataFrame, groups: DataFrame, store: Store) -> DataFrame:
-    """The ``node`` and ``component`` of the members that share a bucket, but no component, with another non-hub."""
-    members = store(spokes.where("size > 2 AND node != hub").join(groups, "node").select("bucket", "node", "component"))
-    mixed = members.groupBy("bucket").agg((F.min("component") != F.max("component")).alias("mixed")).where("mixed")
-    return members.join(store(mixed), "bucket", "left_semi").select("node", "component").distinct()
-
-
-def _hidden_links(sets: DataFrame, threshold: Fraction, store: Store) -> DataFrame:
-    """Every pair of components ``a`` and ``b`` that a link between two of ``sets`` joins.
+def _compared_with_hubs(spokes: DataFrame, shingles: DataFrame, threshold: Fraction) -> DataFrame:
+    """Whether each ``node`` is ``linked`` with its ``hub``, and what ``_hidden_links`` needs to know of the two.
 
-    With each set's shingles ordered from rare to common, two sets share no more than the ``rest`` of either
-    from their first shared shingle on. So only the rarest few can start a match, and each says how large a
-    partner it can ``reach``. Components are paired before their members are, so that a large group is
-    never compared with itself.
+    The ``residue`` is the shingles that only one of them has. At a threshold t, a set that lacks m of the hub's
+    h shingles and has n others is at the distance m + tn, and is linked if that is within the slack (1 - t)h.
+    Both are scaled to whole numbers.
     """
+    both = spokes.where("node != hub")
+    for end in ("node", "hub"):
+        both = both.join(shingles.selectExpr(f"node AS {end}", f"shingles AS of_{end}"), end)
     top, bottom = threshold.as_integer_ratio()
-    sets = store(sets)
-    held = sets.selectExpr("node", "component", "size(shingles) AS size", "explode(shingles) AS shingle")
-    shared = held.join(store(held.groupBy("shingle").count().where("count > 1")), "shingle")
-    rest = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("count"), F.desc("shingle")))
-    starts = shared.withColumn("rest", rest).withColumn("reach", F.expr(f"{top + bottom}L * rest div {top} - size"))
-    starts = store(starts.where(f"{bottom} * reach >= {top}L * size").drop("count", "rest"))
+    return both.selectExpr(
+        "node",
+        "hub",
+        "array_except(of_hub, of_node) AS lacking",
+        "array_except(of_node, of_hub) AS added",
+        f"{bottom}L * size(lacking) + {top}L * size(added) AS distance",
+        f"{bottom - top}L * size(of_hub) AS slack",
+        "distance <= slack AS linked",
+        "if(others, concat(lacking, added), NULL) AS residue",
+    ).drop("lacking", "added")
+
+
+def _hidden_links(stars: DataFrame, threshold: Fraction, store: Store) -> DataFrame:
+    """Every pair of components ``a`` and ``b`` that a link between two members of one star joins.
+
+    Two members' full sets reach the threshold t exactly if (1 + t) times the overlap of their residues is at
+    least the sum of their distances less the slack. So the text that a crowd has in common plays no part. With
+    residues ordered from rare to common, the overlap is at most the rest of either from their first shared
+    shingle on, which says how distant a partner each shingle can ``reach``. Components are paired before their
+    members are, so that a large group is never compared with itself.
+    """
+    weight, key = sum(threshold.as_integer_ratio()), ["hub", "shingle"]
+    held = stars.select("*", F.explode("residue").alias("shingle")).drop("residue")
+    shared = held.groupBy(*key).agg(F.count("*").alias("holders"), F.expr("min(component) != max(component) AS mixed"))
+    rest = F.row_number().over(Window.partitionBy("node", "hub").orderBy(F.desc("holders"), "shingle"))
+    starts = held.join(store(shared.where("mixed")), key).withColumn("rest", rest)
+    starts = starts.withColumn("reach", F.expr(f"{weight}L * rest + slack - distance")).where("reach > 0")
+    starts = store(starts.select(*key, "node", "component", "linked", "distance", "reach"))
 
     def side(rows: DataFrame, end: str) -> DataFrame:
-        return rows.withColumnsRenamed({name: f"{name}_{end}" for name in rows.columns if name != "shingle"})
+        return rows.withColumnsRenamed({name: f"{name}_{end}" for name in rows.columns if name not in key})
 
-    # Of each pair, b is the smaller set, so it must at least reach its own size.
-    larger, smaller = starts, starts.where("reach >= size")
-    bounds = F.max("reach").alias("reach"), F.min("size").alias("size")
-    in_reach = "reach_a >= size_b AND reach_b >= size_a"
+    # Of each pair, a is further from the hub. Were it linked with the hub, b would be too.
+    further, nearer = starts.where("NOT linked"), starts.where("reach >= distance")
+    bounds = F.max("reach").alias("reach"), F.min("distance").alias("distance")
+    in_reach = "reach_a >= distance_b AND reach_b >= distance_a"
     meetings = (
-        side(larger.groupBy("shingle", "component").agg(*bounds), "a")
-        .join(side(smaller.groupBy("shingle", "component").agg(*bounds), "b"), "shingle")
+        side(further.groupBy(*key, "component").agg(*bounds), "a")
+        .join(side(nearer.groupBy(*key, "component").agg(*bounds), "b"), key)
         .where(f"component_a != component_b AND {in_reach}")
-        .select("shingle", "component_a", "component_b")
+        .select(*key, "component_a", "component_b")
     )
     pairs = (
-        meetings.join(side(larger, "a"), ["shingle", "component_a"])
-        .join(side(smaller, "b"), ["shingle", "component_b"])
-        .where(f"{in_reach} AND (size_a > size_b OR size_a = size_b AND node_a > node_b)")
-        .selectExpr("node_a AS a", "node_b AS b", "component_a", "component_b")
+        meetings.join(side(further, "a"), [*key, "component_a"])
+        .join(side(nearer, "b"), [*key, "component_b"])
+        .where(f"{in_reach} AND (distance_a > distance_b OR distance_a = distance_b AND node_a > node_b)")
+        .select("hub", "node_a", "node_b")
         .distinct()
     )
-    return _confirmed(pairs, sets, threshold).selectExpr("component_a AS a", "component_b AS b")
+    both = pairs.join(side(stars, "a"), ["hub", "node_a"]).join(side(stars, "b"), ["hub", "node_b"])
+    similar = f"{weight}L * size(array_intersect(residue_a, residue_b)) >= distance_a + distance_b - slack_a"
+    return both.where(similar).selectExpr("component_a AS a", "component_b AS b")

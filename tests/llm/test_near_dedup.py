@@ -48,7 +48,8 @@ def test_densified_signatures_agree_as_often_as_the_sets_overlap(size):
 def test_chains_and_borderline_pairs(spark, tmp_path, without_broadcast, stored_plans):
     words = prose("edge", 24).split()
     exactly, just_under = " ".join(words[:21]), " ".join(words[4:])
-    texts = [" ".join(words), exactly, just_under, "Two Words", "two\twords\n", "two words more", "É", "é", "", " ", None]
+    texts = [" ".join(words), exactly, just_under, "Two Words", "two\twords\n", "two words more"]
+    texts += ["É", "é", "", " ", None]
     assert_groups_are_exact(spark, tmp_path, families(400) + [(-1 - n, text) for n, text in enumerate(texts)])
 
 
