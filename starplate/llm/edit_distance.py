@@ -26,15 +26,21 @@ def banded_distance(first: str, second: str, limit: int) -> str:
     return f"if(abs(length({first}) - length({second})) > {limit}, {limit + 1}, {distance})"
 
 
-def bigram_sketch(text: str) -> str:
-    """64 bits, of which each pair of neighbouring characters flips one. An edit changes at most four."""
-    bits = "transform(letters, (letter, n) -> shiftleft(1L, hash(letter, get(letters, n + 1))))"
-    return let(f"aggregate({bits}, 0L, (sketch, bit) -> sketch ^ bit)", letters=f"split({text}, '')")
+def edit_sketch(text: str) -> str:
+    """Two words of 64 bits. Each character flips a bit of the first, and each pair of neighbours one of the second."""
+
+    def parity(hashed: str) -> str:
+        bits = f"transform(letters, (letter, n) -> shiftleft(1L, {hashed}))"
+        return f"aggregate({bits}, 0L, (sketch, bit) -> sketch ^ bit)"
+
+    both = f"struct({parity('ascii(letter)')} AS singles, {parity('hash(letter, get(letters, n + 1))')} AS pairs)"
+    return let(both, letters=f"array_remove(split({text}, ''), '')")
 
 
 def sketches_allow(first: str, second: str, limit: int) -> str:
-    """False only for the sketches of strings that are over ``limit`` edits apart."""
-    return f"bit_count({first} ^ {second}) <= {4 * limit}"
+    """False only for strings that are over ``limit`` edits apart: an edit changes two characters and four pairs."""
+    flips = {"pairs": 4 * limit, "singles": 2 * limit}
+    return " AND ".join(f"bit_count({first}.{word} ^ {second}.{word}) <= {most}" for word, most in flips.items())
 
 
 def _common_length(end: str, first: str, second: str, most: str) -> str:

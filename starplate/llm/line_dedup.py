@@ -9,23 +9,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starplate.llm.documents import digest, document_key, unpacked, with_findings
-from starplate.llm.edit_distance import banded_distance, bigram_sketch, sketches_allow
+from starplate.llm.edit_distance import banded_distance, edit_sketch, sketches_allow
 from starplate.llm.expressions import let
 from starplate.llm.working import Store, stored, working_tables
+from starplate.session import spread
 
 # Lines of crowded buckets are also cut into this many times as many segments.
 _FINER_CUTS = (1, 4, 16)
-# What is still crowded after that is compared in blocks of this many crowds.
-_BLOCK_CROWDS = 4
 
 
-def duplicate_lines(docs: DataFrame, max_edits: int = 2, min_chars: int = 20, crowd: int = 500) -> DataFrame:
+def duplicate_lines(docs: DataFrame, max_edits: int = 2, min_chars: int = 20, crowd: int = 1000) -> DataFrame:
     """Each ``document`` with lines to remove: their numbers from 0 as ``removed``, and how many are ``n_near``.
 
     A line goes if an earlier one, by ``doc_id`` and then by number, is at most ``max_edits`` insertions,
     deletions and substitutions away. It is near if no earlier line is equal to it. Lines of under ``min_chars``
-    characters recur by chance, so they take no part. The result is exact. ``crowd``, the size from which
-    a bucket of the index is broken up, changes only how the work is divided.
+    characters recur by chance, so they take no part. The result is exact. ``crowd``, the most lines that
+    are compared with as many others under one key, changes only how the work is divided.
 
     A null text has no lines. Repeated rows are one document, and do not remove each other's lines.
     """
@@ -48,8 +47,8 @@ def duplicate_lines(docs: DataFrame, max_edits: int = 2, min_chars: int = 20, cr
         members = meetings.where(~is_crowded).join(suspects, "line_id")
         near = _with_earlier_match(members, members, ["bucket"], max_edits)
         if not meetings.where(is_crowded).isEmpty():
-            crowded = store(suspects.join(meetings.where(is_crowded), "line_id", "left_semi"))
-            near = near.union(_matched_in_crowds(crowded, max_edits, _BLOCK_CROWDS * crowd, store))
+            crowded = meetings.where(is_crowded).select("bucket", "line_id")
+            near = near.union(_matched_in_crowds(crowded, suspects, max_edits, crowd, store))
         near = store(near.distinct())
 
         firsts = distinct.where("copies > 1").selectExpr("line_key", "place AS first")
@@ -101,43 +100,18 @@ def _bucket(pieces: int | str, segment: int | str, gap: int | str, shift: int |
 
 
 def _meetings(distinct: DataFrame, probes: list[str], max_edits: int, store: Store) -> DataFrame:
-    """Each ``line_id`` in each ``bucket`` where one line's probe finds another's segment."""
+    """Each ``line_id`` in each ``bucket`` where one line's probe finds another's segment, and its ``members``."""
     segments = distinct.select("line_id", F.explode(F.array(*probes[: max_edits + 1])).alias("bucket"))
     # With the index stored, both sides of the join are plain shuffles, and adaptive execution splits a hot bucket.
     index = store(segments.groupBy("bucket").agg(F.min("line_id").alias("owner")))
     asked = distinct.select("line_id", F.explode(F.array(*probes)).alias("bucket"))
     hits = asked.join(index, "bucket").where("line_id != owner")
-    return _with_members(hits.select("bucket", F.explode(F.array("line_id", "owner")).alias("line_id")), store)
+    meetings = store(hits.select("bucket", F.explode(F.array("line_id", "owner")).alias("line_id")).distinct())
+    return store(meetings.join(store(_sizes(meetings, "members")), "bucket"))
 
 
-def _finer_meetings(lines: DataFrame, max_edits: int, store: Store) -> DataFrame:
-    """Meetings among lines that share a long segment with a crowd, as lines made from one template do.
-
-    One of any ``max_edits + 1`` disjoint segments survives. So each line is indexed under those that the fewest
-    probes hit, from whichever cut does best, and those lie where the lines of a template differ.
-    """
-    cuts = F.array(*(F.lit(finer * (max_edits + 1)) for finer in _FINER_CUTS))
-    segments = lines.select("line_id", "line", F.length("line").alias("size"), F.explode(cuts).alias("pieces"))
-    segments = segments.selectExpr("*", "explode(sequence(0, pieces - 1)) AS segment")
-    asked = store(
-        segments.selectExpr("*", f"explode(sequence(0, {max_edits})) AS gap")
-        .selectExpr("*", f"explode(sequence({-max_edits}, {max_edits})) AS shift")
-        .where(f"abs(shift) + abs(gap - shift) <= {max_edits}")
-        .select(_bucket("pieces", "segment", "gap", "shift").alias("bucket"), "line_id")
-    )
-
-    own = segments.select("line_id", "pieces", _bucket("pieces", "segment", 0, 0).alias("bucket"))
-    rarest = F.slice(F.sort_array(F.collect_list(F.struct("count", "bucket"))), 1, max_edits + 1).alias("rarest")
-    choices = own.join(store(asked.groupBy("bucket").count()), "bucket").groupBy("line_id", "pieces").agg(rarest)
-    best = F.expr("min_by(rarest.bucket, struct(array_max(rarest.count), pieces)) AS buckets")
-    index = store(choices.groupBy("line_id").agg(best).select(F.explode("buckets").alias("bucket")).distinct())
-    return asked.join(index, "bucket", "left_semi")
-
-
-def _with_members(meetings: DataFrame, store: Store) -> DataFrame:
-    meetings = store(meetings.distinct())
-    sizes = meetings.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1")
-    return store(meetings.join(store(sizes), "bucket"))
+def _sizes(meetings: DataFrame, name: str) -> DataFrame:
+    return meetings.groupBy("bucket").agg(F.count("*").alias(name))
 
 
 def _with_text(docs: DataFrame, lines: DataFrame) -> DataFrame:
@@ -148,34 +122,65 @@ def _with_text(docs: DataFrame, lines: DataFrame) -> DataFrame:
         lines="split(text, '\\n')",
     )
     found = docs.select(document_key(), "text").join(wanted, "document").select(F.inline(F.expr(fetched)))
-    return found.distinct().withColumn("sketch", F.expr(bigram_sketch("line")))
+    return found.distinct().withColumn("sketch", F.expr(edit_sketch("line")))
 
 
-def _matched_in_crowds(lines: DataFrame, max_edits: int, block: int, store: Store) -> DataFrame:
-    """The ``place`` of each of the crowded ``lines`` that matches an earlier one of them.
+def _matched_in_crowds(meetings: DataFrame, lines: DataFrame, max_edits: int, crowd: int, store: Store) -> DataFrame:
+    """The ``place`` of each line that matches an earlier one in a crowded bucket.
 
-    Finer segments part the lines that are unalike, and a comparison with each bucket's first line settles a crowd
-    of true near copies. The lines left open meet the whole bucket, in pairs of blocks with a key each.
+    A comparison with each bucket's first line settles a crowd of true near copies. Where many lines are still
+    open after that, finer segments part them. What remains is compared in pairs of blocks, with a key each.
     """
-    members = store(_with_members(_finer_meetings(lines, max_edits, store), store).join(lines, "line_id"))
+    members = meetings.join(lines, "line_id")
     firsts = members.groupBy("bucket").agg(F.expr("min(struct(place, line, sketch)) AS one")).select("bucket", "one.*")
     settled = store(_with_earlier_match(members, store(firsts), ["bucket"], max_edits).distinct())
 
-    left_open = members.join(settled, "place", "left_anti").select("bucket", "line_id", F.lit(True).alias("is_open"))
-    left_open = store(left_open)
-    members = members.join(store(left_open.groupBy("bucket").agg(F.count("*").alias("open"))), "bucket")
-    members = store(members.join(left_open, ["bucket", "line_id"], "left"))
-
-    def in_blocks(rows: DataFrame, own: str, other: str) -> DataFrame:
-        return rows.selectExpr(
+    later, earlier = store(members.join(settled, "place", "left_anti").select("bucket", "line_id")), meetings
+    busy = store(_sizes(later, "open").where(F.col("open") > crowd))
+    if not busy.isEmpty():
+        involved = (lines.join(side.join(busy, "bucket"), "line_id", "left_semi") for side in (later, earlier))
+        finer = _finer_meetings(*map(store, involved), max_edits, store)
+        calm = (side.join(busy, "bucket", "left_anti") for side in (later, earlier))
+        later, earlier = (store(side.unionByName(more)) for side, more in zip(calm, finer))
+    sizes = store(_sizes(later, "later_lines").join(_sizes(earlier, "earlier_lines"), "bucket"))
+
+    def in_blocks(side: DataFrame, own: str, other: str) -> DataFrame:
+        return side.join(sizes, "bucket").join(lines, "line_id").selectExpr(
             "*",
-            f"pmod(xxhash64(line_id), ceil({own} / {block})) AS block_of_{own}",
-            f"explode(sequence(0L, ceil({other} / {block}) - 1)) AS block_of_{other}",
+            f"pmod(xxhash64(line_id), ceil({own}_lines / {crowd})) AS {own}_block",
+            f"explode(sequence(0L, ceil({other}_lines / {crowd}) - 1)) AS {other}_block",
         )
 
-    later, earlier = in_blocks(members.where("is_open"), "open", "members"), in_blocks(members, "members", "open")
-    keys = ["bucket", "block_of_open", "block_of_members"]
-    return settled.union(_with_earlier_match(later, earlier, keys, max_edits))
+    later, earlier = in_blocks(later, "later", "earlier"), in_blocks(earlier, "earlier", "later")
+    return settled.union(_with_earlier_match(later, earlier, ["bucket", "later_block", "earlier_block"], max_edits))
+
+
+def _finer_meetings(later: DataFrame, earlier: DataFrame, max_edits: int, store: Store) -> tuple[DataFrame, DataFrame]:
+    """New buckets for lines that share a long segment with a crowd, as lines made from one template do.
+
+    One of any ``max_edits + 1`` disjoint segments survives. So each ``later`` line is indexed under those that the
+    fewest ``earlier`` lines probe, from whichever cut does best, and those lie where the template's lines differ.
+    """
+
+    def segments(lines: DataFrame) -> DataFrame:
+        cuts = F.explode(F.array(*(F.lit(finer * (max_edits + 1)) for finer in _FINER_CUTS))).alias("pieces")
+        cut = spread(lines.select("line_id", "line")).select("*", F.length("line").alias("size"), cuts)
+        return cut.selectExpr("*", "explode(sequence(0, pieces - 1)) AS segment")
+
+    asked = (
+        segments(earlier)
+        .selectExpr("*", f"explode(sequence({-max_edits}, {max_edits})) AS gap")
+        .selectExpr("*", f"explode(sequence({-max_edits}, {max_edits})) AS shift")
+        .where(f"abs(shift) + abs(gap - shift) <= {max_edits}")
+        .select(_bucket("pieces", "segment", "gap", "shift").alias("bucket"), "line_id")
+    )
+    own = segments(later).select("line_id", "pieces", _bucket("pieces", "segment", 0, 0).alias("bucket"))
+    rarest = F.slice(F.sort_array(F.collect_list(F.struct("hits", "bucket"))), 1, max_edits + 1).alias("rarest")
+    choices = own.join(store(_sizes(asked, "hits")), "bucket").groupBy("line_id", "pieces").agg(rarest)
+    # A finer cut puts each earlier line into more buckets, so it has to be better in proportion.
+    best = F.expr("min_by(rarest.bucket, struct(array_max(rarest.hits) * pieces, pieces)) AS buckets")
+    index = store(choices.groupBy("line_id").agg(best).select(F.explode("buckets").alias("bucket"), "line_id"))
+    return index, asked.join(store(index.select("bucket").distinct()), "bucket").distinct()
 
 
 def _with_earlier_match(later: DataFrame, earlier: DataFrame, keys: list[str], max_edits: int) -> DataFrame:

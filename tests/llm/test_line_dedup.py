@@ -6,10 +6,9 @@ import string
 import duckdb
 import pyarrow
 import pytest
-from pyspark.sql import functions as F
 
 from starplate.llm import line_dedup, queries
-from starplate.llm.edit_distance import banded_distance, bigram_sketch, sketches_allow
+from starplate.llm.edit_distance import banded_distance, edit_sketch, sketches_allow
 from starplate.llm.line_dedup import duplicate_lines, remove_lines
 from tests.compare import as_tuples, assert_same_rows
 from tests.llm.corpus import documents, odd_rows, prose, supplied, with_clashing_columns
@@ -60,13 +59,13 @@ def test_the_banded_distance_is_the_levenshtein_distance(spark, limit):
     found = table(spark, pairs, a="string", b="string").selectExpr(
         f"{banded_distance('a', 'b', limit)} AS banded",
         "levenshtein(a, b) AS plain",
-        f"{sketches_allow(bigram_sketch('a'), bigram_sketch('b'), limit)} AS allowed",
+        f"{sketches_allow(edit_sketch('a'), edit_sketch('b'), limit)} AS allowed",
     )
     for banded, plain, allowed in as_tuples(found):
         assert banded == min(plain, limit + 1) and (allowed or plain > limit)
 
 
-@pytest.mark.parametrize(("max_edits", "crowd"), [(0, 500), (1, 500), (2, 500), (2, 1), (3, 2)])
+@pytest.mark.parametrize(("max_edits", "crowd"), [(0, 500), (1, 500), (2, 500), (2, 3), (3, 6)])
 def test_exactly_the_lines_near_an_earlier_one_go(spark, without_broadcast, only_sql, max_edits, crowd):
     chance = random.Random(max_edits)
     stems = ["".join(chance.choices(LETTERS, k=size)) for size in (6, 7, 12, 13, 30, 31, 90)]
@@ -79,18 +78,18 @@ def test_exactly_the_lines_near_an_earlier_one_go(spark, without_broadcast, only
 
 
 def test_lines_from_one_template_are_not_all_compared(spark, monkeypatch):
-    compare, largest = line_dedup._with_earlier_match, []
+    compare, pairs = line_dedup._with_earlier_match, []
 
-    def watched(members, *settings):
-        largest.append(members.agg(F.max("members")).first()[0])
-        return compare(members, *settings)
+    def watched(later, earlier, keys, max_edits):
+        pairs.append(later.select(keys).join(earlier.select(keys), keys).count())
+        return compare(later, earlier, keys, max_edits)
 
     monkeypatch.setattr(line_dedup, "_with_earlier_match", watched)
     chance = random.Random(2)
     names = ["".join(chance.choices(string.ascii_letters, k=20)) for _ in range(2000)]
     lines = [f"{prose('start', 14)} {name} {prose('end', 14)}" for name in [*names, names[0][1:], names[1] + "xy"]]
     assert_same_rows(duplicate_lines(documents(spark, enumerate(lines))).select("document.doc_id"), [(2000,), (2001,)])
-    assert max(filter(None, largest)) < 10
+    assert sum(pairs) < 10 * len(lines)
 
 
 def test_very_long_lines_are_compared_whole(spark):
