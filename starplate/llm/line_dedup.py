@@ -30,7 +30,9 @@ def duplicate_lines(docs: DataFrame, max_edits: int = 2, min_chars: int = 20, cr
     """
     if min_chars <= max_edits:
         raise ValueError("Lines must be longer than the edits allowed")
-    lines = docs.select(document_key(), F.posexplode(F.split("text", "\n")).alias("number", "line"))
+    # The key is made before the lines are. In the same select, the whole text would be hashed once per line.
+    texts = docs.select(document_key(), "text")
+    lines = texts.select("document", F.posexplode(F.split("text", "\n")).alias("number", "line"))
     lines = lines.selectExpr("struct(document, number) AS place", "line", "length(line) AS size")
     lines = lines.where(f"size >= {min_chars}").withColumn("line_key", digest("line"))
 
@@ -42,7 +44,7 @@ def duplicate_lines(docs: DataFrame, max_edits: int = 2, min_chars: int = 20, cr
         distinct = store(distinct.withColumn("line_id", F.monotonically_increasing_id()))
 
         meetings = _meetings(distinct, list(probes), max_edits, store)
-        suspects = store(_with_text(docs, distinct.join(meetings, "line_id", "left_semi")))
+        suspects = store(_with_text(texts, distinct.join(meetings, "line_id", "left_semi")))
         is_crowded = F.col("members") > crowd
         members = meetings.where(~is_crowded).join(suspects, "line_id")
         near = _with_earlier_match(members, members, ["bucket"], max_edits)
@@ -114,14 +116,14 @@ def _sizes(meetings: DataFrame, name: str) -> DataFrame:
     return meetings.groupBy("bucket").agg(F.count("*").alias(name))
 
 
-def _with_text(docs: DataFrame, lines: DataFrame) -> DataFrame:
+def _with_text(texts: DataFrame, lines: DataFrame) -> DataFrame:
     """Fetch each ``line`` from its ``place``, and sketch it."""
     wanted = lines.groupBy("place.document").agg(F.collect_list(F.struct("line_id", "place")).alias("wanted"))
     fetched = let(
         "transform(wanted, one -> struct(one.line_id AS line_id, one.place AS place, lines[one.place.number] AS line))",
         lines="split(text, '\\n')",
     )
-    found = docs.select(document_key(), "text").join(wanted, "document").select(F.inline(F.expr(fetched)))
+    found = texts.join(wanted, "document").select(F.inline(F.expr(fetched)))
     return found.distinct().withColumn("sketch", F.expr(edit_sketch("line")))
 
 
