@@ -1,7 +1,6 @@
 """Shingle sets and their one-permutation MinHash bands, for many texts at once, inside a task."""
 
 import math
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -9,12 +8,17 @@ import pyarrow.compute as pc
 
 from starplate.llm.words import mixed, row_offsets, split_words, window_hashes, word_hashes
 
-ROWS_PER_BAND = 7
+_MOST_ROWS = 7
+# Bands are as long as they can be while a pair at the threshold still shares each with this probability.
+_BAND_CHANCE = 0.2
 
 
-def bands_for(similarity: float, miss_rate: float) -> int:
-    """How many bands it takes for two sets of this similarity to share none with probability ``miss_rate``."""
-    return math.ceil(math.log(miss_rate) / math.log1p(-(similarity**ROWS_PER_BAND))) if similarity < 1 else 1
+def band_shape(similarity: float, miss_rate: float) -> tuple[int, int]:
+    """The bands, and rows in each, for two sets of this similarity to share none with probability ``miss_rate``."""
+    if similarity == 1:
+        return 1, _MOST_ROWS
+    rows = max(1, min(int(math.log(_BAND_CHANCE, similarity)), _MOST_ROWS))
+    return math.ceil(math.log(miss_rate, 1 - similarity**rows)), rows
 
 
 def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
@@ -41,35 +45,28 @@ def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
 def signatures(sets: list[np.ndarray], bins: int) -> np.ndarray:
     """One-permutation hashing with optimal densification (Shrivastava, 2017). An empty set gets zeros.
 
-    The range of the one hash is cut into ``bins``, and each keeps its least value. An empty bin tries other
-    bins in a random order of its own, the same for every set, and copies the first that had a value.
+    Sets are sorted. The range of the one hash is cut into ``bins``, and each keeps its least value. An empty
+    bin tries other bins in a random order of its own, the same for every set, and copies the first that had a value.
     """
-    sizes = np.array([len(one) for one in sets])
-    values = np.concatenate(sets)
-    cells = np.repeat(np.arange(len(sets)) * bins, sizes) + _bin_of(values, bins)
-    least = np.diff(cells, prepend=-1) != 0
-    table, filled = np.zeros(len(sets) * bins, np.uint64), np.zeros(len(sets) * bins, bool)
-    table[cells[least]], filled[cells[least]] = values[least], True
-
-    rows, columns = np.divmod(np.flatnonzero(~filled & np.repeat(sizes > 0, bins)), bins)
-    for attempt in count(1):
-        if not len(rows):
-            return table.reshape(len(sets), bins)
-        tried = _bin_of(mixed(np.arange(attempt * bins, (attempt + 1) * bins, dtype=np.uint64)), bins)
-        donors = rows * bins + tried[columns]
-        found = filled[donors]
-        table[rows[found] * bins + columns[found]] = table[donors[found]]
-        rows, columns = rows[~found], columns[~found]
-
-
-def band_buckets(sets: list[np.ndarray], bands: int) -> np.ndarray:
+    # Row d has the turn of bin d in every bin's order, above d itself, so a minimum over rows makes all tries at once.
+    turns = mixed(np.arange(1, bins * bins + 1, dtype=np.uint64)).reshape(bins, bins)
+    np.fill_diagonal(turns, 0)
+    turns = (turns.argsort(axis=0).argsort(axis=0) * bins + np.arange(bins)[:, None]).astype(np.int32)
+
+    table, least = np.zeros((len(sets), bins), np.uint64), np.zeros(bins, np.uint64)
+    for row, values in enumerate(sets):
+        if len(values):
+            places = ((values >> np.uint64(32)).astype(np.int64) * bins) >> 32
+            first = np.concatenate([[True], places[1:] != places[:-1]])
+            least[places[first]] = values[first]
+            table[row] = least[turns[places[first]].min(axis=0) % bins]
+    return table
+
+
+def band_buckets(sets: list[np.ndarray], bands: int, rows: int) -> np.ndarray:
     """For each set, a hash of each band of its signature and the band's number."""
-    banded = signatures(sets, bands * ROWS_PER_BAND).reshape(len(sets), bands, ROWS_PER_BAND)
+    banded = signatures(sets, bands * rows).reshape(len(sets), bands, rows)
     buckets = np.arange(bands, dtype=np.uint64)
-    for row in range(ROWS_PER_BAND):
+    for row in range(rows):
         buckets = mixed(buckets + banded[:, :, row])
     return buckets.view(np.int64)
-
-
-def _bin_of(hashes: np.ndarray, bins: int) -> np.ndarray:
-    return ((hashes >> np.uint64(32)).astype(np.int64) * bins) >> 32

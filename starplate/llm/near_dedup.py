@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starplate.llm.documents import document_key, with_findings
-from starplate.llm.minhash import band_buckets, bands_for, shingle_sets
+from starplate.llm.minhash import band_buckets, band_shape, shingle_sets
 from starplate.llm.words import slices
 from starplate.llm.working import Store, stored, working_tables
 from starplate.operators.components import connected_components
@@ -36,7 +36,7 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, width: int = 5, mis
         raise ValueError("The threshold must be over 0 and at most 1")
     exact = Fraction(threshold).limit_denominator(10_000)
     with working_tables(docs.sparkSession) as store:
-        signed = store(_signed(docs, width, bands_for(threshold, miss_rate)))
+        signed = store(_signed(docs, width, *band_shape(threshold, miss_rate)))
         sets = signed.where("n_shingles > 0").groupBy("set_key")
         sets = sets.agg(F.min("document").alias("document"), F.first("buckets").alias("buckets"))
         sets = store(sets.withColumn("node", F.monotonically_increasing_id()))
@@ -80,19 +80,19 @@ def drop_near_duplicates(docs: DataFrame, threshold: float = 0.8, width: int = 5
     return single.select("row.*")
 
 
-def _signed(docs: DataFrame, width: int, bands: int) -> DataFrame:
+def _signed(docs: DataFrame, width: int, bands: int, rows: int) -> DataFrame:
     """Each row's ``document``, the size and digest of its shingle set, and its bucket in every band."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             sets = shingle_sets(batch["text"], width)
-            buckets = pa.ListArray.from_arrays(np.arange(len(sets) + 1) * bands, band_buckets(sets, bands).ravel())
+            buckets = band_buckets(sets, bands, rows).ravel()
             yield pa.record_batch(
                 {
                     "document": batch["document"],
                     "n_shingles": [len(one) for one in sets],
                     "set_key": [xxhash.xxh3_128_digest(one) for one in sets],
-                    "buckets": buckets,
+                    "buckets": pa.ListArray.from_arrays(np.arange(len(sets) + 1) * bands, buckets),
                 }
             )
 
