@@ -9,11 +9,11 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from starplate.llm.components import merge_components
 from starplate.llm.documents import document_key, with_findings
 from starplate.llm.minhash import band_buckets, band_shape, shingle_sets
 from starplate.llm.words import slices
 from starplate.llm.working import Store, stored, working_tables
-from starplate.operators.components import connected_components
 from starplate.operators.joins import balanced_join
 
 
@@ -45,11 +45,9 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, width: int = 5, mis
         shingles = store(_shingles(docs, sets.join(spokes, "node", "left_semi").select("document", "node"), width))
         stars = store(_compared_with_hubs(spokes, shingles, exact))
         links = stars.where("linked").selectExpr("node AS a", "hub AS b")
-        groups = store(connected_components(shingles.select("node"), links))
+        groups = store(merge_components(shingles.selectExpr("node", "node AS component"), links, store))
         hidden = store(_hidden_links(store(stars.where("residue IS NOT NULL").join(groups, "node")), exact, store))
-        if not hidden.isEmpty():
-            groups = groups.selectExpr("node AS member", "component AS node")
-            groups = connected_components(groups, hidden).selectExpr("member AS node", "component")
+        groups = merge_components(groups, hidden, store)
 
         members = store(sets.select("set_key", "document", "node").join(groups, "node"))
         firsts = store(members.groupBy("component").agg(F.min("document").alias("first")))
