@@ -98,6 +98,12 @@ def test_very_long_lines_are_compared_whole(spark):
     assert_same_rows(cleaned(documents(spark, rows)).select("doc_id", "n_near"), [(1, 0), (2, 1), (3, 0)])
 
 
+def test_a_text_of_very_many_lines_takes_linear_time(spark):
+    line = prose(1, 5)
+    found = cleaned(documents(spark, [(1, "\n".join([line] * 200_000))]))
+    assert_same_rows(found.select("text", "n_removed"), [(line, 199_999)])
+
+
 def test_odd_rows_and_other_columns_pass_unchanged(spark):
     docs = with_clashing_columns(documents(spark, odd_rows()))
     assert_same_rows(cleaned(docs), [(*row, 0, 0) for row in as_tuples(docs)])
