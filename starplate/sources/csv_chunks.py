@@ -29,9 +29,10 @@ def read_chunks(batch: DataFrame, lines_per_chunk: int = LINES_PER_CHUNK) -> Dat
 
     A file without any record has a null header.
     """
-    listing = exprs("count(*) > count(DISTINCT path)", "sort_array(collect_set(path) FILTER (WHERE text IS NULL))")
-    repeated, large_paths = batch.agg(*listing).first()
-    if repeated:
+    listing = batch.groupBy("path").agg(*exprs("count(*) > 1 AS repeated", "bool_or(text IS NULL) AS large"))
+    notable = listing.where("repeated OR large").collect()
+    large_paths = sorted(file.path for file in notable if file.large)
+    if any(file.repeated for file in notable):
         # Spark lists a batch's files more than once if any name holds a character such as "[".
         batch = batch.dropDuplicates(["path"])
     chunks = small_file_chunks(batch)

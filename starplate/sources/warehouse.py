@@ -109,19 +109,23 @@ class Warehouse:
         return self.read(table)
 
     def append(self, table: str, rows: DataFrame, label: str, tags: Tags | None = None) -> None:
-        """Add ``rows`` as the part ``label``. If the table has that part, this is a replay and does nothing.
+        """Add ``rows`` as the part ``label``. If the table has that part, this is a replay and does nothing."""
+        previous = self._pointer(table)
+        if label not in previous.parts:
+            self.prepare(table, rows, label)
+            self._advance(table, previous, rows.schema.jsonValue(), tags, previous.parts | {label: _APPENDED + label})
+
+    def prepare(self, table: str, rows: DataFrame, label: str) -> None:
+        """Write the files of a part, unless that is done. They join the table only through ``append``.
 
         The folder is named after the label once it is complete, so ``read_stream`` never meets the
         leftovers of a stopped attempt.
         """
-        previous, folder = self._pointer(table), _APPENDED + label
-        if label in previous.parts:
-            return
-        if not self._folder.names(f"{table}/{folder}"):
-            draft = _new_folder()
-            rows.write.parquet(f"{self.root}/{table}/{draft}")
-            self._folder.rename(f"{table}/{draft}", f"{table}/{folder}")
-        self._advance(table, previous, rows.schema.jsonValue(), tags, previous.parts | {label: folder})
+        folder = f"{table}/{_APPENDED}{label}"
+        if not self._folder.names(folder):
+            draft = f"{table}/{_new_folder()}"
+            rows.write.parquet(f"{self.root}/{draft}")
+            self._folder.rename(draft, folder)
 
     def replace_parts(
         self, table: str, rows: DataFrame, part: Column, labels: Iterable[str], tags: Tags | None = None
