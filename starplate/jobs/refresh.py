@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from starplate.functions.sql import quoted
 from starplate.plans.star import FACT_DIMENSIONS, Star, Step
-from starplate.session import run_together, sized_for
+from starplate.session import materialize, run_together, sized_for
 from starplate.sources.feeds import with_column_names
 from starplate.sources.warehouse import BRONZE, BRONZE_PARTS, GOLD, QUARANTINE, Tags, Warehouse
 from starplate.streaming.ingest import ingest
@@ -72,11 +72,12 @@ def store_silver_and_quarantine(warehouse: Warehouse, star: Star, bronze: DataFr
 
     Each side filters before it deduplicates, so together they shuffle little more than silver alone.
     """
+    tags = {**QUARANTINE, BRONZE_PARTS: "0"}
     with sized_for(bronze):
         _, dropped = run_together(
             warehouse.spark,
             lambda: store_silver(warehouse, star, bronze),
-            lambda: warehouse.replace(star.quarantine_table, star.quarantine(bronze), {**QUARANTINE, BRONZE_PARTS: "0"}),
+            lambda: warehouse.replace(star.quarantine_table, star.quarantine(bronze), tags),
         )
     return dropped
 
@@ -100,11 +101,13 @@ def store_fact(warehouse: Warehouse, star: Star) -> DataFrame:
 def store_gold(warehouse: Warehouse, star: Star) -> DataFrame:
     """Replace all six gold tables from stored silver, and return the last of them, the bridge."""
     silver = warehouse.read(star.silver_table)
+
+    def count_citations() -> DataFrame:
+        return materialize(star.counted_citations(silver, store_dimension(warehouse, star, "violation")))
+
     with sized_for(silver):
-        fact, violations = run_together(
-            warehouse.spark, lambda: store_fact(warehouse, star), lambda: store_dimension(warehouse, star, "violation")
-        )
-        return _store(warehouse, star, star.bridge_table, star.bridge(silver, fact, violations))
+        fact, cited = run_together(warehouse.spark, lambda: store_fact(warehouse, star), count_citations)
+        return _store(warehouse, star, star.bridge_table, star.linked(cited, fact))
 
 
 def _store(warehouse: Warehouse, star: Star, table: str, rows: DataFrame) -> DataFrame:

@@ -66,5 +66,6 @@ def _with_distance(shares: DataFrame) -> DataFrame:
         "segment", "code", "codes", "total / members AS mean", "squares / members / members AS squares"
     )
     lacking = "if(count(*) = max(codes), 0, greatest(max(squares) - sum(mean * mean), 0))"
-    compared = balanced_join(shares, materialize(means), ["segment", "code"]).groupBy("license", "violations", "segment")
-    return compared.agg(F.expr(f"sqrt(sum(pow(share - mean, 2)) + {lacking}) AS distance"))
+    compared = balanced_join(shares, materialize(means), ["segment", "code"])
+    distance = F.expr(f"sqrt(sum(pow(share - mean, 2)) + {lacking}) AS distance")
+    return compared.groupBy("license", "violations", "segment").agg(distance)

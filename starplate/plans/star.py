@@ -83,19 +83,26 @@ class Star:
         return quarantined(self.derive(self.standardize(bronze)), self.all_tests).distinct()
 
     def bridge(self, silver: DataFrame, fact: DataFrame, violations: DataFrame) -> DataFrame:
-        """The links from facts to violations, one for each citation and each fact row that it matches.
+        """The links from facts to violations, one for each citation and each fact row that it matches."""
+        return self.linked(materialize(self.counted_citations(silver, violations)), fact)
 
-        Equal citations and equal fact rows are counted first, and the join of what remains is salted where one
-        inspection or month holds much of it. It hashes each link once and is stored. The copies of a link come
-        into being only as they are written, spread over all tasks if they are many.
+    def linked(self, cited: DataFrame, fact: DataFrame) -> DataFrame:
+        """The bridge, from stored ``counted_citations``.
+
+        With equal citations and equal fact rows counted first, the join hashes each link once. It is salted
+        where one inspection or month holds much of it, and stored. The copies of a link come into being only
+        as they are written, spread over all tasks if they are many.
         """
-        cited = self.citations(silver, violations)
-        cited = count_copies(cited, cited.columns, "citations")
         links = balanced_join(cited, materialize(self.counted_facts(fact)), self.link)
         counted = links.withColumns({"inspection_violation_key": bridge_key(), COPIES: links.citations * links[COPIES]})
         keys = ["inspection_violation_key", "inspection_fact_key"]
         return expand_copies(materialize(counted.select(*keys, *counted.drop(*keys, *self.link, "citations").columns)))
 
+    def counted_citations(self, silver: DataFrame, violations: DataFrame) -> DataFrame:
+        """Each distinct citation, with how often it occurs in ``citations``."""
+        cited = self.citations(silver, violations)
+        return count_copies(cited, cited.columns, "citations")
+
     def counted_facts(self, fact: DataFrame) -> DataFrame:
         """Each fact key under its ``link`` columns, with its number of fact rows in ``copies``."""
         return count_copies(self.linkable(fact), [*self.link, "inspection_fact_key"])
