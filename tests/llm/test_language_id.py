@@ -79,3 +79,9 @@ def test_nothing_to_learn_from_and_nothing_to_identify(spark, model):
     assert_same_rows(identify(unlabelled, train(unlabelled)).select("lang_pred", "score"), [("und", 0.0)] * 2)
     assert train(documents(spark, [])).languages == []
     assert identify(documents(spark, []), model).collect() == []
+
+
+def test_a_model_too_large_to_broadcast_is_refused(spark, monkeypatch):
+    monkeypatch.setattr(language_id, "MOST_LANGUAGES", 2)
+    with pytest.raises(Exception, match="too large to broadcast"):
+        train(documents(spark, [(1, "some words", lang) for lang in ALPHABETS]))
