@@ -18,8 +18,8 @@ def banded_distance(first: str, second: str, limit: int) -> str:
     distance = let(
         _walk_band(limit),
         shorter=f"least(length({first}), length({second}))",
-        same_start=_common_length("left", first, second, "shorter"),
-        same_end=_common_length("right", first, second, "shorter - same_start"),
+        same_start=common_length("left", first, second, "shorter"),
+        same_end=common_length("right", first, second, "shorter - same_start"),
         down=_middle_characters(first),
         across=_middle_characters(second),
     )
@@ -43,7 +43,8 @@ def sketches_allow(first: str, second: str, limit: int) -> str:
     return " AND ".join(f"bit_count({first}.{word} ^ {second}.{word}) <= {most}" for word, most in flips.items())
 
 
-def _common_length(end: str, first: str, second: str, most: str) -> str:
+def common_length(end: str, first: str, second: str, most: str) -> str:
+    """How many characters, up to ``most``, two strings share at their ``left`` or ``right`` end."""
     longer = "(known + shiftleft(1, power))"
     same = f"{longer} <= {most} AND {end}({first}, {longer}) = {end}({second}, {longer})"
     return f"aggregate(sequence(int(log2({most} + 1)), 0, -1), 0, (known, power) -> if({same}, {longer}, known))"

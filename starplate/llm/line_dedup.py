@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from starplate.llm.documents import digest, document_key, unpacked, with_findings
 from starplate.llm.edit_distance import banded_distance, edit_sketch, sketches_allow
 from starplate.llm.expressions import let
+from starplate.llm.line_forms import find_forms, split_by_blank
 from starplate.llm.working import Store, stored, working_tables
 from starplate.session import spread
 
@@ -131,14 +132,25 @@ def _matched_in_crowds(meetings: DataFrame, lines: DataFrame, max_edits: int, cr
     """The ``place`` of each line that matches an earlier one in a crowded bucket.
 
     A comparison with each bucket's first line settles a crowd of true near copies. Where many lines are still
-    open after that, finer segments part them. What remains is compared in pairs of blocks, with a key each.
+    open after that, they are parted by their blanks if they follow one form, and else by finer segments. What
+    remains is compared in pairs of blocks, with a key each.
     """
-    members = meetings.join(lines, "line_id")
-    firsts = members.groupBy("bucket").agg(F.expr("min(struct(place, line, sketch)) AS one")).select("bucket", "one.*")
-    settled = store(_with_earlier_match(members, store(firsts), ["bucket"], max_edits).distinct())
 
-    later, earlier = store(members.join(settled, "place", "left_anti").select("bucket", "line_id")), meetings
-    busy = store(_sizes(later, "open").where(F.col("open") > crowd))
+    def against_firsts(buckets: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+        members = buckets.join(lines, "line_id")
+        firsts = members.groupBy("bucket").agg(F.expr("min(struct(place, line, sketch)) AS one"))
+        firsts = store(firsts.select("bucket", "one.*"))
+        matched = store(_with_earlier_match(members, firsts, ["bucket"], max_edits).distinct())
+        still_open = store(members.join(matched, "place", "left_anti").select("bucket", "line_id"))
+        return matched, still_open, store(_sizes(still_open, "open").where(F.col("open") > crowd))
+
+    earlier = meetings
+    settled, later, busy = against_firsts(earlier)
+    if not busy.isEmpty():
+        forms = store(find_forms(earlier.join(busy, "bucket").join(lines, "line_id"), max_edits, store))
+        if not forms.isEmpty():
+            earlier = store(split_by_blank(earlier, forms, lines, max_edits, store))
+            settled, later, busy = against_firsts(earlier)
     if not busy.isEmpty():
         involved = (lines.join(side.join(busy, "bucket"), "line_id", "left_semi") for side in (later, earlier))
         finer = _finer_meetings(*map(store, involved), max_edits, store)

@@ -77,14 +77,20 @@ def test_exactly_the_lines_near_an_earlier_one_go(spark, without_broadcast, only
     assert_same_rows(found, by_brute_force(rows, max_edits, 6))
 
 
-def test_lines_from_one_template_are_not_all_compared(spark, monkeypatch):
-    compare, pairs = line_dedup._with_earlier_match, []
+@pytest.fixture
+def pairs(monkeypatch):
+    """How many pairs of lines meet in each comparing join."""
+    compare, counts = line_dedup._with_earlier_match, []
 
     def watched(later, earlier, keys, max_edits):
-        pairs.append(later.select(keys).join(earlier.select(keys), keys).count())
+        counts.append(later.select(keys).join(earlier.select(keys), keys).count())
         return compare(later, earlier, keys, max_edits)
 
     monkeypatch.setattr(line_dedup, "_with_earlier_match", watched)
+    return counts
+
+
+def test_lines_from_one_template_are_not_all_compared(spark, pairs):
     chance = random.Random(2)
     names = ["".join(chance.choices(string.ascii_letters, k=20)) for _ in range(2000)]
     lines = [f"{prose('start', 14)} {name} {prose('end', 14)}" for name in [*names, names[0][1:], names[1] + "xy"]]
@@ -92,6 +98,25 @@ def test_lines_from_one_template_are_not_all_compared(spark, monkeypatch):
     assert sum(pairs) < 10 * len(lines)
 
 
+def test_lines_that_fill_one_short_blank_meet_only_their_neighbours(spark, pairs):
+    numbers = list(enumerate(map(str, random.Random(3).sample(range(10**7, 10**8), 3500))))
+    lines = [(doc_id, f"Your order number {number} has left our warehouse") for doc_id, number in numbers]
+    expected = [(doc_id,) for doc_id, _, n_removed, _ in by_brute_force(numbers, 2, 1) if n_removed]
+    assert_same_rows(duplicate_lines(documents(spark, lines)).select("document.doc_id"), expected)
+    assert len(expected) > 100 and sum(pairs) < 10 * len(lines)
+
+
+@pytest.mark.parametrize("max_edits", [1, 2])
+def test_a_line_that_departs_from_its_form_keeps_its_match(spark, without_broadcast, only_sql, stored_plans, max_edits):
+    chance = random.Random(max_edits)
+    lines = [f"Posted by user {''.join(chance.choices(LETTERS, k=7))} in the forum for local news" for _ in range(1200)]
+    strays = [lines[0][1:], f"{lines[1]}!", f">{lines[2][:-1]}", lines[3].replace("user ", "usr"), lines[4][:-2]]
+    rows = list(enumerate([*strays[:2], *lines, *strays[2:]]))
+    found = cleaned(documents(spark, rows).select("doc_id", "text"), max_edits=max_edits, crowd=100)
+    assert_same_rows(found, by_brute_force(rows, max_edits, 20))
+    assert "overlay" in "".join(stored_plans)
+
+
 def test_very_long_lines_are_compared_whole(spark):
     line = prose(1, 15_000)
     rows = [(1, line), (2, f"#{line[1:-1]}#"), (3, f"@{line[1:5000]}@{line[5001:-1]}@")]
