@@ -14,19 +14,22 @@ def greedy_tiles(item: Sequence[int], text: Sequence[int], min_match: int) -> li
     Each tile is the longest common run of unmarked tokens that is left, and the first such in the item and then
     in the text. Runs are found by rolling hashes of a search length that halves down to ``min_match``.
     """
-    item_free, text_free = [True] * len(item), [True] * len(text)
+    item_free, text_free = bytearray([True] * len(item)), bytearray([True] * len(text))
     tiles, search = [], max(min(len(item), len(text)), min_match)
 
     def agree(i: int, t: int) -> bool:
         return 0 <= i < len(item) and 0 <= t < len(text) and item_free[i] and text_free[t] and item[i] == text[t]
 
     while True:
-        starts = defaultdict(list)
+        # Starts after the same token all continue an earlier match or none does, so one test serves them all.
+        starts = defaultdict(lambda: defaultdict(list))
         for i, value in _rolling_hashes(item, item_free, search):
-            starts[value].append(i)
+            starts[value][item[i - 1] if i and item_free[i - 1] else None].append(i)
         matches = []
         for t, value in _rolling_hashes(text, text_free, search) if starts else ():
-            for i in (i for i in starts.get(value, ()) if not agree(i - 1, t - 1)):
+            if value not in starts:
+                continue
+            for i in (i for alike in starts[value].values() if not agree(alike[0] - 1, t - 1) for i in alike):
                 length = search
                 while agree(i + length, t + length):
                     length += 1
@@ -35,6 +38,8 @@ def greedy_tiles(item: Sequence[int], text: Sequence[int], min_match: int) -> li
         unmarked = sum(item_free)
         while matches and unmarked >= search:
             negated, i, t = heapq.heappop(matches)
+            if item_free.count(True, i, i - negated) < search:
+                continue
             # Only now are the tokens compared. What earlier tiles have left of a match waits for its turn again.
             for intact, run in groupby(range(-negated), lambda step: agree(i + step, t + step)):
                 steps = list(run)
