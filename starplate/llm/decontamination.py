@@ -4,6 +4,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,8 +26,9 @@ _TILE = pa.struct({"item_start": pa.int64(), "doc_start": pa.int64(), "length":
 def find_leaks(docs: DataFrame, benchmark: DataFrame, min_match: int = 5, min_coverage: float = 0.5) -> DataFrame:
     """Each ``document`` and ``item_id`` whose ``tiles`` reach a ``coverage`` of ``min_coverage`` of the item's tokens.
 
-    Tokens are runs of letters and digits, in lower case. A tile is a run of at least ``min_match`` tokens that
-    both have, given by token offsets. Tiles never overlap, and their order does not matter.
+    Tokens are runs of letters and digits, in lower case. Chinese and Japanese put no spaces between words, so each
+    Han character is a token by itself. A tile is a run of at least ``min_match`` tokens that both have, given by
+    token offsets. Tiles never overlap, and their order does not matter.
 
     The corpus is read once and not shuffled. Every tile is a chain of seeds, that is, of runs of ``min_match``
     tokens, so a document is cut down to the tokens whose seeds pass a filter of the benchmark's. These excerpts
@@ -84,7 +86,7 @@ def drop_contaminated(docs: DataFrame, leaks: DataFrame) -> DataFrame:
 
 def _tokenised(texts: pa.Array, min_match: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """The hashed tokens of all texts and their rows, then the seeds and the index of each one's first token."""
-    words, rows = split_tokens(texts, _SEPARATORS)
+    words, rows = split_tokens(pc.replace_substring_regex(texts, r"\p{Han}", r" \0 "), _SEPARATORS)
     tokens = word_hashes(words)
     seeds, starts = window_hashes(tokens, rows, min_match)
     return tokens.view(np.int64), rows, seeds.view(np.int64), starts

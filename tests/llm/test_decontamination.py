@@ -86,6 +86,14 @@ def test_reordered_and_respelled_passages_count_but_one_repeated_phrase_does_not
     )
 
 
+def test_a_passage_is_found_in_text_without_spaces(spark):
+    han = "".join(map(chr, range(0x4E00, 0x5600)))
+    first, second, before, after = (prose(seed, 4, han).replace(" ", "") for seed in "abcd")
+    docs = documents(spark, enumerate([before + second + after + first + before, before + after]))
+    leaks = find_leaks(docs, benchmark(spark, [(7, first + second)]))
+    assert_same_rows(leaks.select("doc_id", "item_id", "coverage"), [(0, 7, 1.0)])
+
+
 def test_odd_rows_of_either_table(spark):
     docs = with_clashing_columns(documents(spark, odd_rows()))
     items = [(1, None), (2, ""), (3, "1 1"), (None, prose("no id", 40)), *[(5, prose("repeated", 40))] * 2]
