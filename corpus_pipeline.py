@@ -8,6 +8,7 @@ needs ``source`` or ``n_chars``, texts of any length are read whole, and no docu
 """
 
 import argparse
+import warnings
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,10 +23,15 @@ from starplate.session import build_session, sized_for
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the labelled documents, and keep those that are clearly in one of them.
 
-    Texts that are null or have no letter go, and so does everything if no document has a ``lang``. A document
-    with a null ``lang`` is judged like the others, and repeated rows stay or go together.
+    Texts that are null or have no letter go. If no document teaches a language there is nothing to judge the
+    others by, so they stay, with a warning. Otherwise a document with a null ``lang`` is judged like the rest.
+    Repeated rows stay or go together.
     """
-    return language_id.keep_identified(docs, language_id.train(docs))
+    model = language_id.train(docs)
+    if not model.languages:
+        warnings.warn("No document has both a language and a text, so none is rejected for its language")
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    return language_id.keep_identified(docs, model)
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -74,6 +74,14 @@ def test_a_stage_takes_odd_rows_lost_tasks_and_no_rows(spark, data_dir, name, id
     assert stage(spark, documents(spark, []), data_dir).collect() == []
 
 
+def test_a_corpus_without_labels_loses_only_texts_without_letters(spark, data_dir):
+    docs = with_clashing_columns(documents(spark, odd_rows()).withColumn("lang", F.lit(None).cast("string")))
+    with pytest.warns(UserWarning, match="none is rejected"):
+        kept = corpus_pipeline.identify_language(spark, docs, data_dir)
+    assert kept.dtypes == docs.dtypes
+    assert_same_rows(kept.select("doc_id"), [(doc_id,) for doc_id in (None, 5, 5, 6, 6, 7)])
+
+
 def test_working_tables_are_released_even_after_a_failure(spark):
     with pytest.raises(InterruptedError), working_tables(spark) as store:
         file = Path(store(spark.range(3)).inputFiles()[0].removeprefix("file:"))
