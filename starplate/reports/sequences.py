@@ -21,7 +21,9 @@ _OUTCOME = ["inspection_id", *_LICENSE_DAY, "results", "score", "failed"]
 _COMPLETED = f"license IS NOT NULL AND score IN {COMPLETED_SCORES}"
 # Running from the last day backwards keeps "over all later days" linear.
 _NEWEST_FIRST = "PARTITION BY license ORDER BY inspection_date DESC"
-_LATER_DAYS = f"OVER ({_NEWEST_FIRST} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+_ALL_BEFORE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+_LATER_DAYS = f"OVER ({_NEWEST_FIRST} {_ALL_BEFORE})"
+_LATER_BLOCKS = f"OVER (PARTITION BY license, inspection_date ORDER BY block DESC {_ALL_BEFORE})"
 
 
 def failure_follow_ups(inspections: DataFrame) -> DataFrame:
@@ -73,26 +75,28 @@ def time_to_pass(inspections: DataFrame) -> DataFrame:
     return counted.withColumn("unresolved_share", unresolved)
 
 
-def failure_streaks(inspections: DataFrame) -> DataFrame:
+def failure_streaks(inspections: DataFrame, ids_per_block: int = 1 << 20) -> DataFrame:
     """Unbroken runs of two or more failures under one licence.
 
-    Failures belong to one run exactly when the same pass comes next. That pass is looked for within
-    the day first, and among the first passes of later days otherwise.
+    Failures belong to one run exactly when the same pass comes next. That pass is looked for within a block
+    of the day's ids, then among the first passes of its later blocks, and then among those of later days. So
+    even one licence's one day is shared between tasks. The size of a block does not change the result.
     """
     passes = "CASE WHEN NOT failed THEN struct(inspection_date, inspection_id) END AS pass"
     visits = materialize(inspections.where(_COMPLETED).selectExpr(*_LICENSE_DAY, "inspection_id", passes))
-    same_day = "min(pass) OVER (PARTITION BY license, inspection_date ORDER BY inspection_id DESC) AS pass_today"
+    visits, block = visits.selectExpr("*", f"inspection_id DIV {ids_per_block} AS block"), [*_LICENSE_DAY, "block"]
     stretches = (
-        visits.selectExpr("*", same_day)
+        visits.withColumn("near_pass", F.min("pass").over(Window.partitionBy(*block).orderBy(F.desc("inspection_id"))))
         .where("pass IS NULL")
-        .groupBy(*_LICENSE_DAY, "pass_today")
+        .groupBy(*block, "near_pass")
         .agg(*exprs("min(inspection_id) AS first_id", "count(*) AS failures"))
     )
-    days = visits.groupBy(*_LICENSE_DAY).agg(F.expr("min(pass) AS pass"))
-    ahead = days.selectExpr(*_LICENSE_DAY, f"min(pass) {_LATER_DAYS} AS later_pass")
+    blocks, days = (visits.groupBy(*keys).agg(F.expr("min(pass) AS pass")) for keys in (block, _LICENSE_DAY))
+    today = blocks.selectExpr(*block, f"min(pass) {_LATER_BLOCKS} AS pass_today")
+    ahead = today.join(days.selectExpr(*_LICENSE_DAY, f"min(pass) {_LATER_DAYS} AS later_pass"), _LICENSE_DAY)
     runs = (
-        stretches.join(ahead, _LICENSE_DAY)
-        .groupBy("license", F.expr("coalesce(pass_today, later_pass) AS next_pass"))
+        stretches.join(ahead, block)
+        .groupBy("license", F.expr("coalesce(near_pass, pass_today, later_pass) AS next_pass"))
         .agg(
             *exprs(
                 "min(struct(inspection_date, first_id)).first_id AS first_inspection_id",

@@ -1,7 +1,9 @@
 """The paths that only large or lopsided inputs take: shuffled and salted joins, early reduction and retries."""
 
+import random
 import re
 from datetime import date, timedelta
+from itertools import groupby
 
 import pytest
 from pyspark import TaskContext
@@ -12,10 +14,12 @@ from starplate.jobs import refresh
 from starplate.operators.joins import balanced_join
 from starplate.operators.latest import greatest_row
 from starplate.plans import chicago, dallas
+from starplate.reports.scorecards import zip_scorecard
+from starplate.reports.sequences import failure_streaks
 from starplate.sources.feeds import CHICAGO, DALLAS
 from starplate.sources.landing import deliver
 from tests.compare import assert_same_rows
-from tests.rows import bronze, chicago_row, dallas_row, files_table, write_data_folder
+from tests.rows import bronze, chicago_row, dallas_row, files_table, table, write_data_folder
 
 
 def plan_of(rows) -> str:
@@ -62,6 +66,34 @@ def test_the_bridge_joins_once_and_salts_a_key_with_a_third_of_the_citations(
     assert "join_salt" in join
 
 
+def test_a_streak_runs_on_across_the_blocks_of_a_busy_day(spark):
+    chance = random.Random(1)
+    visits = sorted((date(2021, 1, chance.randint(1, 3)), number, chance.random() < 0.8) for number in range(-90, 300))
+    runs = [list(run) for _, run in groupby(visits, key=lambda visit: visit[2])]
+    expected = [
+        (1, run[0][1], run[0][0], run[-1][0], len(run), following[0][0] if following else None)
+        for run, following in zip(runs, [*runs[1:], None])
+        if run[0][2] and len(run) > 1
+    ]
+    rows = table(spark, visits, inspection_date="date", inspection_id="bigint", failed="boolean")
+    rows = rows.selectExpr("*", "1L AS license", f"{chicago.FAIL} AS score")
+    assert_same_rows(failure_streaks(rows, ids_per_block=8), expected)
+
+
+def test_ranking_in_bands_gives_the_ranks_of_one_window(spark):
+    inspections = spark.range(200_000).selectExpr(
+        "if(id % 3 = 0, 'chicago', 'dallas') AS feed",
+        "string(int(sqrt(id))) AS zip",
+        "make_date(2020 + id % 2, 1, 1) AS inspection_date",
+        "hash(id) > 0 AS has_critical",
+        *(f"1 AS {name}" for name in ("restaurant_key", "violation_count", "score")),
+    )
+    card = zip_scorecard(inspections)
+    plain = F.expr("rank() OVER (PARTITION BY feed, year ORDER BY critical_share DESC)")
+    assert_same_rows(card, card.withColumn("rank", plain))
+    assert card.agg(F.sum("inspections")).first()[0] == 200_000
+
+
 def test_the_key_audit_counts_a_bridge_that_is_too_large_to_build(spark, tmp_path):
     visits = [
         dallas_row(*["leak"] * 25, inspection_date=date(2021, 3, 1) + timedelta(number % 20), filename=str(number))
