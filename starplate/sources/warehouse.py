@@ -4,7 +4,7 @@ Overwriting a Parquet folder in place loses the table if the job stops halfway.
 to a new folder, and a small pointer file, written last, names the folders that now make up the
 table. Readers see the old contents or the new, never a mixture. A table has one writer at a time.
 
-Nothing is ever deleted, because only its owner knows when the last reader of the old contents is
+No file is ever deleted, because only its owner knows when the last reader of the old contents is
 done. ``unused_folders`` lists what can then go.
 """
 
@@ -12,12 +12,12 @@ import json
 import logging
 import uuid
 from collections.abc import Iterable, Mapping
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from starplate.functions.sql import literal, quoted
+from starplate.functions.sql import literal, literals, quoted
 from starplate.session import scratch_path
 from starplate.sources.folder import Folder, file_stream
 
@@ -32,6 +32,9 @@ BRONZE_PARTS = "bronze_parts"
 
 _APPENDED = "appended-"
 _DATA = "data-"
+_WHOLE = "all"
+# The label of the part that a scanned row lies in, from the name of its file's folder.
+_LABEL = f"nvl(regexp_substr(_metadata.file_path, '(?<=/{_APPENDED}|/part=)[^/]+(?=/[^/]+$)'), '{_WHOLE}')"
 
 _log = logging.getLogger(__name__)
 
@@ -42,6 +45,7 @@ class _Pointer:
     schema: dict = field(default_factory=dict)
     tags: dict[str, str] = field(default_factory=dict)
     parts: dict[str, str] = field(default_factory=dict)
+    deleted: list[str] = field(default_factory=list)
 
 
 class Warehouse:
@@ -79,7 +83,9 @@ class Warehouse:
 
     def unused_folders(self, table: str) -> list[str]:
         """The folders of earlier contents and of stopped writes. Ask while nothing is writing to the table."""
-        in_use = set(self._existing(table).parts.values())
+        parts = self._existing(table).parts
+        # Streams go on reading a part from the folder in which it was appended.
+        in_use = {*parts.values(), *(_APPENDED + label for label in parts)}
         partly_used = {folder.partition("/")[0] for folder in in_use if "/" in folder}
         folders = set(self._folder.names(f"{table}/{{{_DATA},{_APPENDED}}}*")) - partly_used
         folders.update(part for folder in partly_used for part in self._parts_in(table, folder).values())
@@ -97,15 +103,19 @@ class Warehouse:
         return self.spark.read.schema(StructType.fromJson(pointer.schema)).parquet(*folders)
 
     def read_stream(self, table: str) -> DataFrame:
-        """An append-only table as a stream of its parts."""
-        schema = StructType.fromJson(self._existing(table).schema)
-        return file_stream(self.spark).schema(schema).parquet(f"{self.root}/{table}/{_APPENDED}*")
+        """The appended parts of a table as a stream, without the rows that were deleted since."""
+        pointer = self._existing(table)
+        reader = file_stream(self.spark).schema(StructType.fromJson(pointer.schema))
+        rows = reader.parquet(f"{self.root}/{table}/{_APPENDED}*")
+        for condition in pointer.deleted:
+            rows = rows.where(f"({condition}) IS NOT TRUE")
+        return rows
 
     def replace(self, table: str, rows: DataFrame, tags: Tags | None = None) -> DataFrame:
         """Create the table or replace its contents, and read it back. Earlier tags are kept."""
         previous, folder = self._pointer(table), _new_folder()
         rows.write.parquet(f"{self.root}/{table}/{folder}")
-        self._advance(table, previous, rows.schema.jsonValue(), tags, {"all": folder})
+        self._advance(table, previous, rows.schema.jsonValue(), tags, {_WHOLE: folder})
         return self.read(table)
 
     def append(self, table: str, rows: DataFrame, label: str, tags: Tags | None = None) -> None:
@@ -144,6 +154,22 @@ class Warehouse:
         self._advance(table, previous, rows.schema.jsonValue(), tags, kept | written)
         return sorted(written)
 
+    def delete(self, table: str, condition: str) -> None:
+        """Take out the rows that meet a SQL condition, rewriting only the parts that hold any.
+
+        An emptied part keeps its label and place, so a replayed ``append`` does not bring its rows back.
+        """
+        previous, folder = self._existing(table), _new_folder()
+        labels = [label for (label,) in self.read(table).where(condition).selectExpr(_LABEL).distinct().collect()]
+        if labels:
+            kept = self.read(table, labels).where(f"({condition}) IS NOT TRUE").selectExpr("*", f"{_LABEL} AS part")
+            kept.write.partitionBy("part").parquet(f"{self.root}/{table}/{folder}")
+            rewritten = {label: f"{folder}/part={label}" for label in labels}
+            for part in rewritten.values():
+                Folder(self.spark, f"{self.root}/{table}/{part}").make()
+            deleted = [*previous.deleted, f"{_LABEL} IN ({literals(labels)}) AND ({condition})"]
+            self._advance(table, replace(previous, deleted=deleted), previous.schema, None, previous.parts | rewritten)
+
     def tag(self, table: str, tags: Tags) -> None:
         """Add or change tags without touching any rows."""
         previous = self._existing(table)
@@ -178,7 +204,7 @@ class Warehouse:
         return pointer
 
     def _advance(self, table: str, previous: _Pointer, schema: dict, tags: Tags | None, parts: dict[str, str]) -> None:
-        pointer = _Pointer(previous.version + 1, schema, {**previous.tags, **(tags or {})}, parts)
+        pointer = _Pointer(previous.version + 1, schema, {**previous.tags, **(tags or {})}, parts, previous.deleted)
         self._folder.create(f"{table}/_version-{pointer.version:010d}.json", json.dumps(asdict(pointer)))
         _log.info("Stored version %d of %s", pointer.version, table)
 
