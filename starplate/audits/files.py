@@ -3,15 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starplate.functions.csv import SPELLINGS, TYPED_OPENINGS, split_fields, split_records, typed_sql
+from starplate.functions.csv import fitting_types_sql, narrowest_type_sql, split_fields, split_records, typed_sql
 from starplate.functions.sql import exprs, literal, literals
 from starplate.operators.joins import balanced_join
 from starplate.session import materialize
 from starplate.sources.csv_chunks import numbered_records, with_header
 from starplate.sources.feeds import LINEAGE, Feed
 
-_TYPE_BITS = {data_type: 1 << index for index, data_type in enumerate(SPELLINGS)}
-
 
 def header_drift(files: DataFrame, feed: Feed) -> DataFrame:
     """How each file's header differs from the standard one, and how many records are at stake."""
@@ -62,12 +60,10 @@ def inferred_columns(files: DataFrame) -> DataFrame:
     """
     records = numbered_records(files).withColumn("fields", split_fields("record"))
     cells = records.selectExpr("inline(arrays_zip(header, fields)) AS (column_name, value)")
-    bits = " + ".join(f"if({typed_sql('value', kind)} IS NULL, 0, {bit})" for kind, bit in _TYPE_BITS.items())
-    fits = f"if(contains('{TYPED_OPENINGS}', left(value, 1)), {bits}, 0)"
     values = (
         cells.where("column_name IS NOT NULL AND value != ''")
         .groupBy("column_name")
-        .agg(*exprs(f"bit_and({fits}) AS fits", "count(*) AS value_count"))
+        .agg(*exprs(f"bit_and({fitting_types_sql('value')}) AS fits", "count(*) AS value_count"))
     )
     names = (
         with_header(files)
@@ -75,10 +71,9 @@ def inferred_columns(files: DataFrame) -> DataFrame:
         .groupBy("column_name")
         .agg(*exprs("count(*) AS file_count", "avg(array_position(header, column_name)) AS position"))
     )
-    narrowest = " ".join(f"WHEN fits & {bit} > 0 THEN '{kind}'" for kind, bit in _TYPE_BITS.items())
     return names.join(values, "column_name", "left").selectExpr(
         "column_name",
-        f"CASE {narrowest} ELSE 'string' END AS inferred_type",
+        f"{narrowest_type_sql('fits')} AS inferred_type",
         "file_count",
         "coalesce(value_count, 0) AS value_count",
         "position",

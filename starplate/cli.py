@@ -15,16 +15,15 @@ from starplate.audits.files import header_drift, malformed_records
 from starplate.audits.star import foreign_key_quality
 from starplate.functions.dates import is_before
 from starplate.jobs import incremental
-from starplate.jobs.refresh import refresh
-from starplate.plans import chicago, dallas
+from starplate.jobs.refresh import STARS, refresh, refresh_cities
+from starplate.jobs.withdrawal import withdraw
 from starplate.session import build_session, materialize, sized_for
 from starplate.sources.feeds import CHICAGO, DALLAS, FEEDS, with_column_names
 from starplate.sources.landing import read_files
 from starplate.sources.warehouse import Warehouse
 from starplate.streaming import monitors, tables
-from starplate.streaming.ingest import file_log, ingest, ingest_inferred
-
-STARS = {star.feed.name: star for star in (chicago.STAR, dallas.STAR)}
+from starplate.streaming.inferred import ingest_inferred
+from starplate.streaming.ingest import file_log, ingest
 
 # Each job, with the feeds whose rows it takes.
 MERGE_JOBS = {
@@ -76,7 +75,7 @@ def _parser() -> argparse.ArgumentParser:
     command = with_landing(add("ingest", _ingest))
     binding = command.add_mutually_exclusive_group()
     binding.add_argument("--by-header", action="store_true", help="bind fields by name, into a table of their own")
-    binding.add_argument("--infer", action="store_true", help="infer the schema once, into a table of its own")
+    binding.add_argument("--infer", action="store_true", help="infer and extend the schema, in a table of its own")
 
     command = with_landing(add("refresh", _refresh))
     command.add_argument("--by-header", action="store_true", help="also load files whose columns changed")
@@ -85,6 +84,16 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--quarantine", action="store_true", help="also store the rows that silver drops")
     command.add_argument("--incremental", action="store_true", help="cleanse only new rows; omit after changing a rule")
 
+    command = add("refresh-all", _refresh_all)
+    for city in STARS:
+        command.add_argument(f"--{city}", required=True, help=f"folder in which {city.title()}'s CSV files arrive")
+
+    command = add("withdraw", _withdraw)
+    command.add_argument("--since", required=True, type=datetime.fromisoformat, help="first load time to take back")
+    command.add_argument("--until", required=True, type=datetime.fromisoformat, help="first later load time to keep")
+    command.add_argument("--city", action="append", choices=STARS, help="only this city's loads")
+    command.add_argument("--output", help="new folder for the report as Parquet; without it, the first rows are shown")
+
     command = add("merge", _merge)
     command.add_argument("job", choices=MERGE_JOBS)
     command.add_argument("--since", type=datetime.fromisoformat, help="skip earlier loads, as in 2025-01-01T00:00Z")
@@ -129,8 +138,7 @@ def _ingest(options: argparse.Namespace) -> None:
         ingest_inferred(warehouse, options.landing, table)
     else:
         ingest(warehouse, star.feed, options.landing, table, by_header=options.by_header)
-    if warehouse.exists(table):
-        _show_refused(warehouse, file_log(table))
+    _show_refused(warehouse, file_log(table))
 
 
 def _refresh(options: argparse.Namespace) -> None:
@@ -145,6 +153,18 @@ def _refresh(options: argparse.Namespace) -> None:
     _show_refused(warehouse, file_log(star.bronze_table))
 
 
+def _refresh_all(options: argparse.Namespace) -> None:
+    """Load both cities' new CSV files, whatever their headers, and rebuild their silver and gold tables."""
+    landings = {city: getattr(options, city) for city in STARS}
+    refresh_cities(Warehouse(_session(), options.warehouse), landings).show(truncate=False)
+
+
+def _withdraw(options: argparse.Namespace) -> None:
+    """Take back the loads of a period, and restore the deliveries that they replaced."""
+    warehouse = Warehouse(_session(), options.warehouse)
+    _hand_over(withdraw(warehouse, options.since, options.until, options.city), options.output)
+
+
 def _show_refused(warehouse: Warehouse, log_table: str) -> None:
     refused = warehouse.read(log_table).where("status = 'refused'")
     if not refused.isEmpty():

@@ -29,7 +29,8 @@ SPELLINGS = {
     "boolean": r"(?i:true|false)",
 }
 # The characters with which any of those can begin.
-TYPED_OPENINGS = "+-.0123456789tTfF"
+_TYPED_OPENINGS = "+-.0123456789tTfF"
+_TYPE_BITS = {data_type: 1 << index for index, data_type in enumerate(SPELLINGS)}
 
 
 def split_records(text: Column | str) -> Column:
@@ -61,3 +62,15 @@ def typed_sql(text: str, data_type: str) -> str:
         return f"nullif({text}, '')"
     whole_field = literal(rf"\A(?:{SPELLINGS[data_type]})\z")
     return f"CASE WHEN {text} RLIKE {whole_field} THEN try_cast({text} AS {data_type}) END"
+
+
+def fitting_types_sql(text: str) -> str:
+    """SQL for a number with one bit per type that a filled field fits. A column's fields combine with AND."""
+    bits = " + ".join(f"if({typed_sql(text, kind)} IS NULL, 0, {bit})" for kind, bit in _TYPE_BITS.items())
+    return f"if(contains('{_TYPED_OPENINGS}', left({text}, 1)), {bits}, 0)"
+
+
+def narrowest_type_sql(fits: str) -> str:
+    """SQL for the name of the narrowest of the ``fitting_types_sql``. With none, or with null, it is ``string``."""
+    narrowest = " ".join(f"WHEN {fits} & {bit} > 0 THEN '{kind}'" for kind, bit in _TYPE_BITS.items())
+    return f"CASE {narrowest} ELSE 'string' END"

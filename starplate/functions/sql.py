@@ -18,7 +18,8 @@ def literal(value: Value) -> str:
     if value is None:
         return "NULL"
     if isinstance(value, str):
-        return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+        # Spark would replace "${name}" with a setting before it parses the text.
+        return "'" + value.replace("\\", "\\\\").replace("'", "\\'").replace("${", "$\\{") + "'"
     return repr(value)
 
 

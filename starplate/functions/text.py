@@ -16,6 +16,11 @@ def ascii_upper(text: Column | str) -> Column:
     return F.translate(text, string.ascii_lowercase, string.ascii_uppercase)
 
 
+def ascii_lower(text: Column | str) -> Column:
+    """Lower-case A to Z only."""
+    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+
+
 def normalize_name(text: Column | str) -> Column:
     """A name or address in ASCII upper case, with single spaces and none at either end."""
     return F.trim(F.regexp_replace(ascii_upper(text), _BLANKS, " "))

@@ -2,22 +2,26 @@
 
 from collections.abc import Callable
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starplate.functions.dates import is_before
-from starplate.jobs import incremental, refresh
+from starplate.jobs import incremental, refresh, withdrawal
 from starplate.plans import chicago, current, dallas, views
 from starplate.plans.star import Star
-from starplate.session import sized_for
-from starplate.sources.feeds import CHICAGO, DALLAS, Feed
+from starplate.session import run_together, sized_for
+from starplate.sources.feeds import CHICAGO, DALLAS, FEEDS, Feed
 from starplate.sources.landing import new_landing_folder
-from starplate.sources.warehouse import GOLD, Warehouse
+from starplate.sources.warehouse import BRONZE, GOLD, Warehouse
 
 # Incremental jobs start from the loads before this instant and then apply the rest.
 FIRST_REFRESH = datetime(2024, 1, 1, tzinfo=UTC)
 BACKFILL_FROM = datetime(2024, 7, 1, tzinfo=UTC)
 
+# The start and the end of the load times that ``withdraw_loads`` takes back.
+BAD_LOADS = (datetime(2024, 4, 1, tzinfo=UTC), datetime(2024, 7, 1, tzinfo=UTC))
+
 
 def silver_chicago(spark: SparkSession, data_dir: str) -> DataFrame:
     """The long feed, cleansed, deduplicated, scored and validated."""
@@ -121,6 +125,14 @@ def dallas_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh.store_silver_and_quarantine(Warehouse.scratch(spark), dallas.STAR, bronze)
 
 
+def refresh_by_header(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both feeds from CSV files of any header to sixteen stored tables, with the rows that changed headers gave."""
+    landings = {feed.name: new_landing_folder(feed.files(spark, data_dir)) for feed in FEEDS}
+    histories = {feed.name: feed.inspections(spark, data_dir) for feed in FEEDS}
+    with sized_for(*histories.values()):
+        return refresh.refresh_cities(Warehouse.scratch(spark), landings, histories)
+
+
 def inspections_conformed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both cities' current inspections in one table."""
     return Warehouse.scratch(spark).replace("inspections_conformed", views.all_inspections(spark, data_dir), GOLD)
@@ -179,6 +191,28 @@ def silver_dallas_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     return incremental.backfill_report(before, warehouse.read(incremental.MONTHLY_SILVER_TABLE), rewritten)
 
 
+def withdraw_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The inspections that are removed, restored or kept when the loads of April to June 2024 are taken back."""
+    warehouse = Warehouse.scratch(spark)
+    landed = {feed.name: feed.inspections(spark, data_dir) for feed in FEEDS}
+
+    def store_rows(star: Star) -> None:
+        warehouse.append(star.bronze_table, star.feed.with_header_names(landed[star.feed.name]), "history", BRONZE)
+        refresh.store_silver(warehouse, star, landed[star.feed.name])
+
+    with sized_for(*landed.values()):
+        run_together(
+            spark,
+            partial(store_rows, chicago.STAR),
+            partial(incremental.merge_chicago_inspections, warehouse, landed["chicago"]),
+            partial(incremental.merge_chicago_violations, warehouse, landed["chicago"]),
+            partial(store_rows, dallas.STAR),
+            partial(incremental.merge_dallas_inspections, warehouse, landed["dallas"]),
+            partial(incremental.merge_dallas_violations, warehouse, landed["dallas"]),
+        )
+    return withdrawal.withdraw(warehouse, *BAD_LOADS)
+
+
 def _split_loads(bronze: DataFrame, instant: datetime) -> tuple[DataFrame, DataFrame]:
     """The rows loaded before ``instant``, and the others."""
     earlier = is_before("load_dt", instant)

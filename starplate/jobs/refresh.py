@@ -1,17 +1,20 @@
-"""Taking one city's feed from new CSV files to its stored bronze, silver and gold tables."""
+"""Taking a city's feed from new CSV files to its stored bronze, silver and gold tables."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starplate.functions.sql import quoted
+from starplate.plans import chicago, dallas
 from starplate.plans.star import FACT_DIMENSIONS, Star, Step
 from starplate.session import materialize, run_together, sized_for
 from starplate.sources.feeds import with_column_names
 from starplate.sources.warehouse import BRONZE, BRONZE_PARTS, GOLD, QUARANTINE, Tags, Warehouse
-from starplate.streaming.ingest import ingest
+from starplate.streaming.ingest import file_log, ingest
+
+STARS = {star.feed.name: star for star in (chicago.STAR, dallas.STAR)}
 
 
 def refresh(
@@ -49,6 +52,35 @@ def refresh(
     return summarize(warehouse, star.tables)
 
 
+def refresh_cities(
+    warehouse: Warehouse, landings: Mapping[str, str], histories: Mapping[str, DataFrame] | None = None
+) -> DataFrame:
+    """``refresh`` each city of ``landings`` from its folder, side by side, whatever the headers of its files.
+
+    The summary's ``changed_header_rows`` counts the rows of bronze and silver that came from files without the
+    standard header, which a strict refresh would have refused. It is null for gold, which has no lineage.
+    """
+
+    def refresh_city(city: str) -> DataFrame:
+        summary = refresh(warehouse, STARS[city], landings[city], (histories or {}).get(city), by_header=True)
+        counts = _changed_header_rows(warehouse, STARS[city])
+        return summary.withColumn("changed_header_rows", F.try_element_at(counts, F.col("table_name")))
+
+    return reduce(DataFrame.union, run_together(warehouse.spark, *(partial(refresh_city, city) for city in landings)))
+
+
+def _changed_header_rows(warehouse: Warehouse, star: Star) -> Column:
+    """A map from bronze and silver to their counts. Rows are counted per file before they meet the file log."""
+    changed = warehouse.read(file_log(star.bronze_table)).where("NOT standard_header")
+
+    def count(table: str) -> Column:
+        files = warehouse.read(table).groupBy("source_file_path").count()
+        return files.join(changed, "source_file_path", "left_semi").selectExpr("coalesce(sum(count), 0)").scalar()
+
+    tables = (star.bronze_table, star.silver_table)
+    return F.map_from_arrays(F.lit(list(tables)), F.array(*map(count, tables)))
+
+
 def _follow(warehouse: Warehouse, bronze_table: str, table: str, build: Step, tags: Tags, incremental: bool) -> None:
     """Bring ``table`` level with stored bronze, from all of its parts or only from those that are new."""
     parts = list(warehouse.parts(bronze_table))

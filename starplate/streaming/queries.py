@@ -12,7 +12,7 @@ from starplate.session import run_together, scratch_path, sized_for
 from starplate.sources.feeds import CHICAGO, DALLAS, FEEDS, Feed, stack_feeds, with_column_names
 from starplate.sources.landing import deliver, new_landing_folder
 from starplate.sources.warehouse import GOLD, Warehouse
-from starplate.streaming import ingest, monitors, tables
+from starplate.streaming import inferred, ingest, monitors, tables
 
 # The ends of the first two waves of files in ``ingest_resume``. A third wave brings the rest.
 WAVE_ENDS = (datetime(2025, 4, 1, tzinfo=UTC), datetime(2025, 7, 1, tzinfo=UTC))
@@ -46,13 +46,20 @@ def bronze_dallas_by_header(spark: SparkSession, data_dir: str) -> DataFrame:
 def bronze_chicago_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
     """The long feed's CSV files, landed under a schema that is inferred from them and stored for later runs."""
     landing = new_landing_folder(CHICAGO.files(spark, data_dir))
-    return ingest.ingest_inferred(Warehouse.scratch(spark), landing, "bronze_chicago_inferred")
+    return inferred.ingest_inferred(Warehouse.scratch(spark), landing, "bronze_chicago_inferred")
 
 
 def bronze_dallas_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wide feed's CSV files, landed under a schema that is inferred from them and stored for later runs."""
     landing = new_landing_folder(DALLAS.files(spark, data_dir))
-    return ingest.ingest_inferred(Warehouse.scratch(spark), landing, "bronze_dallas_inferred")
+    return inferred.ingest_inferred(Warehouse.scratch(spark), landing, "bronze_dallas_inferred")
+
+
+def ingest_inferred_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The columns that two ingest runs without a declared schema stored, with their typed and rescued values."""
+    warehouse = Warehouse.scratch(spark)
+    results = run_together(spark, *(partial(_infer_in_two_runs, warehouse, feed, data_dir) for feed in FEEDS))
+    return stack_feeds(**{feed.name: result for feed, result in zip(FEEDS, results)})
 
 
 def ingest_resume(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,6 +116,15 @@ def _stream(warehouse: Warehouse, job: Callable[..., DataFrame], feed: Feed, dat
         return job(warehouse, feed.inspection_stream(warehouse.spark, data_dir))
 
 
+def _infer_in_two_runs(warehouse: Warehouse, feed: Feed, data_dir: str) -> DataFrame:
+    files, early = feed.files(warehouse.spark, data_dir), is_before("arrived_at", WAVE_ENDS[0])
+    landing, table = scratch_path(warehouse.spark, "landing"), f"{feed.bronze_table}_inferred"
+    for wave in (early, ~early):
+        deliver(files.where(wave), landing)
+        inferred.ingest_inferred(warehouse, landing, table)
+    return inferred.column_report(warehouse, table)
+
+
 def _ingest_in_waves(warehouse: Warehouse, feed: Feed, data_dir: str) -> DataFrame:
     files = feed.files(warehouse.spark, data_dir)
     landing, table = scratch_path(warehouse.spark, "landing"), f"bronze_{feed.name}"

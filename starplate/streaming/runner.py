@@ -1,6 +1,6 @@
 """Running a stream until nothing is unread."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -12,17 +12,22 @@ NO_BATCH = -1
 
 
 def catch_up(
-    stream: DataFrame, warehouse: Warehouse, table: str, write_batch: BatchWriter, output_mode: str = "append"
+    stream: DataFrame,
+    warehouse: Warehouse,
+    table: str,
+    write_batch: BatchWriter,
+    output_mode: str = "append",
+    side_tables: Sequence[str] = (),
 ) -> DataFrame:
     """Pass every unread micro-batch to ``write_batch``, then return ``table``, which it maintains.
 
     After a stop Spark offers the unfinished batch again under the same id, so ``write_batch`` must
     be safe to repeat. If the source has never had data, it is given one empty batch, ``NO_BATCH``,
-    so that the table exists all the same.
+    so that the table and its ``side_tables`` exist all the same.
     """
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(write_batch).trigger(availableNow=True)
     writer.option("checkpointLocation", warehouse.progress_path(table)).start().awaitTermination()
-    if not warehouse.exists(table):
+    if not all(map(warehouse.exists, (table, *side_tables))):
         write_batch(warehouse.spark.createDataFrame([], stream.schema), NO_BATCH)
     return warehouse.read(table)
 

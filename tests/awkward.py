@@ -19,6 +19,7 @@ LOADS = [
     datetime(2024, 7, 1, tzinfo=UTC),
     datetime(2025, 1, 27, 2, tzinfo=UTC),
 ]
+RESEND = datetime(2024, 4, 1, tzinfo=UTC)
 _DAYS = [
     start + timedelta(days)
     for start in (date(2021, 1, 1), date(2023, 3, 31), date(2023, 12, 31))
@@ -78,6 +79,7 @@ def chicago_rows() -> list[dict]:
     overflowing = chicago_row(inspection_id=999, license=999, violation_description=None)
     rows += [overflowing | {"violation_code": str(code)} for code in range(30)]
     rows.append(chicago_row(inspection_id=998, inspection_type="Audit", **delivered("late.csv", LOADS[-1])))
+    rows += [row | delivered("resent.csv", RESEND) for row in rows[:20]]
     return rows
 
 
@@ -110,6 +112,7 @@ def dallas_rows() -> list[dict]:
         if chance.random() < 0.25:
             change = pick([{}, {"inspection_score": 70}, {"violation_description_2": "other"}, {"street_unit": "9"}])
             rows.append(rows[-1] | change)
+    rows += [row | delivered("resent.csv", RESEND) for row in rows[:20]]
     return rows
 
 

@@ -18,6 +18,7 @@ ROWS_WHEN_EMPTY = {
     "refresh_dallas": 8,
     "refresh_chicago_by_header": 8,
     "refresh_dallas_by_header": 8,
+    "refresh_by_header": 16,
     "table_properties": 1,
     "expectation_report": 12,
     "gold_key_audit": 12,
