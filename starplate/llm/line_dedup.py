@@ -24,8 +24,9 @@ def duplicate_lines(docs: DataFrame, max_edits: int = 2, min_chars: int = 20, cr
 
     A line goes if an earlier one, by ``doc_id`` and then by number, is at most ``max_edits`` insertions,
     deletions and substitutions away. It is near if no earlier line is equal to it. Lines of under ``min_chars``
-    characters recur by chance, so they take no part. The result is exact. ``crowd``, the most lines that
-    are compared with as many others under one key, changes only how the work is divided.
+    characters are a few edits apart by chance, so they match only their equals, and stay if they are blank. The
+    result is exact. ``crowd``, the most lines that are compared with as many others under one key, changes only
+    how the work is divided.
 
     A null text has no lines. Repeated rows are one document, and do not remove each other's lines.
     """
@@ -35,16 +36,17 @@ def duplicate_lines(docs: DataFrame, max_edits: int = 2, min_chars: int = 20, cr
     texts = docs.select(document_key(), "text")
     lines = texts.select("document", F.posexplode(F.split("text", "\n")).alias("number", "line"))
     lines = lines.selectExpr("struct(document, number) AS place", "line", "length(line) AS size")
-    lines = lines.where(f"size >= {min_chars}").withColumn("line_key", digest("line"))
+    lines = lines.withColumn("is_long", F.col("size") >= min_chars)
+    lines = lines.where(r"is_long OR line RLIKE '\\S'").withColumn("line_key", digest("line"))
 
     with working_tables(docs.sparkSession) as store:
         # Only hashes are shuffled here. The texts are fetched later, for the few lines that meet another.
         probes = {f"probe_{index}": _bucket(max_edits + 1, *probe) for index, probe in enumerate(_probes(max_edits))}
-        distinct = lines.withColumns(probes).groupBy("line_key", *probes)
+        distinct = lines.withColumns(probes).groupBy("line_key", "is_long", *probes)
         distinct = distinct.agg(F.min("place").alias("place"), F.count("*").alias("copies"))
         distinct = store(distinct.withColumn("line_id", F.monotonically_increasing_id()))
 
-        meetings = _meetings(distinct, list(probes), max_edits, store)
+        meetings = _meetings(distinct.where("is_long"), list(probes), max_edits, store)
         suspects = store(_with_text(texts, distinct.join(meetings, "line_id", "left_semi")))
         is_crowded = F.col("members") > crowd
         members = meetings.where(~is_crowded).join(suspects, "line_id")

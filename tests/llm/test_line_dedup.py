@@ -36,6 +36,11 @@ def by_brute_force(rows, max_edits, min_chars):
         nearest = connection.sql(f"""SELECT b.n, min(levenshtein(a.line, b.line)) FROM lines a, lines b
             WHERE a.n < b.n AND abs(length(a.line) - length(b.line)) <= {max_edits} GROUP BY 1""").fetchall()
     gone = {places[n]: distance for n, distance in nearest if distance <= max_edits}
+    firsts = {}
+    for doc_id, lines in split.items():
+        for n, line in enumerate(lines):
+            if line.strip(string.whitespace) and firsts.setdefault(line, (doc_id, n)) != (doc_id, n):
+                gone[doc_id, n] = 0
     return [
         (
             doc_id,
@@ -134,10 +139,16 @@ def test_odd_rows_and_other_columns_pass_unchanged(spark):
     assert_same_rows(cleaned(docs), [(*row, 0, 0) for row in as_tuples(docs)])
 
 
-def test_a_null_id_comes_first_and_short_lines_stay(spark):
+def test_a_null_id_comes_first_and_blank_lines_stay(spark):
     text = f"ok\n\n{prose(1, 10)}\nok\n"
     found = cleaned(documents(spark, [(-1, text), (None, text)])).select("doc_id", "text")
-    assert_same_rows(found, [(None, text), (-1, "ok\n\nok\n")])
+    assert_same_rows(found, [(None, f"ok\n\n{prose(1, 10)}\n"), (-1, "\n")])
+
+
+def test_short_lines_go_when_equal_to_an_earlier_one_but_not_when_near_it(spark, only_sql):
+    rows = [(1, "Read more\n \n*"), (1, "Read more\n \n*"), (2, "Read more\n \nRead mode"), (3, "*\nRead more\n+")]
+    found = cleaned(documents(spark, rows).select("doc_id", "text"))
+    assert_same_rows(found, [(*rows[0], 0, 0), (*rows[1], 0, 0), (2, " \nRead mode", 1, 0), (3, "+", 2, 0)])
 
 
 def test_an_empty_table(spark):
