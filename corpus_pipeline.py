@@ -37,7 +37,8 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove lines within two edits of an earlier line, and bring ``n_chars`` up to date where that happens.
 
-    A document goes if this leaves it blank. Texts that were null or blank before, and repeated rows, stay.
+    Short lines go only if they equal an earlier one. A document goes if this leaves it blank, as it does an exact
+    copy of an earlier document. Texts that were null or blank before, and repeated rows, stay.
     """
     cleaned = line_dedup.remove_lines(docs.select("doc_id", "text", packed(docs)), line_dedup.duplicate_lines(docs))
     changes = {"text": F.col("text")}

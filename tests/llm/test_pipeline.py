@@ -47,6 +47,15 @@ def test_each_stage_removes_what_was_planted_for_it(spark, data_dir):
     assert_same_rows(tokens, [(doc_id, len(library_ids(text)) + 1) for doc_id, text in kept.items()])
 
 
+def test_an_exact_copy_with_a_short_line_leaves_no_stub_to_pack(spark, data_dir):
+    original = f"{prose(1, 60)}\n\nThe end.\n{BANNER}"
+    texts = {1: original, 2: original, 3: f"{BANNER}\n{prose(3, 2)}"}
+    documents(spark, [(*row, "en", "a") for row in texts.items()]).write.parquet(f"{data_dir}/documents.parquet")
+    tokens = corpus_pipeline.run(spark, data_dir).groupBy("doc_id").sum("length")
+    kept = {1: original, 3: prose(3, 2)}
+    assert_same_rows(tokens, [(doc_id, len(library_ids(text)) + 1) for doc_id, text in kept.items()])
+
+
 @pytest.mark.parametrize(
     ("name", "ids"),
     [
