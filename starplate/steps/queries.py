@@ -31,8 +31,8 @@ _VISIT = ["restaurant_name", "inspection_date", "source_file_name"]
 
 def csv_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """All of the long feed's files, read as a stream of typed rows."""
-    rows = plain_csv.read_csv_stream(spark, new_landing_folder(CHICAGO.files(spark, data_dir)), CHICAGO)
-    return plain_csv.append_stream(rows, scratch_path(spark, "rows"), scratch_path(spark, "progress"))
+    landing = new_landing_folder(CHICAGO.files(spark, data_dir))
+    return plain_csv.append_stream(spark, landing, CHICAGO, scratch_path(spark, "rows"), scratch_path(spark, "progress"))
 
 
 def append_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,7 +41,7 @@ def append_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     early = is_before("arrived_at", SECOND_RUN)
     for wave in (early, ~early):
         deliver(DALLAS.files(spark, data_dir).where(wave), landing)
-        rows = plain_csv.append_stream(plain_csv.read_csv_stream(spark, landing, DALLAS), destination, progress)
+        rows = plain_csv.append_stream(spark, landing, DALLAS, destination, progress)
     return rows
 
 

@@ -1,25 +1,68 @@
-"""CSV files as an ordinary streaming DataFrame, for sinks other than the warehouse."""
+"""CSV files as a stream of typed rows, for sinks other than the warehouse."""
 
+import uuid
+
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from starplate.sources.csv_chunks import small_file_chunks
+from starplate.sources.csv_chunks import read_chunks, small_file_chunks
 from starplate.sources.feeds import Feed
-from starplate.sources.landing import stream_files
+from starplate.sources.folder import Folder
+from starplate.sources.landing import WHOLE_FILE_BYTES, stream_files
 from starplate.streaming.ingest import rows_by_header
+from starplate.streaming.runner import BatchWriter
+
+
+def read_csv_stream(
+    spark: SparkSession,
+    folder: str,
+    feed: Feed,
+    sink: BatchWriter,
+    progress: str,
+    whole_file_bytes: int = WHOLE_FILE_BYTES,
+) -> StructType:
+    """Give ``sink`` the typed rows, with lineage, and the id of each batch of unread files. Returns the rows' schema.
+
+    Fields are bound by name, so no file is refused. A file over ``whole_file_bytes`` is split between tasks. After
+    a stop the unfinished batch comes again under the same id, so ``sink`` must be safe to repeat.
+    """
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            sink(rows_by_header(read_chunks(batch), feed), batch_id)
+        finally:
+            batch.unpersist()
 
-_ANY_SIZE = 2**63 - 1
+    files = stream_files(spark, folder, whole_file_bytes)
+    writer = files.writeStream.foreachBatch(write_batch).option("checkpointLocation", progress)
+    writer.trigger(availableNow=True).start().awaitTermination()
+    return rows_by_header(small_file_chunks(files), feed).schema
 
 
-def read_csv_stream(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
-    """The typed rows of every file in a growing folder, with lineage. Fields are bound by name, so none is refused.
+def append_stream(
+    spark: SparkSession,
+    folder: str,
+    feed: Feed,
+    destination: str,
+    progress: str,
+    whole_file_bytes: int = WHOLE_FILE_BYTES,
+) -> DataFrame:
+    """Append the rows of the unread files in ``folder`` to a Parquet folder, exactly once, and return all its rows.
 
-    Each file is read by one task. ``starplate.streaming.ingest`` also splits files that are too large for that.
+    Each batch is written under a hidden name and then renamed, so readers never meet a stopped attempt.
     """
-    return rows_by_header(small_file_chunks(stream_files(spark, folder, _ANY_SIZE)), feed)
+    target = Folder(spark, destination)
+    if target.names("_spark_metadata"):
+        raise ValueError(f"{destination} belongs to a Spark file sink, whose log would hide the new rows")
+    target.make()
 
+    def append(rows: DataFrame, batch_id: int) -> None:
+        draft, name = f".{uuid.uuid4().hex}.draft", f"stream_batch={batch_id}"
+        if not target.names(name):
+            rows.write.parquet(f"{destination}/{draft}")
+            target.rename(draft, name)
 
-def append_stream(stream: DataFrame, destination: str, progress: str) -> DataFrame:
-    """Append what is new in a stream to a Parquet folder, exactly once, and return all its rows."""
-    writer = stream.writeStream.format("parquet").option("checkpointLocation", progress).trigger(availableNow=True)
-    writer.start(destination).awaitTermination()
-    return stream.sparkSession.read.schema(stream.schema).parquet(destination)
+    schema = read_csv_stream(spark, folder, feed, append, progress, whole_file_bytes)
+    return spark.read.schema(schema).parquet(destination, recursiveFileLookup=True)

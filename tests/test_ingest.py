@@ -8,11 +8,11 @@ from pyspark.errors import StreamingQueryException
 
 from starplate.sources.csv_chunks import data_records, read_chunks
 from starplate.sources.feeds import CHICAGO, DALLAS, FEEDS, Feed
-from starplate.sources.folder import BATCH_BYTES_SETTING
+from starplate.sources.folder import BATCH_BYTES_SETTING, Folder
 from starplate.sources.landing import deliver
 from starplate.sources.warehouse import Warehouse
 from starplate.steps import queries as steps
-from starplate.streaming import queries
+from starplate.streaming import plain_csv, queries
 from starplate.streaming.ingest import file_log, ingest
 from tests import awkward, by_hand
 from tests.compare import as_tuples, assert_same_rows
@@ -67,6 +67,38 @@ def test_fields_bind_by_their_own_header(spark, either_data, feed, query):
     assert_same_rows(query(spark, either_data).drop("load_dt", "source_file_path"), expected)
 
 
+def test_a_plain_stream_splits_a_file_too_large_for_one_value(spark, tmp_path, landing):
+    pets = [(f"Rex\nthe {age}th", age) for age in range(200)]
+    (landing / "large.csv").write_text(PET_HEADER + "".join(f'"{name}",{age}\n' for name, age in pets))
+    (landing / "small.csv").write_text(PET_HEADER + "Tom,4\n")
+    session = spark.newSession()
+    session.conf.set("spark.sql.sources.binaryFile.maxLength", "1000")
+    session.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    folders = (str(tmp_path / name) for name in ("rows", "progress"))
+    rows = plain_csv.append_stream(session, str(landing), PETS, *folders, whole_file_bytes=1000)
+    assert_same_rows(rows.select(*PETS.header), [*pets, ("Tom", 4)])
+
+
+def test_a_plain_stream_appends_once_across_stops(spark, tmp_path, landing, monkeypatch):
+    def append():
+        return plain_csv.append_stream(spark, str(landing), PETS, str(tmp_path / "rows"), str(tmp_path / "progress"))
+
+    def stop(*arguments):
+        if after:
+            rename(*arguments)
+        raise InterruptedError
+
+    assert append().isEmpty()
+    (landing / "a.csv").write_text(PET_HEADER + "Rex,3\n")
+    rename = Folder.rename
+    for after in (False, True):
+        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="InterruptedError"):
+            patch.setattr(Folder, "rename", stop)
+            append()
+    for rows in (append(), spark.read.parquet(str(tmp_path / "rows"))):
+        assert_same_rows(rows.select(*PETS.header), [("Rex", 3)])
+
+
 @pytest.mark.parametrize("by_header", [False, True])
 def test_any_number_of_surplus_fields_is_ignored_and_a_quoted_nul_is_kept(warehouse, landing, by_header):
     (landing / "wide.csv").write_text(f'{PET_HEADER}Rex,3{",x" * 21_000}\n"Tom",4{"," * 100_000}\n')
