@@ -41,9 +41,9 @@ def derivatives(records: DataFrame, max_page_bytes: int = 256 << 20) -> DataFram
     ``digest_ok`` (null unless the response declared a SHA-1 block digest) and ``problem``. Other columns are
     carried along, unless they have one of these names.
 
-    A response that is null, not HTTP, not text, wrongly encoded or over ``max_page_bytes`` once decompressed gets
-    only its metadata, with the ``problem``. An empty page gets an empty conversion. Fields that the response lacks
-    are left out, repeated responses give repeated records, and rows that are not responses give none.
+    A response that is null, not HTTP, not text, wrongly encoded or that decompression grows by over ``max_page_bytes``
+    gets only its metadata, with the ``problem``. An empty page gets an empty conversion. Fields that the response
+    lacks are left out, repeated responses give repeated records, and rows that are not responses give none.
     """
     result_type = DataType.fromDDL(_RESPONSE)
     arrow_type = to_arrow_type(result_type)

@@ -33,7 +33,7 @@ _OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 def read_response(block: bytes | None, max_bytes: int) -> dict:
     """The ``status``, ``headers`` and ``payload_start`` of a response, and its ``title``, ``text`` and ``links``.
 
-    If it has no text to give, ``problem`` says why.
+    If it has no text to give, ``problem`` says why. ``max_bytes`` bounds only what decompression adds to the body.
     """
     status = _STATUS.match(block or b"")
     if not status:
@@ -47,11 +47,12 @@ def read_response(block: bytes | None, max_bytes: int) -> dict:
     content_type = named.get("content-type", "text/html")
     if not content_type.startswith(("text/html", "application/xhtml", "text/plain")):
         return response | {"problem": "not_text"}
+    limit = len(block) - end.end() + max_bytes
     try:
-        body = _body(block[end.end() :], named, max_bytes)
+        body = _body(block[end.end() :], named, limit)
     except (ValueError, zlib.error, zstandard.ZstdError):
         return response | {"problem": "bad_encoding"}
-    if len(body) > max_bytes:
+    if len(body) > limit:
         return response | {"problem": "too_large"}
     page = _decoded(body, content_type)
     return response | ({"text": page, "links": []} if content_type.startswith("text/plain") else read_html(page))

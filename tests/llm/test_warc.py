@@ -142,6 +142,27 @@ def test_bodies_are_decoded_as_their_headers_say(block, expected):
     assert expected.items() <= read_response(block, max_bytes=1000).items()
 
 
+@pytest.mark.parametrize(
+    "block",
+    [
+        http(b"0" * 5000),
+        http(b"1388\r\n" + b"0" * 5000 + b"\r\n0\r\n\r\n", "Transfer-Encoding: chunked"),
+        http(gzip.compress(b"0" * 5000, compresslevel=0), "Content-Encoding: gzip"),
+    ],
+    ids=["plain", "chunked", "stored"],
+)
+def test_a_body_that_does_not_grow_is_read_whole_at_any_size(block):
+    assert read_response(block, max_bytes=1000).get("text") == "0" * 5000
+
+
+@pytest.mark.parametrize(("name", "compress"), [("gzip", gzip.compress), ("zstd", zstandard.compress)])
+def test_only_growth_from_decompression_is_bounded(name, compress):
+    body = compress(b"0" * 5000)
+    block, growth = http(body, f"Content-Encoding: {name}"), 5000 - len(body)
+    assert read_response(block, max_bytes=growth).get("text") == "0" * 5000
+    assert read_response(block, max_bytes=growth - 1)["problem"] == "too_large"
+
+
 @pytest.mark.parametrize("opening", ["<a ", "<!--", "<script>", "<script ", '<a b="', "<!"])
 def test_unclosed_markup_takes_linear_time(opening):
     assert read_html("seen" + opening * 200_000)["text"] == "seen"
