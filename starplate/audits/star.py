@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starplate.functions.sql import exprs, labels_where, literal
-from starplate.operators.cleanse import FINGERPRINT, with_fingerprint
+from starplate.operators.cleanse import FINGERPRINT, pack_keys, with_fingerprint
 from starplate.operators.joins import balanced_join, lookup
 from starplate.operators.quality import passes_all
 from starplate.operators.reshape import COPIES, count_copies, unpivot_slots
@@ -161,7 +161,7 @@ def foreign_key_quality(warehouse: Warehouse, star: Star) -> DataFrame:
         key = parents.columns[0]
         children = warehouse.read(table).selectExpr(f"{key} AS key", "true AS is_child")
         per_key = (
-            children.union(parents.selectExpr(key, "false"))
+            pack_keys(children.union(parents.selectExpr(key, "false")), "key")
             .groupBy("key")
             .agg(*exprs("count_if(is_child) AS children", "bool_or(NOT is_child) AS has_parent"))
         )

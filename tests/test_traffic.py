@@ -54,3 +54,11 @@ def test_a_summary_counts_hex_keys_as_bytes(spark, warehouse):
     summary = refresh.summarize(warehouse, ["keys"])
     assert shuffled_bytes(summary) < 2000 * 64
     assert summary.first().key_count == 2000
+
+
+def test_the_foreign_key_audit_moves_hex_keys_as_bytes(spark, warehouse):
+    for name in chicago.STAR.tables[2:]:
+        warehouse.replace(name, hex_keys(spark, 1000))
+    audit = foreign_key_quality(warehouse, chicago.STAR)
+    assert shuffled_bytes(audit) < 5 * 2 * 1000 * 80
+    assert Counter(tuple(row)[3:] for row in audit.collect()) == {(1000, 0, 0): 5}
