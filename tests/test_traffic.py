@@ -62,3 +62,10 @@ def test_the_foreign_key_audit_moves_hex_keys_as_bytes(spark, warehouse):
     audit = foreign_key_quality(warehouse, chicago.STAR)
     assert shuffled_bytes(audit) < 5 * 2 * 1000 * 80
     assert Counter(tuple(row)[3:] for row in audit.collect()) == {(1000, 0, 0): 5}
+
+
+def test_an_inspection_moves_its_lineage_once_for_all_its_texts(spark):
+    rows = [dallas_row(*"abcdefghij", restaurant_name=str(number), source_file_path=TEXT) for number in range(ROWS)]
+    cited = current.dallas_citations(dallas.STAR.valid_rows(bronze(spark, DALLAS, rows)))
+    assert shuffled_bytes(cited) < 3 * TEXT_BYTES
+    assert len(cited.collect()) == 10 * ROWS
