@@ -69,3 +69,20 @@ def test_an_inspection_moves_its_lineage_once_for_all_its_texts(spark):
     cited = current.dallas_citations(dallas.STAR.valid_rows(bronze(spark, DALLAS, rows)))
     assert shuffled_bytes(cited) < 3 * TEXT_BYTES
     assert len(cited.collect()) == 10 * ROWS
+
+
+def test_clustering_takes_more_tasks_for_more_words(spark, monkeypatch):
+    tasks, fit = [], KMeans.fit
+
+    def record(clustering, vectors):
+        tasks.append(vectors.rdd.getNumPartitions())
+        return fit(clustering, vectors)
+
+    monkeypatch.setattr(KMeans, "fit", record)
+    monkeypatch.setattr(comments, "WORDS_PER_TASK", 8)
+    wanted = spark.sparkContext.defaultParallelism + 10
+    texts = ["Comments: rodent droppings", "Comments: leaking sink"] * 2 * wanted
+    rows = [chicago_row(inspection_id=number, violations=text) for number, text in enumerate(texts)]
+    trends = comments.topic_trends(chicago.STAR.valid_rows(bronze(spark, CHICAGO, rows)), topics=2)
+    assert tasks == [wanted]
+    assert [row.comments for row in trends.collect()] == [2 * wanted] * 2
