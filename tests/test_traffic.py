@@ -86,3 +86,17 @@ def test_clustering_takes_more_tasks_for_more_words(spark, monkeypatch):
     trends = comments.topic_trends(chicago.STAR.valid_rows(bronze(spark, CHICAGO, rows)), topics=2)
     assert tasks == [wanted]
     assert [row.comments for row in trends.collect()] == [2 * wanted] * 2
+
+
+def test_appended_parts_take_the_sessions_codec_or_else_zstandard(spark, warehouse):
+    def codec(label: str) -> str:
+        warehouse.append("keys", hex_keys(spark, 10), label)
+        (file,) = Path(warehouse.parts("keys")[label]).glob("*.parquet")
+        return pyarrow.parquet.read_metadata(file).row_group(0).column(0).compression
+
+    assert codec("unset") == "ZSTD"
+    spark.conf.set("spark.sql.parquet.compression.codec", "gzip")
+    try:
+        assert codec("chosen") == "GZIP"
+    finally:
+        spark.conf.unset("spark.sql.parquet.compression.codec")
