@@ -16,7 +16,7 @@ from starplate.operators.joins import balanced_join, lookup
 from starplate.operators.quality import passes_all
 from starplate.operators.reshape import COPIES, count_copies, unpivot_slots
 from starplate.plans import dallas
-from starplate.plans.star import FACT_DIMENSIONS, Star, bridge_key
+from starplate.plans.star import FACT_DIMENSIONS, Star
 from starplate.session import materialize, run_together
 from starplate.sources.warehouse import Warehouse
 
@@ -58,14 +58,11 @@ def reconcile(star: Star, bronze: DataFrame) -> DataFrame:
 def key_quality(star: Star, bronze: DataFrame) -> DataFrame:
     """For each gold table, how far its surrogate key is from being a primary key."""
     spark = bronze.sparkSession
-    silver = materialize(star.silver_columns(bronze, *star.gold_inputs))
+    silver = materialize(star.silver(bronze).select(*star.gold_inputs))
     built = run_together(spark, *(partial(materialize, build(silver)) for build in star.dimensions.values()))
     dimensions = dict(zip(star.dimensions, built))
     facts = materialize(star.counted_facts(star.fact(silver, *(dimensions[subject] for subject in FACT_DIMENSIONS))))
-    cited = count_copies(star.citations(silver, dimensions["violation"]), [*star.link, "violation_key"], "citations")
-    links = balanced_join(cited, facts, star.link).select(
-        bridge_key().alias("inspection_violation_key"), F.expr(f"citations * {COPIES} AS {COPIES}")
-    )
+    links = star.counted_links(materialize(star.counted_citations(silver, dimensions["violation"])), facts)
     tables = {
         **{star.dimension_table(subject): dimension for subject, dimension in dimensions.items()},
         star.fact_table: facts.select("inspection_fact_key", COPIES),
@@ -76,7 +73,7 @@ def key_quality(star: Star, bronze: DataFrame) -> DataFrame:
 
 def _key_counts(name: str, table: DataFrame) -> DataFrame:
     key = table.columns[0]
-    return count_copies(table, [key]).agg(
+    return count_copies(pack_keys(table, key), [key]).agg(
         *exprs(
             f"{literal(name)} AS table_name",
             f"{literal(key)} AS key_column",

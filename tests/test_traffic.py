@@ -100,3 +100,8 @@ def test_appended_parts_take_the_sessions_codec_or_else_zstandard(spark, warehou
         assert codec("chosen") == "GZIP"
     finally:
         spark.conf.unset("spark.sql.parquet.compression.codec")
+
+
+def test_the_key_audit_stores_silver_without_shuffling_its_texts(spark, long_rows, stored_rows):
+    key_quality(chicago.STAR, CHICAGO.inspections(spark, long_rows))
+    assert shuffled_bytes(stored_rows[0]) < TEXT_BYTES / 10
