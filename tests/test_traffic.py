@@ -105,3 +105,9 @@ def test_appended_parts_take_the_sessions_codec_or_else_zstandard(spark, warehou
 def test_the_key_audit_stores_silver_without_shuffling_its_texts(spark, long_rows, stored_rows):
     key_quality(chicago.STAR, CHICAGO.inspections(spark, long_rows))
     assert shuffled_bytes(stored_rows[0]) < TEXT_BYTES / 10
+
+
+def test_dallas_silver_shuffles_only_repeated_rows(spark, long_rows):
+    silver = dallas.STAR.silver(DALLAS.inspections(spark, long_rows))
+    assert shuffled_bytes(silver) < TEXT_BYTES / 10
+    assert len(silver.collect()) == ROWS
