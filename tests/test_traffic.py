@@ -116,3 +116,9 @@ def test_dallas_silver_shuffles_only_repeated_rows(spark, long_rows):
 def test_stored_hex_keys_take_less_room_than_their_text(spark, warehouse):
     warehouse.replace("keys", hex_keys(spark, 5000))
     assert sum(file.stat().st_size for file in Path(warehouse.root).rglob("*.parquet")) < 5000 * 48
+
+
+def test_chicago_silver_shuffles_only_repeated_rows(spark, long_rows):
+    silver = chicago.STAR.silver(CHICAGO.inspections(spark, long_rows))
+    assert shuffled_bytes(silver) < TEXT_BYTES / 10
+    assert len(silver.collect()) == ROWS
