@@ -122,3 +122,14 @@ def test_chicago_silver_shuffles_only_repeated_rows(spark, long_rows):
     silver = chicago.STAR.silver(CHICAGO.inspections(spark, long_rows))
     assert shuffled_bytes(silver) < TEXT_BYTES / 10
     assert len(silver.collect()) == ROWS
+
+
+def citation_bytes(spark, data: str, star) -> int:
+    rows = star.valid_rows(star.feed.inspections(spark, data))
+    cited = star.counted_citations(rows, star.dimensions["violation"](rows))
+    assert Counter(row.citations for row in cited.collect()) == {1: ROWS - 1, 2: 1}
+    return shuffled_bytes(cited)
+
+
+def test_counting_dallas_citations_shuffles_only_repeated_ones(spark, long_rows):
+    assert citation_bytes(spark, long_rows, dallas.STAR) < TEXT_BYTES / 10
