@@ -133,3 +133,7 @@ def citation_bytes(spark, data: str, star) -> int:
 
 def test_counting_dallas_citations_shuffles_only_repeated_ones(spark, long_rows):
     assert citation_bytes(spark, long_rows, dallas.STAR) < TEXT_BYTES / 10
+
+
+def test_counting_chicago_citations_shuffles_only_repeated_ones(spark, long_rows):
+    assert citation_bytes(spark, long_rows, chicago.STAR) < TEXT_BYTES / 10
