@@ -10,6 +10,7 @@ from starplate.functions.dates import is_before
 from starplate.jobs import refresh
 from starplate.operators import dimensions, quality, reshape
 from starplate.operators.joins import balanced_join, lookup
+from starplate.operators.repeats import without_repeats
 from starplate.plans import chicago, dallas, star
 from starplate.plans.views import chicago_rows, dallas_rows
 from starplate.session import materialize, scratch_path
@@ -98,7 +99,7 @@ def prefer_cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedupe_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The long feed without the copies within each file."""
-    return prefer_cleaned(spark, data_dir).distinct()
+    return without_repeats(prefer_cleaned(spark, data_dir))
 
 
 def extend_columns(spark: SparkSession, data_dir: str) -> DataFrame:

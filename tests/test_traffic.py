@@ -137,3 +137,15 @@ def test_counting_dallas_citations_shuffles_only_repeated_ones(spark, long_rows)
 
 def test_counting_chicago_citations_shuffles_only_repeated_ones(spark, long_rows):
     assert citation_bytes(spark, long_rows, chicago.STAR) < TEXT_BYTES / 10
+
+
+DEDUPLICATING_STEPS = [
+    "extend_columns",
+]
+
+
+@pytest.mark.parametrize("name", DEDUPLICATING_STEPS)
+def test_a_deduplicating_step_groups_only_repeated_rows(spark, long_rows, name):
+    rows = catalog.queries()[name](spark, long_rows)
+    assert shuffled_bytes(rows) < TEXT_BYTES / 10
+    assert len(rows.collect()) == ROWS
