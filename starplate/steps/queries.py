@@ -109,7 +109,7 @@ def extend_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def staged_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """The deduplicated wide feed with its derived columns, before any filter."""
-    return dallas.derive(project_rename(spark, data_dir).distinct())
+    return dallas.derive(without_repeats(project_rename(spark, data_dir)))
 
 
 def result_score(spark: SparkSession, data_dir: str) -> DataFrame:

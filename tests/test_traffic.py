@@ -141,6 +141,8 @@ def test_counting_chicago_citations_shuffles_only_repeated_ones(spark, long_rows
 
 DEDUPLICATING_STEPS = [
     "extend_columns",
+    "dedupe_rows",
+    "staged_query",
 ]
 
 
