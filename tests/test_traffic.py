@@ -151,3 +151,15 @@ def test_a_deduplicating_step_groups_only_repeated_rows(spark, long_rows, name):
     rows = catalog.queries()[name](spark, long_rows)
     assert shuffled_bytes(rows) < TEXT_BYTES / 10
     assert len(rows.collect()) == ROWS
+
+
+SILVER_JOBS = [
+    "chicago_quarantine",
+]
+
+
+@pytest.mark.parametrize("name", SILVER_JOBS)
+def test_a_job_that_stores_silver_groups_only_repeated_rows(spark, long_rows, stored_rows, name):
+    catalog.queries()[name](spark, long_rows)
+    (silver,) = (rows for rows in stored_rows if rows.columns[-1] == "violation_score_chicago")
+    assert shuffled_bytes(silver) < TEXT_BYTES / 10
