@@ -155,6 +155,7 @@ def test_a_deduplicating_step_groups_only_repeated_rows(spark, long_rows, name):
 
 SILVER_JOBS = [
     "chicago_quarantine",
+    "dim_chicago_date",
 ]
 
 
