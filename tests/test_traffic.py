@@ -156,6 +156,7 @@ def test_a_deduplicating_step_groups_only_repeated_rows(spark, long_rows, name):
 SILVER_JOBS = [
     "chicago_quarantine",
     "dim_chicago_date",
+    "dim_chicago_inspection_type",
 ]
 
 
