@@ -157,6 +157,7 @@ SILVER_JOBS = [
     "chicago_quarantine",
     "dim_chicago_date",
     "dim_chicago_inspection_type",
+    "dim_chicago_restaurant",
 ]
 
 
