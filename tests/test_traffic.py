@@ -158,6 +158,7 @@ SILVER_JOBS = [
     "dim_chicago_date",
     "dim_chicago_inspection_type",
     "dim_chicago_restaurant",
+    "dim_chicago_violation",
 ]
 
 
