@@ -39,6 +39,14 @@ def without_broadcast(spark: SparkSession) -> Iterator[None]:
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
+@pytest.fixture
+def as_if_large(spark: SparkSession) -> Iterator[None]:
+    """Makes every table count as large, in a session that still allows broadcasts of a bounded size."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "1")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 @pytest.fixture
 def stored_plans(monkeypatch: pytest.MonkeyPatch) -> Iterator[list[str]]:
     """The plan of every table that the test stores. None may pair all rows with all rows."""

@@ -10,7 +10,7 @@ from tests.rows import table
 
 
 @pytest.mark.parametrize("words", [1, repeats.BITMAP_WORDS], ids=["crowded", "roomy"])
-def test_repeats_are_exact_whatever_their_hashes(spark, without_broadcast, monkeypatch, words):
+def test_repeats_are_exact_whatever_their_hashes(spark, as_if_large, monkeypatch, words):
     monkeypatch.setattr(repeats, "BITMAP_WORDS", words)
     same_hash = [("x", None, 1.0), (None, "x", 1.0)]
     zeros = [("z", "", 0.0), ("z", "", -0.0), ("alone", "", -0.0)]
@@ -32,7 +32,7 @@ def test_packed_keys_are_shorter_and_lose_nothing(spark):
     assert [tuple(row) for row in packed.select(unpacked_key("key")).collect()] == keys
 
 
-def test_a_long_tail_join_keeps_the_keys_beyond_its_head(spark, without_broadcast, monkeypatch):
+def test_a_long_tail_join_keeps_the_keys_beyond_its_head(spark, as_if_large, monkeypatch):
     monkeypatch.setattr(joins, "HEAD_KEYS", 2)
     rows = spark.range(100).selectExpr("id", "nullif(if(id < 60, id % 5, id), 4) AS key")
     other = spark.range(180).selectExpr("nullif(id DIV 2, 3) AS key", "id AS partner")

@@ -22,7 +22,7 @@ TEXT_BYTES = ROWS * len(TEXT)
 
 
 @pytest.fixture
-def long_rows(tmp_path: Path, without_broadcast) -> str:
+def long_rows(tmp_path: Path, as_if_large) -> str:
     """Both feeds, with a long text in every row and one row repeated."""
     numbers = [*range(ROWS), 0]
     return write_data_folder(
@@ -160,6 +160,7 @@ SILVER_JOBS = [
     "dim_chicago_restaurant",
     "dim_chicago_violation",
     "fact_chicago_inspection",
+    "silver_chicago",
 ]
 
 
