@@ -40,7 +40,9 @@ def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     Short lines go only if they equal an earlier one. A document goes if this leaves it blank, as it does an exact
     copy of an earlier document. Texts that were null or blank before, and repeated rows, stay.
     """
-    cleaned = line_dedup.remove_lines(docs.select("doc_id", "text", packed(docs)), line_dedup.duplicate_lines(docs))
+    # The text travels beside the row, which only keeps its place among the columns.
+    row = packed(docs).withField("text", F.lit("")).alias("row")
+    cleaned = line_dedup.remove_lines(docs.select("doc_id", "text", row), line_dedup.duplicate_lines(docs))
     changes = {"text": F.col("text")}
     if "n_chars" in docs.columns:
         changes["n_chars"] = F.expr("if(n_removed = 0, row.n_chars, length(text))")

@@ -4,6 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starplate.functions.sql import quoted
+from starplate.operators.repeats import split_by_hash
+from starplate.session import broadcasts_off
 
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -27,6 +29,20 @@ def with_findings(docs: DataFrame, findings: DataFrame, how: str = "left") -> Da
     return docs.select(document_key(), packed(docs)).join(findings, "document", how)
 
 
+def join_concerned(texts: DataFrame, findings: DataFrame, how: str = "inner") -> DataFrame:
+    """``texts.join(findings, "document", how)`` for an inner, left or left_anti join, without moving the corpus.
+
+    ``findings`` are stored and have one row per ``document``. Only the texts that they may concern are shuffled,
+    and those stream past a hash table of the findings, so no text is sorted or spilled.
+    """
+    if broadcasts_off(texts.sparkSession):
+        return texts.join(findings, "document", how)
+    key_hash = "xxhash64(string(document.doc_id), document.text_hash)"
+    others, concerned = split_by_hash(texts, key_hash, findings.selectExpr(key_hash))
+    joined = concerned.join(findings.hint("shuffle_hash"), "document", how)
+    return joined if how == "inner" else joined.unionByName(others, allowMissingColumns=True)
+
+
 def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose ``document`` is not among ``unwanted``."""
     return with_findings(docs, unwanted.select("document"), "left_anti").select("row.*")

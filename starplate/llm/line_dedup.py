@@ -8,7 +8,7 @@ under its length and segments, and probes the index with the few substrings that
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starplate.llm.documents import digest, document_key, unpacked, with_findings
+from starplate.llm.documents import digest, document_key, join_concerned, packed, unpacked
 from starplate.llm.edit_distance import banded_distance, edit_sketch, sketches_allow
 from starplate.llm.expressions import let
 from starplate.llm.line_forms import find_forms, split_by_blank
@@ -47,7 +47,7 @@ def duplicate_lines(docs: DataFrame, max_edits: int = 2, min_chars: int = 20, cr
         distinct = store(distinct.withColumn("line_id", F.monotonically_increasing_id()))
 
         meetings = _meetings(distinct.where("is_long"), list(probes), max_edits, store)
-        suspects = store(_with_text(texts, distinct.join(meetings, "line_id", "left_semi")))
+        suspects = store(_with_text(texts, distinct.join(meetings, "line_id", "left_semi"), store))
         is_crowded = F.col("members") > crowd
         members = meetings.where(~is_crowded).join(suspects, "line_id")
         near = _with_earlier_match(members, members, ["bucket"], max_edits)
@@ -75,7 +75,7 @@ def remove_lines(docs: DataFrame, duplicates: DataFrame) -> DataFrame:
         edges="array_prepend(removed, -1)",
     )
     return unpacked(
-        with_findings(docs, duplicates),
+        join_concerned(docs.select(document_key(), packed(docs)), duplicates, "left"),
         text=F.expr(f"if(removed IS NULL, row.text, {remaining})"),
         n_removed=F.expr("bigint(coalesce(array_size(removed), 0))"),
         n_near=F.expr("coalesce(n_near, 0)"),
@@ -119,14 +119,14 @@ def _sizes(meetings: DataFrame, name: str) -> DataFrame:
     return meetings.groupBy("bucket").agg(F.count("*").alias(name))
 
 
-def _with_text(texts: DataFrame, lines: DataFrame) -> DataFrame:
+def _with_text(texts: DataFrame, lines: DataFrame, store: Store) -> DataFrame:
     """Fetch each ``line`` from its ``place``, and sketch it."""
     wanted = lines.groupBy("place.document").agg(F.collect_list(F.struct("line_id", "place")).alias("wanted"))
     fetched = let(
         "transform(wanted, one -> struct(one.line_id AS line_id, one.place AS place, lines[one.place.number] AS line))",
         lines="split(text, '\\n')",
     )
-    found = texts.join(wanted, "document").select(F.inline(F.expr(fetched)))
+    found = join_concerned(texts, store(wanted)).select(F.inline(F.expr(fetched)))
     return found.distinct().withColumn("sketch", F.expr(edit_sketch("line")))
 
 

@@ -8,12 +8,14 @@ import pytest
 from pyspark.ml.clustering import KMeans
 from pyspark.sql import DataFrameWriter
 
+import corpus_pipeline
 from starplate import catalog
 from starplate.audits.star import foreign_key_quality, key_quality
 from starplate.jobs import refresh
 from starplate.models import comments
 from starplate.plans import chicago, current, dallas
 from starplate.sources.feeds import CHICAGO, DALLAS
+from tests.llm.corpus import documents, prose
 from tests.rows import bronze, chicago_row, dallas_row, write_data_folder
 from tests.traffic import shuffled_bytes
 
@@ -169,3 +171,19 @@ def test_a_job_that_stores_silver_groups_only_repeated_rows(spark, long_rows, st
     catalog.queries()[name](spark, long_rows)
     (silver,) = (rows for rows in stored_rows if rows.columns[-1] == "violation_score_chicago")
     assert shuffled_bytes(silver) < TEXT_BYTES / 10
+
+
+@pytest.mark.parametrize("stage", [corpus_pipeline.deduplicate_lines, corpus_pipeline.deduplicate_documents])
+def test_deduplicating_a_corpus_shuffles_only_the_texts_concerned(spark, as_if_large, monkeypatch, stage):
+    texts = [prose(number, 3000) for number in range(50)]
+    docs = documents(spark, enumerate([*texts, f"{texts[0]}!"]))
+    moved, write = [], DataFrameWriter.parquet
+
+    def measure(writer: DataFrameWriter, path: str) -> None:
+        write(writer, path)
+        moved.append(shuffled_bytes(writer._df))
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", measure)
+    kept = stage(spark, docs, "")
+    assert max(shuffled_bytes(kept), *moved) < sum(map(len, texts)) / 4
+    assert sorted((row.doc_id, row.text) for row in kept.collect()) == list(enumerate(texts))
