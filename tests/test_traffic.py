@@ -187,3 +187,11 @@ def test_deduplicating_a_corpus_shuffles_only_the_texts_concerned(spark, as_if_l
     kept = stage(spark, docs, "")
     assert max(shuffled_bytes(kept), *moved) < sum(map(len, texts)) / 4
     assert sorted((row.doc_id, row.text) for row in kept.collect()) == list(enumerate(texts))
+
+
+def test_more_wordings_of_a_code_add_no_rows_to_count(spark, as_if_large, stored_rows):
+    rows = [chicago_row(inspection_id=number, violation_description=f"wording {number}") for number in [*range(30), 0]]
+    silver = chicago.STAR.valid_rows(bronze(spark, CHICAGO, rows))
+    cited = chicago.STAR.counted_citations(silver, chicago.dim_violation(silver))
+    assert Counter(row.citations for row in cited.collect()) == {30: 29, 60: 1}
+    assert max(stored.count() for stored in stored_rows) == len(rows)
