@@ -37,3 +37,13 @@ def test_a_long_tail_join_keeps_the_keys_beyond_its_head(spark, as_if_large, mon
     rows = spark.range(100).selectExpr("id", "nullif(if(id < 60, id % 5, id), 4) AS key")
     other = spark.range(180).selectExpr("nullif(id DIV 2, 3) AS key", "id AS partner")
     assert_same_rows(joins.long_tail_join(rows, other, ["key"]), rows.join(other, "key"))
+
+
+def test_an_abbreviated_join_restores_frequent_rare_long_and_null_texts(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr(joins, "HEAD_KEYS", 4)
+    frequent = [("x", None), (None, "x"), (None, None), ("", ""), ("y" * (joins.ABBREVIATED_BYTES + 1), "")] * 3
+    rare = [(str(number // 2), "z") for number in range(9)]
+    keyed = [(number % 7 or None, *texts) for number, texts in enumerate(frequent + rare)]
+    rows = table(spark, keyed, key="bigint", a="string", b="string")
+    other = spark.range(12).selectExpr("id DIV 2 AS key", "id AS partner")
+    assert_same_rows(joins.abbreviated_join(rows, other, ["key"], ["a", "b"]), rows.join(other, "key"))

@@ -195,3 +195,12 @@ def test_more_wordings_of_a_code_add_no_rows_to_count(spark, as_if_large, stored
     cited = chicago.STAR.counted_citations(silver, chicago.dim_violation(silver))
     assert Counter(row.citations for row in cited.collect()) == {30: 29, 60: 1}
     assert max(stored.count() for stored in stored_rows) == len(rows)
+
+
+def test_the_bridge_moves_frequent_texts_as_numbers(spark, warehouse, as_if_large, stored_rows):
+    texts = [letter * 900 for letter in "abc"]
+    rows = [dallas_row(*texts, restaurant_name=str(number)) for number in range(ROWS)]
+    refresh.store_silver(warehouse, dallas.STAR, bronze(spark, DALLAS, rows))
+    bridge = refresh.store_gold(warehouse, dallas.STAR)
+    assert Counter(row.violation_desc for row in bridge.collect()) == dict.fromkeys(texts, ROWS)
+    assert shuffled_bytes(stored_rows[-1]) < ROWS * sum(map(len, texts)) / 4
