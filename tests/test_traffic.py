@@ -1,5 +1,6 @@
 """How much the jobs shuffle and store. The long comments and keys are made up for these tests."""
 
+import re
 from collections import Counter
 from pathlib import Path
 
@@ -9,7 +10,7 @@ from pyspark.ml.clustering import KMeans
 from pyspark.sql import DataFrameWriter
 
 import corpus_pipeline
-from starplate import catalog
+from starplate import catalog, session
 from starplate.audits.star import foreign_key_quality, key_quality
 from starplate.jobs import refresh
 from starplate.models import comments
@@ -204,3 +205,12 @@ def test_the_bridge_moves_frequent_texts_as_numbers(spark, warehouse, as_if_larg
     bridge = refresh.store_gold(warehouse, dallas.STAR)
     assert Counter(row.violation_desc for row in bridge.collect()) == dict.fromkeys(texts, ROWS)
     assert shuffled_bytes(stored_rows[-1]) < ROWS * sum(map(len, texts)) / 4
+
+
+def test_a_refresh_counts_more_keys_in_more_tasks(spark, warehouse, landing, stored_plans, monkeypatch):
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 1)
+    wanted = session.task_count(spark) + 5
+    history = bronze(spark, DALLAS, [dallas_row("leak", restaurant_name=str(number)) for number in range(wanted)])
+    summary = refresh.refresh(warehouse, dallas.STAR, str(landing), history).collect()
+    assert [row.table_name for row in summary] == dallas.STAR.tables and summary[-1].key_count == wanted
+    assert re.search(rf"hashpartitioning\(inspection_violation_key#\d+, {wanted}\)", stored_plans[-1])
