@@ -214,3 +214,10 @@ def test_a_refresh_counts_more_keys_in_more_tasks(spark, warehouse, landing, sto
     summary = refresh.refresh(warehouse, dallas.STAR, str(landing), history).collect()
     assert [row.table_name for row in summary] == dallas.STAR.tables and summary[-1].key_count == wanted
     assert re.search(rf"hashpartitioning\(inspection_violation_key#\d+, {wanted}\)", stored_plans[-1])
+
+
+def test_chicago_citations_are_stored_once(spark, warehouse, stored_rows):
+    rows = [chicago_row(inspection_id=number) for number in range(ROWS)]
+    refresh.store_silver(warehouse, chicago.STAR, bronze(spark, CHICAGO, rows))
+    assert refresh.store_gold(warehouse, chicago.STAR).count() == ROWS
+    assert sum({"inspection_id", "violation_key"} <= set(stored.columns) for stored in stored_rows) == 1
