@@ -221,3 +221,12 @@ def test_chicago_citations_are_stored_once(spark, warehouse, stored_rows):
     refresh.store_silver(warehouse, chicago.STAR, bronze(spark, CHICAGO, rows))
     assert refresh.store_gold(warehouse, chicago.STAR).count() == ROWS
     assert sum({"inspection_id", "violation_key"} <= set(stored.columns) for stored in stored_rows) == 1
+
+
+def test_the_bridge_joins_more_citations_in_more_tasks(spark, warehouse, without_broadcast, stored_plans, monkeypatch):
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 4)
+    wanted = session.task_count(spark) + 5
+    rows = [dallas_row(*"abc", restaurant_name=str(number)) for number in range(wanted)]
+    refresh.store_silver(warehouse, dallas.STAR, bronze(spark, DALLAS, rows))
+    assert refresh.store_gold(warehouse, dallas.STAR).count() == 3 * wanted
+    assert re.search(rf"hashpartitioning\(restaurant_key#[^)]*, {wanted}\)", stored_plans[-1])
