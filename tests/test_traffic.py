@@ -230,3 +230,8 @@ def test_the_bridge_joins_more_citations_in_more_tasks(spark, warehouse, without
     refresh.store_silver(warehouse, dallas.STAR, bronze(spark, DALLAS, rows))
     assert refresh.store_gold(warehouse, dallas.STAR).count() == 3 * wanted
     assert re.search(rf"hashpartitioning\(restaurant_key#[^)]*, {wanted}\)", stored_plans[-1])
+
+
+def test_fact_keys_are_stored_only_in_the_fact_and_the_bridge(spark, long_rows, stored_rows):
+    assert catalog.queries()["fact_chicago_inspection_violation"](spark, long_rows).count() == ROWS
+    assert sum("inspection_fact_key" in stored.columns for stored in stored_rows) == 2
