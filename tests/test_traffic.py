@@ -235,3 +235,16 @@ def test_the_bridge_joins_more_citations_in_more_tasks(spark, warehouse, without
 def test_fact_keys_are_stored_only_in_the_fact_and_the_bridge(spark, long_rows, stored_rows):
     assert catalog.queries()["fact_chicago_inspection_violation"](spark, long_rows).count() == ROWS
     assert sum("inspection_fact_key" in stored.columns for stored in stored_rows) == 2
+
+
+@pytest.mark.parametrize("star", [chicago.STAR, dallas.STAR], ids=["chicago", "dallas"])
+def test_the_quarantine_groups_only_repeated_rows(spark, as_if_large, star):
+    rows = [
+        chicago_row(inspection_id=number, violations=TEXT, inspection_type=None)
+        if star is chicago.STAR
+        else dallas_row(TEXT, restaurant_name=str(number), inspection_type=None)
+        for number in [*range(ROWS), 0]
+    ]
+    dropped = star.quarantine(bronze(spark, star.feed, rows))
+    assert shuffled_bytes(dropped) < TEXT_BYTES / 10
+    assert len(dropped.collect()) == ROWS
