@@ -64,6 +64,15 @@ def test_unwanted_languages_unknown_scripts_and_letterless_texts_are_rejected(sp
     assert_same_rows(keep_identified(docs, model, wanted=["cc"]), docs.where("doc_id = 1"))
 
 
+@pytest.mark.parametrize("joins", ["as_if_large", "without_broadcast"])
+def test_rows_are_kept_by_their_text_alone(spark, request, joins):
+    request.getfixturevalue(joins)
+    docs = documents(spark, odd_rows() * 2).drop("doc_id")
+    model = train(docs)
+    assert_same_rows(keep_identified(docs, model), docs.where(docs.text.rlike(r"\p{L}")))
+    assert keep_identified(docs, model, wanted=[]).isEmpty()
+
+
 def test_odd_rows(spark):
     docs = with_clashing_columns(documents(spark, odd_rows()))
     found = as_tuples(identify(docs, train(docs)).select("doc_id", "text", "lang_pred", "score"))
